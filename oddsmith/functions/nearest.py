@@ -1,5 +1,7 @@
 """The array work of nearest-neighbour search, on blocks that fit in one task."""
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from oddsmith.functions.vectors import squared_distances
@@ -7,6 +9,7 @@ from oddsmith.functions.vectors import squared_distances
 # Bounds the relative error of a squared distance that is computed in single precision.
 _ROUGHNESS = 1e-4
 _ROWS_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 512
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -37,41 +40,57 @@ def probes_for_recall(vectors: np.ndarray, centres: np.ndarray, neighbours: int,
     return int(np.quantile(found_at, recall, method="higher")) + 1
 
 
+def without_surplus_copies(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of the vectors that can be a neighbour: of identical ones, the ``k`` with the lowest ids."""
+    prints = np.einsum("pd,d->p", vectors, np.random.default_rng(0).random(vectors.shape[1]))
+    order, places = np.lexsort((ids, prints)), np.arange(len(ids))
+    suspects = np.flatnonzero(np.diff(prints[order]) == 0) + 1
+    originals = places.copy()
+    originals[suspects[(vectors[order[suspects]] == vectors[order[suspects - 1]]).all(axis=1)]] = 0
+    return order[places - np.maximum.accumulate(originals) < k]
+
+
 def scan_cells(
-    queries: np.ndarray, bounds: np.ndarray, points: np.ndarray, edges: np.ndarray, visits: np.ndarray, k: int
+    queries: np.ndarray, bounds: np.ndarray, points: np.ndarray, visits: Iterable[tuple[np.ndarray, slice]], k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query number, point number and distance of pairs that include each query's ``k`` nearest in bound.
 
-    Cell ``c`` is ``points[edges[c]:edges[c + 1]]``, and query ``q`` looks at it if ``visits[q, c]``. A fast
-    single-precision product shortlists pairs with a safety margin; only those are measured exactly.
+    Each visit names some queries and a run of points for them to look at; the nearest should come first. A
+    fast single-precision product shortlists pairs with a safety margin, and only those are measured exactly.
     """
     lengths = np.square(queries).sum(axis=1)
-    left = np.column_stack([queries, lengths, np.ones(len(queries))]).astype(np.float32)
-    right = np.column_stack([-2 * points, np.ones(len(points)), np.square(points).sum(axis=1)]).astype(np.float32)
+    left = np.column_stack([-2 * queries, lengths, np.ones(len(queries))]).astype(np.float32)
     best = np.repeat(np.square(bounds).astype(np.float32)[:, None], k, axis=1)
 
     def limit(rows: np.ndarray) -> np.ndarray:
         return ((best[rows, -1] + _ROUGHNESS * lengths[rows]) * (1 + _ROUGHNESS)).astype(np.float32)
 
-    shortlist = []
-    for cell, (start, end) in enumerate(zip(edges, edges[1:])):
-        rows = np.flatnonzero(visits[:, cell])
-        rough = left[rows] @ right[start:end].T
-        row, column = np.divmod(np.flatnonzero(rough <= limit(rows)[:, None]), end - start)
-        shortlist.append((rows[row], start + column, rough[row, column]))
-        crowded = np.bincount(row, minlength=len(rows)) > k // 16
-        best[rows[crowded]] = np.partition(np.hstack([best[rows[crowded]], rough[crowded]]), k - 1)[:, :k]
-    query, point, rough = map(np.concatenate, zip(*shortlist))
-    close = rough <= limit(np.arange(len(queries)))[query]
-    query, point = query[close], point[close]
-    parts = (slice(start, start + _ROWS_AT_ONCE) for start in range(0, max(len(query), 1), _ROWS_AT_ONCE))
-    squares = [np.square(queries[query[part]] - points[point[part]]).sum(axis=1) for part in parts]
-    return query, point, np.sqrt(np.concatenate(squares))
+    shortlist = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.float32))]
+    for rows, run in visits:
+        cell = points[run].astype(np.float32)
+        rough = np.column_stack([cell, np.ones_like(cell[:, 0]), np.square(cell).sum(axis=1)]) @ left[rows].T
+        point, row = np.divmod(np.flatnonzero(rough <= limit(rows)), len(rows))
+        shortlist.append((rows[row], run.start + point, rough[point, row]))
+        gained = np.bincount(row, minlength=len(rows)) > k // 8
+        best[rows[gained]] = np.partition(np.hstack([best[rows[gained]], rough.T[gained]]), k - 1)[:, :k]
+
+    final = limit(np.arange(len(queries)))
+    query, point = np.hstack([np.compress(rough <= final[q], (q, p), axis=1) for q, p, rough in shortlist])
+    squares = np.empty(len(query))
+    for start in range(0, len(query), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        gaps = queries.take(query[part], axis=0) - points.take(point[part], axis=0)
+        squares[part] = np.einsum("pd,pd->p", gaps, gaps)
+    return query, point, np.sqrt(squares)
 
 
 def keep_nearest(query: np.ndarray, ids: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
     """The places of each query's ``k`` nearest pairs, ordered by query, then distance, then id."""
-    order = np.lexsort((ids, distances, query))
     counts = np.bincount(query)
-    ranks = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return order[ranks < k]
+    # Two plain sorts are several times faster than a lexicographic one, which only the ties need.
+    order = np.argsort(distances)
+    order = order[np.argsort(query.astype(np.min_scalar_type(len(counts)))[order], kind="stable")]
+    repeats = np.flatnonzero(np.diff(distances[order]) == 0)
+    tied = order[places := np.union1d(repeats, repeats + 1)]
+    order[places] = tied[np.lexsort((ids[tied], distances[tied], query[tied]))]
+    return order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]

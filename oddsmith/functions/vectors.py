@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +21,22 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def pack(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.Array:
+    """The raw bytes of each row of ``values``, or of runs of rows with the given lengths."""
+    ends = np.arange(1, len(values) + 1) if lengths is None else np.cumsum(lengths)
+    offsets = (np.append(0, ends) * values[:1].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.float64) -> np.ndarray:
+    """All the values in a column of :func:`pack`, as one flat array."""
+    if isinstance(packed, pa.ChunkedArray):
+        packed = packed.combine_chunks()
+    _, offsets, data = packed.cast(pa.large_binary()).buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]]
+    return np.frombuffer(data[start:end] if end > start else b"", dtype)
+
+
 def map_vectors(function: Callable[[np.ndarray], np.ndarray | pa.Array], vectors: Column | str, kind: str) -> Column:
     """Apply a NumPy function to batches of vectors. It returns one value or one list for each."""
 

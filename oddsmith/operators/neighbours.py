@@ -5,41 +5,50 @@ query first searches the shard it lies in. The distance found there rules out ev
 more than twice that much farther away than the nearest centre (Lu et al., 2012), and the query is sent only
 to the shards with cells that remain. An approximate search also stops at a number of nearest cells, tuned on
 a sample to find most true neighbours; that number grows far more slowly than the data.
+
+Between tasks, vectors and partial results travel as packed bytes, which Spark copies without decoding.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.functions import nearest
-from oddsmith.functions.vectors import map_vectors, squared_distances, to_lists, to_matrix
-from oddsmith.operators.picks import top
+from oddsmith.functions.vectors import map_vectors, pack, squared_distances, to_lists, to_matrix, unpack
 from oddsmith.operators.tiles import map_tiles
 from oddsmith.sources.files import read_json, write_json
 from oddsmith.workspace import cores, materialize
 
 # One task holds at most about this many points and this many queries.
-SHARD_ROWS = 131_072
-BATCH_ROWS = 32_768
+SHARD_ROWS = 200_000
+BATCH_ROWS = 50_000
 
-RECALL = 0.92
-MAX_CELLS = 8192
+# The share of its true neighbours that an approximate search aims to find.
+RECALL = 0.88
 
+# The centres, and the sample they are fitted on, are bounded by this whatever the size of the data.
+MAX_CELLS = 8192
 _SAMPLE_PER_CELL = 40
+
 _QUERIES_AT_ONCE = 4096
-_POINTS_AT_ONCE = 2048
+_POINTS_AT_ONCE = 1024
 _SLACK = 1e-6
-_FOUND = "ids array<bigint>, distances array<double>"
+
+_NEIGHBOUR = np.dtype([("id", np.int64), ("distance", np.float64)])
+_LOCATED = "vector binary, shard bigint, nearest double, horizon double, bound double"
+_ONWARD = "vector binary, shards array<bigint>, horizon double, bound double"
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Stored points with an ``id``, ``features`` and ``cell``, ready for finding the ``k`` nearest."""
+    """Stored points with an ``id``, a packed ``vector`` and a ``cell``, ready for finding the ``k`` nearest."""
 
     points: DataFrame
     k: int
@@ -49,140 +58,156 @@ class NeighbourIndex:
 
     @classmethod
     def build(cls, rows: DataFrame, order: Sequence[str], k: int, recall: float = RECALL) -> "NeighbourIndex":
-        """Index one or more stored rows. Ids rise with ``order``, which settles ties in distance."""
+        """Index the ``features`` of one or more stored rows. Ids rise with ``order``, which settles ties."""
         n_rows = rows.count()
         n_cells = max(1, min(n_rows // 256, 2 * math.isqrt(n_rows), MAX_CELLS))
-        n_sampled = max(4096, _SAMPLE_PER_CELL * n_cells)
-        sampled = rows.where(F.pmod(F.xxhash64(*order), F.lit(n_rows)) < n_sampled).select("features")
-        sample = np.unique(to_matrix(sampled.toArrow()["features"]), axis=0)
-        centres = nearest.cluster_centres(sample[::2], n_cells)
-        unseen = sample[1::2]
+        in_sample = F.pmod(F.xxhash64(*order), F.lit(n_rows)) < max(4096, _SAMPLE_PER_CELL * n_cells)
+        sample = np.unique(to_matrix(rows.where(in_sample).select("features").toArrow()["features"]), axis=0)
+        centres, unseen = nearest.cluster_centres(sample[::2], n_cells), sample[1::2]
         probes = nearest.probes_for_recall(unseen, centres, math.ceil(k * len(unseen) / n_rows), recall)
 
-        # Of identical points only the first k can ever be a neighbour, so no cell is swollen by copies.
-        useful = top(rows, ["features"], order, k).drop("rank")
-        cell = map_vectors(lambda vectors: nearest.nearest_centre(vectors, centres), "features", "int")
-        numbered = useful.orderBy(*order).withColumn("id", F.monotonically_increasing_id())
-        points = materialize(numbered.withColumn("cell", cell))
+        def place(vectors: np.ndarray) -> pa.Array:
+            return _struct(vector=pack(vectors), cell=nearest.nearest_centre(vectors, centres))
+
+        placed = map_vectors(place, "features", "vector binary, cell int").alias("placed")
+        numbered = rows.orderBy(*order).withColumn("id", F.monotonically_increasing_id())
+        points = materialize(numbered.select("*", placed).select("*", "placed.*").drop("features", "placed"))
         sizes = _counts(points, "cell", len(centres))
-        enough = int(np.searchsorted(np.cumsum(np.sort(sizes)), k)) + 1
-        return cls(points, k, centres, sizes, min(max(probes, enough), len(centres)))
+        sure_to_hold_k = int(np.searchsorted(np.cumsum(np.sort(sizes)), k)) + 1
+        return cls(points, k, centres, sizes, min(max(probes, sure_to_hold_k), len(centres)))
 
     def search(self, queries: DataFrame, key: Sequence[str], exact: bool) -> DataFrame:
         """The unique ``key`` of each query with the ``ids`` and ``distances`` of its neighbours, nearest first."""
-        centres, probes = self.centres, len(self.centres) if exact else self.probes
-        first_shard, n_parts = self._shards()
-
-        def locate(vectors: np.ndarray) -> np.ndarray:
-            to_centres = np.sqrt(squared_distances(vectors, centres))
-            horizon = np.partition(to_centres, probes - 1)[:, probes - 1]
-            return np.column_stack([first_shard[to_centres.argmin(axis=1)], to_centres.min(axis=1), horizon])
-
-        def other_shards(rows: np.ndarray) -> pa.Array:
-            vectors, horizons, homes = rows[:, :-2], rows[:, -2], rows[:, -1]
-            query, cell = np.nonzero(_within(vectors, centres, horizons))
-            _, once = np.unique(query * n_shards + first_shard[cell], return_index=True)
-            parts = n_parts[cell[once]]
-            query, shard = np.repeat(query[once], parts), np.repeat(first_shard[cell[once]], parts)
-            shard += np.arange(len(shard)) - np.repeat(np.cumsum(parts) - parts, parts)
-            away = shard != homes[query]
-            return to_lists(shard[away].astype(np.int32), np.bincount(query[away], minlength=len(rows)))
-
-        n_shards = int((first_shard + n_parts).max())
-        shard = f"{_pick(first_shard, 'cell')} + pmod(hash(id), {_pick(n_parts, 'cell')})"
-        points = self.points.selectExpr("id", "features", "cell", f"{shard} as shard")
-        located = queries.select(F.struct(*key).alias("key"), "features", map_vectors(locate, "features", "array<double>").alias("at"))
-        at_home = materialize(
-            located.selectExpr(
-                "key", "features", "int(at[0]) as shard", "at[1] as nearest", "at[2] as horizon", "double('inf') as bound"
-            )
-        )
-        if n_shards == 1:
-            return self._visit(at_home, points, n_shards, ["key"]).select("key.*", "ids", "distances")
-
-        bound = f"coalesce(get(distances, {self.k - 1}), double('inf'))"
-        found = materialize(
-            self._visit(at_home, points, n_shards, ["key", "features", "shard", "nearest", "horizon"])
-            .withColumns({"bound": F.expr(bound), "horizon": F.expr(f"least(horizon, nearest + 2 * {bound})")})
-            .withColumn("shards", map_vectors(other_shards, F.expr("features || array(horizon, shard)"), "array<int>"))
-        )
-        elsewhere = found.selectExpr("key", "features", "explode(shards) as shard", "horizon", "bound")
-        closer = self._visit(elsewhere, points, n_shards, ["key"]).where("size(ids) > 0")
-        return self._merge(found.select(closer.columns).union(closer))
+        shards = _Shards.of(self.centres, self.sizes, self.k)
+        locate = partial(shards.locate, probes=len(self.centres) if exact else self.probes)
+        located = queries.select(F.struct(*key).alias("key"), map_vectors(locate, "features", _LOCATED).alias("at"))
+        found = self._visit(materialize(located.select("key", "at.*")), shards, onward=shards.count > 1)
+        if shards.count == 1:
+            gathered = found.select("key", F.array("found").alias("lists"))
+        else:
+            at_home = materialize(found)
+            visits = at_home.selectExpr("key", "vector", "explode(shards) as shard", "horizon", "bound")
+            elsewhere = self._visit(visits, shards, onward=False).where("length(found) > 0")
+            lists = at_home.select("key", "found").union(elsewhere)
+            gathered = lists.groupBy("key").agg(F.collect_list("found").alias("lists"))
+        merge = F.arrow_udf(lambda lists: shards.merge(lists), "ids array<bigint>, distances array<double>")
+        return gathered.select("key", merge("lists").alias("merged")).select("key.*", "merged.*")
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder."""
-        self.points.select("id", "features", "cell").write.parquet(f"{folder}/points")
-        layout = {"k": self.k, "centres": self.centres.tolist(), "sizes": self.sizes.tolist(), "probes": self.probes}
-        write_json(self.points.sparkSession, f"{folder}/cells.json", layout)
+        self.points.select("id", "vector", "cell").write.parquet(f"{folder}/points")
+        cells = {"k": self.k, "centres": self.centres.tolist(), "sizes": self.sizes.tolist(), "probes": self.probes}
+        write_json(self.points.sparkSession, f"{folder}/cells.json", cells)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeighbourIndex":
         """Read what :meth:`save` wrote."""
-        layout = read_json(spark, f"{folder}/cells.json")
-        centres, sizes = np.array(layout["centres"]), np.array(layout["sizes"])
-        return cls(spark.read.parquet(f"{folder}/points"), layout["k"], centres, sizes, layout["probes"])
-
-    def _shards(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each cell, the first shard of its region, and over how many shards that region is dealt."""
-        n_regions = math.ceil(self.sizes.sum() / SHARD_ROWS)
-        region = nearest.nearest_centre(self.centres, nearest.cluster_centres(self.centres, 3 * n_regions // 2))
-        parts = np.maximum(np.ceil(np.bincount(region, self.sizes) / SHARD_ROWS), 1).astype(np.int64)
-        return (np.cumsum(parts) - parts)[region], parts[region]
-
-    def _visit(self, visits: DataFrame, points: DataFrame, n_shards: int, keep: list[str]) -> DataFrame:
+        cells = read_json(spark, f"{folder}/cells.json")
+        centres, sizes = np.array(cells["centres"]), np.array(cells["sizes"])
+        return cls(spark.read.parquet(f"{folder}/points"), cells["k"], centres, sizes, cells["probes"])
+
+    def _visit(self, visits: DataFrame, shards: "_Shards", onward: bool) -> DataFrame:
         """Search each visit's shard. A shard is copied once for every batch of its visitors."""
-        centres, k = self.centres, self.k
-
-        def search_tile(batch: pa.Table, shard: pa.Table) -> Iterator[pa.Table]:
-            shard = shard.sort_by("cell")
-            ids, vectors, cells = shard["id"].to_numpy(), to_matrix(shard["features"]), shard["cell"].to_numpy()
-            starts = np.union1d(np.unique(cells, return_index=True)[1], np.arange(0, len(cells), _POINTS_AT_ONCE))
-            for offset in range(0, len(batch), _QUERIES_AT_ONCE):
-                part = batch.slice(offset, _QUERIES_AT_ONCE)
-                queries = to_matrix(part["features"])
-                wanted = _within(queries, centres[cells[starts]], part["horizon"].to_numpy())
-                query, point, distances = nearest.scan_cells(
-                    queries, part["bound"].to_numpy(), vectors, np.append(starts, len(cells)), wanted, k
-                )
-                lists = _nearest_lists(query, ids[point], distances, len(part), k)
-                yield pa.table({**{name: part[name] for name in keep}, **lists})
-
-        visitors = _counts(visits, "shard", n_shards)
-        batch_rows = min(max(math.ceil(visitors.sum() / cores(visits.sparkSession)), 256), BATCH_ROWS)
+        visitors = _counts(visits, "shard", shards.count)
+        batch_rows = min(max(math.ceil(visitors.sum() / cores(visits.sparkSession)), 1024), BATCH_ROWS)
         batches = -(-visitors // batch_rows)
         first, count = _pick(np.cumsum(batches) - batches, "shard"), _pick(batches, "shard")
-        kept = ", ".join(f"{name} {kind}" for name, kind in visits.select(keep).dtypes)
+        shard = f"{_pick(shards.first, 'cell')} + pmod(hash(id), {_pick(shards.parts, 'cell')}) as shard"
+        points = self.points.selectExpr("id", "vector", "cell", shard).where(f"{count} > 0")
+        schema = f"key {dict(visits.dtypes)['key']}, found binary"
         return map_tiles(
             visits.selectExpr("*", f"{first} + pmod(xxhash64(key), {count}) as tile"),
-            points.where(f"{count} > 0").selectExpr("*", f"explode(sequence({first}, {first} + {count} - 1)) as tile"),
+            points.selectExpr("*", f"explode(sequence({first}, {first} + {count} - 1)) as tile"),
             int(batches.sum()),
-            search_tile,
-            f"{kept}, {_FOUND}",
+            partial(shards.search, onward=onward),
+            f"{schema}, {_ONWARD}" if onward else schema,
         )
 
-    def _merge(self, partial: DataFrame) -> DataFrame:
-        """Reduce each query's lists, one of at most k from each shard that had any, to the k nearest."""
-        k = self.k
-
-        def shorten(ids: pa.Array, distances: pa.Array) -> pa.Array:
-            query = np.repeat(np.arange(len(ids)), ids.value_lengths().to_numpy())
-            lists = _nearest_lists(query, ids.flatten().to_numpy(), distances.flatten().to_numpy(), len(ids), k)
-            return pa.StructArray.from_arrays(list(lists.values()), list(lists))
 
-        gathered = partial.groupBy("key").agg(F.collect_list(F.struct("ids", "distances")).alias("lists"))
-        merged = F.arrow_udf(shorten, _FOUND)(F.flatten("lists.ids"), F.flatten("lists.distances"))
-        return gathered.select("key", merged.alias("merged")).select("key.*", "merged.*")
+@dataclass(frozen=True)
+class _Shards:
+    """What tasks know of an index. Cell ``c`` is dealt over ``parts[c]`` shards, starting at ``first[c]``.
 
+    A query looks at the cells whose centres lie within its ``horizon``, for points within its ``bound``.
+    """
 
-def _within(vectors: np.ndarray, centres: np.ndarray, horizons: np.ndarray) -> np.ndarray:
-    return squared_distances(vectors, centres) <= np.square(horizons * (1 + _SLACK) + _SLACK)[:, None]
+    centres: np.ndarray
+    first: np.ndarray
+    parts: np.ndarray
+    count: int
+    k: int
 
+    @classmethod
+    def of(cls, centres: np.ndarray, sizes: np.ndarray, k: int) -> "_Shards":
+        """Group neighbouring cells into regions, and give a region that is too large several shards."""
+        n_regions = 3 * math.ceil(sizes.sum() / SHARD_ROWS) // 2
+        region = nearest.nearest_centre(centres, nearest.cluster_centres(centres, n_regions))
+        parts = np.maximum(np.ceil(np.bincount(region, sizes) / SHARD_ROWS), 1).astype(np.int64)
+        return cls(centres, (np.cumsum(parts) - parts)[region], parts[region], int(parts.sum()), k)
+
+    def locate(self, vectors: np.ndarray, probes: int) -> pa.Array:
+        """Each query's home shard, and its distances to the nearest centre and to the last one to probe."""
+        squares = squared_distances(vectors, self.centres)
+        return _struct(
+            vector=pack(vectors),
+            shard=self.first[squares.argmin(axis=1)],
+            nearest=np.sqrt(squares.min(axis=1)),
+            horizon=np.sqrt(np.partition(squares, probes - 1)[:, probes - 1]),
+            bound=np.full(len(vectors), np.inf),
+        )
 
-def _nearest_lists(query: np.ndarray, ids: np.ndarray, distances: np.ndarray, n_queries: int, k: int) -> dict[str, pa.Array]:
-    kept = nearest.keep_nearest(query, ids, distances, k)
-    lengths = np.bincount(query[kept], minlength=n_queries)
-    return {"ids": to_lists(ids[kept], lengths), "distances": to_lists(distances[kept], lengths)}
+    def search(self, visits: pa.Table, points: pa.Table, onward: bool) -> Iterator[pa.Table]:
+        """What each visitor ``found`` in one shard and, if asked, where it has to look next."""
+        vectors = unpack(points["vector"]).reshape(len(points), -1)
+        ids, cells = points["id"].to_numpy(), points["cell"].to_numpy()
+        useful = nearest.without_surplus_copies(vectors, ids, self.k)
+        by_cell = useful[np.argsort(cells[useful])]
+        vectors, ids, cells = vectors[by_cell], ids[by_cell], cells[by_cell]
+        starts = np.union1d(np.flatnonzero(np.diff(cells)) + 1, np.arange(0, len(cells), _POINTS_AT_ONCE))
+        runs = list(map(slice, starts, [*starts[1:], len(cells)]))
+
+        for part in visits.to_batches(_QUERIES_AT_ONCE):
+            queries = unpack(part["vector"]).reshape(len(part), -1)
+            squares = squared_distances(self.centres[cells[starts]], queries)
+            wanted, closest = squares <= _padded_square(part["horizon"].to_numpy()), squares == squares.min(axis=0)
+            sweeps = (zip(wanted & closest, runs), zip(wanted & ~closest, runs))
+            looks = ((np.flatnonzero(rows), run) for sweep in sweeps for rows, run in sweep if rows.any())
+            query, point, distances = nearest.scan_cells(queries, part["bound"].to_numpy(), vectors, looks, self.k)
+            found, lengths = self._shorten(query, np.rec.fromarrays([ids[point], distances], _NEIGHBOUR), len(part))
+            columns = {"key": part["key"], "found": pack(found, lengths)}
+            yield pa.table(columns | self._onward(part, queries, found, lengths) if onward else columns)
+
+    def merge(self, lists: pa.Array) -> pa.Array:
+        """Each query's k nearest, from at most k of every shard that had any within its bound."""
+        packed = lists.flatten()
+        owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        query = np.repeat(owners, pc.binary_length(packed).to_numpy() // _NEIGHBOUR.itemsize)
+        found, lengths = self._shorten(query, unpack(packed, _NEIGHBOUR), len(lists))
+        return _struct(ids=to_lists(found["id"], lengths), distances=to_lists(found["distance"], lengths))
+
+    def _shorten(self, query: np.ndarray, found: np.ndarray, n_queries: int) -> tuple[np.ndarray, np.ndarray]:
+        kept = nearest.keep_nearest(query, found["id"], found["distance"], self.k)
+        return found[kept], np.bincount(query[kept], minlength=n_queries)
+
+    def _onward(self, part: pa.RecordBatch, queries: np.ndarray, found: np.ndarray, lengths: np.ndarray) -> dict:
+        bound = np.full(len(queries), np.inf)
+        bound[lengths == self.k] = found["distance"][np.cumsum(lengths)[lengths == self.k] - 1]
+        horizon = np.minimum(part["horizon"].to_numpy(), part["nearest"].to_numpy() + 2 * bound)
+        reached = squared_distances(self.centres, queries) <= _padded_square(horizon)
+        wanted = np.zeros((self.count, len(queries)), bool)
+        for cell, (first, parts) in enumerate(zip(self.first, self.parts)):
+            wanted[first : first + parts] |= reached[cell]
+        wanted[part["shard"].to_numpy(), np.arange(len(queries))] = False
+        shards = to_lists(np.nonzero(wanted.T)[1], wanted.sum(axis=0))
+        return {"vector": part["vector"], "shards": shards, "horizon": horizon, "bound": bound}
+
+
+def _padded_square(distances: np.ndarray) -> np.ndarray:
+    return np.square(distances * (1 + _SLACK) + _SLACK)
+
+
+def _struct(**fields: np.ndarray | pa.Array) -> pa.Array:
+    return pa.record_batch(fields).to_struct_array()
 
 
 def _counts(rows: DataFrame, column: str, length: int) -> np.ndarray:
