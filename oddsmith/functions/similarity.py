@@ -33,7 +33,8 @@ def _common_subsequence(left: str, right: str) -> int:
     return len(left) - unmatched.bit_count()
 
 
-def _gestalt(text: str, key: str, floor: float) -> float | None:
+def gestalt(text: str, key: str, floor: float) -> float | None:
+    """The gestalt similarity of two texts, or None if it is plainly below ``floor``."""
     # The matched blocks form a common subsequence, and the longest one is ten times cheaper to find.
     if 2 * _common_subsequence(text, key) / (len(text) + len(key)) < floor:
         return None
@@ -42,7 +43,7 @@ def _gestalt(text: str, key: str, floor: float) -> float | None:
 
 def _gestalt_score(text: Column, key: Column, floor: Column) -> Column:
     def score(texts: pa.Array, keys: pa.Array, floors: pa.Array) -> pa.Array:
-        return pa.array(map(_gestalt, texts.to_pylist(), keys.to_pylist(), floors.to_pylist()), pa.float64())
+        return pa.array(map(gestalt, texts.to_pylist(), keys.to_pylist(), floors.to_pylist()), pa.float64())
 
     # Marked so that Spark scores a pair once, not again for a filter on the score.
     return F.arrow_udf(score, "double").asNondeterministic()(text, key, floor)

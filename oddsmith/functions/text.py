@@ -49,15 +49,11 @@ def typed_field(text: str, kind: str) -> str:
 def strict_json(text: Column | str, schema: str) -> Column:
     """The value of a JSON text, or null unless the whole text is one value that fits ``schema``.
 
-    On its own, ``from_json`` ignores trailing text, takes an object for a one-element array and blanks
-    fields of the wrong type. Inside an envelope, all three show up as a corrupt or unfinished record.
+    On its own, ``from_json`` takes an object for a one-element array, blanks fields of the wrong type and
+    ignores trailing text. As a field of an object, the first two are reported as corrupt. And only a single
+    value is valid both there and as an element of an array.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values": ['), text, F.lit('], "finished": true}')),
-        f"values array<{schema}>, finished boolean, corrupt string",
-        _STRICT_JSON,
-    )
-    sound = F.filter(
-        F.array(envelope), lambda it: it["finished"] & it["corrupt"].isNull() & (F.size(it["values"]) == 1)
-    )
-    return F.get(F.get(sound, 0)["values"], 0)
+    record = F.from_json(F.concat(F.lit('{"value": '), text, F.lit("}")), f"value {schema}, corrupt string", _STRICT_JSON)
+    sound = F.filter(F.array(record), lambda it: it["corrupt"].isNull())
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit(", 0]"))) == 2
+    return F.when(is_single, F.get(sound, 0)["value"])

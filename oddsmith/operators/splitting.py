@@ -11,7 +11,7 @@ SEED = 420
 TEST_SHARE = 0.2
 
 _BITS_PER_PASS = 12
-_SORTABLE_ROWS = 10_000
+SORTABLE_ROWS = 10_000
 
 
 def split_by_game(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -44,7 +44,7 @@ def split_exactly(rows: DataFrame, key: Sequence[str], test_size: float = TEST_S
 def _nth_lowest(tickets: DataFrame, rank: int) -> Row:
     """Narrow down to the tickets that share their leading bits with the wanted one, until few are left."""
     shift = 64
-    while rank > _SORTABLE_ROWS and shift >= _BITS_PER_PASS:
+    while rank > SORTABLE_ROWS and shift >= _BITS_PER_PASS:
         shift -= _BITS_PER_PASS
         leading = F.shiftright("ticket", shift)
         for bits, count in sorted(tickets.groupBy(leading).count().collect()):

@@ -18,6 +18,11 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark reads a field equal to its null value as null. By default that is '', which would swallow empty text.
+_NO_TEXT = "\uffff no text \uffff"
+
+_BLANKED = {"double": "nanvl({0}, null)", "string": "nullif({0}, '')"}
+
 # The columns of the published results file: name, type and heading.
 RESULT_COLUMNS = (
     ("fixture_id", "bigint", "Fixture"),
@@ -35,18 +40,18 @@ RESULT_COLUMNS = (
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headed CSV files."""
-    rows.write.mode("overwrite").options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    """Overwrite ``path`` with headed CSV files. Null is an empty field, and empty text a pair of quotes."""
+    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Scan what :func:`write_csv` wrote, taking columns by position. Empty fields are null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    """Scan what :func:`write_csv` wrote, taking columns by position."""
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=_NO_TEXT).csv(path)
 
 
 def write_game_log(log: DataFrame, path: str) -> None:
     """Store a game log. Null, empty text and NaN all become an empty field."""
-    values = [f"nanvl({name}, null)" if kind == "double" else name for name, kind in GAME_LOG.items()]
+    values = [_BLANKED.get(kind, "{0}").format(name) for name, kind in GAME_LOG.items()]
     write_csv(log.selectExpr(*values).toDF(*GAME_LOG_HEADERS.values()), path)
 
 
