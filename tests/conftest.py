@@ -1,8 +1,17 @@
 import os
+import random
 
 import pytest
 
+from oddsmith.schemas import STATISTICS, TABLES
 from oddsmith.session import build_session
+from tests.support import land, load
+
+NULLABLE = {
+    *STATISTICS, "team_name", "wl", "body", "abbreviation", "full_name", "nickname", "city", "code", "home_team",
+    "away_team", "bookmakers", "status_code", "side", "odds_text", "split", "label", "p_a", "p_d", "features",
+}
+REPEATABLE = {"game_log", "game_updates", "odds_polls", "odds_quotes"}
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +40,21 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, small_dir, tmp_path_factory):
+    """The small tables, deliberately damaged for the tests: shuffled, with extra nulls and repeated rows."""
+    folder, chance = tmp_path_factory.mktemp("messy"), random.Random(1)
+    for name in TABLES:
+        rows = load(small_dir, name)
+        for row in rows:
+            # Copies of a row must stay copies, so the damage depends on the row alone.
+            damage = random.Random(repr(row))
+            row.update({column: None for column in row if column in NULLABLE and damage.random() < 0.06})
+        if name in REPEATABLE:
+            rows += chance.sample(rows, len(rows) // 10)
+        chance.shuffle(rows)
+        for part in (rows[::2], rows[1::2]):
+            land(folder, **{name: part})
+    return str(folder)

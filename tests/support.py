@@ -1,6 +1,10 @@
 """Building small input tables, and comparing results with rows worked out some other way."""
 
+import contextlib
+import csv
 import datetime
+import io
+import json
 import math
 from pathlib import Path
 
@@ -104,3 +108,30 @@ def fixture(fixture_id, home, away, books):
         "away_team": away,
         "bookmakers": books,
     }
+
+
+def poll(poll_id, hours, games, status_code=200):
+    """A provider answer; ``games`` is a list of fixtures, or the body itself."""
+    body = json.dumps(games, default=str) if isinstance(games, list) else games
+    return {"poll_id": poll_id, "fetched_at": moment(hours), "status_code": status_code, "body": body}
+
+
+def read_report(folder):
+    """The rows of a folder of headed CSV, as text."""
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def columns_of(frame, *order):
+    """A result as a dict of NumPy arrays, in the given row order."""
+    table = frame.toArrow().sort_by([(name, "ascending") for name in order])
+    return {name: np.array(table[name].to_pylist()) for name in table.column_names}
+
+
+def plan_of(frame):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
