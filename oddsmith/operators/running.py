@@ -1,9 +1,10 @@
 """Running totals, peaks and run lengths along ordered groups, however large one group is.
 
 A plain window sorts a whole group in one task. That suits a team's 80 games a season, but not the shared
-guest team, which grows with the number of leagues. So groups are counted first. Ordinary ones take the
-plain window. An oversized one is cut into consecutive pieces; each piece runs the same window, and then
-adds what the pieces before it carry in.
+guest team, which grows with the number of leagues. So the groups' sizes are estimated first. Ordinary ones
+take the plain window. An oversized one is cut into consecutive pieces; each piece runs the same window, and
+then adds what the pieces before it carry in. Either way a row is shuffled once. Samples only decide where
+the work is done, never what it gives.
 """
 
 import math
@@ -13,13 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.operators.lookups import broadcast_if_small
 from oddsmith.workspace import cores, materialize
 
 # A group is oversized if it exceeds one core's share of all rows, kept within these bounds.
 MIN_PIECE_ROWS = 50_000
 MAX_PIECE_ROWS = 1_000_000
 
+# Beyond this many pieces they grow instead, which bounds the lists of oversized groups and of cuts.
+MAX_PIECES = 50_000
+
+_SAMPLES_PER_PIECE = 20
+
 
 @dataclass(frozen=True)
 class Running:
@@ -58,23 +63,23 @@ def accumulate(
     With ``drop_repeats``, rows that agree in group and order are taken as copies and count once; this
     rides on the window's own sort. ``rows`` is read more than once, so it should be a scan or stored.
     """
-    tagged = rows.withColumn("_group", F.xxhash64(*group))
-    sizes = tagged.groupBy("_group").count()
-    all_rows, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    piece_rows = min(max(all_rows // cores(rows.sparkSession), MIN_PIECE_ROWS), MAX_PIECE_ROWS)
-
-    if largest <= piece_rows:
-        states = _window(rows, group, order, measures, drop_repeats)
+    group_hash = f"xxhash64({', '.join(group)})"
+    rate = min(10 * _SAMPLES_PER_PIECE / min(MIN_PIECE_ROWS, MAX_PIECE_ROWS), 1.0)
+    sample = rows.selectExpr(f"{group_hash} as hash").sample(rate, seed=0)
+    sizes = sample.groupBy("hash").agg((F.count("*") / rate).alias("size"))
+    all_rows, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    share = min(max(all_rows / cores(rows.sparkSession), MIN_PIECE_ROWS), MAX_PIECE_ROWS)
+    piece_rows = max(share, all_rows / MAX_PIECES)
+
+    oversized = dict(sizes.where(F.col("size") > piece_rows).collect()) if largest > piece_rows else {}
+    if oversized:
+        is_oversized = f"{group_hash} in ({', '.join(f'{value}L' for value in oversized)})"
+        cut = _cut(rows.where(is_oversized), [*group, *order], sum(oversized.values()), piece_rows, drop_repeats)
+        local = materialize(_window(cut, [*group, "_piece"], order, measures, drop_repeats))
+        ordinary = _window(rows.where(f"not {is_oversized}"), group, order, measures, drop_repeats)
+        states = ordinary.unionByName(_carry_over(local, group, measures))
     else:
-        oversized = materialize(sizes.where(F.col("count") > piece_rows))
-        pieces = math.ceil(oversized.agg(F.sum("count")).first()[0] / piece_rows)
-        hot_groups = broadcast_if_small(oversized.select("_group"))
-        hot, ordinary = (tagged.join(hot_groups, "_group", how).drop("_group") for how in ("semi", "anti"))
-        if drop_repeats:
-            hot = hot.dropDuplicates([*group, *order])
-        states = _window(ordinary, group, order, measures, drop_repeats).unionByName(
-            _piecewise(hot, group, order, measures, max(pieces, 4 * cores(rows.sparkSession)))
-        )
+        states = _window(rows, group, order, measures, drop_repeats)
 
     finished = (
         f"position - {int(measure.before)} - coalesce({name}, 0) as {name}" if measure.is_run else name
@@ -109,30 +114,46 @@ def _window(
     return numbered.selectExpr("*", *states)
 
 
-def _piecewise(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Running], pieces: int
-) -> DataFrame:
-    """The same as :func:`_window`, with no task holding more than one piece of a group."""
-    # Range boundaries come from a sample, so the pieces are stored before two steps rely on them.
-    cut = rows.repartitionByRange(pieces, *group, *order).withColumn("_piece", F.spark_partition_id())
-    local = materialize(_window(cut, [*group, "_piece"], order, measures).withColumn("_key", F.struct(*group)))
-
+def _cut(rows: DataFrame, order: Sequence[str], n_rows: float, piece_rows: float, drop_repeats: bool) -> DataFrame:
+    """Shuffle rows into consecutive pieces of about equal size, each numbered as ``_piece`` and in its own task."""
+    pieces = max(math.ceil(n_rows / piece_rows), 2 * cores(rows.sparkSession))
+    placed = rows.withColumn("_place", F.struct(*order))
+    sample = placed.select("_place").sample(min(_SAMPLES_PER_PIECE * pieces / n_rows, 1.0), seed=1)
+    every_nth = f"(place, n) -> n > 0 and n % {_SAMPLES_PER_PIECE} = 0"
+    cuts = materialize(sample.selectExpr(f"filter(sort_array(collect_list(_place)), {every_nth}) as cuts"))
+    n_cuts, n_different = cuts.selectExpr("size(cuts)", "size(array_distinct(cuts))").first()
+    if drop_repeats and n_different < n_cuts:
+        # One row has enough copies to fill a piece, and no cut can part them: thin them out first.
+        placed = placed.distinct()
+
+    # A binary search of the cuts, unrolled so that it stays in generated code.
+    placed, piece = placed.withColumn("_piece", F.lit(0)), F.col("_piece")
+    for step in (2**power for power in reversed(range(n_cuts.bit_length()))):
+        is_beyond = F.get(cuts.scalar(), piece + (step - 1)) <= F.col("_place")
+        placed = placed.withColumn("_piece", F.when(is_beyond, piece + step).otherwise(piece))
+    return placed.drop("_place").repartitionById(n_cuts + 1, "_piece")
+
+
+def _carry_over(local: DataFrame, group: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
+    """Turn stored positions and aggregates within each piece into those within the whole group."""
     earlier = _over(["_key"], ["_piece"], before=True)
-    closing, carried, combined = [], [], []
+    closing, carried, combined = [], [], {"position": "position + _offset"}
     for name, measure in measures.items():
         own = f"{name} + _offset" if measure.is_run else name
         closing.append(F.expr(f"{measure.aggregate}({measure.operand}) as {name}"))
         carried.append(f"{measure.aggregate}({own}) {earlier} as _carried_{name}")
         if measure.aggregate == "sum":
-            combined.append(f"coalesce(_carried_{name} + {own}, _carried_{name}, {own}) as {name}")
+            combined[name] = f"coalesce(_carried_{name} + {own}, _carried_{name}, {own})"
         else:
-            combined.append(f"greatest(_carried_{name}, {own}) as {name}")
+            combined[name] = f"greatest(_carried_{name}, {own})"
 
+    keyed = local.withColumn("_key", F.struct(*group))
     carry = (
-        local.groupBy("_key", "_piece")
+        keyed.groupBy("_key", "_piece")
         .agg(F.count("*").alias("_rows"), *closing)
         .selectExpr("*", f"coalesce(sum(_rows) {earlier}, 0) as _offset")
         .selectExpr("_key", "_piece", "_offset", *carried)
     )
-    joined = local.join(carry.hint("shuffle_hash"), ["_key", "_piece"])
-    return joined.selectExpr(*rows.columns, "position + _offset as position", *combined)
+    # One row for each oversized group and for each cut, so about twice MAX_PIECES at most.
+    joined = keyed.join(F.broadcast(materialize(carry)), ["_key", "_piece"])
+    return joined.selectExpr(*(f"{combined.get(name, name)} as {name}" for name in local.columns if name != "_piece"))

@@ -39,15 +39,18 @@ def best_matches(texts: DataFrame, keys: DataFrame, measure: Similarity, cutoff:
         raise ValueError(f"cutoff must be above 0 and at most 1, not {cutoff}")
     texts, keys = texts.select("text").where("text <> ''"), keys.select("key").where("key <> ''")
     n_texts, n_keys = texts.count(), keys.count()
+    salts = tuple(max(1, math.ceil(rows / ROWS_PER_SALT)) for rows in (n_texts, n_keys))
+    # The work far exceeds the bytes it starts from, so its parallelism is set, not left to follow input size.
+    tasks = max(cores(texts.sparkSession), math.prod(salts))
 
     wanted = texts.withColumn("floor", F.lit(cutoff))
     if n_texts * n_keys > FLOOR_ABOVE_PAIRS:
-        likely = _likely_pairs(texts, keys, 2 * count).withColumn("floor", F.lit(cutoff))
+        texts, keys = texts.repartition(tasks, "text"), keys.repartition(tasks, "key")
+        likely = _likely_pairs(texts, keys, 2 * count).repartition(tasks, "text").withColumn("floor", F.lit(cutoff))
         reached = _rank(likely, measure, count).where(F.col("rank") == count)
         wanted = texts.join(reached, "text", "left").select("text", F.coalesce("score", F.lit(cutoff)).alias("floor"))
 
-    salts = tuple(max(1, math.ceil(rows / ROWS_PER_SALT)) for rows in (n_texts, n_keys))
-    return _rank(_possible_pairs(wanted, keys, measure, cutoff, *salts), measure, count)
+    return _rank(_possible_pairs(wanted, keys, measure, cutoff, *salts, tasks), measure, count)
 
 
 def _rank(pairs: DataFrame, measure: Similarity, count: int) -> DataFrame:
@@ -93,7 +96,7 @@ def _profile(rows: DataFrame, name: str, common: list[int]) -> DataFrame:
 
 
 def _possible_pairs(
-    texts: DataFrame, keys: DataFrame, measure: Similarity, cutoff: float, text_salts: int, key_salts: int
+    texts: DataFrame, keys: DataFrame, measure: Similarity, cutoff: float, text_salts: int, key_salts: int, tasks: int
 ) -> DataFrame:
     """Every pair that shares enough characters to reach the text's ``floor``, and a few that don't."""
     frequencies = keys.selectExpr(f"explode({_tokens('key')}) as token").groupBy("token").count()
@@ -132,9 +135,7 @@ def _possible_pairs(
         f"pmod(hash(key), {key_salts}) as key_salt",
     )
 
-    # The join's work far exceeds its input, so its parallelism is fixed, not left to follow input size.
     bucket = ["band", "token", "text_salt", "key_salt"]
-    tasks = max(cores(texts.sparkSession), text_salts * key_salts)
     joined = probes.repartition(tasks, *bucket).join(index.repartition(tasks, *bucket).hint("shuffle_hash"), bucket)
     most_shared = (
         f"least(text_length - greatest(text_skipped, {lacking('text', 'key')}),"

@@ -72,7 +72,7 @@ def game_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/game_log_table", SIDE_KEY)
     if not table.exists():
-        table.overwrite(unversioned(read_table(spark, data_dir, "game_log").dropDuplicates(list(SIDE_KEY))))
+        table.overwrite(unversioned(read_table(spark, data_dir, "game_log").distinct()))
     table.upsert(newest_versions(read_table(spark, data_dir, "game_updates"), table.read()))
     return table.read().selectExpr(*GAME_LOG, "update_id")
 
