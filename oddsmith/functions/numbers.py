@@ -13,9 +13,9 @@ def array_literal(values: Iterable[float]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
-def finite(column: str) -> str:
-    """The column's value, or null where it is NaN or infinite."""
-    return f"if(abs({column}) < double('inf'), {column}, null)"
+def finite(column: str, otherwise: str = "null") -> str:
+    """The column's value, or ``otherwise`` where it is null, NaN or infinite."""
+    return f"if(abs({column}) < double('inf'), {column}, {otherwise})"
 
 
 def feature_array(columns: Iterable[str]) -> str:

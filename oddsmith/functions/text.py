@@ -53,7 +53,8 @@ def strict_json(text: Column | str, schema: str) -> Column:
     ignores trailing text. As a field of an object, the first two are reported as corrupt. And only a single
     value is valid both there and as an element of an array.
     """
-    record = F.from_json(F.concat(F.lit('{"value": '), text, F.lit("}")), f"value {schema}, corrupt string", _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"value": '), text, F.lit("}"))
+    record = F.from_json(wrapped, f"value {schema}, corrupt string", _STRICT_JSON)
     sound = F.filter(F.array(record), lambda it: it["corrupt"].isNull())
     is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit(", 0]"))) == 2
     return F.when(is_single, F.get(sound, 0)["value"])

@@ -34,7 +34,9 @@ class Blocks:
         """The sum of ``statistic`` over all blocks."""
         return self.sum_partitions(lambda blocks: sum(map(statistic, blocks), np.zeros(shape)), shape)
 
-    def sum_partitions(self, statistic: Callable[[Iterator[np.ndarray]], np.ndarray], shape: Sequence[int]) -> np.ndarray:
+    def sum_partitions(
+        self, statistic: Callable[[Iterator[np.ndarray]], np.ndarray], shape: Sequence[int]
+    ) -> np.ndarray:
         """The sum of ``statistic`` over all partitions, each given as a stream of its blocks."""
         width = self.width
 

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.operators.neighbours import NeighbourIndex
 from oddsmith.schemas import MATCHUP_KEY
+from oddsmith.sources.files import read_json, write_json
 
 NEIGHBOURS = 150
 
@@ -32,11 +34,16 @@ class NeighbourModel:
             "element_at(distances, -1) as radius",
         )
 
-    def save(self, _spark: SparkSession, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
-        self.index.save(folder)
+        index = self.index
+        index.points.select("id", "vector", "cell").write.parquet(f"{folder}/points")
+        cells = {"k": index.k, "centres": index.centres.tolist(), "sizes": index.sizes.tolist(), "probes": index.probes}
+        write_json(spark, f"{folder}/cells.json", cells)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeighbourModel":
         """Read what :meth:`save` wrote."""
-        return cls(NeighbourIndex.load(spark, folder))
+        points, cells = spark.read.parquet(f"{folder}/points"), read_json(spark, f"{folder}/cells.json")
+        centres, sizes = np.array(cells["centres"]), np.array(cells["sizes"])
+        return cls(NeighbourIndex(points, cells["k"], centres, sizes, cells["probes"]))

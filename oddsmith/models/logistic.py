@@ -94,7 +94,7 @@ class GroupScores:
 
 
 def score_together(blocks: Blocks, weights: np.ndarray, n_groups: int) -> GroupScores:
-    """Judge every model on every group in one pass."""
+    """Score every model on every group in one pass."""
 
     def of_block(block: np.ndarray) -> np.ndarray:
         groups, labels, inputs = unpack(block)
@@ -124,7 +124,9 @@ class LogisticModel:
         return cls(c, intercept, coefficients)
 
     @classmethod
-    def cross_validate(cls, train: DataFrame, strengths: Sequence[float] = STRENGTHS, folds: int = FOLDS) -> "LogisticModel":
+    def cross_validate(
+        cls, train: DataFrame, strengths: Sequence[float] = STRENGTHS, folds: int = FOLDS
+    ) -> "LogisticModel":
         """Fit at the strength with the best mean accuracy over stratified folds, the smallest on a tie."""
         strengths = sorted(strengths)
         # For each strength: a model without each fold, and last a model on all of them.

@@ -41,12 +41,15 @@ class Calibration:
             own, other = (f"if(probability is null, null, least(greatest({it}, 0D), 1D))" for it in (own, other))
         divisor = "own + other" if rescale else "1"
         return rows.selectExpr("*", f"{own} as own", f"{other} as other").selectExpr(
-            *rows.columns, f"try_divide(own, {divisor}) as calibrated", f"try_divide(other, {divisor}) as opp_calibrated"
+            *rows.columns,
+            f"try_divide(own, {divisor}) as calibrated",
+            f"try_divide(other, {divisor}) as opp_calibrated",
         )
 
     def curve(self, spark: SparkSession, points: int = CURVE_POINTS) -> DataFrame:
         """The polynomial at evenly spaced probabilities from 0 to 1."""
-        grid = spark.range(points, numPartitions=1).selectExpr("int(id) as point_no", f"id / {points - 1} as probability")
+        numbers = spark.range(points, numPartitions=1)
+        grid = numbers.selectExpr("int(id) as point_no", f"id / {points - 1} as probability")
         return grid.selectExpr("*", f"{self._at('probability')} as calibrated")
 
     def _at(self, probability: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.numbers import finite
-from oddsmith.operators.lookups import broadcast_if_small
+from oddsmith.operators.lookups import broadcast_if_small, restrict
 from oddsmith.schemas import STATISTICS
 
 START_DATE = datetime.date(1994, 10, 1)
@@ -26,8 +26,7 @@ def games_since(log: DataFrame, catalog: DataFrame, start_date: datetime.date =
 
 def of_known_teams(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows whose ``team_id`` is in the catalogue."""
-    known = broadcast_if_small(catalog.select("team_id"))
-    return rows.join(known, "team_id", "left_semi").selectExpr(*rows.columns)
+    return restrict(rows, broadcast_if_small(catalog.select("team_id")))
 
 
 def with_season(log: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def clean_games(log: DataFrame, season: int | None = None) -> DataFrame:
 
     Repeated rows are left in: the form operators drop them without a shuffle of their own.
     """
-    filled = (f"coalesce({finite(name)}, 0D) as {name}" for name in STATISTICS)
+    filled = (f"{finite(name, otherwise='0D')} as {name}" for name in STATISTICS)
     return with_flags(in_regular_season(log, season)).selectExpr(*GAME_COLUMNS, *filled)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from oddsmith.operators.lookups import broadcast_if_small
 from oddsmith.operators.picks import latest
 from oddsmith.schemas import GAME_LOG, SIDE_KEY
 
@@ -25,6 +26,6 @@ def newest_versions(updates: DataFrame, applied: DataFrame | None = None) -> Dat
 
 
 def corrected_log(log: DataFrame, versions: DataFrame) -> DataFrame:
-    """The log with ``versions``, one for each side at most, replacing or adding whole rows."""
-    untouched = log.join(versions.select(*SIDE_KEY), list(SIDE_KEY), "left_anti")
+    """The log with stored ``versions``, one for each side at most, replacing or adding whole rows."""
+    untouched = log.join(broadcast_if_small(versions.select(*SIDE_KEY)), list(SIDE_KEY), "left_anti")
     return untouched.selectExpr(*GAME_LOG).union(versions.selectExpr(*GAME_LOG))

@@ -67,9 +67,11 @@ def with_range(rows: DataFrame, members: Sequence[str]) -> DataFrame:
 
 
 def boldest(rows: DataFrame, members: Sequence[str], bottom: float, top: float) -> DataFrame:
-    """Add the least member as ``probability`` if the mean is below ``bottom``, else the greatest if it is
-    above ``top``, else the mean; with the ``branch`` taken and a ``prediction``."""
-    branch = f"case when win_mean < {literal(bottom)} then 'min' when win_mean > {literal(top)} then 'max' else 'mean' end"
+    """Add a ``probability`` that follows the boldest member, the ``branch`` taken and a ``prediction``.
+
+    It is the least member if the mean is below ``bottom``, else the greatest if it is above ``top``, else the mean.
+    """
+    branch = f"if(win_mean < {literal(bottom)}, 'min', if(win_mean > {literal(top)}, 'max', 'mean'))"
     chosen = "case branch when 'min' then win_min when 'max' then win_max else win_mean end"
     return (
         with_range(rows, members)
@@ -92,7 +94,8 @@ def threshold_sweep(rows: DataFrame, members: Sequence[str], step: int = 5) -> D
     takes_min, takes_max = "bottom_pct >= first_above", "top_pct <= last_below"
     return (
         with_range(rows, members)
-        .groupBy("split", F.expr(f"case {first_above} end as first_above"), F.expr(f"case {last_below} end as last_below"))
+        .selectExpr("*", f"case {first_above} end as first_above", f"case {last_below} end as last_below")
+        .groupBy("split", "first_above", "last_below")
         .agg(F.count("*").alias("n"), *errors)
         .withColumn("bottom_pct", F.explode(F.lit(list(bottoms))))
         .withColumn("top_pct", F.explode(F.lit(list(tops))))

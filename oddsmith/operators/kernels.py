@@ -39,7 +39,8 @@ def kernel_matrix(rows: DataFrame, key: Sequence[str], anchors: DataFrame, width
         vectors = to_matrix(block["features"])
         for anchor_id, anchor in zip(anchor_block["anchor_id"], anchor_block["features"]):
             kernel = np.exp(-np.square(vectors - anchor.values.to_numpy()).sum(axis=1) / width)
-            yield pa.table({**{name: block[name] for name in key}, "anchor_id": pa.repeat(anchor_id, len(block)), "kernel": kernel})
+            ids = block.select(key).append_column("anchor_id", pa.repeat(anchor_id, len(block)))
+            yield ids.append_column("kernel", pa.array(kernel))
 
     n_anchors = anchors.count()
     if n_anchors <= ANCHOR_BLOCK:

@@ -1,5 +1,7 @@
 """Preparing the "one" side of a many-to-one join whose keys may be badly skewed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +26,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts])
     size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
+def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that occur in ``rows``, ready for :func:`restrict`."""
+    return as_lookup(rows.select(*key).distinct())
+
+
+def restrict(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that match ``keys`` in all its columns, or all rows without it. Few keys need no shuffle."""
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)

@@ -66,7 +66,7 @@ def reliability(rows: DataFrame, key: str, values: Sequence[str], bins: int) ->
     A probability below 0, or of 1 or more, falls in no bin but counts in the divisor of ``share``. An empty
     bin is shown as perfectly calibrated with the widest error bar, so it never bends a fitted curve.
     """
-    place = F.expr(f"if(probability >= 0 and probability < 1, int(probability * {bins}), -1) as bin")
+    place = F.expr(f"if(probability >= 0 and probability * {bins} < {bins}, int(probability * {bins}), -1) as bin")
     counted = rows.groupBy(key, place).agg(F.count("*").alias("n_rows"), F.sum("label").alias("wins"))
     empty = [(value, number, 0, 0) for value in values for number in range(bins)]
     every_bin = counted.union(small_table(rows.sparkSession, empty, f"{key} string, bin int, n_rows long, wins long"))
@@ -85,7 +85,7 @@ def reliability(rows: DataFrame, key: str, values: Sequence[str], bins: int) ->
             f"n_rows / greatest(sum(n_rows) over (partition by {key}), 1) as share",
             f"n_rows / greatest(max(if(bin < 0, 0, n_rows)) over (partition by {key}), 1) as relative_share",
         )
-        .where(f"bin between 0 and {bins - 1}")
+        .where("bin >= 0")
     )
 
 

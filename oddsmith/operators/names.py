@@ -127,12 +127,13 @@ class NameResolver:
         """
         resolved = self._with_open_text(names, normalise)
         matches = self._matches(resolved, measure, cutoff, count=1)
-        return resolved.join(matches, "text", "left").selectExpr(
+        tried = resolved.where("text is not null").join(matches, "text", "left").selectExpr(
             "raw_name",
             "coalesce(catalog_code, last_alias_code, code) as code",
             "if(score is null, tier, 'fuzzy') as tier",
             "score",
         )
+        return tried.unionByName(resolved.where("text is null").drop("text"), allowMissingColumns=True)
 
     def suggestions(self, names: DataFrame, cutoff: float = CUTOFF, count: int = 3) -> DataFrame:
         """The known keys within the fewest edits of each distinct name that has no exact match."""

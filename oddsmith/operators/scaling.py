@@ -51,8 +51,9 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str]) -> "Scaler | None":
         """Learn from the rows whose ``split`` is 'train'; None if there are none."""
-        profile = sorted(scaling_profile(rows.where("split = 'train'")).select("feature_pos", "mean", "scale").collect())
-        return cls(list(names), [row.mean for row in profile], [row.scale for row in profile]) if profile else None
+        profile = scaling_profile(rows.where("split = 'train'"))
+        fitted = sorted(profile.select("feature_pos", "mean", "scale").collect())
+        return cls(list(names), [row.mean for row in fitted], [row.scale for row in fitted]) if fitted else None
 
     @classmethod
     def neutral(cls, names: Sequence[str]) -> "Scaler":

@@ -11,7 +11,7 @@ from oddsmith.operators.matchups import pair_sides
 from oddsmith.operators.scaling import Scaler
 from oddsmith.schemas import MATCHUP_KEY, MODEL_FEATURES
 
-# What identifies a scored row, together with what is needed to judge its score.
+# What identifies a scored row, together with what is needed to evaluate its score.
 SCORED_KEY = (*MATCHUP_KEY, "split", "label")
 
 

@@ -12,6 +12,7 @@ from oddsmith.operators.lookups import as_lookup
 from oddsmith.operators.matchups import with_fixture_features
 from oddsmith.operators.names import SIDES, UNRESOLVED, with_codes
 from oddsmith.operators.picks import latest, top
+from oddsmith.operators.prices import PREFERRED_BOOKMAKER
 from oddsmith.plans.features import latest_form
 from oddsmith.plans.forecasts import calibration_apply, fit_blend, settled
 from oddsmith.plans.names import name_resolver, resolve_and_report, resolve_names_exact
@@ -52,8 +53,10 @@ def slate_valuation(
     data_dir: str,
     out_dir: str | None = None,
     season: int = CURRENT_SEASON,
+    preferred: str = PREFERRED_BOOKMAKER,
     stake: float = STAKE,
     haircut: float = HAIRCUT,
+    away_loss_from: str = "away",
 ) -> DataFrame:
     """Value both sides of every priced game from the members' forecasts, and publish the ``results`` file.
 
@@ -64,14 +67,14 @@ def slate_valuation(
     fixtures, codes, forecasts = concurrently(
         spark,
         [
-            lambda: priced_fixtures(spark, data_dir, out_dir=out_dir),
+            lambda: priced_fixtures(spark, data_dir, out_dir, preferred),
             lambda: _codes_in_form(spark, data_dir, season),
             lambda: _fixture_probabilities(spark, data_dir),
         ],
     )
     slate = _with_form_flag(fixtures, codes).join(forecasts, "fixture_id", "left")
     blanked = slate.withColumns({f"{side}_prob": F.expr(f"if(has_form, {side}_prob, null)") for side in SIDES})
-    return publish_slate(valuation.value_slate(blanked, stake, haircut), out_dir)
+    return publish_slate(valuation.value_slate(blanked, stake, haircut, away_loss_from), out_dir)
 
 
 def results_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,11 +141,11 @@ def model_versus_market(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def priced_fixtures(spark: SparkSession, data_dir: str, *, out_dir: str) -> DataFrame:
+def priced_fixtures(spark: SparkSession, data_dir: str, out_dir: str, preferred: str) -> DataFrame:
     """The priced coming games with team codes, after reporting the names that stay unresolved."""
     feed = read_table(spark, data_dir, "odds_feed")
     resolved = resolve_and_report(name_resolver(spark, data_dir), feed, "commence_time", out_dir)
-    return with_codes(prices.priced_games(feed), resolved)
+    return with_codes(prices.priced_games(feed, preferred), resolved)
 
 
 def publish_slate(results: DataFrame, out_dir: str) -> DataFrame:

@@ -14,7 +14,12 @@ FIXTURE_PROBABILITIES = f"""
 SELECT fixture_id, {calibrated("p")} AS home_prob, {calibrated("1 - p")} AS away_prob
 FROM (SELECT *, {WEIGHTED_SUM} AS p FROM fixture_forecasts, ({FITTED_BLEND}) WHERE {COMPLETE})"""
 
-_INPUTS = [*(f"home.{name}" for name in MEANS), "1", *(f"home.{name}" for name in RECORD), *(f"away.{name}" for name in FORM)]
+_INPUTS = [
+    *(f"home.{name}" for name in MEANS),
+    "1",
+    *(f"home.{name}" for name in RECORD),
+    *(f"away.{name}" for name in FORM),
+]
 
 _FIXTURES = f"""
 WITH resolved AS MATERIALIZED ({RESOLVE_NAMES_EXACT}), form AS MATERIALIZED ({LATEST_FORM})

@@ -9,7 +9,7 @@ from oddsmith.operators import form
 from oddsmith.operators.asof import asof_join
 from oddsmith.operators.cleaning import CURRENT_SEASON, clean_games, in_regular_season, with_flags
 from oddsmith.operators.corrections import corrected_log, newest_versions
-from oddsmith.operators.lookups import as_lookup
+from oddsmith.operators.lookups import broadcast_if_small, distinct_keys, restrict
 from oddsmith.operators.matchups import pair_sides
 from oddsmith.schemas import FORM, MATCHUP_KEY, MEANS, SIDE_KEY
 from oddsmith.sources.keyed_table import KeyedTable
@@ -127,10 +127,10 @@ def pregame_features_refresh(spark: SparkSession, data_dir: str, out_dir: str |
         features.overwrite(form.pregame_form(clean_games(before)))
 
     fresh = materialize(newest_versions(read_table(spark, data_dir, "game_updates"), applied))
-    replaced = before.join(fresh.select(*SIDE_KEY), list(SIDE_KEY), "left_semi")
+    replaced = restrict(before, broadcast_if_small(fresh.select(*SIDE_KEY)))
     moved = replaced.select("season_id", "team_id").union(fresh.select("season_id", "team_id"))
-    touched = as_lookup(in_regular_season(moved).select(*form.TEAM_SEASON).distinct())
-    games = clean_games(corrected_log(before, fresh)).join(touched, list(form.TEAM_SEASON), "left_semi")
+    touched = distinct_keys(in_regular_season(moved), form.TEAM_SEASON)
+    games = restrict(clean_games(corrected_log(before, fresh)), touched)
 
     features.upsert(form.pregame_form(materialize(games)), clear=touched)
     ledger.upsert(fresh)

@@ -1,4 +1,4 @@
-"""Jobs that weigh, blend, calibrate and judge the forecasts of the four outside models."""
+"""Jobs that weigh, blend, calibrate and evaluate the forecasts of the four outside models."""
 
 from dataclasses import dataclass
 
@@ -127,8 +127,8 @@ def calibration_fit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def calibration_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every blended forecast through the fitted calibration, for the team and for its opponent."""
     forecasts = read_table(spark, data_dir, "game_forecasts")
-    scores = ("probability", "calibrated", "opp_calibrated")
-    return fit_blend(forecasts).apply(forecasts).select("forecast_id", *SIDE_KEY, "issued_at", "split", "label", *scores)
+    given = ("forecast_id", *SIDE_KEY, "issued_at", "split", "label")
+    return fit_blend(forecasts).apply(forecasts).select(*given, "probability", "calibrated", "opp_calibrated")
 
 
 def calibration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.operators import cleaning
 from oddsmith.operators.corrections import newest_versions, unversioned
+from oddsmith.operators.lookups import distinct_keys
 from oddsmith.operators.picks import latest
 from oddsmith.schemas import GAME_LOG, SIDE_KEY
 from oddsmith.sources.csv_files import stored_game_log, write_csv
@@ -73,7 +74,8 @@ def game_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/game_log_table", SIDE_KEY)
     if not table.exists():
         table.overwrite(unversioned(read_table(spark, data_dir, "game_log").distinct()))
-    table.upsert(newest_versions(read_table(spark, data_dir, "game_updates"), table.read()))
+    updates = read_table(spark, data_dir, "game_updates")
+    table.upsert(newest_versions(updates, table.read(only=distinct_keys(updates, SIDE_KEY))))
     return table.read().selectExpr(*GAME_LOG, "update_id")
 
 
@@ -107,7 +109,7 @@ def clean_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _checked_lines(extracts: DataFrame, reason: Column, report_path: str) -> DataFrame:
     """Parse extracts once, report the lines that have a ``reason`` against them, and return the rest."""
-    judged = parse_extracts(extracts).withColumn("reason", reason).drop("problem")
-    lines = materialize(judged.withColumn("line", F.expr("if(reason is null, null, line)")))
+    checked = parse_extracts(extracts).withColumn("reason", reason).drop("problem")
+    lines = materialize(checked.withColumn("line", F.expr("if(reason is null, null, line)")))
     write_csv(lines.where("reason is not null").select("extract_id", "line_no", "reason", "line"), report_path)
     return lines.where("reason is null").drop("reason", "line")

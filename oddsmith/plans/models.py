@@ -124,7 +124,8 @@ def ensemble_training_run(
     """
     out_dir = output_folder(spark, out_dir)
     model, scored = WinModel.train(training_set(spark, data_dir), trainers_for(members))
-    concurrently(spark, [lambda: model.save(spark, f"{out_dir}/model"), lambda: write_evaluation(model, scored, out_dir)])
+    writes = [lambda: model.save(spark, f"{out_dir}/model"), lambda: write_evaluation(model, scored, out_dir)]
+    concurrently(spark, writes)
     return scored.select(*SCORED_KEY, *(f"p_{name}" for name in members), "probability", "prediction", "calibrated")
 
 

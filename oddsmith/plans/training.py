@@ -21,7 +21,8 @@ from oddsmith.workspace import materialize, output_folder, small_table
 
 def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     """The standardised matchups of the whole log, with about a fifth of the games held out."""
-    return TrainingSet.standardise(materialize(split_by_game(matchup_examples(read_table(spark, data_dir, "game_log")))))
+    examples = matchup_examples(read_table(spark, data_dir, "game_log"))
+    return TrainingSet.standardise(materialize(split_by_game(examples)))
 
 
 def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +41,8 @@ def spread_training_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     Writes ``spread_training_set``, partitioned by split, and the term names and scaler to ``spread_terms.json``.
     """
     out_dir, data = output_folder(spark, out_dir), training_set(spark, data_dir)
-    write_json(spark, f"{out_dir}/spread_terms.json", {**asdict(data.scaler), "terms": degree_two_names(MODEL_FEATURES)})
+    for_serving = {**asdict(data.scaler), "terms": degree_two_names(MODEL_FEATURES)}
+    write_json(spark, f"{out_dir}/spread_terms.json", for_serving)
     terms = map_vectors(degree_two_terms, "features", "array<double>").alias("terms")
     return _write_sets(data.rows.select(*MATCHUP_KEY, "split", "spread", terms), f"{out_dir}/spread_training_set")
 

@@ -30,7 +30,7 @@ def parse_extracts(extracts: DataFrame) -> DataFrame:
         *origin,
         "offset + 1 as line_no",
         "line",
-        "case when fields is null then 'unclosed_quote' when size(fields) <> width then 'field_count' end"
+        "case when fields is null then 'unclosed_quote' when not size(fields) <=> width then 'field_count' end"
         " as problem",
         *(f"get(fields, get(places, {position})) as {name}" for position, name in enumerate(GAME_LOG)),
     )

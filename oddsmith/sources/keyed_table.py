@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.operators.lookups import restrict
 from oddsmith.sources.files import complete_versions, next_version
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -29,15 +30,18 @@ class KeyedTable:
         """Whether any write has finished."""
         return bool(self._live_folders())
 
-    def read(self) -> DataFrame:
-        """The table as it stands. Later writes don't change the returned rows."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or ``only`` its rows for some values of key columns.
+
+        Later writes don't change the returned rows.
+        """
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        snapshot = self.spark.read.parquet(folders[0])
+        snapshot = restrict(self.spark.read.parquet(folders[0]), only)
         if len(folders) == 1:
             return snapshot
-        changes = self.spark.read.parquet(*folders[1:])
+        changes = restrict(self.spark.read.parquet(*folders[1:]), only)
         if len(folders) > 2:
             newest = changes.groupBy(self.key).agg(F.max("_upsert").alias("_upsert"))
             changes = changes.join(newest, [*self.key, "_upsert"], "left_semi")

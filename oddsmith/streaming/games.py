@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.operators.cleaning import CURRENT_SEASON, clean_games, with_flags
 from oddsmith.operators.corrections import corrected_log, newest_versions
 from oddsmith.operators.form import GAME_ORDER, running_form
-from oddsmith.operators.lookups import as_lookup
+from oddsmith.operators.lookups import distinct_keys, restrict
 from oddsmith.operators.matchups import pair_sides
 from oddsmith.operators.picks import latest
 from oddsmith.schemas import FORM, MATCHUP_KEY, SIDE_KEY
@@ -22,13 +22,17 @@ from oddsmith.workspace import materialize, output_folder
 
 
 def stream_team_form(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, season: int = CURRENT_SEASON, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    season: int = CURRENT_SEASON,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep every team's form for one season current in ``team_form`` as results and corrections arrive."""
     log = read_table(spark, data_dir, "game_log")
 
     def team_form(versions: DataFrame, teams: DataFrame | None) -> DataFrame:
-        games = clean_games(corrected_log(_only(log, teams), _only(versions, teams)), season)
+        games = clean_games(corrected_log(restrict(log, teams), versions), season)
         form = running_form(materialize(games), before=False).select("team_id", *GAME_ORDER, "n_games", *FORM)
         return latest(form, ["team_id"], GAME_ORDER).selectExpr("team_id", "game_id as last_game_id", "n_games", *FORM)
 
@@ -36,14 +40,16 @@ def stream_team_form(
     return _derive_from_updates(stream_table(spark, data_dir, "game_updates"), table, team_form, every)
 
 
-def stream_game_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_game_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Pair the two sides of each game in ``game_pairs``, however far apart their rows arrive.
 
     A game is ``settled`` once one side has won and the other has lost.
     """
 
-    def game_pairs(versions: DataFrame, games: DataFrame | None) -> DataFrame:
-        return pair_sides(with_flags(_only(versions, games)), ("update_id", "wl", "pts")).selectExpr(
+    def game_pairs(versions: DataFrame, _games: DataFrame | None) -> DataFrame:
+        return pair_sides(with_flags(versions), ("update_id", "wl", "pts")).selectExpr(
             *MATCHUP_KEY, "update_id", "opp_update_id", "game_date", "home", "wl", "opp_wl", "pts", "opp_pts",
             "(wl = 'W' and opp_wl = 'L' or wl = 'L' and opp_wl = 'W') is true as settled",
         )
@@ -55,16 +61,13 @@ def stream_game_pairs(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _derive_from_updates(
     updates: DataFrame, table: KeyedTable, derive: Callable[[DataFrame, DataFrame | None], DataFrame], every: str | None
 ) -> DataFrame:
-    """Maintain ``table`` as ``derive(newest versions, keys)``, where no keys stand for the whole table."""
+    """Maintain ``table``. ``derive`` gets some keys' newest versions and those keys, or None at first for all."""
     versions = KeyedTable(table.spark, f"{table.path}/versions", SIDE_KEY)
 
     def absorb(batch: DataFrame, _: int) -> None:
-        versions.upsert(newest_versions(batch, versions.read() if versions.exists() else None))
-        touched = as_lookup(batch.select(table.key).distinct()) if table.exists() else None
-        table.upsert(derive(versions.read(), touched), clear=touched)
+        applied = versions.read(only=distinct_keys(batch, SIDE_KEY)) if versions.exists() else None
+        versions.upsert(newest_versions(batch, applied))
+        touched = distinct_keys(batch, table.key) if table.exists() else None
+        table.upsert(derive(versions.read(only=touched), touched), clear=touched)
 
     return run_stream(updates, table, absorb, every)
-
-
-def _only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else rows.join(keys, keys.columns, "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.operators import names, prices
 from oddsmith.operators.asof import asof_join
-from oddsmith.operators.lookups import as_lookup
+from oddsmith.operators.lookups import distinct_keys, restrict
 from oddsmith.operators.quotes import usable_quotes
 from oddsmith.operators.valuation import value_bets
 from oddsmith.plans.forecasts import calibration_apply
@@ -41,13 +41,12 @@ def stream_latest_odds(
         newest = F.max(F.struct("fetched_at", "poll_id", "game_pos", *_BOARD_VALUES)).alias("newest")
         seen = games.groupBy("fixture_id").agg(newest, F.count_distinct("poll_id").alias("n_polls"))
         if board.exists():
-            stored = board.read()
+            stored = board.read(only=distinct_keys(games, board.key))
             # Counts add up, so a batch that is already on the board must not be applied again.
             if not stored.where(F.col("batch") == number).isEmpty():
                 return
-            earlier = stored.join(seen, "fixture_id", "left_semi").drop("batch")
             combined = F.max("newest").alias("newest"), F.sum("n_polls").alias("n_polls")
-            seen = seen.union(earlier).groupBy("fixture_id").agg(*combined)
+            seen = seen.union(stored.drop("batch")).groupBy("fixture_id").agg(*combined)
         board.upsert(seen.withColumn("batch", F.lit(number)))
 
     stream = polls.parse_polls(stream_table(spark, data_dir, "odds_polls"))
@@ -55,13 +54,17 @@ def stream_latest_odds(
     return run_stream(stream, board, absorb, every).select("fixture_id", *shown, "n_polls")
 
 
-def stream_unmapped_names(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_unmapped_names(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """List in ``open_names`` the team names without an exact match, as they turn up in provider answers."""
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/open_names", ["raw_name"])
     resolver = name_resolver(spark, data_dir)
     games = polls.polled_games(polls.parse_polls(stream_table(spark, data_dir, "odds_polls")))
     usage = names.mentions(games, "fetched_at").groupBy("raw_name").agg(
-        F.count("*").alias("n_mentions"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+        F.count("*").alias("n_mentions"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
     )
 
     def absorb(changed: DataFrame, _: int) -> None:
@@ -70,7 +73,9 @@ def stream_unmapped_names(spark: SparkSession, data_dir: str, out_dir: str | Non
     return run_stream(usage, table, absorb, every)
 
 
-def stream_line_moves(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_line_moves(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Summarise in ``line_moves`` how each team's payout opens, ranges and closes in six-hour windows."""
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/line_moves", [*SIDE_KEY, "window_start"])
     order = F.struct("quoted_at", "quote_id")
@@ -88,14 +93,17 @@ def stream_line_moves(spark: SparkSession, data_dir: str, out_dir: str | None =
     return keep_current(windows, table, every)
 
 
-def stream_value_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_value_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Add to ``value_alerts``, exactly once, each quote that promises a profit under the forecast of its time."""
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/value_alerts", ["quote_id"])
-    forecasts = calibration_apply(spark, data_dir).selectExpr(*SIDE_KEY, "issued_at", "forecast_id", "calibrated as prob")
+    calibrated = calibration_apply(spark, data_dir)
+    forecasts = calibrated.selectExpr(*SIDE_KEY, "issued_at", "forecast_id", "calibrated as prob")
 
     def absorb(batch: DataFrame, _: int) -> None:
         quotes = materialize(batch)
-        relevant = forecasts.join(as_lookup(quotes.select(*SIDE_KEY).distinct()), list(SIDE_KEY), "left_semi")
+        relevant = restrict(forecasts, distinct_keys(quotes, SIDE_KEY))
         bets = value_bets(asof_join(quotes, relevant, SIDE_KEY, F.col("quoted_at"), ["issued_at", "forecast_id"]))
         shown = ("bookmaker", "quoted_at", "odds", "prob", "avg_profit", "profit_std")
         table.upsert(bets.where("avg_profit > 0").select("quote_id", "forecast_id", *SIDE_KEY, *shown))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from oddsmith.sources.keyed_table import KeyedTable
 
 
-def run_stream(stream: DataFrame, table: KeyedTable, absorb: Callable[[DataFrame, int], None], every: str | None) -> DataFrame:
+def run_stream(
+    stream: DataFrame, table: KeyedTable, absorb: Callable[[DataFrame, int], None], every: str | None
+) -> DataFrame:
     """Let ``absorb`` bring ``table`` up to date with each numbered batch of new or changed rows; return it.
 
     Progress is kept beside the table. The batch in flight at a stop is handed over again, so ``absorb`` must

@@ -81,7 +81,8 @@ def test_boldest_member_is_taken_only_beyond_a_threshold(spark):
 
 
 def test_without_usable_train_rows_weights_are_equal_and_calibration_changes_nothing(spark, tmp_path):
-    base = {"game_id": 1, "team_id": 1, "issued_at": moment(0), "split": "train", "label": 1, "p_b": 0.5, "p_c": 0.5, "p_d": 0.5}
+    base = {"game_id": 1, "team_id": 1, "issued_at": moment(0), "split": "train", "label": 1}
+    base |= {"p_b": 0.5, "p_c": 0.5, "p_d": 0.5}
     odd = [{"p_a": math.nan}, {"p_a": None}, {"p_a": 55.0}, {"p_a": 0.5, "label": 2}, {"p_a": 0.9, "split": "test"}]
     data_dir = land(tmp_path, game_forecasts=[base | row | {"forecast_id": n} for n, row in enumerate(odd)])
     assert forecasts.ensemble_weights(spark, data_dir).collect() == [(member, None, 0.25) for member in "abcd"]
@@ -115,4 +116,5 @@ def test_the_fitted_calibration_and_its_tables_are_written(spark, small_dir, tmp
 
     forecasts.calibration_report(spark, small_dir, str(tmp_path))
     assert len(read_report(tmp_path / "reliability")) == 45
-    assert [float(row["calibrated"]) for row in read_report(tmp_path / "calibration_curve")] == [it.calibrated for it in curve]
+    written = [float(row["calibrated"]) for row in read_report(tmp_path / "calibration_curve")]
+    assert written == [point.calibrated for point in curve]

@@ -99,7 +99,7 @@ def test_ingest_reuses_only_a_complete_copy(spark, tmp_path):
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     texts = [
         "a,b", '"', '""', 'x"y', "line\nbreak", "cr\rcr", "both\r\nends\r\n", "\r", "  padded\t", " ", "back\\slash\\",
-        '\\"', "NaN", "null", "TEAM_NAME", "#note", "﻿mark", "nul\0nul", "å \N{BASKETBALL AND HOOP}",
+        '\\"', "NaN", "null", "TEAM_NAME", "#note", "\ufeffmark", "nul\0nul", "å \N{BASKETBALL AND HOOP}",
         "long" * 50_000, "", None,
     ]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, math.inf, -math.inf, math.nan, None]

@@ -51,7 +51,8 @@ def test_logistic_path_reaches_the_optimum_at_every_strength(spark, small_dir, s
         chances = brute_force.chances(weights, features)
         losses = [brute_force.mean_log_loss(chances[part], labels[part]) for part in (train, ~train)]
         objective = float(losses[0] + weights[1:] @ weights[1:] / (2 * c * train.sum()))
-        expected.append(dict(zip(("step", "c", "objective", "train_log_loss", "test_log_loss"), (step, c, objective, *losses))))
+        by_split = {"train_log_loss": losses[0], "test_log_loss": losses[1]}
+        expected.append({"step": step, "c": c, "objective": objective, **by_split})
     assert_same_rows(rows_of(models.logistic_path(spark, small_dir)), expected, tolerance=1e-8)
 
 
@@ -67,10 +68,12 @@ def test_cross_validation_reports_true_fold_accuracies_and_refits_the_best(spark
     means = {}
     for c, fold, accuracy in model.validation:
         weights = brute_force.logistic_optimum(features[folds != fold], labels[folds != fold], c)
-        assert accuracy == pytest.approx(((brute_force.chances(weights, features) > 0.5) == labels)[folds == fold].mean())
+        hits = (brute_force.chances(weights, features) > 0.5) == labels
+        assert accuracy == pytest.approx(hits[folds == fold].mean())
         means[c] = means.get(c, 0) + accuracy / 5
     assert (len(model.validation), model.c) == (15, max(means, key=means.get))
-    assert [model.intercept, *model.coefficients] == pytest.approx(brute_force.logistic_optimum(features, labels, model.c), abs=1e-7)
+    optimum = brute_force.logistic_optimum(features, labels, model.c)
+    assert [model.intercept, *model.coefficients] == pytest.approx(optimum, abs=1e-7)
 
 
 def test_scores_and_coefficient_ranking_come_from_the_same_model(spark, small_dir, small_set, tmp_path):
@@ -96,7 +99,8 @@ def test_walk_forward_equals_retraining_season_by_season(spark, medium_dir):
     for season in np.unique(pairs["season"])[1:].tolist():
         train, test = pairs["season"] < season, pairs["season"] == season
         features = (raw - raw[train].mean(axis=0)) / np.where(np.ptp(raw[train], axis=0), raw[train].std(axis=0), 1)
-        chances = brute_force.chances(brute_force.logistic_optimum(features[train], labels[train], 0.01), features[test])
+        weights = brute_force.logistic_optimum(features[train], labels[train], 0.01)
+        chances = brute_force.chances(weights, features[test])
         expected.append(
             {
                 "season": season,
@@ -126,12 +130,14 @@ def test_margin_model_equals_ridge_on_the_expanded_terms(spark):
 def test_margin_model_beats_the_mean_on_held_out_games(spark, medium_dir):
     result = columns_of(models.spread_regression(spark, medium_dir), *MATCHUP_KEY)
     spread, test = result["spread"], result["split"] == "test"
-    assert np.square(result["predicted_spread"] - spread)[test].mean() < 0.9 * np.square(spread[~test].mean() - spread[test]).mean()
+    error_of_the_mean = np.square(spread[~test].mean() - spread[test]).mean()
+    assert np.square(result["predicted_spread"] - spread)[test].mean() < 0.9 * error_of_the_mean
 
 
 def test_network_gradient_matches_finite_differences():
     random = np.random.default_rng(6)
-    parameters, block = random.normal(size=29), np.column_stack([random.integers(2, size=9), random.normal(size=(9, 3))])
+    parameters = random.normal(size=29)
+    block = np.column_stack([random.integers(2, size=9), random.normal(size=(9, 3))])
 
     def objective(shift):
         return NetworkModel([3, 4, 2, 1], parameters + shift).objective(block, l2=20)

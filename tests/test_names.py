@@ -34,7 +34,7 @@ def feed_names(data_dir):
 def test_name_keys_keep_letters_numbers_and_inner_space(spark):
     keys = {
         "St. Zel's  23ers": "st zels  23ers",
-        "  VØLAS River\t\n": "vølas river",
+        "\u00a0 VØLAS\u00a0River\t\n": "vølas\u00a0river",
         "- padded after stripping -": "padded after stripping",
         "snake_case ½ 中": "snakecase ½ 中",
         "???": "",
@@ -69,7 +69,8 @@ def test_each_tier_takes_its_turn(spark, tmp_path):
 
 def test_fuzzy_resolution_equals_comparing_every_pair(spark, medium_dir):
     plain = plain_names(medium_dir)
-    expected = [dict(zip(("raw_name", "code", "tier", "score"), (it, *plain.resolve(it)))) for it in feed_names(medium_dir)]
+    columns = ("raw_name", "code", "tier", "score")
+    expected = [dict(zip(columns, (name, *plain.resolve(name)))) for name in feed_names(medium_dir)]
     assert_same_rows(rows_of(names.resolve_names_fuzzy(spark, medium_dir)), expected)
 
 
@@ -95,7 +96,7 @@ def test_unmapped_names_are_counted_and_written(spark, medium_dir, tmp_path):
             "raw_name": name,
             "home_count": sum(game["home_team"] == name for game in feed),
             "away_count": sum(game["away_team"] == name for game in feed),
-            "first_commence_time": min(it["commence_time"] for it in feed if name in (it["home_team"], it["away_team"])),
+            "first_commence_time": min(it["commence_time"] for it in feed if name in it.values()),
         }
         for name in feed_names(medium_dir)
         if plain.resolve(name)[1] == "none"
@@ -160,7 +161,8 @@ def test_alias_files_are_read_like_a_strict_json_parser(spark, medium_dir, tmp_p
 
 def test_alias_upsert_lets_the_newest_file_win_and_can_be_repeated(spark, tmp_path):
     bodies = ['{"HW Herons": "A", "Fresh": "A", "hw herons": "FIRST"}', '{"HW Herons": "B"}', '{"Fresh": "cut']
-    data_dir = land(tmp_path, name_aliases=ALIASES, alias_files=[{"file_id": n, "body": it} for n, it in enumerate(bodies)])
+    files = [{"file_id": number, "body": body} for number, body in enumerate(bodies)]
+    data_dir = land(tmp_path, name_aliases=ALIASES, alias_files=files)
     for _ in range(2):
         assert sorted(names.alias_map_upsert(spark, data_dir, str(tmp_path)).collect()) == [
             ("Fresh", "A", None, "inserted"),

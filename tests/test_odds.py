@@ -29,7 +29,8 @@ def test_odds_text_is_parsed_strictly(spark):
         "\N{MINUS SIGN}250": (-250, 0.4),
         "-0100": (-100, 1),
         "-0": (0, None),
-        **dict.fromkeys(["EVEN", "150.5", "+1,200", "\N{EN DASH}110", " 110", "1234567890", "+", "", None], (None, 0)),
+        **dict.fromkeys(["EVEN", "150.5", "+1,200", "1234567890", "+", "", None], (None, 0)),
+        **dict.fromkeys(["\N{EN DASH}110", "\N{NO-BREAK SPACE}110"], (None, 0)),
     }
     frame = spark.createDataFrame([(text,) for text in expected], "text string").withColumn("odds", parse_odds("text"))
     rows = frame.select("*", payout_or_zero(F.col("odds"))).collect()
@@ -72,9 +73,11 @@ def test_best_price_goes_to_the_first_book_on_a_tie_without_a_shuffle(spark, tmp
 
 
 def test_closing_line_takes_each_sides_last_usable_quote(spark, tmp_path):
-    looks = [("home", "+100", 1), ("home", "+110", 2), ("home", "+120", 2), ("home", "0", 3), ("away", "-130", 1), ("Away", "5", 9)]
+    looks = [("home", "+100", 1), ("home", "+110", 2), ("home", "+120", 2), ("home", "0", 3)]
+    looks += [("away", "-130", 1), ("Away", "5", 9)]
     quotes = [
-        {"quote_id": n, "game_id": 1, "team_id": n, "side": side, "bookmaker": "b", "odds_text": text, "quoted_at": moment(hours)}
+        {"quote_id": n, "game_id": 1, "team_id": n, "bookmaker": "b"}
+        | {"side": side, "odds_text": text, "quoted_at": moment(hours)}
         for n, (side, text, hours) in enumerate(looks)
     ]
     lonely = quotes[0] | {"quote_id": 9, "bookmaker": "c"}

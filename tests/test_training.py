@@ -17,7 +17,8 @@ def held_out(rows, **options):
 
 
 @pytest.mark.parametrize(
-    ("n_rows", "test_size", "expected"), [(15, 0.2, 3), (16, 0.2, 4), (1, 0.2, 1), (0, 0.2, 0), (9, 2, 2), (3, 7, 3), (9, 0, 0)]
+    ("n_rows", "test_size", "expected"),
+    [(15, 0.2, 3), (16, 0.2, 4), (1, 0.2, 1), (0, 0.2, 0), (9, 2, 2), (3, 7, 3), (9, 0, 0)],
 )
 def test_exact_split_has_the_exact_size(spark, n_rows, test_size, expected):
     assert len(held_out(spark.range(n_rows), test_size=test_size)) == expected
