@@ -32,8 +32,9 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.float64) ->
     """All the values in a column of :func:`pack`, as one flat array."""
     if isinstance(packed, pa.ChunkedArray):
         packed = packed.combine_chunks()
-    _, offsets, data = packed.cast(pa.large_binary()).buffers()
-    start, end = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]]
+    column = packed.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[column.offset, column.offset + len(column)]]
     return np.frombuffer(data[start:end] if end > start else b"", dtype)
 
 

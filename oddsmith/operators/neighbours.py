@@ -36,8 +36,10 @@ RECALL = 0.88
 MAX_CELLS = 8192
 _SAMPLE_PER_CELL = 40
 
-_QUERIES_AT_ONCE = 4096
-_POINTS_AT_ONCE = 1024
+# Within a task, the size of one matrix product.
+QUERIES_AT_ONCE = 4096
+POINTS_AT_ONCE = 1024
+
 _SLACK = 1e-6
 
 _NEIGHBOUR = np.dtype([("id", np.int64), ("distance", np.float64)])
@@ -149,10 +151,10 @@ class _Shards:
         useful = nearest.without_surplus_copies(vectors, ids, self.k)
         by_cell = useful[np.argsort(cells[useful])]
         vectors, ids, cells = vectors[by_cell], ids[by_cell], cells[by_cell]
-        starts = np.union1d(np.flatnonzero(np.diff(cells)) + 1, np.arange(0, len(cells), _POINTS_AT_ONCE))
+        starts = np.union1d(np.flatnonzero(np.diff(cells)) + 1, np.arange(0, len(cells), POINTS_AT_ONCE))
         runs = list(map(slice, starts, [*starts[1:], len(cells)]))
 
-        for part in visits.to_batches(_QUERIES_AT_ONCE):
+        for part in visits.to_batches(QUERIES_AT_ONCE):
             queries = unpack(part["vector"]).reshape(len(part), -1)
             squares = squared_distances(self.centres[cells[starts]], queries)
             wanted, closest = squares <= _padded_square(part["horizon"].to_numpy()), squares == squares.min(axis=0)
