@@ -8,8 +8,7 @@ from oddsmith.functions.vectors import squared_distances
 
 # Bounds the relative error of a squared distance that is computed in single precision.
 _ROUGHNESS = 1e-4
-_ROWS_AT_ONCE = 2048
-_PAIRS_AT_ONCE = 512
+_ROWS_AT_ONCE = 512
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -77,8 +76,8 @@ def scan_cells(
     final = limit(np.arange(len(queries)))
     query, point = np.hstack([np.compress(rough <= final[q], (q, p), axis=1) for q, p, rough in shortlist])
     squares = np.empty(len(query))
-    for start in range(0, len(query), _PAIRS_AT_ONCE):
-        part = slice(start, start + _PAIRS_AT_ONCE)
+    for start in range(0, len(query), _ROWS_AT_ONCE):
+        part = slice(start, start + _ROWS_AT_ONCE)
         gaps = queries.take(query[part], axis=0) - points.take(point[part], axis=0)
         squares[part] = np.einsum("pd,pd->p", gaps, gaps)
     return query, point, np.sqrt(squares)

@@ -54,10 +54,10 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray | pa.Array], vectors
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distance from each row of ``left`` to each row of ``right``."""
-    result = left @ (-2 * right.T)
-    result += np.square(left).sum(axis=1)[:, None]
-    result += np.square(right).sum(axis=1)
-    return np.maximum(result, 0, out=result)
+    lefts = np.column_stack([-2 * left, np.square(left).sum(axis=1), np.ones(len(left))])
+    rights = np.column_stack([right, np.ones(len(right)), np.square(right).sum(axis=1)])
+    result = lefts @ rights.T
+    return np.abs(result, out=result)
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -27,13 +27,16 @@ _BET_VALUES = ("prob", "avg_profit", "profit_std")
 
 
 def fixture_features(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Attach both teams' latest form to every coming game as the model's 49 unscaled inputs."""
+    """Assemble the model's 49 unscaled inputs for each coming game, seen from the home side.
+
+    They are null if a team's name has no exact match with form this season.
+    """
     fixtures = _with_exact_codes(spark, data_dir).select("fixture_id", "home_code", "away_code")
     return with_fixture_features(fixtures, latest_form(spark, data_dir, season))
 
 
 def slate_coverage(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Tell for every coming game whether it can be valued, and if not, the first reason why."""
+    """Explain gaps in the results: each coming game is 'ready', or names the first thing that it lacks."""
     obstacles = {
         "no_bookmaker": "not has_book",
         "no_market": "not has_market",
@@ -83,15 +86,18 @@ def results_preview(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def expected_profit(spark: SparkSession, data_dir: str, stake: float = STAKE, haircut: float = HAIRCUT) -> DataFrame:
-    """Value every bookmaker's price on each side of every coming game: expected profit and its deviation."""
+    """Work out what a bet on each offer in the feed should bring on average, and how widely that varies.
+
+    Offers on a game without a complete forecast are listed with blanks.
+    """
     bets = valuation.value_bets(prices.every_offer(_forecast_offers(spark, data_dir)), stake, haircut)
     return bets.select("fixture_id", "book_pos", "side", "bookmaker", "team", "odds", "payout", *_BET_VALUES)
 
 
 def expected_profit_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce the away profit as it used to be published, and show where it misleads.
+    """Set the away profit as it used to be published beside the symmetric one, flagging opposite verdicts.
 
-    That figure took the away side's chance of losing from the home probability, which flatters underdogs.
+    The old figure took the away side's chance of losing from the home probability, which flatters underdogs.
     """
     gain, away = odds.payout(F.col("away_odds")), F.col("away_prob")
     return (
@@ -111,7 +117,7 @@ def expected_profit_as_published(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def top_value_bets(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:
-    """List the most profitable bets of each game day, at the best price on offer."""
+    """Shortlist ``per_day`` bets for each UTC day: those with the highest positive expectation at their best price."""
     bets = valuation.value_bets(prices.best_offer(_forecast_offers(spark, data_dir))).where("avg_profit > 0")
     dated = bets.withColumn("game_day", utc_date("commence_time"))
     ranked = top(dated, ["game_day"], [F.desc("avg_profit"), "fixture_id", "side"], per_day)
@@ -121,13 +127,19 @@ def top_value_bets(spark: SparkSession, data_dir: str, per_day: int = 10) -> Dat
 def value_bet_backtest(
     spark: SparkSession, data_dir: str, stake: float = STAKE, haircut: float = HAIRCUT
 ) -> DataFrame:
-    """Settle the bets that held-out forecasts would have placed at past prices, and track profit by day."""
+    """Find out whether following the forecasts would have paid: expected against real profit, day by day.
+
+    Each held-out forecast bets at the first quote from its issue on, if that promises a profit.
+    """
     usable = quotes.usable_quotes(read_table(spark, data_dir, "odds_quotes"))
     return valuation.backtest_by_day(as_lookup(_last_test_forecasts(spark, data_dir)), usable, stake, haircut)
 
 
 def model_versus_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the calibrated ensemble with each bookmaker's closing prices on the same held-out games."""
+    """See whether the forecasts know more than the market: both Brier scores, for each bookmaker.
+
+    Only held-out games on which that bookmaker has a closing line count.
+    """
     return (
         quotes.market_view(fixture_pairs(spark, data_dir))
         .join(_last_test_forecasts(spark, data_dir), list(SIDE_KEY))

@@ -20,7 +20,11 @@ _STREAKS = ("win_streak", "loss_streak")
 
 
 def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each team's 24 season-to-date features as they stood before every game but its first."""
+    """Describe how each team had played so far that season when it went into each game.
+
+    The 24 features are the means of the 20 statistics, the win rate, both streaks and the home win rate. The game
+    itself is never part of them, so a model can learn from them; a season opener has none and gives no row.
+    """
     return form.pregame_form(clean_games(read_table(spark, data_dir, "game_log")))
 
 
@@ -50,7 +54,10 @@ def prior_home_win_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team's run of wins and of losses after and before every game, of every season type."""
+    """Count consecutive wins and losses, both after each game and going into it, in every kind of season.
+
+    Unlike in the model's features, a result that is neither 'W' nor 'L' ends both runs.
+    """
     runs = form.result_streaks(read_table(spark, data_dir, "game_log"), ["season_id", "team_id"])
     priors = (f"prior_{name}" for name in _STREAKS)
     return runs.select("season_id", "team_id", "game_id", "game_date", *_STREAKS, *priors)
@@ -63,8 +70,9 @@ def generic_prior_features(
     order: Sequence[str] = form.GAME_ORDER,
     statistics: Sequence[str] = ("pts", "fg3_pct", "reb", "ast", "plus_minus"),
 ) -> DataFrame:
-    """Compute pre-game means of chosen statistics for all season types, without filling gaps.
+    """Try out other features: averages of any ``statistics`` over the earlier games of any ``group``.
 
+    All season types count and gaps aren't filled, so a game appears only once each statistic has had a value.
     ``group`` and ``order`` together must tell a team's games apart.
     """
     games = with_flags(read_table(spark, data_dir, "game_log"))
@@ -78,24 +86,37 @@ def generic_prior_features(
 
 
 def current_form(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Compute each team's 24 features after every game of one season, from its first home game on."""
+    """Trace how each team's 24 features develop through one season, counting each row's own game.
+
+    Rows start at a team's first home game, as it has no home win rate before.
+    """
     return form.postgame_form(clean_games(read_table(spark, data_dir, "game_log"), season))
 
 
 def latest_form(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Give the newest form under each team code: the snapshot that coming games are scored from."""
+    """Say where every team code stands now, from its last game of the season.
+
+    Odds name teams by code, so a renamed team appears under each of its codes, and teams that share one give one
+    row.
+    """
     return form.form_by_code(current_form(spark, data_dir, season))
 
 
 def opponent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each team's pre-game features beside its opponent's, once from each side of every game."""
+    """Turn games into matchups: a team's pre-game features and result, then its opponent's features.
+
+    Each game is seen from both sides, and is left out if either side has no earlier game that season.
+    """
     return pair_sides(pregame_features(spark, data_dir)).selectExpr(
         *MATCHUP_KEY, "season", "game_date", "home", "win", *FORM, *(f"opp_{name}" for name in FORM)
     )
 
 
 def form_at_quote_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every past quote the team's form after its last game before the day of the quote."""
+    """Show for each quote what a bettor could have known about the team on that day.
+
+    That is its form after its last regular-season game before the quote's UTC date, or nulls if it had none.
+    """
     games = clean_games(read_table(spark, data_dir, "game_log"))
     values = ("season", "n_games", "pts_avg", "plus_minus_avg", "win_pct", *_STREAKS)
     states = form.running_form(games, before=False, statistics=("pts", "plus_minus"))
@@ -111,11 +132,11 @@ def form_at_quote_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pregame_features_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the table ``pregame_features`` current as games and corrections arrive.
+    """Update the table ``pregame_features`` for newly fetched and corrected games.
 
-    The first run stores the features of the whole log. From then on, only the team seasons that a new
-    update enters or leaves are computed again. Updates are recorded in ``applied_updates`` last, so a run
-    that stops midway does the same work again next time.
+    The first run stores the features of the whole log. From then on, only the team seasons that a new update
+    enters or leaves are computed again. Updates are recorded in ``applied_updates`` last, so a run that stops
+    midway does the same work again next time.
     """
     out_dir = output_folder(spark, out_dir)
     log = read_table(spark, data_dir, "game_log")

@@ -46,40 +46,40 @@ def member_forecasts(forecasts: DataFrame, *keep: str) -> DataFrame:
 
 
 def ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh the members by how well their hard predictions did on the train forecasts."""
+    """Decide how much say each member gets: its balanced accuracy on the train forecasts, as a share of all."""
     return ensemble.member_weights(settled(_complete(spark, data_dir), "train"), FORECASTERS)
 
 
 def ensemble_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the members' forecasts into one weighted probability and one weighted vote."""
+    """Merge each complete forecast into a single probability, and into a verdict by weighted majority."""
     blended = ensemble.blend(_complete(spark, data_dir), _weights(spark, data_dir))
     return blended.select("forecast_id", "split", "label", "probability", "vote_share", "prediction")
 
 
 def ensemble_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the members disagree on every forecast."""
+    """Give the highest, lowest and mean member probability of each forecast; a wide range signals doubt."""
     bounds = (f"{result}_{name}" for result in ("win", "loss") for name in ("max", "min", "mean"))
     return ensemble.with_range(_complete(spark, data_dir), FORECASTERS).select("forecast_id", *bounds)
 
 
 def ensemble_extreme(spark: SparkSession, data_dir: str, bottom: float = 0.45, top: float = 0.55) -> DataFrame:
-    """Combine members by taking the boldest one when their mean is below ``bottom`` or above ``top``."""
+    """Sharpen forecasts, as averaging makes them timid: beyond ``bottom`` or ``top``, trust the surest member."""
     combined = ensemble.boldest(_complete(spark, data_dir), FORECASTERS, bottom, top)
     return combined.select("forecast_id", "branch", "probability", "prediction")
 
 
 def extreme_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune the two thresholds of the boldest-member ensemble by scoring a grid of them."""
+    """Find good settings for :func:`ensemble_extreme`: its Brier score for thresholds in steps of 5%."""
     return ensemble.threshold_sweep(settled(_complete(spark, data_dir), "train", "test"), FORECASTERS)
 
 
 def ensemble_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every choice of members on held-out forecasts, to decide which to switch off."""
+    """See which members earn their place: held-out Brier score and accuracy of each subset's blend."""
     return ensemble.ablation(settled(_complete(spark, data_dir), "test"), _weights(spark, data_dir))
 
 
 def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report accuracy, confusion matrix and AUC of the weighted ensemble on train and test forecasts."""
+    """Grade the blended forecasts of each split: hits and misses of the vote, and AUC of the probability."""
     return metrics.evaluation(settled(ensemble_blend(spark, data_dir), "train", "test"))
 
 
@@ -95,7 +95,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reliability_bins(spark: SparkSession, data_dir: str, bins: int = 25) -> DataFrame:
-    """Check each member's probabilities against actual win rates in equal bins, with error bars."""
+    """Ask whether a member's 70% means 70%: the real win rate, with an error bar, in each probability bin."""
     forecasts = settled(read_table(spark, data_dir, "game_forecasts"))
     given = ensemble.by_member(forecasts, FORECASTERS, "label").where("nanvl(probability, null) is not null")
     table = metrics.reliability(given, "member", FORECASTERS, bins)
@@ -103,18 +103,21 @@ def reliability_bins(spark: SparkSession, data_dir: str, bins: int = 25) -> Data
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each member's exact area under the ROC curve on train and test forecasts."""
+    """Measure for each member and split how often a win was rated above a loss, ties counting half.
+
+    The AUC is null for a test split too small to tell.
+    """
     return metrics.split_auc(_split_member_forecasts(spark, data_dir), "member")
 
 
 def monthly_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each member's AUC month by month from fine histograms, to notice a decaying model cheaply."""
+    """Watch for members going stale: their AUC in each UTC month, from histograms of 1,024 bins."""
     forecasts = read_table(spark, data_dir, "game_forecasts").withColumn("month_start", utc_month("issued_at"))
     return metrics.binned_auc(member_forecasts(forecasts, "month_start"), ["member", "month_start"])
 
 
 def calibration_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the polynomial that corrects the ensemble's probabilities, and return its curve.
+    """Learn how blended probabilities translate to real win rates, and sample that curve at 100 points.
 
     The member weights and the polynomial's coefficients are saved in ``calibration.json``.
     """
@@ -125,14 +128,17 @@ def calibration_fit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def calibration_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every blended forecast through the fitted calibration, for the team and for its opponent."""
+    """Give each complete forecast its blended probability, and both sides' calibrated chances of winning."""
     forecasts = read_table(spark, data_dir, "game_forecasts")
     given = ("forecast_id", *SIDE_KEY, "issued_at", "split", "label")
     return fit_blend(forecasts).apply(forecasts).select(*given, "probability", "calibrated", "opp_calibrated")
 
 
 def calibration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Show the reliability of held-out forecasts before and after calibration, and write it with the curve."""
+    """Check that calibrating helps: reliability of the train forecasts, and of the test ones raw and calibrated.
+
+    Also writes that table as ``reliability``, and the polynomial as ``calibration_curve``.
+    """
     forecasts = read_table(spark, data_dir, "game_forecasts")
     blend = fit_blend(forecasts)
     return write_calibration_tables(blend.calibration, settled(blend.apply(forecasts)), output_folder(spark, out_dir))

@@ -24,10 +24,11 @@ def game_history_ingest(
     start_date: datetime.date = cleaning.START_DATE,
     reuse: bool = False,
 ) -> DataFrame:
-    """Turn the landed extracts of catalogued teams into the stored history since ``start_date``.
+    """Build the game history out of the CSV files fetched for each catalogued team.
 
-    Where extracts overlap, the newest line for a game and team wins. The history goes to ``game_history``
-    and unusable lines to ``quarantine``. With ``reuse``, a complete stored history is returned as it is.
+    Games before ``start_date`` are left out, and where files overlap the newest line for a game and team wins.
+    The history goes to ``game_log``, where the daily run can pick it up, and unusable lines go to ``quarantine``.
+    With ``reuse``, a complete stored history is returned as it is.
     """
     out_dir = output_folder(spark, out_dir)
 
@@ -38,13 +39,14 @@ def game_history_ingest(
         recent = lines.where(F.col("game_date") >= start_date)
         return latest(recent, SIDE_KEY, ["fetched_at", "extract_id", "line_no"])
 
-    return stored_game_log(spark, f"{out_dir}/game_history", ingest, reuse)
+    return stored_game_log(spark, f"{out_dir}/game_log", ingest, reuse)
 
 
 def union_game_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append all extracts by column name, keeping duplicates and the origin of each row.
+    """Stack the lines of all CSV extracts in one typed table, to see exactly what was delivered.
 
-    Lines that don't have their header's fields are left out and listed in ``malformed_lines``.
+    Every row names its extract and line, and games delivered twice appear twice. Lines that don't have their
+    header's fields are left out and listed in ``malformed_lines``.
     """
     extracts = spread(read_table(spark, data_dir, "game_extracts"))
     lines = _checked_lines(extracts, F.col("problem"), f"{output_folder(spark, out_dir)}/malformed_lines")
@@ -52,7 +54,10 @@ def union_game_logs(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def game_log_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse: bool = False) -> DataFrame:
-    """Store the raw game log as headed CSV in ``game_log``, and scan it back with its types intact."""
+    """Export the game log to ``game_log`` as CSV for other tools, and return what a reader of it gets.
+
+    That is every row and value, except that NaN and empty text have become null.
+    """
     path = f"{output_folder(spark, out_dir)}/game_log"
     return stored_game_log(spark, path, lambda: spread(read_table(spark, data_dir, "game_log")), reuse)
 
@@ -60,16 +65,16 @@ def game_log_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def game_log_since(
     spark: SparkSession, data_dir: str, start_date: datetime.date = cleaning.START_DATE
 ) -> DataFrame:
-    """Select the games of catalogued teams from ``start_date`` on."""
+    """Narrow the log to what the daily run learns from: known teams, ``start_date`` or later."""
     log, catalog = (read_table(spark, data_dir, name) for name in ("game_log", "team_catalog"))
     return cleaning.games_since(log, catalog, start_date)
 
 
 def game_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge new games and corrections into the table ``game_log_table`` instead of fetching all again.
+    """Bring the table ``game_log_table`` up to date with the rows fetched since the log was stored.
 
-    The first run stores the log. Each row remembers the update it came from, so an older update that
-    arrives late, or one that arrives twice, changes nothing.
+    The first run stores the log. The newest update of a game and team replaces its whole row. Each row remembers
+    the update it came from, so an older one that arrives late, or one that arrives twice, changes nothing.
     """
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/game_log_table", SIDE_KEY)
     if not table.exists():
@@ -80,7 +85,10 @@ def game_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def game_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the games that break what features and opponent pairing assume about the log."""
+    """Find the games whose rows would silently distort features, with one row for each kind of flaw.
+
+    A sound game has two catalogued teams, one of them away and one the winner, all statistics and no repeats.
+    """
     log, catalog = (read_table(spark, data_dir, name) for name in ("game_log", "team_catalog"))
     return cleaning.audit_games(log, catalog)
 
@@ -103,7 +111,10 @@ def home_win_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the log to one row per regular-season game and team, with flags and no missing statistics."""
+    """Prepare the log for averaging: each regular-season game and team once, with 0 for any gap.
+
+    ``home`` and ``win`` replace the matchup text and the result; anything but 'W' counts as a loss.
+    """
     return cleaning.clean_games(read_table(spark, data_dir, "game_log")).distinct()
 
 

@@ -25,12 +25,12 @@ _PREDICTION = "int(probability > 0.5D) as prediction"
 
 
 def logistic_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic win model to convergence at ten regularisation strengths and compare their losses."""
+    """Show what regularisation costs and buys: the logistic model's train and test loss at ten strengths."""
     return studies.regularisation_path(training_set(spark, data_dir))
 
 
 def logistic_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the logistic win model with its strength ``c`` chosen by cross-validation, and score all matchups.
+    """Score every matchup with a logistic model whose strength ``c`` did best over five folds.
 
     The accuracy of each strength on each fold is written to ``validation_accuracy``.
     """
@@ -42,54 +42,67 @@ def logistic_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def coefficient_ranking(spark: SparkSession, data_dir: str, ranked: int = RANKED_FEATURES) -> DataFrame:
-    """Rank the first ``ranked`` features by how much they add to or take from the chance of winning."""
+    """Explain the cross-validated logistic model: each feature's pull on the odds of winning.
+
+    Features are in standard units, so coefficients compare. The first ``ranked`` of them get a rank, greatest
+    first.
+    """
     return studies.rank_coefficients(spark, _cross_validated(training_set(spark, data_dir)), MODEL_FEATURES, ranked)
 
 
 def knn_classifier(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    """Predict each held-out matchup from the results of its ``k`` nearest training matchups."""
+    """Estimate each held-out matchup as the win rate of exactly the ``k`` most similar train matchups.
+
+    ``radius`` is the distance to the farthest of them, so a large one marks an unusual matchup.
+    """
     return _neighbour_predictions(training_set(spark, data_dir), k, exact=True)
 
 
 def knn_classifier_approx(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    """Predict held-out matchups from ``k`` nearly nearest training matchups, at a fraction of the work."""
+    """Like :func:`knn_classifier`, but searching only nearby cells, which suits large histories."""
     return _neighbour_predictions(training_set(spark, data_dir), k, exact=False)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest of 100 trees of depth 5 and score all matchups."""
+    """Score every matchup with a forest of 100 trees of depth 5, grown on the train rows."""
     data = training_set(spark, data_dir)
     return _predictions(fit_member(data, TRAINERS["forest"]), data)
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train 100 boosted trees of depth 3 and score all matchups."""
+    """Score every matchup with 100 boosted trees of depth 3, grown on the train rows."""
     data = training_set(spark, data_dir)
     return _predictions(fit_member(data, TRAINERS["boost"]), data)
 
 
 def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a neural network with four hidden tanh layers and score all matchups."""
+    """Score every matchup with a network of four hidden tanh layers, fitted on the train rows."""
     data = training_set(spark, data_dir)
     return _predictions(fit_member(data, TRAINERS["mlp"]), data)
 
 
 def spread_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a ridge regression on the degree-two terms and predict the point margin of every matchup."""
+    """Estimate by how many points each matchup is won, by ridge regression on features and their products."""
     data = training_set(spark, data_dir)
     predicted = F.lit(0.0) if data.is_empty else MarginModel.fit(data.train).prediction()
     return data.rows.select(*MATCHUP_KEY, "split", "spread", predicted.alias("predicted_spread"))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, c: float = 0.01) -> DataFrame:
-    """Retrain the logistic model before every season on earlier seasons only, and measure how it does."""
+    """Replay history: the losses in each season of a logistic model that has seen only the seasons before.
+
+    A random split lets a model learn from the future, so this is the fairer guide to how it will do in use.
+    """
     return studies.walk_forward(materialize(matchup_examples(read_table(spark, data_dir, "game_log"))), c)
 
 
 def model_suite(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, members: Sequence[str] = tuple(TRAINERS)
 ) -> DataFrame:
-    """Train several kinds of win model on one training set, weigh and compare them, and save them in ``model``."""
+    """Compare the kinds of win model side by side: train skill, ensemble weight, test accuracy and AUC.
+
+    The fitted ``members`` and their weights are saved in ``model``.
+    """
     model, scored = WinModel.train(training_set(spark, data_dir), trainers_for(members))
     model.save(spark, f"{output_folder(spark, out_dir)}/model")
 
@@ -118,9 +131,10 @@ def model_suite(
 def ensemble_training_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, members: Sequence[str] = DAILY_MEMBERS
 ) -> DataFrame:
-    """Train the win model's members, weigh and calibrate them, and score every matchup.
+    """Build the win model from its ``members``, and show for every matchup how its score comes about.
 
-    Saves the whole ``model`` for serving, and writes the ``weights`` and ``evaluation`` reports.
+    Gives each member's probability, their weighted blend and vote, and the calibrated blend. Saves the whole
+    ``model`` for serving, and writes the ``weights`` and ``evaluation`` reports.
     """
     out_dir = output_folder(spark, out_dir)
     model, scored = WinModel.train(training_set(spark, data_dir), trainers_for(members))

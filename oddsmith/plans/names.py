@@ -13,12 +13,15 @@ from oddsmith.workspace import materialize, output_folder
 
 
 def alias_map_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the JSON alias files into rows of alias and team code; an unreadable file counts as empty."""
+    """List what each hand-edited alias file says. A file that isn't a valid JSON object says nothing."""
     return parse_alias_files(read_table(spark, data_dir, "alias_files"))
 
 
 def alias_map_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extend the alias map with the hand-edited alias files, and store the result as ``alias_map``."""
+    """Fold the alias files into the aliases in use, and store the outcome as the table ``alias_map``.
+
+    The newest file has the last word on an alias. Each row shows the code it had before and whether that changed.
+    """
     stored = names.alias_map(read_table(spark, data_dir, "name_aliases"))
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/alias_map", ["alias_name"])
     table.overwrite(names.extend_alias_map(stored, alias_map_scan(spark, data_dir)))
@@ -31,30 +34,49 @@ def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand the team catalogue into name keys that point to team codes; the later team wins a clash."""
+    """List the normalised spellings under which the catalogue knows a team, each with the team's code.
+
+    They come from the full name, the nickname with and without the city, and the code. The later team wins a
+    clash.
+    """
     return latest(names.catalog_keys(read_table(spark, data_dir, "team_catalog")), ["name_key"], ["team_id"])
 
 
 def name_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find name keys that point to more than one team code, so that the alias map can be repaired."""
+    """Reveal ambiguous spellings: those that aliases and catalogue claim for different codes.
+
+    Resolution picks one code without complaint, so this shows which, and whether an alias or the catalogue
+    decides.
+    """
     aliases, catalog = (read_table(spark, data_dir, name) for name in ("name_aliases", "team_catalog"))
     return names.key_clashes(names.key_claims(aliases, catalog))
 
 
 def resolve_names_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the provider's team names to team codes by alias and catalogue."""
+    """Look up each spelling in the odds feed as an alias, as a normalised alias, then in the catalogue.
+
+    ``tier`` says which of them gave the code. An unknown name has tier 'none' and stands in for its own code.
+    """
     return name_resolver(spark, data_dir).exact(_feed_names(spark, data_dir))
 
 
 def resolve_names_fuzzy(
     spark: SparkSession, data_dir: str, cutoff: float = names.CUTOFF, normalise: bool = False
 ) -> DataFrame:
-    """Resolve team names, with a similarity match for those that aliases and catalogue leave open."""
+    """Resolve the feed's spellings, catching typos by taking the most similar known name if need be.
+
+    Such a guess must score ``cutoff`` or more, and is shown with tier 'fuzzy' and its score so that it can be
+    checked.
+    """
     return name_resolver(spark, data_dir).fuzzy(_feed_names(spark, data_dir), cutoff, normalise=normalise)
 
 
 def unmapped_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report the names that stay unresolved and the games they affect, and write them to a file."""
+    """Make a to-do list for the alias map: spellings that not even similarity resolves.
+
+    Each comes with its number of home and away games and the start of the first. Also written to
+    ``unmapped_names``.
+    """
     feed = read_table(spark, data_dir, "odds_feed")
     report = materialize(names.unresolved_mentions(feed, resolve_names_fuzzy(spark, data_dir), "commence_time"))
     write_csv(report, f"{output_folder(spark, out_dir)}/unmapped_names")
@@ -64,7 +86,7 @@ def unmapped_names(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def alias_suggestions(
     spark: SparkSession, data_dir: str, cutoff: float = names.CUTOFF, count: int = 3
 ) -> DataFrame:
-    """Propose the closest known names, by edit distance, for each name that has no exact match."""
+    """Help whoever edits the aliases: the ``count`` known names fewest edits away from each unknown one."""
     return name_resolver(spark, data_dir).suggestions(_feed_names(spark, data_dir), cutoff, count)
 
 

@@ -18,7 +18,7 @@ _SIDE_VALUES = ("bookmaker", "team", "home_team", "away_team", "odds", "profit")
 
 
 def odds_feed_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the provider's JSON answers to one row per offered price.
+    """Unnest the provider's raw answers into one row for each price, with its place in every list.
 
     Failed and unreadable polls give no rows and are listed in ``rejected_polls``.
     """
@@ -31,10 +31,10 @@ def odds_feed_scan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def odds_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preferred: str = PREFERRED_BOOKMAKER
 ) -> DataFrame:
-    """Turn provider answers into priced away and home rows with team codes, kept in ``odds_sides``.
+    """Load the provider's raw answers into the table ``odds_sides``: two rows per game, ready for betting.
 
-    A poll's rows replace its earlier ones, so a rerun adds no duplicates. Also writes ``rejected_polls``
-    and ``unmapped_names``.
+    Each has a team code, the chosen bookmaker's odds and the profit per unit stake. A poll's rows replace its
+    earlier ones, so a rerun adds no duplicates. Also writes ``rejected_polls`` and ``unmapped_names``.
     """
     out_dir = output_folder(spark, out_dir)
     games = _accepted_games(read_table(spark, data_dir, "odds_polls"), out_dir)
@@ -54,7 +54,10 @@ def preferred_bookmaker(spark: SparkSession, data_dir: str, preferred: str = PRE
 
 
 def h2h_prices(spark: SparkSession, data_dir: str, preferred: str = PREFERRED_BOOKMAKER) -> DataFrame:
-    """Pick one bookmaker per coming game and extract its home and away prices on the winner."""
+    """Quote both sides of each coming game at the ``preferred`` bookmaker, or else at the first one listed.
+
+    A game is left out if that one bookmaker takes no bets on the winner.
+    """
     return prices.priced_games(read_table(spark, data_dir, "odds_feed"), preferred).drop("commence_time")
 
 
@@ -66,7 +69,11 @@ def odds_sides(spark: SparkSession, data_dir: str, preferred: str = PREFERRED_BO
 
 
 def best_prices(spark: SparkSession, data_dir: str, preferred: str = PREFERRED_BOOKMAKER) -> DataFrame:
-    """Find each side's best price across bookmakers, and what relying on the preferred one gives up."""
+    """Shop around: the highest payout on each side of each coming game, and who offers it.
+
+    ``extra_win`` is how much more a won bet of 100 brings there than at the bookmaker that the slate is priced
+    from.
+    """
     games = prices.with_prices(read_table(spark, data_dir, "odds_feed"), preferred).drop("bookmaker")
     best = prices.best_offer(prices.side_offers(games)).selectExpr(
         "fixture_id", "side", "n_offers", "bookmaker", "odds", "payout",
@@ -76,18 +83,24 @@ def best_prices(spark: SparkSession, data_dir: str, preferred: str = PREFERRED_B
 
 
 def odds_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse scraped American odds and price each quote as profit per unit stake; unreadable odds pay 0."""
+    """Read the odds text of each scraped quote as a number, with what a won bet of 1 would gain.
+
+    Text that isn't a plain signed integer gives null odds and a payout of 0.
+    """
     priced = quotes.priced_quotes(read_table(spark, data_dir, "odds_quotes"))
     return priced.select("quote_id", *SIDE_KEY, "bookmaker", "odds", "payout")
 
 
 def fixture_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join away and home quotes into one closing line per game and bookmaker."""
+    """Give each bookmaker's last word on each game: its latest usable quote for either side."""
     return quotes.closing_lines(read_table(spark, data_dir, "odds_quotes"))
 
 
 def bookmaker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each bookmaker's margin by season, and how well its closing prices predicted results."""
+    """Rate the bookmakers as forecasters, season by season, to see what a model has to beat.
+
+    Gives the mean margin built into their closing lines, and those lines' accuracy and Brier score.
+    """
     decided = read_table(spark, data_dir, "game_log").where("wl in ('W', 'L')")
     results = decided.selectExpr(*SIDE_KEY, "season_id", "int(wl = 'W') as label").distinct()
     return (

@@ -26,9 +26,10 @@ def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the split and standardised 49-feature training set for the win model.
+    """Produce what the win models learn from: each matchup's label and 49 features in standard units.
 
-    Writes ``training_set``, partitioned by split, and the feature names, means and scales to ``scaler.json``.
+    About a fifth of the games are held out and play no part in the scaling. Writes ``training_set``, partitioned
+    by split, and the feature names, means and scales to ``scaler.json``.
     """
     out_dir, data = output_folder(spark, out_dir), training_set(spark, data_dir)
     write_json(spark, f"{out_dir}/scaler.json", asdict(data.scaler))
@@ -36,9 +37,10 @@ def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def spread_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the training set for a point-margin model: the standardised features and all their products.
+    """Produce what a margin model learns from: the 49 scaled features and their 1,225 pairwise products.
 
-    Writes ``spread_training_set``, partitioned by split, and the term names and scaler to ``spread_terms.json``.
+    The label is the team's own point margin. Writes ``spread_training_set``, partitioned by split, and the term
+    names and scaler to ``spread_terms.json``.
     """
     out_dir, data = output_folder(spark, out_dir), training_set(spark, data_dir)
     for_serving = {**asdict(data.scaler), "terms": degree_two_names(MODEL_FEATURES)}
@@ -48,20 +50,26 @@ def spread_training_table(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def train_test_split(spark: SparkSession, data_dir: str, test_size: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Split matchup rows at random into sets of exact sizes; ``test_size`` is a share or a number of rows."""
+    """Hold out an exact number of single matchups; ``test_size`` is a share if below 1, else a count.
+
+    The same ``seed`` holds out the same rows on any cluster.
+    """
     examples = materialize(matchup_examples(read_table(spark, data_dir, "game_log")).select(*MATCHUP_KEY, "label"))
     return split_exactly(examples, MATCHUP_KEY, test_size, seed)
 
 
 def feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the standardisation on train rows, and show how held-out rows look under it."""
+    """List each feature's train mean and scale, with the held-out rows' moments in those units.
+
+    A test mean far from 0 or a test deviation far from 1 means that the two sets aren't alike.
+    """
     profile = scaling_profile(split_by_game(matchup_examples(read_table(spark, data_dir, "game_log"))))
     name = f"array({', '.join(map(repr, MODEL_FEATURES))})[feature_pos] as feature"
     return profile.selectExpr("feature_pos", name, "mean", "scale", "test_mean", "test_std")
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the spread of every pre-game feature by season, to spot drift between eras.
+    """Compare eras before pooling them: the range, median and tails of each pre-game feature by season.
 
     The quantiles come from mergeable sketches, good to about 0.1% of a season's rows in rank.
     """
@@ -83,13 +91,16 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rbf_kernel_join(spark: SparkSession, data_dir: str, width: float = len(MODEL_FEATURES)) -> DataFrame:
-    """Compute the radial kernel between every standardised matchup and every usable anchor vector."""
+    """Measure from 0 to 1 how close each scaled matchup lies to each of an analyst's anchor points.
+
+    The measure is ``exp(-squared distance / width)``. Anchors that aren't 49 finite numbers are skipped.
+    """
     anchors = kernels.usable_vectors(read_table(spark, data_dir, "kernel_anchors"), len(MODEL_FEATURES))
     return kernels.kernel_matrix(training_set(spark, data_dir).rows, MATCHUP_KEY, anchors, width)
 
 
 def similar_teams(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, count: int = 5) -> DataFrame:
-    """Find for every team the teams whose standardised current form is most alike under the radial kernel."""
+    """Name each team's ``count`` closest look-alikes by current form, with the radial kernel between them."""
     form = latest_form(spark, data_dir, season)
     teams = materialize(form.selectExpr("team_abbreviation", "'train' as split", f"{feature_array(FORM)} as features"))
     scaler = Scaler.fit(teams, FORM)

@@ -92,7 +92,7 @@ def test_ingest_reuses_only_a_complete_copy(spark, tmp_path):
     assert minutes(reuse=True) == 3
     land(tmp_path, game_extracts=[extract(5, one_game(6), 3)])
     assert minutes(reuse=True) == 3
-    (tmp_path / "game_history" / "_SUCCESS").unlink()
+    (tmp_path / "game_log" / "_SUCCESS").unlink()
     assert minutes(reuse=True) == 6
 
 
