@@ -17,9 +17,10 @@ REPEATABLE = {"game_log", "game_updates", "odds_polls", "odds_quotes"}
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[8]",
+        "local[*]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "3",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -6,6 +6,7 @@ import datetime
 import io
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,17 @@ from pyspark.sql.types import StructType
 from oddsmith.schemas import STATISTICS, TABLES
 
 
+def side_by_side(request, work):
+    """For a module's fixture: the future of ``work(name)`` for each selected test case that uses it.
+
+    Jobs on tiny tables spend their time planning on one core, so running them together saves most of it.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    names = [case.callspec.params["name"] for case in cases if request.fixturename in case.fixturenames]
+    with ThreadPoolExecutor(7) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 

@@ -8,7 +8,7 @@ from oddsmith.jobs import all_jobs
 from oddsmith.operators import lookups
 from oddsmith.plans import betting, betting_sql
 from oddsmith.schemas import TABLES
-from tests.support import assert_same_rows, land, plan_of, rows_of, run_sql
+from tests.support import assert_same_rows, land, plan_of, rows_of, run_sql, side_by_side
 
 # Jobs that report on a fixed grid of members, bins, strengths or features, whatever the input.
 FIXED_ROWS = {
@@ -24,13 +24,14 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return land(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
+def on_empty_tables(request, spark, tmp_path_factory):
+    empty_dir = land(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
+    return side_by_side(request, lambda name: all_jobs()[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_every_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(all_jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_every_job_runs_on_empty_tables(on_empty_tables, name):
+    assert len(on_empty_tables[name].result()) == FIXED_ROWS.get(name, 0)
 
 
 def test_lookups_beyond_the_size_limit_are_not_broadcast(spark, small_dir, monkeypatch, request):

@@ -9,7 +9,7 @@ from oddsmith.operators.scaling import degree_two_terms
 from oddsmith.plans import features_sql, models, training_sql
 from oddsmith.schemas import MATCHUP_KEY, MODEL_FEATURES
 from tests import brute_force
-from tests.support import assert_same_rows, columns_of, read_report, rows_of, run_sql
+from tests.support import assert_same_rows, columns_of, read_report, rows_of, run_sql, side_by_side
 
 
 def sql_columns(data_dir, sql):
@@ -30,6 +30,11 @@ def record_auc(medium_dir):
     return brute_force.auc(pairs["win_pct"] - pairs["opp_win_pct"], pairs["win"])
 
 
+@pytest.fixture(scope="module")
+def scored(request, spark, medium_dir):
+    return side_by_side(request, lambda name: columns_of(getattr(models, name)(spark, medium_dir), *MATCHUP_KEY))
+
+
 def examples(spark, features, target, name="label int"):
     rows = list(zip(range(len(features)), np.asarray(target).tolist(), np.asarray(features, float).tolist()))
     return spark.createDataFrame(rows, f"game_id long, {name}, features array<double>")
@@ -156,8 +161,8 @@ def test_network_learns_what_no_straight_line_can(spark):
 
 
 @pytest.mark.parametrize("name", ["random_forest", "gradient_boosting", "mlp_classifier"])
-def test_models_hold_their_own_against_the_better_record(spark, medium_dir, record_auc, name):
-    result = columns_of(getattr(models, name)(spark, medium_dir), *MATCHUP_KEY)
+def test_models_hold_their_own_against_the_better_record(scored, record_auc, name):
+    result = scored[name].result()
     probability, labels, test = result["probability"], result["label"], result["split"] == "test"
     assert ((probability >= 0) & (probability <= 1) & (result["prediction"] == (probability > 0.5))).all()
     assert brute_force.auc(probability[test], labels[test]) > record_auc - 0.01

@@ -14,24 +14,22 @@ from oddsmith.plans import (
     training_sql,
 )
 from oddsmith.streaming import final_tables_sql
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, side_by_side
 
 MODULES = (
     history_sql, features_sql, names_sql, odds_sql, training_sql, models_sql, forecasts_sql, betting_sql,
     final_tables_sql,
 )
-CASES = [
-    pytest.param(job, getattr(module, name.upper()), id=name)
-    for name, job in all_jobs().items()
-    for module in MODULES
-    if hasattr(module, name.upper())
-]
+SQL = {name: vars(module)[name.upper()] for name in all_jobs() for module in MODULES if name.upper() in vars(module)}
 
 
-@pytest.mark.parametrize(("job", "sql"), CASES)
-def test_job_agrees_with_sql(spark, messy_dir, job, sql):
-    expected = run_sql(messy_dir, sql)
-    result = job(spark, messy_dir)
-    assert expected
-    assert result.columns == list(expected[0])
-    assert_same_rows(rows_of(result), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, messy_dir):
+    return side_by_side(request, lambda name: rows_of(all_jobs()[name](spark, messy_dir)))
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_job_agrees_with_sql(messy_dir, results, name):
+    actual, expected = results[name].result(), run_sql(messy_dir, SQL[name])
+    assert_same_rows(actual, expected)
+    assert list(actual[0]) == list(expected[0])
