@@ -64,14 +64,7 @@ def accumulate(
     rides on the window's own sort. ``rows`` is read more than once, so it should be a scan or stored.
     """
     group_hash = f"xxhash64({', '.join(group)})"
-    rate = min(10 * _SAMPLES_PER_PIECE / min(MIN_PIECE_ROWS, MAX_PIECE_ROWS), 1.0)
-    sample = rows.selectExpr(f"{group_hash} as hash").sample(rate, seed=0)
-    sizes = sample.groupBy("hash").agg((F.count("*") / rate).alias("size"))
-    all_rows, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-    share = min(max(all_rows / cores(rows.sparkSession), MIN_PIECE_ROWS), MAX_PIECE_ROWS)
-    piece_rows = max(share, all_rows / MAX_PIECES)
-
-    oversized = dict(sizes.where(F.col("size") > piece_rows).collect()) if largest > piece_rows else {}
+    oversized, piece_rows = _oversized_groups(rows.selectExpr(f"{group_hash} as hash"))
     if oversized:
         is_oversized = f"{group_hash} in ({', '.join(f'{value}L' for value in oversized)})"
         cut = _cut(rows.where(is_oversized), [*group, *order], sum(oversized.values()), piece_rows, drop_repeats)
@@ -88,6 +81,18 @@ def accumulate(
     return states.selectExpr(*rows.columns, "position", *finished)
 
 
+def _oversized_groups(hashes: DataFrame) -> tuple[dict[int, float], float]:
+    """The estimated size of each oversized group by its ``hash``, and the size that a piece should have."""
+    rate = min(10 * _SAMPLES_PER_PIECE / MIN_PIECE_ROWS, 1.0)
+    sizes = hashes.sample(rate, seed=0).groupBy("hash").agg((F.count("*") / rate).alias("size"))
+    all_rows, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    share = min(max(all_rows / cores(hashes.sparkSession), MIN_PIECE_ROWS), MAX_PIECE_ROWS)
+    piece_rows = max(share, all_rows / MAX_PIECES)
+    if largest <= piece_rows:
+        return {}, piece_rows
+    return dict(sizes.where(F.col("size") > piece_rows).collect()), piece_rows
+
+
 def _over(group: Sequence[str], order: Sequence[str], before: bool | None = None) -> str:
     end = "1 preceding" if before else "current row"
     frame = "" if before is None else f" rows between unbounded preceding and {end}"
@@ -121,8 +126,9 @@ def _cut(rows: DataFrame, order: Sequence[str], n_rows: float, piece_rows: float
     sample = placed.select("_place").sample(min(_SAMPLES_PER_PIECE * pieces / n_rows, 1.0), seed=1)
     every_nth = f"(place, n) -> n > 0 and n % {_SAMPLES_PER_PIECE} = 0"
     cuts = materialize(sample.selectExpr(f"filter(sort_array(collect_list(_place)), {every_nth}) as cuts"))
-    n_cuts, n_different = cuts.selectExpr("size(cuts)", "size(array_distinct(cuts))").first()
-    if drop_repeats and n_different < n_cuts:
+    repeated = "filter(cuts, (place, n) -> place = get(cuts, n + 1))"
+    n_cuts, n_repeated = cuts.selectExpr("size(cuts)", f"size({repeated})").first()
+    if drop_repeats and n_repeated:
         # One row has enough copies to fill a piece, and no cut can part them: thin them out first.
         placed = placed.distinct()
 

@@ -32,7 +32,7 @@ _KEYS_PER_GRAM = 8
 def best_matches(texts: DataFrame, keys: DataFrame, measure: Similarity, cutoff: float, count: int) -> DataFrame:
     """The ``count`` best keys scoring ``cutoff`` or more for each text: ``text, key, score, rank``.
 
-    ``texts`` and ``keys`` hold distinct values in a column of that name, in the singular, and are read more
+    ``texts`` has distinct values in a column ``text``, and ``keys`` in a column ``key``; both are read more
     than once. Ties go to the greatest key. An empty text or key matches nothing.
     """
     if not 0 < cutoff <= 1:
@@ -79,7 +79,11 @@ def _tokens(name: str) -> str:
 
 
 def _profile(rows: DataFrame, name: str, common: list[int]) -> DataFrame:
-    """Add a text's length, its ``tokens`` rarest first, and a bitmap of them in a few long columns."""
+    """Add a text's length, its ``tokens`` rarest first, and a bitmap of them in a few long columns.
+
+    A ``common`` token is renumbered by its rank in that list and owns a bit. The others keep their far greater
+    numbers and share bits. A bit that only one of two texts has stands for at least one unshared character.
+    """
     listed = f"array({', '.join(f'{token}L' for token in common or [0])})"
     rarity = f"token -> coalesce(nullif(array_position({listed}, token), 0), token)"
     bit = f"if(token <= {len(common)}, token - 1, pmod(hash(token), {64 * _BITMAP_WORDS}))"
@@ -118,6 +122,7 @@ def _possible_pairs(
         prefix = f"slice(tokens, 1, int(greatest({name}_length - {least_overlap} + 1, 0)))"
         return rows.selectExpr("*", f"posexplode({prefix}) as ({name}_skipped, token)").drop("tokens")
 
+    # A text probes each band of key lengths that could reach its floor, as if for the band's shortest key.
     shortest, longest = shortest_partner("text_length", "floor"), "text_length * (2 - floor) / floor + 1e-9"
     banded = _profile(texts, "text", common).selectExpr(
         "*", f"explode(sequence({band(shortest)}, {band(longest)})) as band"
@@ -125,6 +130,7 @@ def _possible_pairs(
     probes = postings(banded, "text", overlap(f"greatest({shortest}, floor(pow({literal(_BAND_RATIO)}, band)))"))
     index = postings(_profile(keys, "key", common), "key", shortest_partner("key_length", literal(cutoff)))
 
+    # Each side is copied to all the other's salts, so a text and a key meet under exactly one pair of salts.
     probes = probes.selectExpr(
         "*", f"pmod(hash(text), {text_salts}) as text_salt", f"explode(sequence(0, {key_salts - 1})) as key_salt"
     )

@@ -14,7 +14,7 @@ from oddsmith.workspace import output_folder
 def stream_forecast_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each member's accuracy and calibration per week current in ``forecast_monitor``."""
+    """Maintain ``forecast_monitor``: each member's weekly hit rate, Brier score, and promised against real wins."""
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/forecast_monitor", ["member", "week_start"])
     forecasts = stream_table(spark, data_dir, "game_forecasts").withColumn("week_start", utc_week("issued_at"))
     weeks = (

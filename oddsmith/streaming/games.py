@@ -18,7 +18,7 @@ from oddsmith.schemas import FORM, MATCHUP_KEY, SIDE_KEY
 from oddsmith.sources.keyed_table import KeyedTable
 from oddsmith.sources.tables import read_table, stream_table
 from oddsmith.streaming.runner import run_stream
-from oddsmith.workspace import materialize, output_folder
+from oddsmith.workspace import output_folder
 
 
 def stream_team_form(
@@ -28,12 +28,12 @@ def stream_team_form(
     season: int = CURRENT_SEASON,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep every team's form for one season current in ``team_form`` as results and corrections arrive."""
+    """Maintain ``team_form``: each team's 24 features for one season, from the log and all updates so far."""
     log = read_table(spark, data_dir, "game_log")
 
     def team_form(versions: DataFrame, teams: DataFrame | None) -> DataFrame:
         games = clean_games(corrected_log(restrict(log, teams), versions), season)
-        form = running_form(materialize(games), before=False).select("team_id", *GAME_ORDER, "n_games", *FORM)
+        form = running_form(games, before=False).select("team_id", *GAME_ORDER, "n_games", *FORM)
         return latest(form, ["team_id"], GAME_ORDER).selectExpr("team_id", "game_id as last_game_id", "n_games", *FORM)
 
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/team_form", ["team_id"])
@@ -43,7 +43,7 @@ def stream_team_form(
 def stream_game_pairs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Pair the two sides of each game in ``game_pairs``, however far apart their rows arrive.
+    """Maintain ``game_pairs``: each side's newest row beside its opponent's, however far apart they arrive.
 
     A game is ``settled`` once one side has won and the other has lost.
     """

@@ -27,7 +27,7 @@ def stream_latest_odds(
     preferred: str = prices.PREFERRED_BOOKMAKER,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a board of the latest prices per coming game in ``odds_board``.
+    """Maintain ``odds_board``: what each game was last priced at, and in how many polls it had a price.
 
     Failed and unreadable polls leave the board as it was, and go to the table ``odds_board/rejected_polls``.
     """
@@ -57,7 +57,7 @@ def stream_latest_odds(
 def stream_unmapped_names(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """List in ``open_names`` the team names without an exact match, as they turn up in provider answers."""
+    """Maintain ``open_names``: polled spellings that no alias or team matches, with how often and when."""
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/open_names", ["raw_name"])
     resolver = name_resolver(spark, data_dir)
     games = polls.polled_games(polls.parse_polls(stream_table(spark, data_dir, "odds_polls")))
@@ -76,7 +76,7 @@ def stream_unmapped_names(
 def stream_line_moves(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Summarise in ``line_moves`` how each team's payout opens, ranges and closes in six-hour windows."""
+    """Maintain ``line_moves``: the first, last, lowest and highest payout on a team's game, every six hours."""
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/line_moves", [*SIDE_KEY, "window_start"])
     order = F.struct("quoted_at", "quote_id")
     windows = (

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from oddsmith.operators import running
 from oddsmith.schemas import STATISTICS, TABLES
 from oddsmith.session import build_session
 from tests.support import land, load
@@ -33,6 +34,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def cut_groups_above(monkeypatch):
+    """Gives a function that makes running values treat groups of more than so many rows as oversized."""
+
+    def set_limit(rows):
+        monkeypatch.setattr(running, "MIN_PIECE_ROWS", rows)
+        monkeypatch.setattr(running, "MAX_PIECE_ROWS", rows)
+
+    return set_limit
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

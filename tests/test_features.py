@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from oddsmith.operators import form, running
+from oddsmith.operators import form
 from oddsmith.operators.cleaning import clean_games
 from oddsmith.plans import features, features_sql
 from oddsmith.schemas import FORM
@@ -107,8 +107,8 @@ def test_features_take_one_shuffle_and_push_the_season_into_the_scan(spark, smal
 
 
 @pytest.mark.parametrize("name", ["pregame_features", "streaks", "generic_prior_features", "form_at_quote_time"])
-def test_oversized_team_seasons_give_the_same_features(spark, messy_dir, monkeypatch, name):
-    monkeypatch.setattr(running, "MAX_PIECE_ROWS", 20)
+def test_oversized_team_seasons_give_the_same_features(spark, messy_dir, cut_groups_above, name):
+    cut_groups_above(20)
     expected = run_sql(messy_dir, getattr(features_sql, name.upper()))
     assert_same_rows(rows_of(getattr(features, name)(spark, messy_dir)), expected)
 

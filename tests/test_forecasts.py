@@ -4,7 +4,7 @@ import math
 import numpy as np
 import pytest
 
-from oddsmith.operators import ensemble, metrics, running
+from oddsmith.operators import ensemble, metrics
 from oddsmith.operators.calibration import Calibration
 from oddsmith.plans import forecasts, forecasts_sql
 from tests import brute_force
@@ -28,8 +28,8 @@ def test_auc_counts_ties_as_half(scores):
     assert scores.selectExpr(metrics.balanced_accuracy("probability")).first()[0] == 0.875
 
 
-def test_auc_is_the_same_when_scores_are_cut_into_pieces(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(running, "MAX_PIECE_ROWS", 30)
+def test_auc_is_the_same_when_scores_are_cut_into_pieces(spark, small_dir, cut_groups_above):
+    cut_groups_above(30)
     assert_same_rows(rows_of(forecasts.roc_auc(spark, small_dir)), run_sql(small_dir, forecasts_sql.ROC_AUC))
 
 

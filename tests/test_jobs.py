@@ -64,6 +64,10 @@ def test_command_line_options_follow_the_jobs_parameters():
     assert (options.members, options.reuse_log, options.out_dir) == (["logit", "knn"], True, None)
 
 
+def test_command_line_help_lists_every_job():
+    assert set(all_jobs()) <= set(cli.build_parser().format_help().split())
+
+
 def test_command_line_saves_a_result(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     cli.main(["reliability_bins", small_dir, "--bins", "5", "--save", str(tmp_path / "bins")])

@@ -4,7 +4,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from oddsmith.operators import running
 from oddsmith.operators.asof import asof_join
 from oddsmith.operators.running import accumulate, peak, run_length, total
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -20,9 +19,9 @@ MEASURES = {
 
 
 @pytest.fixture(params=["whole", "pieces"])
-def cut(request, monkeypatch):
+def cut(request, cut_groups_above):
     if request.param == "pieces":
-        monkeypatch.setattr(running, "MAX_PIECE_ROWS", 12)
+        cut_groups_above(12)
     return request.param == "pieces"
 
 
