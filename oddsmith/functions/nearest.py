@@ -39,6 +39,22 @@ def probes_for_recall(vectors: np.ndarray, centres: np.ndarray, neighbours: int,
     return int(np.quantile(found_at, recall, method="higher")) + 1
 
 
+def probe_range(vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> np.ndarray:
+    """Three rows: each vector's nearest cell, its distance to that centre, and to the last centre to probe.
+
+    That is the centre of its ``probes``-th cell, or a farther one if those cells hold fewer than ``k`` points.
+    """
+    ranges = []
+    for start in range(0, len(vectors), _ROWS_AT_ONCE):
+        squares = squared_distances(vectors[start : start + _ROWS_AT_ONCE], centres)
+        last = np.partition(squares, probes - 1)[:, probes - 1]
+        for row in np.flatnonzero((squares <= last[:, None]).astype(float) @ sizes < k):
+            order = np.argsort(squares[row])
+            last[row] = squares[row, order[np.searchsorted(np.cumsum(sizes[order])[:-1], k)]]
+        ranges.append([squares.argmin(axis=1), np.sqrt(squares.min(axis=1)), np.sqrt(last)])
+    return np.hstack(ranges)
+
+
 def without_surplus_copies(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """The places of the vectors that can be a neighbour: of identical ones, the ``k`` with the lowest ids."""
     prints = np.einsum("pd,d->p", vectors, np.random.default_rng(0).random(vectors.shape[1]))

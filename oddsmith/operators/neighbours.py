@@ -30,7 +30,7 @@ SHARD_ROWS = 200_000
 BATCH_ROWS = 50_000
 
 # The share of its true neighbours that an approximate search aims to find.
-RECALL = 0.88
+RECALL = 0.9
 
 # The centres, and the sample they are fitted on, are bounded by this whatever the size of the data.
 MAX_CELLS = 8192
@@ -73,9 +73,7 @@ class NeighbourIndex:
         placed = map_vectors(place, "features", "vector binary, cell int").alias("placed")
         numbered = rows.orderBy(*order).withColumn("id", F.monotonically_increasing_id())
         points = materialize(numbered.select("*", placed).select("*", "placed.*").drop("features", "placed"))
-        sizes = _counts(points, "cell", len(centres))
-        sure_to_hold_k = int(np.searchsorted(np.cumsum(np.sort(sizes)), k)) + 1
-        return cls(points, k, centres, sizes, min(max(probes, sure_to_hold_k), len(centres)))
+        return cls(points, k, centres, _counts(points, "cell", len(centres)), probes)
 
     def search(self, queries: DataFrame, key: Sequence[str], exact: bool) -> DataFrame:
         """The unique ``key`` of each query with the ``ids`` and ``distances`` of its neighbours, nearest first."""
@@ -120,6 +118,7 @@ class _Shards:
     """
 
     centres: np.ndarray
+    sizes: np.ndarray
     first: np.ndarray
     parts: np.ndarray
     count: int
@@ -131,18 +130,13 @@ class _Shards:
         n_regions = 3 * math.ceil(sizes.sum() / SHARD_ROWS) // 2
         region = nearest.nearest_centre(centres, nearest.cluster_centres(centres, n_regions))
         parts = np.maximum(np.ceil(np.bincount(region, sizes) / SHARD_ROWS), 1).astype(np.int64)
-        return cls(centres, (np.cumsum(parts) - parts)[region], parts[region], int(parts.sum()), k)
+        return cls(centres, sizes, (np.cumsum(parts) - parts)[region], parts[region], int(parts.sum()), k)
 
     def locate(self, vectors: np.ndarray, probes: int) -> pa.Array:
         """Each query's home shard, and its distances to the nearest centre and to the last one to probe."""
-        squares = squared_distances(vectors, self.centres)
-        return _struct(
-            vector=pack(vectors),
-            shard=self.first[squares.argmin(axis=1)],
-            nearest=np.sqrt(squares.min(axis=1)),
-            horizon=np.sqrt(np.partition(squares, probes - 1)[:, probes - 1]),
-            bound=np.full(len(vectors), np.inf),
-        )
+        cell, closest, horizon = nearest.probe_range(vectors, self.centres, self.sizes, probes, self.k)
+        shard, unbounded = self.first[cell.astype(int)], np.full(len(vectors), np.inf)
+        return _struct(vector=pack(vectors), shard=shard, nearest=closest, horizon=horizon, bound=unbounded)
 
     def search(self, visits: pa.Table, points: pa.Table, onward: bool) -> Iterator[pa.Table]:
         """What each visitor ``found`` in one shard and, if asked, where it has to look next."""
