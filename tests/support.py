@@ -44,7 +44,9 @@ def land(data_dir, **tables):
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLES[name])))
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        # A running stream must never see half a file, so it gets its name once it is complete.
+        pq.write_table(table, folder / "_landing")
+        (folder / "_landing").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)
 
 
