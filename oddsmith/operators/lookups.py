@@ -1,4 +1,4 @@
-"""Preparing the "one" side of a many-to-one join whose keys may be badly skewed."""
+"""Many-to-one joins whose keys may be badly skewed."""
 
 from collections.abc import Sequence
 
@@ -22,10 +22,39 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a stored table of plain columns, and mark it for broadcast if it fits the limit."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts])
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a stored table of plain columns and arrays of numbers fits the limit for a broadcast."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    arrays = [f"8 * coalesce(array_size({name}), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
+    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts, *arrays])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to ``table``: by broadcast if the table measures small, otherwise by :func:`salted_join`."""
+    stored = materialize(table)
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(key), how)
+    return salted_join(rows, stored, key, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A shuffle join that shares the rows of a hot key among all tasks, by a hash of the columns ``spread_by``.
+
+    A row of ``table`` is copied only to the salts that its key really has, so rare keys cost nothing extra. For
+    that, the key and salt of ``rows`` are read twice. ``how`` is an inner, left, semi or anti join.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = salted.select(*key, "_salt").distinct().join(table, list(key))
+    return salted.join(copies.repartition(*key, "_salt"), [*key, "_salt"], how).drop("_salt")
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -33,6 +33,12 @@ def _write(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the file system that Spark would take it to mean."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Store a few fitted values. Floats keep their full precision."""
     _write(spark, path, json.dumps(value).encode())
