@@ -51,7 +51,8 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, max_target_docs: int
     counts = per_task.treeAggregate(0, np.add, np.add, depth=3) + np.zeros(2 * _BUCKETS)
 
     others, target = counts.reshape(2, _BUCKETS)
-    expected = (others + target) * target.sum() / max(counts.sum(), 1)
+    # An n-gram that is being weighed was itself counted as raw text, and mustn't speak against its own document.
+    expected = np.maximum(others + target - 1, 0) * target.sum() / max(counts.sum(), 1)
     return np.log((target + SMOOTHING) / (expected + SMOOTHING))
 
 
