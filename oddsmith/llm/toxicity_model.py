@@ -20,6 +20,7 @@ POOLED_WINDOWS = 4
 _FOLDS = 5
 _WINDOWS_AT_ONCE = 1024
 _STEPS, _BATCH_PER_CLASS, _RATE = 160, 48, 0.03
+_DISGUISED_SHARE = 0.25
 _DECAY, _EMBEDDING_DECAY, _HEAD_DECAY = 1e-4, 20.0, 0.05
 
 
@@ -161,7 +162,7 @@ def _fit_network(
     for step in range(_STEPS):
         batch = np.concatenate([chance.choice(windows, _BATCH_PER_CLASS) for windows in (clean, toxic)]).T
         is_word = batch >= 0
-        seen, trace = inputs.take(batch[is_word]), []
+        seen, trace = inputs.take(batch[is_word]).disguised(_DISGUISED_SHARE, chance), []
         vectors = np.zeros((*batch.shape, N_INPUTS), np.float32)
         vectors[is_word] = seen.vectors(weights)[:-1]
         errors = recurrent.sigmoid(recurrent.forward(weights, vectors, ~is_word, trace)) - targets

@@ -36,7 +36,10 @@ class Vocabulary:
 
     @classmethod
     def of(cls, words: Words) -> tuple["Vocabulary", np.ndarray]:
-        """The vocabulary, and each running word's number in it. N-grams see where a word begins and ends."""
+        """The vocabulary, and each running word's number in it.
+
+        N-grams see where a word begins and ends. None starts in its last two letters, which say too little alone.
+        """
         encoded = pa.array(words.hashes).dictionary_encode()
         hashes, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         example = np.empty(len(hashes), np.int64)
@@ -52,7 +55,9 @@ class Vocabulary:
             rolling = (rolling + letters[size - 1 : size - 1 + len(places)] * (room >= size)) * MULTIPLIER
             if size in GRAM_SIZES:
                 grams.append(rolling)
-        return cls(hashes, np.stack(grams), lengths), numbers
+        counts = np.maximum(lengths - 2, 1)
+        kept = ragged_range(np.cumsum(lengths) - lengths, counts)
+        return cls(hashes, np.stack([of_size[kept] for of_size in grams]), counts), numbers
 
     def feature_counts(self, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the counted words and of their n-grams, in order, each with its total count."""
@@ -121,6 +126,15 @@ class WordInputs:
         grams = ragged_range((np.cumsum(self.lengths) - self.lengths)[words], self.lengths[words])
         return WordInputs(self.evidence[words], self.word_rows[words], self.gram_rows[grams], self.lengths[words])
 
+    def disguised(self, share: float, chance: np.random.Generator) -> "WordInputs":
+        """The same words, some with random embedding rows, as unknown words will have when their hashes collide."""
+        chosen = chance.random(len(self.lengths)) < share
+        rows = (
+            np.where(mask, chance.integers(2**EMBEDDING_BITS, size=len(own)), own)
+            for mask, own in ((chosen, self.word_rows), (np.repeat(chosen, self.lengths), self.gram_rows))
+        )
+        return WordInputs(self.evidence, *rows, self.lengths)
+
     def vectors(self, weights: Weights) -> np.ndarray:
         """An input vector for each word, and a last one of zeros, so that word number -1 is padding."""
         sums = np.add.reduceat(weights["grams"].take(self.gram_rows, axis=0), np.cumsum(self.lengths) - self.lengths)
