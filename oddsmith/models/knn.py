@@ -1,13 +1,13 @@
 """Predicting a matchup from the results of the most similar past matchups."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.operators.neighbours import NeighbourIndex
+from oddsmith.operators.neighbours import NeighbourIndex, numbered
 from oddsmith.schemas import MATCHUP_KEY
 from oddsmith.sources.files import read_json, write_json
 
@@ -20,11 +20,13 @@ class NeighbourModel:
 
     index: NeighbourIndex
 
+    is_row_wise = False
+
     @classmethod
     def fit(cls, train: DataFrame, k: int = NEIGHBOURS) -> "NeighbourModel":
         """Index the train rows. Ties in distance go to the lowest game and team ids."""
-        index = NeighbourIndex.build(train.select(*MATCHUP_KEY, "label", "features"), MATCHUP_KEY, k)
-        return cls(replace(index, points=index.points.withColumn("id", F.expr("2 * id + label"))))
+        points = numbered(train.select(*MATCHUP_KEY, "label", "features"), MATCHUP_KEY)
+        return cls(NeighbourIndex.build(points.withColumn("id", F.expr("2 * id + label")), k))
 
     def predict(self, rows: DataFrame, key: Sequence[str], exact: bool = False) -> DataFrame:
         """Each row's ``key``, its neighbours' share of wins as ``probability``, and the farthest's ``radius``."""
@@ -36,14 +38,11 @@ class NeighbourModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
-        index = self.index
-        index.points.select("id", "vector", "cell").write.parquet(f"{folder}/points")
-        cells = {"k": index.k, "centres": index.centres.tolist(), "sizes": index.sizes.tolist(), "probes": index.probes}
-        write_json(spark, f"{folder}/cells.json", cells)
+        self.index.cells.write.parquet(f"{folder}/cells")
+        write_json(spark, f"{folder}/regions.json", {"k": self.index.k, "centres": self.index.regions.tolist()})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeighbourModel":
         """Read what :meth:`save` wrote."""
-        points, cells = spark.read.parquet(f"{folder}/points"), read_json(spark, f"{folder}/cells.json")
-        centres, sizes = np.array(cells["centres"]), np.array(cells["sizes"])
-        return cls(NeighbourIndex(points, cells["k"], centres, sizes, cells["probes"]))
+        cells, regions = spark.read.parquet(f"{folder}/cells"), read_json(spark, f"{folder}/regions.json")
+        return cls(NeighbourIndex(np.array(regions["centres"]), cells, regions["k"]))

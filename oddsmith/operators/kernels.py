@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from oddsmith.functions.numbers import finite, literal
 from oddsmith.functions.vectors import to_matrix
 from oddsmith.operators.lookups import broadcast_if_small
-from oddsmith.operators.neighbours import NeighbourIndex
+from oddsmith.operators.neighbours import NeighbourIndex, numbered
 from oddsmith.operators.tiles import map_tiles
+from oddsmith.workspace import materialize
 
 # One task holds about this many anchors and, if anchors need several blocks, this many rows.
 ANCHOR_BLOCK = 4096
@@ -27,8 +28,8 @@ def usable_vectors(rows: DataFrame, length: int) -> DataFrame:
 def kernel_matrix(rows: DataFrame, key: Sequence[str], anchors: DataFrame, width: float) -> DataFrame:
     """The kernel matrix as a long table: each row's ``key``, each ``anchor_id`` and their ``kernel``.
 
-    Anchors that fit in one block travel with the tasks, and the rows aren't shuffled at all. More anchors
-    are cut into blocks, and so are the rows.
+    Anchors that fit in one block become part of a generated expression, and the rows aren't shuffled at all.
+    More anchors are cut into blocks, and so are the rows.
     """
     key = list(key)
     rows, anchors = rows.select(*key, "features"), anchors.select("anchor_id", "features")
@@ -44,14 +45,11 @@ def kernel_matrix(rows: DataFrame, key: Sequence[str], anchors: DataFrame, width
 
     n_anchors = anchors.count()
     if n_anchors <= ANCHOR_BLOCK:
-        few = anchors.toArrow()
-
-        def against_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for table in kernels(pa.table(batch), few):
-                    yield from table.to_batches()
-
-        return rows.mapInArrow(against_all, schema)
+        few = materialize(anchors.selectExpr("collect_list(struct(anchor_id, features as anchor)) as anchors"))
+        length = few.selectExpr("array_size(get(anchors, 0).anchor)").first()[0] or 0
+        square = " + ".join(["0D", *(f"pow(features[{i}] - anchor[{i}], 2)" for i in range(length))])
+        paired = rows.withColumn("anchors", few.scalar()).selectExpr(*key, "features", "inline(anchors)")
+        return paired.selectExpr(*key, "anchor_id", f"exp(-({square}) / {literal(width)}) as kernel")
 
     across, down = math.ceil(n_anchors / ANCHOR_BLOCK), max(1, math.ceil(rows.count() / ROW_BLOCK))
     row_start = F.pmod(F.xxhash64(*key), F.lit(down)) * across
@@ -70,13 +68,12 @@ def most_alike(rows: DataFrame, name: str, other: str, count: int, width: float)
 
     The kernel falls with distance, so an exact neighbour search finds them without the whole matrix.
     """
-    index = NeighbourIndex.build(rows.select(name, "features"), [name], count + 1)
-    names = broadcast_if_small(index.points.select("id", name))
+    points = numbered(rows.select(name, "features"), [name])
     others = f"slice(filter(arrays_zip(ids, distances), it -> not it.ids <=> id), 1, {count})"
     return (
-        index.search(rows, [name], exact=True)
-        .join(names, name, "left")
+        NeighbourIndex.build(points, count + 1)
+        .search(points, [name, "id"], exact=True)
         .selectExpr(name, f"posexplode({others}) as (place, near)")
-        .join(names.toDF("id", other), F.expr("near.ids = id"))
+        .join(broadcast_if_small(points.select("id", name)).toDF("id", other), F.expr("near.ids = id"))
         .selectExpr(name, "place + 1 as rank", other, f"exp(-pow(near.distances, 2) / {literal(width)}) as kernel")
     )

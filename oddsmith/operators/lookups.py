@@ -1,6 +1,7 @@
-"""Many-to-one joins whose keys may be badly skewed."""
+"""Many-to-one joins whose keys may be badly skewed: by broadcast if that measures safe, and salted beyond."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,47 +11,61 @@ from oddsmith.workspace import materialize
 BROADCAST_BYTES = 64 * 1024**2
 _BYTES_PER_VALUE = 16
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Compute a table of plain columns once, and mark it for broadcast if it measures small enough.
 
-    A larger one is joined by shuffle. Being stored, it then gets an exchange of its own, which adaptive
-    execution needs in order to split a hot key of the other side over several tasks.
-    """
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a table of plain columns once, and mark it for broadcast if it measures small enough."""
     return broadcast_if_small(materialize(rows))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a stored table of plain columns, and mark it for broadcast if it fits the limit."""
+    """Mark a stored table for broadcast if it fits the limit. For joins that have no hot key."""
     return F.broadcast(rows) if is_small(rows) else rows
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a stored table of plain columns and arrays of numbers fits the limit for a broadcast."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    arrays = [f"8 * coalesce(array_size({name}), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
-    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts, *arrays])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+    """Whether a stored table of plain columns and arrays of numbers fits the limit. It is measured once."""
+    if rows not in _measured:
+        texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+        arrays = [f"8 * coalesce(array_size({name}), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
+        row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts, *arrays])
+        _measured[rows] = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return _measured[rows] <= BROADCAST_BYTES
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str] = (), how: str = "left"
+) -> DataFrame:
+    """Compute ``table`` once and :func:`join_stored` it."""
+    return join_stored(rows, materialize(table), key, spread_by, how)
+
+
+def join_stored(
+    rows: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str] = (),
+    how: str = "left",
+    renamed: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``rows`` to ``table``: by broadcast if the table measures small, otherwise by :func:`salted_join`."""
-    stored = materialize(table)
+    """Join a stored table, its columns ``renamed``: by broadcast if it is small, else by :func:`salted_join`."""
+    table = stored.toDF(*renamed) if renamed else stored
     if is_small(stored):
-        return rows.join(F.broadcast(stored), list(key), how)
-    return salted_join(rows, stored, key, spread_by, how)
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, spread_by, how)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:
-    """A shuffle join that shares the rows of a hot key among all tasks, by a hash of the columns ``spread_by``.
+    """A shuffle join that shares the rows of a hot key among all tasks. ``how`` is inner, left, semi or anti.
 
-    A row of ``table`` is copied only to the salts that its key really has, so rare keys cost nothing extra. For
-    that, the key and salt of ``rows`` are read twice. ``how`` is an inner, left, semi or anti join.
+    The salt is a hash of the columns ``spread_by``, by default of all integer columns. A row of ``table`` is
+    copied only to the salts that its key really has, so rare keys cost nothing extra. For that, the key and
+    salt of ``rows`` are read twice.
     """
+    spread_by = spread_by or [*key, *(name for name, kind in rows.dtypes if kind in ("int", "bigint"))]
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copies = salted.select(*key, "_salt").distinct().join(table, list(key))
@@ -58,10 +73,10 @@ def salted_join(
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that occur in ``rows``, ready for :func:`restrict`."""
-    return as_lookup(rows.select(*key).distinct())
+    """The keys that occur in ``rows``, stored for :func:`restrict`."""
+    return materialize(rows.select(*key).distinct())
 
 
 def restrict(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows that match ``keys`` in all its columns, or all rows without it. Few keys need no shuffle."""
-    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
+    """The rows that match stored ``keys`` in all its columns, or all rows without it. Few keys need no shuffle."""
+    return rows if keys is None else join_stored(rows, keys, keys.columns, how="left_semi").selectExpr(*rows.columns)

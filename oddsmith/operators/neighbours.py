@@ -1,12 +1,15 @@
 """Nearest-neighbour joins between large sets of vectors, exact or approximate.
 
-Points are grouped into cells around k-means centres, and neighbouring cells into shards of bounded size. A
-query first searches the shard it lies in. The distance found there rules out every cell whose centre is
-more than twice that much farther away than the nearest centre (Lu et al., 2012), and the query is sent only
-to the shards with cells that remain. An approximate search also stops at a number of nearest cells, tuned on
-a sample to find most true neighbours; that number grows far more slowly than the data.
+The index has two levels, both fitted on the executors. Points are grouped into regions around k-means centres,
+and a region too large for one task is dealt into several shards. Each shard then clusters its own points into
+small cells. So cells keep their size as the data grows, and only the regions' centres, whose number grows with
+its square root, are known to every task.
 
-Between tasks, vectors and partial results travel as packed bytes, which Spark copies without decoding.
+A query first searches a shard of its own region. The distance found there rules out every region or cell whose
+centre is more than twice that much farther away than the nearest centre (Lu et al., 2012). An approximate search
+also stops at a number of nearest regions and cells, which each shard tunes to find most true neighbours.
+
+Between tasks, cells and partial results travel as packed bytes, which Spark copies without decoding.
 """
 
 import math
@@ -17,14 +20,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.functions import nearest
-from oddsmith.functions.vectors import map_vectors, pack, squared_distances, to_lists, to_matrix, unpack
+from oddsmith.functions.vectors import map_vectors, pack, squared_distances, to_lists, unpack
+from oddsmith.operators.lookups import join_stored, look_up
 from oddsmith.operators.tiles import map_tiles
 from oddsmith.workspace import cores, materialize
 
+CELL_ROWS = 256
+
 # One task holds at most about this many points and this many queries.
 SHARD_ROWS = 200_000
 BATCH_ROWS = 50_000
@@ -32,138 +40,120 @@ BATCH_ROWS = 50_000
 # The share of its true neighbours that an approximate search aims to find.
 RECALL = 0.9
 
-# The centres, and the sample they are fitted on, are bounded by this whatever the size of the data.
-MAX_CELLS = 8192
-_SAMPLE_PER_CELL = 40
-
 # Within a task, the size of one matrix product.
 QUERIES_AT_ONCE = 4096
 POINTS_AT_ONCE = 1024
 
+_SAMPLE_PER_CENTRE = 30
 _SLACK = 1e-6
 
 _NEIGHBOUR = np.dtype([("id", np.int64), ("distance", np.float64)])
-_LOCATED = "vector binary, shard bigint, nearest double, horizon double, bound double"
-_ONWARD = "vector binary, shards array<bigint>, horizon double, bound double"
+_CELLS = "region int, part int, centre binary, ids binary, vectors binary, probes int"
+_ONWARD = "vector binary, home int, regions array<int>, horizon double, bound double"
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Stored points with an ``id``, a packed ``vector`` and a ``cell``, ready for finding the ``k`` nearest."""
+    """The centres of the regions, and a stored row for each cell with the ids and vectors of its points."""
 
-    points: DataFrame
+    regions: np.ndarray
+    cells: DataFrame
     k: int
-    centres: np.ndarray
-    sizes: np.ndarray
-    probes: int
 
     @classmethod
-    def build(cls, rows: DataFrame, order: Sequence[str], k: int, recall: float = RECALL) -> "NeighbourIndex":
-        """Index the ``features`` of one or more stored rows. Ids rise with ``order``, which settles ties."""
-        n_rows = rows.count()
-        n_cells = max(1, min(n_rows // 256, 2 * math.isqrt(n_rows), MAX_CELLS))
-        in_sample = F.pmod(F.xxhash64(*order), F.lit(n_rows)) < max(4096, _SAMPLE_PER_CELL * n_cells)
-        sample = np.unique(to_matrix(rows.where(in_sample).select("features").toArrow()["features"]), axis=0)
-        centres, unseen = nearest.cluster_centres(sample[::2], n_cells), sample[1::2]
-        probes = nearest.probes_for_recall(unseen, centres, math.ceil(k * len(unseen) / n_rows), recall)
-
-        def place(vectors: np.ndarray) -> pa.Array:
-            return _struct(vector=pack(vectors), cell=nearest.nearest_centre(vectors, centres))
-
-        placed = map_vectors(place, "features", "vector binary, cell int").alias("placed")
-        numbered = rows.orderBy(*order).withColumn("id", F.monotonically_increasing_id())
-        points = materialize(numbered.select("*", placed).select("*", "placed.*").drop("features", "placed"))
-        return cls(points, k, centres, _counts(points, "cell", len(centres)), probes)
+    def build(cls, points: DataFrame, k: int, recall: float = RECALL) -> "NeighbourIndex":
+        """Index one or more ``points`` with a unique long ``id`` and ``features``. Ties go to the lowest id."""
+        n_points = points.count()
+        regions = _region_centres(points, n_points)
+        placed = _placed(points, "id", regions).withColumn("parts", F.lit(1))
+        if n_points > SHARD_ROWS:
+            stored = materialize(placed.drop("parts"))
+            parts = stored.groupBy("region").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("parts"))
+            placed = look_up(stored, parts, ["region"])
+        shards = placed.selectExpr("*", "int(pmod(xxhash64(id), parts)) as part").groupBy("region", "part")
+        return cls(regions, materialize(shards.applyInArrow(lambda shard: _cells(shard, k, recall), _CELLS)), k)
 
     def search(self, queries: DataFrame, key: Sequence[str], exact: bool) -> DataFrame:
         """The unique ``key`` of each query with the ``ids`` and ``distances`` of its neighbours, nearest first."""
-        shards = _Shards.of(self.centres, self.sizes, self.k)
-        locate = partial(shards.locate, probes=len(self.centres) if exact else self.probes)
-        located = queries.select(F.struct(*key).alias("key"), map_vectors(locate, "features", _LOCATED).alias("at"))
-        found = self._visit(materialize(located.select("key", "at.*")), shards, onward=shards.count > 1)
-        if shards.count == 1:
-            gathered = found.select("key", F.array("found").alias("lists"))
+        task, shards = _Search(self.regions, self.k, exact), materialize(self.cells.select("region", "part").distinct())
+        located = materialize(_placed(queries.select(F.struct(*key).alias("key"), "features"), "key", self.regions))
+        if shards.count() == 1:
+            gathered = self._visit(located, shards, task, onward=False).select("key", F.array("found").alias("lists"))
         else:
-            at_home = materialize(found)
-            visits = at_home.selectExpr("key", "vector", "explode(shards) as shard", "horizon", "bound")
-            elsewhere = self._visit(visits, shards, onward=False).where("length(found) > 0")
+            at_home = materialize(self._visit(located, shards.where("part = 0"), task, onward=True))
+            visits = at_home.selectExpr("key", "vector", "explode(regions) as region", "home", "horizon", "bound")
+            elsewhere = self._visit(visits, shards, task, onward=False).where("length(found) > 0")
             lists = at_home.select("key", "found").union(elsewhere)
             gathered = lists.groupBy("key").agg(F.collect_list("found").alias("lists"))
-        merge = F.arrow_udf(lambda lists: shards.merge(lists), "ids array<bigint>, distances array<double>")
+        merge = F.arrow_udf(lambda lists: task.merge(lists), "ids array<bigint>, distances array<double>")
         return gathered.select("key", merge("lists").alias("merged")).select("key.*", "merged.*")
 
-    def _visit(self, visits: DataFrame, shards: "_Shards", onward: bool) -> DataFrame:
-        """Search each visit's shard. A shard is copied once for every batch of its visitors."""
-        visitors = _counts(visits, "shard", shards.count)
-        batch_rows = min(max(math.ceil(visitors.sum() / cores(visits.sparkSession)), 1024), BATCH_ROWS)
-        batches = -(-visitors // batch_rows)
-        first, count = _pick(np.cumsum(batches) - batches, "shard"), _pick(batches, "shard")
-        shard = f"{_pick(shards.first, 'cell')} + pmod(hash(id), {_pick(shards.parts, 'cell')}) as shard"
-        points = self.points.selectExpr("id", "vector", "cell", shard).where(f"{count} > 0")
+    def _visit(self, visits: DataFrame, shards: DataFrame, task: "_Search", onward: bool) -> DataFrame:
+        """Search the ``shards`` of each visit's region. A shard is copied once for every batch of its visitors."""
+        share = math.ceil(visits.count() / cores(visits.sparkSession))
+        batches = F.ceil(F.count("*") / min(max(share, 1024), BATCH_ROWS)).alias("batches")
+        # One row for each shard, so this window is small.
+        first = F.sum("batches").over(Window.orderBy("region", "part")) - F.col("batches")
+        plan = materialize(visits.groupBy("region").agg(batches).join(shards, "region").withColumn("first", first))
+
+        visitors = join_stored(visits, plan, ["region"], ["key"], "inner")
+        if "home" in visits.columns:
+            visitors = visitors.where("region <> home or part > 0")
+        cells = join_stored(self.cells, plan, ["region", "part"], ["centre"], "inner")
         schema = f"key {dict(visits.dtypes)['key']}, found binary"
         return map_tiles(
-            visits.selectExpr("*", f"{first} + pmod(xxhash64(key), {count}) as tile"),
-            points.selectExpr("*", f"explode(sequence({first}, {first} + {count} - 1)) as tile"),
-            int(batches.sum()),
-            partial(shards.search, onward=onward),
+            visitors.selectExpr(*visits.columns, "first + pmod(xxhash64(key), batches) as tile"),
+            cells.selectExpr(*self.cells.columns, "explode(sequence(first, first + batches - 1)) as tile"),
+            plan.agg(F.sum("batches")).first()[0] or 0,
+            partial(task.search, onward=onward),
             f"{schema}, {_ONWARD}" if onward else schema,
         )
 
 
-@dataclass(frozen=True)
-class _Shards:
-    """What tasks know of an index. Cell ``c`` is dealt over ``parts[c]`` shards, starting at ``first[c]``.
+def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Store rows with an ``id`` that rises with the unique columns ``order``."""
+    return materialize(rows.orderBy(*order).withColumn("id", F.monotonically_increasing_id()))
 
-    A query looks at the cells whose centres lie within its ``horizon``, for points within its ``bound``.
-    """
 
-    centres: np.ndarray
-    sizes: np.ndarray
-    first: np.ndarray
-    parts: np.ndarray
-    count: int
+@dataclass(frozen=True)
+class _Search:
+    """A task's side of a search. A query looks at the cells within its ``horizon`` for points within its ``bound``."""
+
+    regions: np.ndarray
     k: int
+    exact: bool
 
-    @classmethod
-    def of(cls, centres: np.ndarray, sizes: np.ndarray, k: int) -> "_Shards":
-        """Group neighbouring cells into regions, and give a region that is too large several shards."""
-        n_regions = 3 * math.ceil(sizes.sum() / SHARD_ROWS) // 2
-        region = nearest.nearest_centre(centres, nearest.cluster_centres(centres, n_regions))
-        parts = np.maximum(np.ceil(np.bincount(region, sizes) / SHARD_ROWS), 1).astype(np.int64)
-        return cls(centres, sizes, (np.cumsum(parts) - parts)[region], parts[region], int(parts.sum()), k)
-
-    def locate(self, vectors: np.ndarray, probes: int) -> pa.Array:
-        """Each query's home shard, and its distances to the nearest centre and to the last one to probe."""
-        cell, closest, horizon = nearest.probe_range(vectors, self.centres, self.sizes, probes, self.k)
-        shard, unbounded = self.first[cell.astype(int)], np.full(len(vectors), np.inf)
-        return _struct(vector=pack(vectors), shard=shard, nearest=closest, horizon=horizon, bound=unbounded)
-
-    def search(self, visits: pa.Table, points: pa.Table, onward: bool) -> Iterator[pa.Table]:
+    def search(self, visits: pa.Table, cells: pa.Table, onward: bool) -> Iterator[pa.Table]:
         """What each visitor ``found`` in one shard and, if asked, where it has to look next."""
-        vectors = unpack(points["vector"]).reshape(len(points), -1)
-        ids, cells = points["id"].to_numpy(), points["cell"].to_numpy()
-        useful = nearest.without_surplus_copies(vectors, ids, self.k)
-        by_cell = useful[np.argsort(cells[useful])]
-        vectors, ids, cells = vectors[by_cell], ids[by_cell], cells[by_cell]
-        starts = np.union1d(np.flatnonzero(np.diff(cells)) + 1, np.arange(0, len(cells), POINTS_AT_ONCE))
-        runs = list(map(slice, starts, [*starts[1:], len(cells)]))
+        ids, centres = unpack(cells["ids"], np.int64), unpack(cells["centre"]).reshape(len(cells), -1)
+        vectors, probes = unpack(cells["vectors"]).reshape(len(ids), -1), cells["probes"][0].as_py()
+        sizes = pc.binary_length(cells["ids"]).to_numpy() // ids.itemsize
+        starts = np.union1d(np.cumsum(sizes) - sizes, np.arange(0, len(ids), POINTS_AT_ONCE))
+        runs, run_centres = list(map(slice, starts, [*starts[1:], len(ids)])), centres[_owners(sizes)[starts]]
 
         for part in visits.to_batches(QUERIES_AT_ONCE):
             queries = unpack(part["vector"]).reshape(len(part), -1)
-            squares = squared_distances(self.centres[cells[starts]], queries)
-            wanted, closest = squares <= _padded_square(part["horizon"].to_numpy()), squares == squares.min(axis=0)
+            horizon = bound = np.full(len(part), np.inf)
+            if "bound" in part.schema.names:
+                horizon, bound = part["horizon"].to_numpy(), part["bound"].to_numpy()
+            elif not self.exact and probes < len(cells) and len(ids) >= self.k:
+                horizon = nearest.probe_horizons(queries, centres, sizes, probes, self.k)
+            squares = squared_distances(run_centres, queries)
+            wanted, closest = _within_reach(squares, horizon, bound), squares == squares.min(axis=0)
             sweeps = (zip(wanted & closest, runs), zip(wanted & ~closest, runs))
             looks = ((np.flatnonzero(rows), run) for sweep in sweeps for rows, run in sweep if rows.any())
-            query, point, distances = nearest.scan_cells(queries, part["bound"].to_numpy(), vectors, looks, self.k)
+            query, point, distances = nearest.scan_cells(queries, bound, vectors, looks, self.k)
             found, lengths = self._shorten(query, np.rec.fromarrays([ids[point], distances], _NEIGHBOUR), len(part))
             columns = {"key": part["key"], "found": pack(found, lengths)}
-            yield pa.table(columns | self._onward(part, queries, found, lengths) if onward else columns)
+            if onward:
+                columns |= self._onward(part, found, lengths, horizon, probes)
+            yield pa.table(columns)
 
     def merge(self, lists: pa.Array) -> pa.Array:
         """Each query's k nearest, from at most k of every shard that had any within its bound."""
         packed = lists.flatten()
-        owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        query = np.repeat(owners, pc.binary_length(packed).to_numpy() // _NEIGHBOUR.itemsize)
+        counts = pc.binary_length(packed).to_numpy() // _NEIGHBOUR.itemsize
+        query = np.repeat(_owners(lists.value_lengths().to_numpy()), counts)
         found, lengths = self._shorten(query, unpack(packed, _NEIGHBOUR), len(lists))
         return _struct(ids=to_lists(found["id"], lengths), distances=to_lists(found["distance"], lengths))
 
@@ -171,32 +161,68 @@ class _Shards:
         kept = nearest.keep_nearest(query, found["id"], found["distance"], self.k)
         return found[kept], np.bincount(query[kept], minlength=n_queries)
 
-    def _onward(self, part: pa.RecordBatch, queries: np.ndarray, found: np.ndarray, lengths: np.ndarray) -> dict:
-        bound = np.full(len(queries), np.inf)
+    def _onward(
+        self, part: pa.RecordBatch, found: np.ndarray, lengths: np.ndarray, horizon: np.ndarray, probes: int
+    ) -> dict:
+        bound = np.full(len(part), np.inf)
         bound[lengths == self.k] = found["distance"][np.cumsum(lengths)[lengths == self.k] - 1]
-        horizon = np.minimum(part["horizon"].to_numpy(), part["nearest"].to_numpy() + 2 * bound)
-        reached = squared_distances(self.centres, queries) <= _padded_square(horizon)
-        wanted = np.zeros((self.count, len(queries)), bool)
-        for cell, (first, parts) in enumerate(zip(self.first, self.parts)):
-            wanted[first : first + parts] |= reached[cell]
-        wanted[part["shard"].to_numpy(), np.arange(len(queries))] = False
-        shards = to_lists(np.nonzero(wanted.T)[1], wanted.sum(axis=0))
-        return {"vector": part["vector"], "shards": shards, "horizon": horizon, "bound": bound}
+        queries, lists = unpack(part["vector"]).reshape(len(part), -1), []
+        for rows in np.array_split(np.arange(len(part)), math.ceil(len(self.regions) / POINTS_AT_ONCE)):
+            squares, farthest = squared_distances(self.regions, queries[rows]), np.inf
+            if not self.exact and probes < len(self.regions):
+                farthest = np.sqrt(np.partition(squares, probes, axis=0)[probes])
+                farthest[np.isinf(bound[rows])] = np.inf
+            wanted = _within_reach(squares, farthest, bound[rows])
+            lists.append(to_lists(np.nonzero(wanted.T)[1].astype(np.int32), wanted.sum(axis=0)))
+        place = {"vector": part["vector"], "home": part["region"], "regions": pa.concat_arrays(lists)}
+        return place | {"horizon": horizon, "bound": bound}
 
 
-def _padded_square(distances: np.ndarray) -> np.ndarray:
-    return np.square(distances * (1 + _SLACK) + _SLACK)
+def _region_centres(points: DataFrame, n_points: int) -> np.ndarray:
+    if n_points <= SHARD_ROWS:
+        return np.array([points.select("features").first()[0]])
+    count = max(math.ceil(min(1.5 * n_points / SHARD_ROWS, math.sqrt(n_points / CELL_ROWS))), 2)
+    sample = points.where(F.pmod(F.xxhash64("id"), F.lit(n_points)) < max(_SAMPLE_PER_CENTRE * count, 1000))
+    vectors = sample.select(array_to_vector("features").alias("features"))
+    return np.array(KMeans(k=count, initMode="random", maxIter=5, seed=0).fit(vectors).clusterCenters())
 
 
-def _struct(**fields: np.ndarray | pa.Array) -> pa.Array:
-    return pa.record_batch(fields).to_struct_array()
+def _placed(rows: DataFrame, name: str, regions: np.ndarray) -> DataFrame:
+    """The column ``name`` with the packed ``vector`` of ``features`` and the number of its ``region``."""
 
+    def place(vectors: np.ndarray) -> pa.Array:
+        return _struct(vector=pack(vectors), region=nearest.nearest_centre(vectors, regions))
 
-def _counts(rows: DataFrame, column: str, length: int) -> np.ndarray:
-    """How many rows have each number from 0 to ``length - 1`` in ``column``."""
-    found = dict(rows.groupBy(column).count().collect())
-    return np.array([found.get(number, 0) for number in range(length)])
+    placed = map_vectors(place, "features", "vector binary, region int").alias("placed")
+    return rows.select(name, placed).select(name, "placed.*")
 
 
-def _pick(values: np.ndarray, position: str) -> str:
-    return f"array({', '.join(map(str, values))})[{position}]"
+def _cells(shard: pa.Table, k: int, recall: float) -> pa.Table:
+    """Cluster one shard, and find in how many cells a query must look for its share of the ``k`` neighbours."""
+    vectors, ids = unpack(shard["vector"]).reshape(len(shard), -1), shard["id"].to_numpy()
+    useful = nearest.without_surplus_copies(vectors, ids, k)
+    vectors, ids, count = vectors[useful], ids[useful], max(len(useful) // CELL_ROWS, 1)
+    sample = vectors[np.random.default_rng(0).permutation(len(ids))[: _SAMPLE_PER_CENTRE * count]]
+    centres = nearest.cluster_centres(np.unique(sample, axis=0), count)
+    used, cell, sizes = np.unique(nearest.nearest_centre(vectors, centres), return_inverse=True, return_counts=True)
+    share = math.ceil(k / shard["parts"][0].as_py())
+    probes, order = nearest.probes_for_recall(vectors, centres[used], cell, share, recall), np.argsort(cell)
+    return pa.table(
+        {name: pa.repeat(shard[name][0], len(used)) for name in ("region", "part")}
+        | {"centre": pack(centres[used]), "ids": pack(ids[order], sizes), "vectors": pack(vectors[order], sizes)}
+        | {"probes": np.full(len(used), probes, np.int32)}
+    )
+
+
+def _within_reach(squares: np.ndarray, horizon: np.ndarray | float, bound: np.ndarray) -> np.ndarray:
+    """Which centres, one for each row of squared distances, each query has to look at."""
+    reach = np.minimum(horizon, np.sqrt(squares.min(axis=0)) + 2 * bound)
+    return squares <= np.square(reach * (1 + _SLACK) + _SLACK)
+
+
+def _owners(lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def _struct(**fields: np.ndarray | pa.Array) -> pa.Array:
+    return pa.record_batch(fields).to_struct_array()

@@ -1,3 +1,4 @@
+import collections
 import datetime
 from types import SimpleNamespace
 
@@ -45,6 +46,22 @@ def test_lookups_beyond_the_size_limit_are_not_broadcast(spark, small_dir, monke
     assert_same_rows(rows_of(result), run_sql(small_dir, betting_sql.FIXTURE_FEATURES))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_shares_a_hot_key_and_null_keys_among_all_tasks(spark, monkeypatch, how):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    for name, value in {"autoBroadcastJoinThreshold": -1, "adaptive.enabled": False, "shuffle.partitions": 30}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    rows = session.range(9000).selectExpr("id", "case id % 3 when 0 then 0 when 1 then null else id end as team")
+    teams = session.range(0, 9000, 2).selectExpr("id as team", "-id as value")
+
+    result = lookups.join_stored(rows, teams, ["team"], how=how)
+    joined = rows_of(result.selectExpr("*", "spark_partition_id() as task"))
+
+    assert max(collections.Counter(row.pop("task") for row in joined).values()) < 1000
+    assert_same_rows(joined, rows_of(rows.join(teams, "team", how)))
+
+
 def test_outputs_default_to_a_new_folder_in_the_shared_one(spark):
     first, second = (workspace.output_folder(spark, None) for _ in range(2))
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
