@@ -65,6 +65,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return system.exists(location)
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that matches a glob pattern."""
+    return [path.getName() for path in _matches(spark, pattern)]
+
+
 def complete_versions(spark: SparkSession, folder: str) -> list[str]:
     """The finished numbered subfolders of ``folder``, oldest first."""
     markers = _matches(spark, f"{folder}/{_VERSION_PATTERN}/{MARKER}")

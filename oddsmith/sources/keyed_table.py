@@ -1,76 +1,119 @@
-"""A Parquet table that takes upserts, for jobs that must survive a stop at any moment."""
+"""A partitioned Parquet table that takes upserts, for jobs that must survive a stop at any moment."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from oddsmith.operators.lookups import restrict
-from oddsmith.sources.files import complete_versions, next_version
+from oddsmith.operators.lookups import look_up, restrict
+from oddsmith.sources import files
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+FOLD_EVERY = 24
+
+_SNAPSHOT, _ADDED, _CHANGES = "snapshot", "added", "changes"
+
+
+def id_ranges(column: str, bits: int = 20) -> str:
+    """Partitions of ``2 ** bits`` consecutive ids, so that new ids meet in a few. There are never more than 1,024."""
+    return f"pmod(shiftright({column}, {bits}), 1024)"
 
 
 class KeyedTable:
-    """A snapshot folder followed by a folder of changed rows for each upsert, with one writer at a time.
+    """A numbered folder for each write, by one writer at a time. Its cost follows the rows that it touches.
+
+    ``partition`` is a SQL expression of key columns that gives a small range of integers; by default
+    :func:`id_ranges` of the first. A write becomes visible all at once, with a manifest of the folders that
+    make up each partition. A partition with more than ``FOLD_EVERY`` is rewritten as one; the others are left
+    alone. Folders that no manifest needs any more can be left to the storage's retention rules.
 
-    An upsert writes only what changed, and becomes visible all at once when its folder is complete. Doing
-    it twice is harmless. Every ``fold_every`` upserts a new snapshot is written, which keeps reads short.
-    Folders before the newest snapshot are no longer read, and can be left to the storage's retention rules.
-    A key, which is never null, may stand for one row or for a group of rows.
+    A key is never null. With ``hot_keys``, one key may stand for any number of rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fold_every: int = 24):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], partition: str | None = None, hot_keys: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.fold_every = fold_every
+        self.partition = partition or id_ranges(self.key[0])
+        self.hot_keys = hot_keys
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_folders())
+        return bool(files.complete_versions(self.spark, self.path))
+
+    def partitions(self) -> list[int]:
+        """The partitions that have been written to."""
+        return sorted(map(int, self._manifest()["parts"]))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or ``only`` its rows for some values of key columns.
+        """The table as it stands, or ``only`` its rows for some stored values of key columns.
 
-        Later writes don't change the returned rows.
+        Only their partitions are opened. Later writes don't change the returned rows.
         """
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        snapshot = restrict(self.spark.read.parquet(folders[0]), only)
-        if len(folders) == 1:
-            return snapshot
-        changes = restrict(self.spark.read.parquet(*folders[1:]), only)
-        if len(folders) > 2:
-            newest = changes.groupBy(self.key).agg(F.max("_upsert").alias("_upsert"))
-            changes = changes.join(newest, [*self.key, "_upsert"], "left_semi")
-        return self._replace(snapshot, changes)
+        manifest = self._manifest()
+        wanted = manifest["parts"].keys()
+        if only is not None and len(wanted) > 1:
+            wanted &= {str(row[0]) for row in only.selectExpr(self.partition).distinct().collect()}
+        return self._rows(manifest, sorted(wanted), only)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        rows.write.parquet(next_version(self.spark, self.path, _SNAPSHOT))
+        self._commit({"schema": rows.schema.jsonValue(), "parts": {}}, rows, _SNAPSHOT)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
-        """Replace the stored rows of every key in ``rows``, and remove those of other keys in ``clear``."""
-        written = len(self._live_folders())
+        """Replace the rows of every key in ``rows``, and remove those of other keys in ``clear``. Safe to repeat."""
+        if not self.exists():
+            self.overwrite(rows)
+            return
         changes = rows.withColumn("_removed", F.lit(False))
         if clear is not None:
             removals = clear.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if not written:
-            self.overwrite(rows)
-        elif written >= self.fold_every:
-            self.overwrite(self._replace(self.read(), changes))
-        else:
-            numbered = changes.withColumn("_upsert", F.lit(written))
-            numbered.write.parquet(next_version(self.spark, self.path, _CHANGES))
-
-    def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = stored.join(changes.select(self.key).distinct(), self.key, "left_anti")
-        return untouched.select(stored.columns).union(changes.where("not _removed").select(stored.columns))
-
-    def _live_folders(self) -> list[str]:
-        folders = complete_versions(self.spark, self.path)
-        snapshots = [position for position, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)]
-        return folders[snapshots[-1] :] if snapshots else []
+        manifest = self._manifest()
+        number = manifest.get("upserts", 0) + 1
+        self._commit(manifest | {"upserts": number}, changes.withColumn("_upsert", F.lit(number)), _CHANGES)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add rows to a table that takes no upserts. The last ``batch`` is ignored if it comes again."""
+        manifest = self._manifest() if self.exists() else {"schema": rows.schema.jsonValue(), "parts": {}}
+        if manifest.get("batch") != batch:
+            self._commit(manifest | {"batch": batch}, rows, _ADDED)
+
+    def _manifest(self) -> dict:
+        versions = files.complete_versions(self.spark, self.path)
+        if not versions:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return files.read_json(self.spark, f"{versions[-1]}/manifest.json")
+
+    def _commit(self, manifest: dict, rows: DataFrame, kind: str) -> None:
+        folder = files.next_version(self.spark, self.path, kind)
+        rows.selectExpr("*", f"{self.partition} as _part").write.partitionBy("_part").parquet(f"{folder}/rows")
+        parts = dict(manifest["parts"])
+        for name in files.matching_names(self.spark, f"{folder}/rows/_part=*"):
+            part = name.removeprefix("_part=")
+            parts[part] = [*parts.get(part, []), folder.rpartition("/")[2]]
+        manifest = manifest | {"parts": parts}
+        files.write_json(self.spark, f"{folder}/manifest.json", manifest)
+        files.mark_complete(self.spark, folder)
+
+        if crowded := [part for part, folders in parts.items() if len(folders) > FOLD_EVERY]:
+            others = {part: folders for part, folders in parts.items() if part not in crowded}
+            self._commit(manifest | {"parts": others}, self._rows(manifest, crowded, None), _SNAPSHOT)
+
+    def _rows(self, manifest: Mapping, parts: Sequence[str], only: DataFrame | None) -> DataFrame:
+        def scan(of_changes: bool) -> DataFrame:
+            named = ((folder, part) for part in parts for folder in manifest["parts"][part])
+            paths = [f"{self.path}/{it}/rows/_part={part}" for it, part in named if it.endswith(_CHANGES) == of_changes]
+            schema = StructType.fromJson(manifest["schema"]).add("_removed", "boolean").add("_upsert", "integer")
+            return restrict(self.spark.read.schema(schema).parquet(*paths), only)
+
+        stored, columns = scan(of_changes=False), StructType.fromJson(manifest["schema"]).names
+        if not any(folder.endswith(_CHANGES) for part in parts for folder in manifest["parts"][part]):
+            return stored.select(columns)
+        changes = scan(of_changes=True)
+        newest = changes.groupBy(self.key).agg(F.max("_upsert").alias("_newest"))
+        rows = stored.union(changes.where("not _removed"))
+        marked = look_up(rows, newest, self.key) if self.hot_keys else rows.join(newest, self.key, "left")
+        return marked.where("_upsert <=> _newest").select(columns)

@@ -2,34 +2,67 @@ import random
 
 import pytest
 
+from oddsmith.operators import lookups
+from oddsmith.sources import keyed_table
 from oddsmith.sources.keyed_table import KeyedTable
+from oddsmith.workspace import small_table
 
 SCHEMA = "value string, key int"
 
 
-def test_upserts_and_removals_match_a_dict_across_snapshots(spark, tmp_path):
-    table, model, chance = KeyedTable(spark, str(tmp_path), ["key"], fold_every=3), {}, random.Random(2)
+def test_upserts_and_removals_match_a_dict_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_EVERY", 3)
+    table, model, chance = KeyedTable(spark, str(tmp_path), ["key"]), {}, random.Random(2)
     for step in range(8):
         groups = {key: [f"{step}.{n}" for n in range(chance.randint(1, 2))] for key in chance.sample(range(6), 2)}
         cleared = chance.sample(range(6), 2)
         table.upsert(
-            spark.createDataFrame([(value, key) for key, values in groups.items() for value in values], SCHEMA),
-            clear=spark.createDataFrame([(key,) for key in cleared], "key int"),
+            small_table(spark, [(value, key) for key, values in groups.items() for value in values], SCHEMA),
+            clear=small_table(spark, [(key,) for key in cleared], "key int"),
         )
         model = {key: values for key, values in model.items() if key not in cleared} | groups
         assert sorted(table.read().collect()) == sorted((it, key) for key, values in model.items() for it in values)
     assert len(list(tmp_path.glob("*-snapshot"))) == 3
 
 
+def test_a_small_update_leaves_other_partitions_unread_and_unwritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_EVERY", 2)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), ["key"], "key div 10", hot_keys=True)
+    table.overwrite(small_table(spark, [("old", key) for key in (1, 11, 11, 12, 21)], SCHEMA))
+    others = {file: file.read_bytes() for file in tmp_path.glob("*/rows/_part=[02]/*.parquet")}
+    for file in others:
+        # Deliberately corrupted for the test, so that reading these files would fail.
+        file.write_bytes(b"unreadable")
+
+    for value in ("newer", "newest"):
+        table.upsert(small_table(spark, [(value, 11)], SCHEMA))
+    wanted = small_table(spark, [[11], [12], [99]], "key int")
+    assert sorted(table.read(only=wanted).collect()) == [("newest", 11), ("old", 12)]
+
+    assert {path.name for path in tmp_path.glob("0000000[234]-*/rows/_part=*")} == {"_part=1"}
+    assert len(others) >= 2 and (tmp_path / "00000004-snapshot").exists()
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert sorted(row.key for row in table.read().collect()) == [1, 11, 12, 21]
+
+
+def test_a_repeated_batch_is_appended_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for batch in (0, 1, 1):
+        table.append(small_table(spark, [("added", batch)], SCHEMA), batch)
+    assert sorted(table.read().collect()) == [("added", 0), ("added", 1)]
+
+
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
-    table.overwrite(spark.createDataFrame([("old", 1), ("old", 2)], SCHEMA))
+    table.overwrite(small_table(spark, [("old", 1), ("old", 2)], SCHEMA))
     earlier = table.read()
-    table.upsert(spark.createDataFrame([("half", 1), ("half", 2)], SCHEMA))
+    table.upsert(small_table(spark, [("half", 1), ("half", 2)], SCHEMA))
     (tmp_path / "00000002-changes" / "_SUCCESS").unlink()
     assert sorted(table.read().collect()) == [("old", 1), ("old", 2)]
 
-    table.upsert(spark.createDataFrame([("new", 1)], SCHEMA))
+    table.upsert(small_table(spark, [("new", 1)], SCHEMA))
     assert sorted(table.read().collect()) == [("new", 1), ("old", 2)]
     assert sorted(earlier.collect()) == [("old", 1), ("old", 2)]
 
