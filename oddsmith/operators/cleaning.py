@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.numbers import finite
-from oddsmith.operators.lookups import broadcast_if_small, restrict
+from oddsmith.operators.lookups import join_stored, restrict
 from oddsmith.schemas import STATISTICS
 
 START_DATE = datetime.date(1994, 10, 1)
@@ -26,7 +26,7 @@ def games_since(log: DataFrame, catalog: DataFrame, start_date: datetime.date =
 
 def of_known_teams(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows whose ``team_id`` is in the catalogue."""
-    return restrict(rows, broadcast_if_small(catalog.select("team_id")))
+    return restrict(rows, catalog.select("team_id"))
 
 
 def with_season(log: DataFrame) -> DataFrame:
@@ -41,11 +41,15 @@ def with_flags(log: DataFrame) -> DataFrame:
     return log.selectExpr("*", "if(contains(matchup, '@'), 0, 1) as home", "if(wl = 'W', 1, 0) as win")
 
 
+def regular_season_id(season: int) -> int:
+    """The season id of a year's regular season."""
+    return REGULAR_SEASON * _TYPE_UNIT + season
+
+
 def in_regular_season(log: DataFrame, season: int | None = None) -> DataFrame:
     """The regular-season rows of one year or of all, filtered on the raw id so that scans can skip."""
-    first = REGULAR_SEASON * _TYPE_UNIT
     low, high = (0, _TYPE_UNIT - 1) if season is None else (season, season)
-    return with_season(log.where(f"season_id between {first + low} and {first + high}"))
+    return with_season(log.where(f"season_id between {regular_season_id(low)} and {regular_season_id(high)}"))
 
 
 def clean_games(log: DataFrame, season: int | None = None) -> DataFrame:
@@ -68,11 +72,9 @@ def audit_games(log: DataFrame, catalog: DataFrame) -> DataFrame:
         "unknown_team": "has_stranger",
     }
     gap = " or ".join(f"{finite(name)} is null" for name in STATISTICS)
-    known = broadcast_if_small(catalog.selectExpr("team_id", "true as known"))
+    sides = with_flags(log).selectExpr("game_id", "team_id", "home", "wl", f"{gap} as gap")
     games = (
-        with_flags(log)
-        .selectExpr("game_id", "team_id", "home", "wl", f"{gap} as gap")
-        .join(known, "team_id", "left")
+        join_stored(sides, catalog.selectExpr("team_id", "true as known"), ["team_id"])
         .groupBy("game_id")
         .agg(
             F.count_distinct("team_id").alias("n_teams"),

@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsmith.functions.numbers import finite
 from oddsmith.operators.cleaning import GAME_COLUMNS
+from oddsmith.operators.lookups import join_stored
 from oddsmith.operators.picks import latest
 from oddsmith.operators.running import accumulate, run_length, total
-from oddsmith.schemas import FORM, STATISTICS
+from oddsmith.schemas import FORM, SIDE_KEY, STATISTICS
+from oddsmith.workspace import materialize
 
 TEAM_SEASON = ("season", "team_id")
 
@@ -25,9 +28,10 @@ def running_form(
 ) -> DataFrame:
     """Add the form of each game's group as it stood ``before`` the game, or else right after it.
 
-    ``games`` needs ``home`` and ``win`` flags, and repeated games count once. The new columns are
-    ``n_games``, an ``_avg`` for each statistic, ``win_pct``, both streaks and ``home_win_pct``. A null
-    statistic adds nothing but its game still counts; a value with nothing to rest on is null.
+    ``games`` needs ``home`` and ``win`` flags. Games that tie in ``order`` go by game and team id, and repeated
+    games count once. The new columns are ``n_games``, an ``_avg`` for each statistic, ``win_pct``, both streaks
+    and ``home_win_pct``. A null statistic adds nothing but its game still counts; a value with nothing to rest
+    on is null.
     """
     measures = {
         **{f"{name}_sum": total(name, before) for name in statistics},
@@ -37,7 +41,7 @@ def running_form(
         "wins_in_a_row": run_length("win = 1", before),
         "losses_in_a_row": run_length("win = 0", before),
     }
-    totals = accumulate(games, group, order, measures, drop_repeats=True)
+    totals = accumulate(games, group, _total_order(group, order), measures, drop_repeats=True)
     return totals.selectExpr("*", f"position - {int(before)} as n_games").selectExpr(
         *games.columns,
         "n_games",
@@ -69,6 +73,26 @@ def postgame_form(games: DataFrame, require_home_game: bool = True) -> DataFrame
     return form.where("home_win_pct is not null") if require_home_game else form.fillna({"home_win_pct": 0.0})
 
 
+def season_form(games: DataFrame) -> DataFrame:
+    """Each team's 24 features after all its distinct clean ``games``, with ``n_games`` and its ``last_game_id``.
+
+    It takes only aggregates, which shrink within each task: a streak is the games since the other result last came.
+    """
+    place = f"struct({', '.join(GAME_ORDER)})"
+    last_win, last_loss = (f"max(if(win = {result}, {place}, null))" for result in (1, 0))
+    summary = (
+        *(f"avg({name}) as {name}_avg" for name in STATISTICS),
+        *("count(*) as n_games", "avg(win) as win_pct", "avg(if(home = 1, win, null)) as home_win_pct"),
+        *(f"max({place}).game_id as last_game_id", f"max_by(win, {place}) as last_result"),
+        f"if(min(win) = max(win), null, least({last_win}, {last_loss})) as broken_at",
+    )
+    totals = materialize(games.groupBy("team_id").agg(*map(F.expr, summary)))
+    marked = join_stored(games, totals.select("team_id", "broken_at"), ["team_id"])
+    runs = marked.where(f"broken_at is null or {place} > broken_at").groupBy("team_id").count()
+    streaks = ("int(count * last_result) as win_streak", "int(count * (1 - last_result)) as loss_streak")
+    return totals.join(runs, "team_id").selectExpr("*", *streaks).select("team_id", "last_game_id", "n_games", *FORM)
+
+
 def form_by_code(form: DataFrame) -> DataFrame:
     """The newest row of :func:`postgame_form` under each team code, as odds name teams by code."""
     snapshot = form.selectExpr("team_abbreviation", "team_id", "game_id", "game_date", "n_games", *FORM)
@@ -89,6 +113,7 @@ def result_streaks(log: DataFrame, group: Sequence[str], order: Sequence[str] =
     results = {"win_streak": "wl = 'W'", "loss_streak": "wl = 'L'"}
     after = {name: run_length(test) for name, test in results.items()}
     before = {f"prior_{name}": run_length(test, before=True) for name, test in results.items()}
+    order = _total_order(group, order)
     runs = accumulate(log.select(*group, *order, "wl"), group, order, after | before, drop_repeats=True)
     return runs.selectExpr(
         *group,
@@ -96,3 +121,8 @@ def result_streaks(log: DataFrame, group: Sequence[str], order: Sequence[str] =
         *(f"int({name}) as {name}" for name in after),
         *(f"if(position > 1, int({name}), null) as {name}" for name in before),
     )
+
+
+def _total_order(group: Sequence[str], order: Sequence[str]) -> list[str]:
+    """Extend an order so that, within a group, only copies of a row tie."""
+    return [*order, *(name for name in SIDE_KEY if name not in (*group, *order))]

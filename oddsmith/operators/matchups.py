@@ -1,39 +1,41 @@
 """Putting two teams' form side by side: past games for training, coming games for scoring."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from oddsmith.functions.numbers import feature_array
-from oddsmith.operators.lookups import as_lookup
+from oddsmith.operators.lookups import join_stored
 from oddsmith.schemas import FORM, MODEL_FEATURES
+from oddsmith.workspace import materialize
+
+# The team's win rate minus its opponent's, from unscaled features: the plainest forecast there is.
+FORM_GAP = "features[{}] - features[{}] as form_gap".format(*map(MODEL_FEATURES.index, ("win_pct", "opp_win_pct")))
 
 
 def pair_sides(sides: DataFrame, opponent_columns: tuple[str, ...] = FORM) -> DataFrame:
-    """Join each side of a game to its opponent, whose id and chosen columns get the prefix ``opp_``.
+    """Put each side of a game beside its opponent, whose id and chosen columns get the prefix ``opp_``.
 
     ``sides`` has one row per game and team. A game gives two mirrored rows, or none if a side is missing.
+    Unlike a self-join, this computes ``sides`` once and shuffles it once.
     """
-    opponents = sides.selectExpr("game_id", *(f"{name} as opp_{name}" for name in ("team_id", *opponent_columns)))
-    # Both inputs grow with the log, so neither may be broadcast on the strength of an estimate.
-    return sides.join(opponents.hint("merge"), "game_id").where("team_id <> opp_team_id")
+    opponent = ", ".join(f"{name} as opp_{name}" for name in ("team_id", *opponent_columns))
+    together = sides.selectExpr("*", f"collect_list(struct({opponent})) over (partition by game_id) as _sides")
+    return together.selectExpr(*sides.columns, "inline(_sides)").where("team_id <> opp_team_id")
 
 
-def with_fixture_features(fixtures: DataFrame, form: DataFrame) -> DataFrame:
-    """Add the model's 49 unscaled ``features`` from the home side's view, and both teams' ids.
+def with_fixture_features(fixtures: DataFrame, form: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Add the model's 49 unscaled ``features`` from the home side's view; null if either side has no form.
 
-    ``fixtures`` has ``home_code`` and ``away_code``; ``form`` has one row per code. Features are null if
-    either side has no form.
+    ``fixtures`` has ``home_code`` and ``away_code``; ``form`` has one row per code. Its ``team_id`` and the
+    columns to ``keep`` are added for both sides, with the prefixes ``home_`` and ``away_``.
     """
-    snapshot = as_lookup(form.selectExpr("team_abbreviation", "team_id", *FORM))
-    home = snapshot.toDF("home_code", "home_team_id", *FORM)
-    away = snapshot.toDF("away_code", "away_team_id", *(f"opp_{name}" for name in FORM))
+    snapshot = materialize(form.select("team_abbreviation", "team_id", *keep, *FORM))
+    joined, shown = fixtures, []
+    for side, prefix in (("home", ""), ("away", "opp_")):
+        own = [f"{side}_{name}" for name in ("team_id", *keep)]
+        renamed = [f"{side}_code", *own, *(prefix + name for name in FORM)]
+        joined, shown = join_stored(joined, snapshot, [f"{side}_code"], renamed=renamed), shown + own
     values = feature_array("1" if name == "home" else name for name in MODEL_FEATURES)
-    return (
-        fixtures.join(home, "home_code", "left")
-        .join(away, "away_code", "left")
-        .selectExpr(
-            *fixtures.columns,
-            "home_team_id",
-            "away_team_id",
-            f"if(home_team_id is null or away_team_id is null, null, {values}) as features",
-        )
-    )
+    features = f"if(home_team_id is null or away_team_id is null, null, {values}) as features"
+    return joined.selectExpr(*fixtures.columns, *shown, features)

@@ -1,6 +1,6 @@
 """From a game log to the labelled, split and standardised rows that models learn from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,7 @@ from oddsmith.operators.form import pregame_form
 from oddsmith.operators.matchups import pair_sides
 from oddsmith.operators.scaling import Scaler
 from oddsmith.schemas import MATCHUP_KEY, MODEL_FEATURES
+from oddsmith.workspace import materialize
 
 # What identifies a scored row, together with what is needed to evaluate its score.
 SCORED_KEY = (*MATCHUP_KEY, "split", "label")
@@ -20,15 +21,25 @@ def matchup_examples(log: DataFrame) -> DataFrame:
 
     Both labels describe the game itself; no feature of either side does.
     """
-    pairs = pair_sides(pregame_form(clean_games(log), ["plus_minus as spread"]))
+    return paired_examples(labelled_form(clean_games(log)))
+
+
+def labelled_form(games: DataFrame) -> DataFrame:
+    """The pre-game form of clean games, with each game's own point margin as ``spread``."""
+    return pregame_form(games, ["plus_minus as spread"])
+
+
+def paired_examples(sides: DataFrame) -> DataFrame:
+    """The examples of :func:`matchup_examples`, from rows of :func:`labelled_form`."""
     features = f"{feature_array(MODEL_FEATURES)} as features"
-    return pairs.selectExpr(*MATCHUP_KEY, "season", "win as label", "spread", features)
+    return pair_sides(sides).selectExpr(*MATCHUP_KEY, "season", "win as label", "spread", features)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Split examples, standardised by their train rows alone, and the scaler that did it."""
+    """Split ``examples``, the same as ``rows`` standardised by the train rows alone, and the scaler that did it."""
 
+    examples: DataFrame
     rows: DataFrame
     scaler: Scaler
     is_empty: bool = False
@@ -38,8 +49,12 @@ class TrainingSet:
         """Scale stored examples that have a ``split``. Without train rows, the set is empty."""
         scaler = Scaler.fit(examples, MODEL_FEATURES)
         if scaler is None:
-            return cls(examples.where("false"), Scaler.neutral(MODEL_FEATURES), is_empty=True)
-        return cls(scaler.apply(examples), scaler)
+            return cls(examples, examples.where("false"), Scaler.neutral(MODEL_FEATURES), is_empty=True)
+        return cls(examples, scaler.apply(examples), scaler)
+
+    def stored(self) -> "TrainingSet":
+        """The same set with its scaled rows computed once, for models that read them many times."""
+        return replace(self, rows=materialize(self.rows))
 
     @property
     def train(self) -> DataFrame:

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.functions.dates import utc_date
 from oddsmith.operators import form
 from oddsmith.operators.asof import asof_join
-from oddsmith.operators.cleaning import CURRENT_SEASON, clean_games, in_regular_season, with_flags
+from oddsmith.operators.cleaning import CURRENT_SEASON, clean_games, in_regular_season, regular_season_id, with_flags
 from oddsmith.operators.corrections import corrected_log, newest_versions
-from oddsmith.operators.lookups import broadcast_if_small, distinct_keys, restrict
+from oddsmith.operators.lookups import distinct_keys, restrict
 from oddsmith.operators.matchups import pair_sides
+from oddsmith.operators.training_sets import labelled_form
 from oddsmith.schemas import FORM, MATCHUP_KEY, MEANS, SIDE_KEY
 from oddsmith.sources.keyed_table import KeyedTable
 from oddsmith.sources.tables import read_table
@@ -30,7 +32,7 @@ def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pregame_spread_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the pre-game features with the game's own point margin, ``spread``, as a label."""
-    return form.pregame_form(clean_games(read_table(spark, data_dir, "game_log")), ["plus_minus as spread"])
+    return labelled_form(clean_games(read_table(spark, data_dir, "game_log")))
 
 
 def prior_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +46,13 @@ def prior_win_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the run of wins or losses that a team took into each game; a missing result is a loss."""
-    return pregame_features(spark, data_dir).select(*SIDE_KEY, *_STREAKS)
+    """Give the run of wins or losses that a team took into each game; both are 0 at a season's start."""
+    return _record_before(spark, data_dir).select(*SIDE_KEY, *_STREAKS)
 
 
 def prior_home_win_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of a team's earlier home games of the season that it won, 0 before the first."""
-    return pregame_features(spark, data_dir).select(*SIDE_KEY, "home_win_pct")
+    return _record_before(spark, data_dir).selectExpr(*SIDE_KEY, "coalesce(home_win_pct, 0D) as home_win_pct")
 
 
 def streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def generic_prior_features(
     """Try out other features: averages of any ``statistics`` over the earlier games of any ``group``.
 
     All season types count and gaps aren't filled, so a game appears only once each statistic has had a value.
-    ``group`` and ``order`` together must tell a team's games apart.
+    Games that tie in ``order`` go by game and team id.
     """
     games = with_flags(read_table(spark, data_dir, "game_log"))
     return form.prior_means_with_gaps(games, group, order, statistics).selectExpr(
@@ -140,7 +142,7 @@ def pregame_features_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out_dir = output_folder(spark, out_dir)
     log = read_table(spark, data_dir, "game_log")
-    features = KeyedTable(spark, f"{out_dir}/pregame_features", form.TEAM_SEASON)
+    features = KeyedTable(spark, f"{out_dir}/pregame_features", form.TEAM_SEASON, "season", hot_keys=True)
     ledger = KeyedTable(spark, f"{out_dir}/applied_updates", SIDE_KEY)
     applied = ledger.read() if ledger.exists() else None
     before = log if applied is None else corrected_log(log, applied)
@@ -148,11 +150,17 @@ def pregame_features_refresh(spark: SparkSession, data_dir: str, out_dir: str |
         features.overwrite(form.pregame_form(clean_games(before)))
 
     fresh = materialize(newest_versions(read_table(spark, data_dir, "game_updates"), applied))
-    replaced = restrict(before, broadcast_if_small(fresh.select(*SIDE_KEY)))
+    replaced = restrict(before, fresh.select(*SIDE_KEY))
     moved = replaced.select("season_id", "team_id").union(fresh.select("season_id", "team_id"))
     touched = distinct_keys(in_regular_season(moved), form.TEAM_SEASON)
-    games = restrict(clean_games(corrected_log(before, fresh)), touched)
+    seasons = [regular_season_id(row.season) for row in touched.select("season").distinct().collect()]
+    games = restrict(clean_games(corrected_log(before, fresh).where(F.col("season_id").isin(seasons))), touched)
 
     features.upsert(form.pregame_form(materialize(games)), clear=touched)
     ledger.upsert(fresh)
     return features.read()
+
+
+def _record_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wins and losses going into every clean game, season openers included. A missing result is a loss."""
+    return form.running_form(clean_games(read_table(spark, data_dir, "game_log")), before=True, statistics=())

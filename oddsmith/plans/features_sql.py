@@ -31,13 +31,13 @@ FROM ({_with_streaks(clean_games(log), "season", "win")})
 WINDOW so_far AS (PARTITION BY season, team_id ORDER BY game_date, game_id)"""
 
 
-def _form_before_games(log: str) -> str:
+def _form_before_games(log: str, least_prior: int = 1) -> str:
     return f"""
 SELECT {_GAME}, n_games - 1 AS n_prior,
        {", ".join(f"coalesce(lag({name}) OVER team, 0) AS {name}" for name in FORM)}
 FROM ({form_after_games(log)})
 WINDOW team AS (PARTITION BY season, team_id ORDER BY n_games)
-QUALIFY n_games > 1"""
+QUALIFY n_games > {least_prior}"""
 
 
 PREGAME_FEATURES = _form_before_games("game_log")
@@ -49,8 +49,10 @@ FROM ({PREGAME_FEATURES}) features JOIN ({clean_games()}) games USING (game_id,
 
 PRIOR_MEANS = f"SELECT game_id, team_id, n_prior, {', '.join(MEANS)} FROM ({PREGAME_FEATURES})"
 PRIOR_WIN_PCT = f"SELECT game_id, team_id, n_prior, win_pct FROM ({PREGAME_FEATURES})"
-PRIOR_STREAKS = f"SELECT game_id, team_id, win_streak, loss_streak FROM ({PREGAME_FEATURES})"
-PRIOR_HOME_WIN_PCT = f"SELECT game_id, team_id, home_win_pct FROM ({PREGAME_FEATURES})"
+
+_WITH_OPENERS = _form_before_games("game_log", least_prior=0)
+PRIOR_STREAKS = f"SELECT game_id, team_id, win_streak, loss_streak FROM ({_WITH_OPENERS})"
+PRIOR_HOME_WIN_PCT = f"SELECT game_id, team_id, home_win_pct FROM ({_WITH_OPENERS})"
 
 STREAKS = f"""
 SELECT season_id, team_id, game_id, game_date, win_streak, loss_streak,

@@ -84,6 +84,35 @@ def test_generic_features_take_any_grouping_and_count_gaps_in_the_divisor(spark,
     assert by_game(result, ("n_prior", "stl_avg")) == {2: (2, 3), 3: (3, 2), 4: (4, 2.25)}
 
 
+@pytest.mark.parametrize(
+    ("options", "expected"),
+    [
+        ({"order": ["game_date"]}, {(2, 1): (1, 10), (3, 1): (2, 20), (2, 2): (1, 20)}),
+        ({"group": ["season_id"]}, {(1, 2): (1, 10), (2, 1): (2, 15), (2, 2): (3, 20), (3, 1): (4, 25)}),
+    ],
+)
+def test_generic_features_keep_every_game_that_ties_in_the_callers_order(spark, tmp_path, options, expected):
+    sides = [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]
+    log = [side(*key, game_date=day(0), pts=10.0 * number) for number, key in enumerate(sides, 1)]
+    result = features.generic_prior_features(spark, land(tmp_path, game_log=log * 2), statistics=["pts"], **options)
+    assert sorted(((it.game_id, it.team_id), (it.n_prior, it.pts_avg)) for it in result.collect()) == sorted(
+        expected.items()
+    )
+
+
+def test_prior_streaks_and_home_rate_include_the_season_opener(spark, tmp_path):
+    data_dir = land(tmp_path, game_log=SEASON)
+    streaks = by_game(features.prior_streaks(spark, data_dir), ("win_streak", "loss_streak"))
+    assert streaks == {1: (0, 0), 2: (1, 0), 3: (2, 0), 4: (0, 1), 5: (0, 2), 6: (0, 3)}
+    rates = dict(features.prior_home_win_pct(spark, data_dir).drop("team_id").collect())
+    assert rates == {1: 0, 2: 0, 3: 1, 4: 1, 5: 0.5, 6: 0.5}
+
+
+def test_matchups_run_the_feature_windows_once(spark, small_dir):
+    plan = plan_of(features.opponent_pairs(spark, small_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
+
+
 def test_latest_form_follows_codes_not_teams(spark, tmp_path):
     codes = [(1, 1, "OLD"), (2, 1, "NEW"), (3, 2, "TWIN"), (3, 3, "TWIN")]
     log = [side(game, team, team_abbreviation=code) for game, team, code in codes]
@@ -136,5 +165,5 @@ def test_a_stopped_refresh_still_clears_the_season_that_a_game_left(spark, tmp_p
     result = features.pregame_features_refresh(spark, data_dir, str(tmp_path / "out"))
 
     assert result.select("game_id", "team_id").collect() == [(2, 2)]
-    changes = spark.read.parquet(*map(str, tmp_path.glob("out/pregame_features/*-changes")))
+    changes = spark.read.parquet(*map(str, tmp_path.glob("out/pregame_features/*-changes/rows/_part=*")))
     assert {row.team_id for row in changes.collect()} == {1}
