@@ -116,6 +116,8 @@ class LogisticModel:
     coefficients: list[float]
     validation: list[Sequence] = field(default_factory=list)
 
+    is_row_wise = True
+
     @classmethod
     def fit(cls, train: DataFrame, c: float = 1.0) -> "LogisticModel":
         """Fit at one strength."""

@@ -11,6 +11,9 @@ from oddsmith.operators.metrics import balanced_accuracy
 
 Weights = Mapping[str, float]
 
+# The boldest member is followed once the members' mean leaves this range.
+BOTTOM, TOP = 0.45, 0.55
+
 
 def complete(rows: DataFrame, members: Sequence[str]) -> DataFrame:
     """The rows where every member gave a probability from 0 to 1."""

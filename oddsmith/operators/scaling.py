@@ -55,6 +55,12 @@ class Scaler:
         fitted = sorted(profile.select("feature_pos", "mean", "scale").collect())
         return cls(list(names), [row.mean for row in fitted], [row.scale for row in fitted]) if fitted else None
 
+    @classmethod
+    def from_moments(cls, names: Sequence[str], means: np.ndarray, deviations: np.ndarray) -> "Scaler":
+        """The scaler of rows with these means and population deviations."""
+        scales = np.where(deviations <= _CONSTANT_BELOW * np.abs(means), 1.0, deviations)
+        return cls(list(names), means.tolist(), scales.tolist())
+
     @classmethod
     def neutral(cls, names: Sequence[str]) -> "Scaler":
         """A scaler that changes nothing."""

@@ -62,7 +62,9 @@ def ensemble_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.with_range(_complete(spark, data_dir), FORECASTERS).select("forecast_id", *bounds)
 
 
-def ensemble_extreme(spark: SparkSession, data_dir: str, bottom: float = 0.45, top: float = 0.55) -> DataFrame:
+def ensemble_extreme(
+    spark: SparkSession, data_dir: str, bottom: float = ensemble.BOTTOM, top: float = ensemble.TOP
+) -> DataFrame:
     """Sharpen forecasts, as averaging makes them timid: beyond ``bottom`` or ``top``, trust the surest member."""
     combined = ensemble.boldest(_complete(spark, data_dir), FORECASTERS, bottom, top)
     return combined.select("forecast_id", "branch", "probability", "prediction")

@@ -1,12 +1,15 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from oddsmith.operators import running
+from oddsmith.plans.features_sql import OPPONENT_PAIRS
 from oddsmith.schemas import STATISTICS, TABLES
 from oddsmith.session import build_session
-from tests.support import land, load
+from tests import brute_force
+from tests.support import land, load, run_sql
 
 NULLABLE = {
     *STATISTICS, "team_name", "wl", "body", "abbreviation", "full_name", "nickname", "city", "code", "home_team",
@@ -55,6 +58,13 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def record_auc(medium_dir):
+    """The held-out AUC of simply backing the better record."""
+    pairs = run_sql(medium_dir, f"FROM ({OPPONENT_PAIRS}) WHERE md5('420:' || game_id) < '3333'")
+    return brute_force.auc(*np.array([(row["win_pct"] - row["opp_win_pct"], row["win"]) for row in pairs]).T)
+
+
 @pytest.fixture(scope="session")
 def messy_dir(spark, small_dir, tmp_path_factory):
     """The small tables, deliberately damaged for the tests: shuffled, with extra nulls and repeated rows."""

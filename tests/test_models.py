@@ -2,14 +2,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from oddsmith.models import blocks, logistic
+from oddsmith.models import blocks, logistic, network
 from oddsmith.models.margin import MarginModel
 from oddsmith.models.network import NetworkModel
 from oddsmith.operators.scaling import degree_two_terms
 from oddsmith.plans import features_sql, models, training_sql
 from oddsmith.schemas import MATCHUP_KEY, MODEL_FEATURES
+from oddsmith.workspace import small_table
 from tests import brute_force
-from tests.support import assert_same_rows, columns_of, read_report, rows_of, run_sql, side_by_side
+from tests.support import assert_same_rows, columns_of, land, load, read_report, rows_of, run_sql, side_by_side
 
 
 def sql_columns(data_dir, sql):
@@ -23,13 +24,6 @@ def small_set(small_dir):
     return table["features"], table["label"], table["split"] == "train"
 
 
-@pytest.fixture(scope="module")
-def record_auc(medium_dir):
-    """The held-out AUC of simply backing the better record."""
-    pairs = sql_columns(medium_dir, f"FROM ({features_sql.OPPONENT_PAIRS}) WHERE md5('420:' || game_id) < '3333'")
-    return brute_force.auc(pairs["win_pct"] - pairs["opp_win_pct"], pairs["win"])
-
-
 @pytest.fixture(scope="module")
 def scored(request, spark, medium_dir):
     return side_by_side(request, lambda name: columns_of(getattr(models, name)(spark, medium_dir), *MATCHUP_KEY))
@@ -37,7 +31,7 @@ def scored(request, spark, medium_dir):
 
 def examples(spark, features, target, name="label int"):
     rows = list(zip(range(len(features)), np.asarray(target).tolist(), np.asarray(features, float).tolist()))
-    return spark.createDataFrame(rows, f"game_id long, {name}, features array<double>")
+    return small_table(spark, rows, f"game_id long, {name}, features array<double>")
 
 
 def test_sums_over_many_partitions_go_through_a_tree(spark, monkeypatch):
@@ -118,6 +112,18 @@ def test_walk_forward_equals_retraining_season_by_season(spark, medium_dir):
     assert_same_rows(rows_of(models.walk_forward_backtest(spark, medium_dir)), expected, tolerance=1e-8)
 
 
+def test_an_extreme_value_in_the_last_season_leaves_earlier_rows_unchanged(spark, small_dir, tmp_path):
+    log = load(small_dir, "game_log")
+    opener = min((row for row in log if row["season_id"] == 22025), key=lambda row: row["game_date"])
+    spoilt = [row | {"pts": 1e9} if row["game_id"] == opener["game_id"] else row for row in log]
+    before, after = (
+        sorted(rows_of(models.walk_forward_backtest(spark, folder)), key=lambda row: row["season"])
+        for folder in (small_dir, land(tmp_path, game_log=spoilt))
+    )
+    assert_same_rows(after[:-1], before[:-1], tolerance=1e-12)
+    assert after[-1]["log_loss"] != pytest.approx(before[-1]["log_loss"])
+
+
 def test_margin_model_equals_ridge_on_the_expanded_terms(spark):
     random = np.random.default_rng(4)
     features = random.normal(size=(600, 4))
@@ -160,7 +166,15 @@ def test_network_learns_what_no_straight_line_can(spark):
     assert (predicted == labels[:1000]).mean() > 0.9
 
 
-@pytest.mark.parametrize("name", ["random_forest", "gradient_boosting", "mlp_classifier"])
+def test_network_uses_all_its_passes_unless_it_has_converged(spark, small_set, monkeypatch):
+    features, labels, train = small_set
+    rows = examples(spark, features[train], labels[train])
+    assert NetworkModel.fit(rows).passes == network.MAX_PASSES
+    monkeypatch.setattr(network, "_TOLERANCE", 10)
+    assert NetworkModel.fit(rows).passes == 100
+
+
+@pytest.mark.parametrize("name", ["random_forest", "gradient_boosting", "mlp_classifier", "logistic_cv"])
 def test_models_hold_their_own_against_the_better_record(scored, record_auc, name):
     result = scored[name].result()
     probability, labels, test = result["probability"], result["label"], result["split"] == "test"
