@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 class Similarity:
     """A score from 0 to 1.
 
-    ``score(text, key, floor)`` may give null in place of a score below ``floor``. ``overlap`` is a SQL
-    template for how many characters texts of lengths ``a`` and ``b`` must share to score ``floor``.
+    ``score(text, key, floor)`` may give null in place of a score below ``floor``. ``overlap`` and ``edits``
+    are SQL templates: to score ``floor``, texts of lengths ``a`` and ``b`` must share so many characters, and
+    can be at most so many edits apart.
     """
 
+    name: str
     score: Callable[[Column, Column, Column], Column]
     overlap: str
+    edits: str
 
 
 def _common_subsequence(left: str, right: str) -> int:
@@ -55,7 +58,7 @@ def _edit_score(text: Column, key: Column, _floor: Column) -> Column:
 
 
 # Ratcliff and Obershelp's measure: twice the characters in matching blocks, over both lengths.
-GESTALT = Similarity(_gestalt_score, "{floor} * ({a} + {b}) / 2")
+GESTALT = Similarity("gestalt", _gestalt_score, "{floor} * ({a} + {b}) / 2", "(1 - {floor}) * ({a} + {b})")
 
 # The share of the longer text that needs no insertion, deletion or substitution.
-EDIT = Similarity(_edit_score, "{floor} * greatest({a}, {b})")
+EDIT = Similarity("edit", _edit_score, "{floor} * greatest({a}, {b})", "(1 - {floor}) * greatest({a}, {b})")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.similarity import EDIT, GESTALT, Similarity
 from oddsmith.functions.text import name_key
-from oddsmith.operators.lookups import broadcast_if_small
+from oddsmith.operators.lookups import join_stored
+from oddsmith.operators.match_memory import remembered_matches
 from oddsmith.operators.picks import earliest, latest
 from oddsmith.operators.similarity_join import best_matches
 from oddsmith.workspace import materialize
@@ -27,8 +28,8 @@ def catalog_keys(catalog: DataFrame) -> DataFrame:
 
 
 def alias_map(aliases: DataFrame) -> DataFrame:
-    """One code for each alias: that of its first entry that has one."""
-    return earliest(aliases.where("code is not null"), ["alias_name"], ["alias_id"]).select("alias_name", "code")
+    """One row for each alias: its first entry that has a code."""
+    return earliest(aliases.where("code is not null"), ["alias_name"], ["alias_id"])
 
 
 def extend_alias_map(stored: DataFrame, entries: DataFrame) -> DataFrame:
@@ -40,9 +41,16 @@ def extend_alias_map(stored: DataFrame, entries: DataFrame) -> DataFrame:
         "code as previous_code",
         "case when code is null then 'inserted' when edited <> code then 'updated' else 'unchanged' end"
         " as change",
+        "alias_id",
     )
 
 
+def ordered_aliases(extended: DataFrame, code: str = "code") -> DataFrame:
+    """An extended map as aliases to resolve by: the stored ones in their old order, then the new ones by name."""
+    place = "struct(isnull(alias_id) as is_new, alias_id, alias_name)"
+    return extended.selectExpr(f"{place} as alias_id", "alias_name", f"{code} as code")
+
+
 def key_claims(aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every claim of a name key for a code, with the ``alias_id`` or else the ``team_id`` behind it."""
     by_alias = aliases.where("code is not null").select(name_key("alias_name").alias("name_key"), "alias_id", "code")
@@ -78,9 +86,9 @@ def distinct_names(games: DataFrame) -> DataFrame:
 
 def with_codes(games: DataFrame, resolved: DataFrame) -> DataFrame:
     """Add each side's ``_code`` and ``_tier`` from stored resolved names; both are null for a null name."""
-    lookup = broadcast_if_small(resolved.select("raw_name", "code", "tier"))
+    lookup = resolved.select("raw_name", "code", "tier")
     for side in SIDES:
-        games = games.join(lookup.toDF(f"{side}_team", f"{side}_code", f"{side}_tier"), f"{side}_team", "left")
+        games = join_stored(games, lookup, [f"{side}_team"], renamed=[f"{side}_team", f"{side}_code", f"{side}_tier"])
     return games
 
 
@@ -92,10 +100,14 @@ def unresolved_mentions(games: DataFrame, resolved: DataFrame, time: str) -> Dat
 
 
 class NameResolver:
-    """Maps a ``raw_name`` column to team codes, trying cheap exact matches before any similarity."""
+    """Maps a ``raw_name`` column to team codes, trying cheap exact matches before any similarity.
+
+    With a folder as ``memory``, fuzzy matches are kept there, and later runs compare only new names and keys.
+    """
 
-    def __init__(self, aliases: DataFrame, catalog: DataFrame):
-        self._aliases = alias_map(aliases).toDF("raw_name", "alias_code")
+    def __init__(self, aliases: DataFrame, catalog: DataFrame, memory: str | None = None):
+        self._memory = memory
+        self._aliases = alias_map(aliases).selectExpr("alias_name as raw_name", "code as alias_code")
         self._keys = materialize(key_claims(aliases, catalog).groupBy("name_key").agg(*_claimed_codes()))
 
     def exact(self, names: DataFrame) -> DataFrame:
@@ -152,8 +164,10 @@ class NameResolver:
         return materialize(self.exact(names).withColumn("text", F.when(F.col("tier") == UNRESOLVED, text)))
 
     def _matches(self, resolved: DataFrame, measure: Similarity, cutoff: float, count: int) -> DataFrame:
-        keys = self._keys.withColumnRenamed("name_key", "key")
-        return best_matches(resolved.select("text").distinct(), keys, measure, cutoff, count).join(keys, "key")
+        texts, keys = resolved.select("text").distinct(), self._keys.withColumnRenamed("name_key", "key")
+        if self._memory and count == 1:
+            return remembered_matches(texts, keys, measure, cutoff, self._memory).join(keys, "key")
+        return best_matches(texts, keys, measure, cutoff, count).join(keys, "key")
 
 
 def _claimed_codes() -> list[Column]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions.numbers import literal
 from oddsmith.functions.similarity import Similarity
 from oddsmith.operators.picks import top
-from oddsmith.workspace import cores
+from oddsmith.workspace import cores, small_table
 
 # With more possible pairs than this, looking for floors pays.
 FLOOR_ABOVE_PAIRS = 4_000_000
@@ -39,6 +39,8 @@ def best_matches(texts: DataFrame, keys: DataFrame, measure: Similarity, cutoff:
         raise ValueError(f"cutoff must be above 0 and at most 1, not {cutoff}")
     texts, keys = texts.select("text").where("text <> ''"), keys.select("key").where("key <> ''")
     n_texts, n_keys = texts.count(), keys.count()
+    if not n_texts * n_keys:
+        return small_table(texts.sparkSession, [], "text string, key string, score double, rank int")
     salts = tuple(max(1, math.ceil(rows / ROWS_PER_SALT)) for rows in (n_texts, n_keys))
     # The work far exceeds the bytes it starts from, so its parallelism is set, not left to follow input size.
     tasks = max(cores(texts.sparkSession), math.prod(salts))
@@ -54,7 +56,9 @@ def best_matches(texts: DataFrame, keys: DataFrame, measure: Similarity, cutoff:
 
 
 def _rank(pairs: DataFrame, measure: Similarity, count: int) -> DataFrame:
-    scored = pairs.withColumn("score", measure.score(F.col("text"), F.col("key"), F.col("floor")))
+    edits = measure.edits.format(floor="floor", a="length(text)", b="length(key)")
+    in_reach = pairs.where(f"levenshtein(text, key, int({edits} + 1e-9)) >= 0")
+    scored = in_reach.withColumn("score", measure.score(F.col("text"), F.col("key"), F.col("floor")))
     return top(scored.where("score >= floor").drop("floor"), ["text"], [F.desc("score"), F.desc("key")], count)
 
 

@@ -22,10 +22,7 @@ def alias_map_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     The newest file has the last word on an alias. Each row shows the code it had before and whether that changed.
     """
-    stored = names.alias_map(read_table(spark, data_dir, "name_aliases"))
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/alias_map", ["alias_name"])
-    table.overwrite(names.extend_alias_map(stored, alias_map_scan(spark, data_dir)))
-    return table.read()
+    return stored_alias_map(spark, data_dir, output_folder(spark, out_dir)).drop("alias_id")
 
 
 def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +87,24 @@ def alias_suggestions(
     return name_resolver(spark, data_dir).suggestions(_feed_names(spark, data_dir), cutoff, count)
 
 
-def name_resolver(spark: SparkSession, data_dir: str) -> names.NameResolver:
-    """A resolver over the alias map in use and the team catalogue."""
+def stored_alias_map(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Store the aliases with all edits as ``alias_map``, and read them back. New ones have no ``alias_id``."""
+    in_use = names.alias_map(read_table(spark, data_dir, "name_aliases"))
+    table = KeyedTable(spark, f"{out_dir}/alias_map", ["alias_name"], "0")
+    table.overwrite(names.extend_alias_map(in_use, alias_map_scan(spark, data_dir)))
+    return table.read()
+
+
+def name_resolver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> names.NameResolver:
+    """A resolver over the aliases in use and the catalogue. With an ``out_dir``, it remembers its matches there."""
     aliases, catalog = (read_table(spark, data_dir, name) for name in ("name_aliases", "team_catalog"))
-    return names.NameResolver(aliases, catalog)
+    return names.NameResolver(aliases, catalog, out_dir and f"{out_dir}/name_matches")
+
+
+def edited_resolver(spark: SparkSession, data_dir: str, out_dir: str) -> names.NameResolver:
+    """Like :func:`name_resolver`, but over the stored alias map with all edits."""
+    aliases = names.ordered_aliases(stored_alias_map(spark, data_dir, out_dir))
+    return names.NameResolver(aliases, read_table(spark, data_dir, "team_catalog"), f"{out_dir}/name_matches")
 
 
 def resolve_and_report(resolver: names.NameResolver, games: DataFrame, time: str, out_dir: str) -> DataFrame:

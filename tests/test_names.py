@@ -5,8 +5,9 @@ from hypothesis import given, strategies
 
 from oddsmith.functions import similarity
 from oddsmith.functions.text import name_key
-from oddsmith.operators import similarity_join
+from oddsmith.operators import match_memory, similarity_join
 from oddsmith.plans import names, names_sql
+from oddsmith.workspace import small_table
 from tests import brute_force
 from tests.support import assert_same_rows, fixture, land, load, plan_of, read_report, rows_of, run_sql
 
@@ -140,6 +141,28 @@ def test_similarity_join_misses_nothing(spark, monkeypatch, large, measure, scor
     assert_same_rows(rows_of(result), expected)
 
 
+def test_remembered_matches_stay_exact_and_compare_only_what_is_new(spark, tmp_path, monkeypatch):
+    compared = []
+
+    def counting(texts, keys, *arguments, **options):
+        compared[-1] += texts.count() * keys.count()
+        return similarity_join.best_matches(texts, keys, *arguments, **options)
+
+    monkeypatch.setattr(match_memory, "best_matches", counting)
+    runs = [
+        (["herons", "oters", "cranes"], ["heron", "otters", "otter", "owls"]),
+        (["herons", "oters", "cranes"], ["heron", "otters", "otter", "owls"]),
+        (["herons", "oters", "cranes", "owl"], ["heron", "otter", "owls", "crane"]),
+    ]
+    for texts, keys in runs:
+        compared.append(0)
+        tables = (small_table(spark, zip(it), f"{name} string") for name, it in (("text", texts), ("key", keys)))
+        found = match_memory.remembered_matches(*tables, similarity.GESTALT, 0.6, str(tmp_path)).collect()
+        best = {text: brute_force.best_keys(text, keys, brute_force.gestalt, 1) for text in texts}
+        assert {row.text: [(row.score, row.key)] for row in found} == {text: it for text, it in best.items() if it}
+    assert compared == [3 * 4, 0, 2 * 4 + 2 * 1]
+
+
 @given(strategies.text("abc", min_size=1), strategies.text("abc", min_size=1), strategies.floats(0, 1))
 def test_the_gestalt_shortcut_only_skips_scores_below_the_floor(text, key, floor):
     exact, quick = brute_force.gestalt(text, key), similarity.gestalt(text, key, floor)
