@@ -46,3 +46,8 @@ def profit_std(unit_payout: Column, probability: Column, stake: float = STAKE) -
     """Standard deviation of a bet's profit; null for a probability outside 0 to 1."""
     spread = F.when(probability.between(0, 1), F.sqrt(probability * (1 - probability)))
     return stake * (unit_payout + 1) * spread
+
+
+def settled_profit(unit_payout: Column, has_won: Column, stake: float = STAKE) -> Column:
+    """What a bet gained or lost; null while ``has_won`` is null."""
+    return F.when(has_won, stake * unit_payout).when(~has_won, -stake)

@@ -8,9 +8,9 @@ from oddsmith.functions.dates import utc_date
 from oddsmith.functions.odds import HAIRCUT, STAKE
 from oddsmith.operators import prices, quotes, valuation
 from oddsmith.operators.cleaning import CURRENT_SEASON
-from oddsmith.operators.lookups import as_lookup
+from oddsmith.operators.lookups import join_stored
 from oddsmith.operators.matchups import with_fixture_features
-from oddsmith.operators.names import SIDES, UNRESOLVED, with_codes
+from oddsmith.operators.names import SIDES, UNRESOLVED, NameResolver, with_codes
 from oddsmith.operators.picks import latest, top
 from oddsmith.operators.prices import PREFERRED_BOOKMAKER
 from oddsmith.plans.features import latest_form
@@ -46,7 +46,7 @@ def slate_coverage(spark: SparkSession, data_dir: str, season: int = CURRENT_SEA
     }
     cases = " ".join(f"when {test} then '{status}'" for status, test in obstacles.items())
     games = prices.with_prices(_with_exact_codes(spark, data_dir))
-    return _with_form_flag(games, _codes_in_form(spark, data_dir, season)).selectExpr(
+    return with_form_flag(games, codes_in_form(spark, data_dir, season)).selectExpr(
         "fixture_id", "home_code", "away_code", f"case {cases} else 'ready' end as status"
     )
 
@@ -70,14 +70,15 @@ def slate_valuation(
     fixtures, codes, forecasts = concurrently(
         spark,
         [
-            lambda: priced_fixtures(spark, data_dir, out_dir, preferred),
-            lambda: _codes_in_form(spark, data_dir, season),
+            lambda: priced_fixtures(spark, data_dir, out_dir, preferred, name_resolver(spark, data_dir)),
+            lambda: codes_in_form(spark, data_dir, season),
             lambda: _fixture_probabilities(spark, data_dir),
         ],
     )
-    slate = _with_form_flag(fixtures, codes).join(forecasts, "fixture_id", "left")
+    slate = with_form_flag(fixtures, codes).join(forecasts, "fixture_id", "left")
     blanked = slate.withColumns({f"{side}_prob": F.expr(f"if(has_form, {side}_prob, null)") for side in SIDES})
-    return publish_slate(valuation.value_slate(blanked, stake, haircut, away_loss_from), out_dir)
+    results = valuation.value_slate(blanked, stake, haircut, away_loss_from)
+    return with_preview(publish_results(results, f"{out_dir}/results"))
 
 
 def results_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,7 +133,7 @@ def value_bet_backtest(
     Each held-out forecast bets at the first quote from its issue on, if that promises a profit.
     """
     usable = quotes.usable_quotes(read_table(spark, data_dir, "odds_quotes"))
-    return valuation.backtest_by_day(as_lookup(_last_test_forecasts(spark, data_dir)), usable, stake, haircut)
+    return valuation.backtest_by_day(_last_test_forecasts(spark, data_dir), usable, stake, haircut)
 
 
 def model_versus_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,36 +154,39 @@ def model_versus_market(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def priced_fixtures(spark: SparkSession, data_dir: str, out_dir: str, preferred: str) -> DataFrame:
+def priced_fixtures(
+    spark: SparkSession, data_dir: str, out_dir: str, preferred: str, resolver: NameResolver
+) -> DataFrame:
     """The priced coming games with team codes, after reporting the names that stay unresolved."""
     feed = read_table(spark, data_dir, "odds_feed")
-    resolved = resolve_and_report(name_resolver(spark, data_dir), feed, "commence_time", out_dir)
+    resolved = resolve_and_report(resolver, feed, "commence_time", out_dir)
     return with_codes(prices.priced_games(feed, preferred), resolved)
 
 
-def publish_slate(results: DataFrame, out_dir: str) -> DataFrame:
-    """Overwrite ``results`` with a valued slate, show its first rows and return it as read back."""
-    published = publish_results(results, f"{out_dir}/results")
-    _preview(published).show(truncate=False)
-    return published
+def with_preview(results: DataFrame) -> DataFrame:
+    """Show the first rows of stored results, and return them all."""
+    _preview(results).show(truncate=False)
+    return results
 
 
-def _preview(results: DataFrame) -> DataFrame:
-    return results.orderBy("fixture_id").limit(PREVIEW_ROWS)
+def codes_in_form(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
+    """The team codes that have form this season, stored for :func:`with_form_flag`."""
+    return materialize(latest_form(spark, data_dir, season).selectExpr("team_abbreviation", "true as in_form"))
 
 
-def _with_exact_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_codes(read_table(spark, data_dir, "odds_feed"), materialize(resolve_names_exact(spark, data_dir)))
+def with_form_flag(games: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add ``has_form``: whether both teams' codes are among ``codes``."""
+    for side in SIDES:
+        games = join_stored(games, codes, [f"{side}_code"], renamed=[f"{side}_code", f"{side}_in_form"])
+    return games.selectExpr("*", "(home_in_form and away_in_form) is true as has_form")
 
 
-def _codes_in_form(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
-    return as_lookup(latest_form(spark, data_dir, season).selectExpr("team_abbreviation", "true as in_form"))
+def _preview(results: DataFrame) -> DataFrame:
+    return results.orderBy("fixture_id").limit(PREVIEW_ROWS)
 
 
-def _with_form_flag(games: DataFrame, codes: DataFrame) -> DataFrame:
-    for side in SIDES:
-        games = games.join(codes.toDF(f"{side}_code", f"{side}_in_form"), f"{side}_code", "left")
-    return games.selectExpr("*", "(home_in_form and away_in_form) is true as has_form")
+def _with_exact_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_codes(read_table(spark, data_dir, "odds_feed"), materialize(resolve_names_exact(spark, data_dir)))
 
 
 def _fixture_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def odds_feed_scan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Failed and unreadable polls give no rows and are listed in ``rejected_polls``.
     """
-    games = _accepted_games(read_table(spark, data_dir, "odds_polls"), output_folder(spark, out_dir))
+    games = accepted_games(read_table(spark, data_dir, "odds_polls"), output_folder(spark, out_dir))
     place = ("poll_id", "game_pos", "book_pos", "market_pos", "outcome_pos")
     game = ("fetched_at", "fixture_id", "home_team", "away_team")
     return polls.offered_prices(games).select(*place, *game, "bookmaker", "market", "outcome_name", "price")
@@ -37,7 +37,7 @@ def odds_ingest(
     earlier ones, so a rerun adds no duplicates. Also writes ``rejected_polls`` and ``unmapped_names``.
     """
     out_dir = output_folder(spark, out_dir)
-    games = _accepted_games(read_table(spark, data_dir, "odds_polls"), out_dir)
+    games = accepted_games(read_table(spark, data_dir, "odds_polls"), out_dir)
     resolved = resolve_and_report(name_resolver(spark, data_dir), games, "fetched_at", out_dir)
     coded = with_codes(prices.priced_games(games, preferred), resolved)
     sides = prices.priced_sides(coded, "poll_id", "game_pos", "fetched_at", "fixture_id")
@@ -116,7 +116,7 @@ def bookmaker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _accepted_games(raw_polls: DataFrame, out_dir: str) -> DataFrame:
+def accepted_games(raw_polls: DataFrame, out_dir: str) -> DataFrame:
     parsed = materialize(polls.parse_polls(raw_polls))
     polls.rejected_polls(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejected_polls")
     return polls.polled_games(parsed)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.schemas import GAME_LOG, GAME_LOG_HEADERS, ddl
 from oddsmith.sources.files import is_complete
+from oddsmith.workspace import materialize
 
 # A file with line breaks inside its fields is read by one task, so no file may grow large.
 ROWS_PER_FILE = 1_000_000
@@ -74,3 +75,11 @@ def publish_results(results: DataFrame, path: str) -> DataFrame:
     write_csv(results.select(names).toDF(*(heading for _, _, heading in RESULT_COLUMNS)), path)
     schema = ddl({f"`{heading}`": kind for _, kind, heading in RESULT_COLUMNS})
     return read_csv(results.sparkSession, path, schema).toDF(*names)
+
+
+def write_results_sheet(results: DataFrame, path: str) -> DataFrame:
+    """Overwrite the results file for readers, who need no fixture ids, and return the stored rows behind it."""
+    stored = materialize(results)
+    names, _, headings = zip(*RESULT_COLUMNS[1:])
+    write_csv(stored.select(*names).toDF(*headings), path)
+    return stored
