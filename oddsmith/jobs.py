@@ -5,15 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from oddsmith.plans import betting, daily, features, forecasts, history, models, names, odds, training
+from oddsmith.plans import betting, daily, features, forecasts, history, models, names, odds, replay, serving, training
+from oddsmith.streaming import bets as bet_streams
 from oddsmith.streaming import daily as daily_stream
 from oddsmith.streaming import forecasts as forecast_streams
 from oddsmith.streaming import games as game_streams
 from oddsmith.streaming import odds as odds_streams
 
 _MODULES = (
-    daily, history, features, names, odds, training, models, forecasts, betting,
-    daily_stream, game_streams, odds_streams, forecast_streams,
+    daily, serving, history, features, names, odds, training, models, forecasts, betting, replay,
+    daily_stream, game_streams, odds_streams, bet_streams, forecast_streams,
 )
 
 

@@ -1,6 +1,10 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, read with its declared schema."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.schemas import TABLES
 
@@ -17,3 +21,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A plain path would have to be a folder; a pattern also matches a table that is a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stream_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """Several tables as one stream, so that one writer sees all arrivals. Each row is a struct named like its table."""
+    streams = (stream_table(spark, data_dir, name).select(F.struct("*").alias(name)) for name in names)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+
+
+def arrivals_of(batch: DataFrame, name: str) -> DataFrame:
+    """One table's rows in a batch of :func:`stream_tables`."""
+    return batch.where(f"{name} is not null").select(f"{name}.*")

@@ -31,6 +31,12 @@ FROM ({PRICED_QUOTES}) JOIN ({CALIBRATION_APPLY}) USING (game_id, team_id)
 WHERE payout > 0 AND issued_at <= quoted_at
 QUALIFY row_number() OVER (PARTITION BY quote_id ORDER BY issued_at DESC, forecast_id DESC) = 1 AND avg_profit > 0"""
 
+STREAM_BET_SETTLEMENT = f"""
+SELECT quote_id, game_id, team_id, bookmaker, quoted_at, odds, avg_profit, update_id,
+       CASE wl WHEN 'W' THEN 'won' WHEN 'L' THEN 'lost' ELSE 'open' END AS status,
+       CASE wl WHEN 'W' THEN if(odds > 0, odds, 1e4 / -odds) WHEN 'L' THEN -100 END AS profit
+FROM ({STREAM_VALUE_ALERTS}) LEFT JOIN ({GAME_LOG_UPSERT}) USING (game_id, team_id)"""
+
 STREAM_FORECAST_MONITOR = f"""
 SELECT member, date_trunc('week', {utc_time("issued_at")})::DATE AS week_start, count(*) AS n_rows,
        avg(((probability > 0.5)::INT = label)::INT) AS accuracy, avg(probability) AS mean_probability,

@@ -15,7 +15,8 @@ def stream_forecast_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Maintain ``forecast_monitor``: each member's weekly hit rate, Brier score, and promised against real wins."""
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/forecast_monitor", ["member", "week_start"])
+    path = f"{output_folder(spark, out_dir)}/forecast_monitor"
+    table = KeyedTable(spark, path, ["member", "week_start"], "year(week_start)")
     forecasts = stream_table(spark, data_dir, "game_forecasts").withColumn("week_start", utc_week("issued_at"))
     weeks = (
         member_forecasts(forecasts, "week_start")

@@ -8,14 +8,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.operators.cleaning import CURRENT_SEASON, clean_games, with_flags
-from oddsmith.operators.corrections import corrected_log, newest_versions
-from oddsmith.operators.form import GAME_ORDER, running_form
-from oddsmith.operators.lookups import distinct_keys, restrict
+from oddsmith.operators.cleaning import CURRENT_SEASON, clean_games, in_regular_season, with_flags
+from oddsmith.operators.corrections import newest_versions, unversioned
+from oddsmith.operators.form import season_form
+from oddsmith.operators.lookups import distinct_keys
 from oddsmith.operators.matchups import pair_sides
-from oddsmith.operators.picks import latest
-from oddsmith.schemas import FORM, MATCHUP_KEY, SIDE_KEY
-from oddsmith.sources.keyed_table import KeyedTable
+from oddsmith.schemas import MATCHUP_KEY, SIDE_KEY
+from oddsmith.sources.keyed_table import KeyedTable, id_ranges
 from oddsmith.sources.tables import read_table, stream_table
 from oddsmith.streaming.runner import run_stream
 from oddsmith.workspace import output_folder
@@ -29,15 +28,12 @@ def stream_team_form(
     every: str | None = None,
 ) -> DataFrame:
     """Maintain ``team_form``: each team's 24 features for one season, from the log and all updates so far."""
-    log = read_table(spark, data_dir, "game_log")
-
-    def team_form(versions: DataFrame, teams: DataFrame | None) -> DataFrame:
-        games = clean_games(corrected_log(restrict(log, teams), versions), season)
-        form = running_form(games, before=False).select("team_id", *GAME_ORDER, "n_games", *FORM)
-        return latest(form, ["team_id"], GAME_ORDER).selectExpr("team_id", "game_id as last_game_id", "n_games", *FORM)
-
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/team_form", ["team_id"])
-    return _derive_from_updates(stream_table(spark, data_dir, "game_updates"), table, team_form, every)
+    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/team_form", ["team_id"], id_ranges("team_id", bits=12))
+    if not _versions(table).exists():
+        stored = in_regular_season(read_table(spark, data_dir, "game_log"), season)
+        _versions(table).overwrite(unversioned(stored).distinct())
+    updates = stream_table(spark, data_dir, "game_updates")
+    return _derive_from_updates(updates, table, lambda versions: season_form(clean_games(versions, season)), every)
 
 
 def stream_game_pairs(
@@ -48,7 +44,7 @@ def stream_game_pairs(
     A game is ``settled`` once one side has won and the other has lost.
     """
 
-    def game_pairs(versions: DataFrame, _games: DataFrame | None) -> DataFrame:
+    def game_pairs(versions: DataFrame) -> DataFrame:
         return pair_sides(with_flags(versions), ("update_id", "wl", "pts")).selectExpr(
             *MATCHUP_KEY, "update_id", "opp_update_id", "game_date", "home", "wl", "opp_wl", "pts", "opp_pts",
             "(wl = 'W' and opp_wl = 'L' or wl = 'L' and opp_wl = 'W') is true as settled",
@@ -58,16 +54,21 @@ def stream_game_pairs(
     return _derive_from_updates(stream_table(spark, data_dir, "game_updates"), table, game_pairs, every)
 
 
+def _versions(table: KeyedTable) -> KeyedTable:
+    """The newest version of each side, partitioned like the table that is derived from it."""
+    return KeyedTable(table.spark, f"{table.path}/versions", SIDE_KEY, table.partition)
+
+
 def _derive_from_updates(
-    updates: DataFrame, table: KeyedTable, derive: Callable[[DataFrame, DataFrame | None], DataFrame], every: str | None
+    updates: DataFrame, table: KeyedTable, derive: Callable[[DataFrame], DataFrame], every: str | None
 ) -> DataFrame:
-    """Maintain ``table``. ``derive`` gets some keys' newest versions and those keys, or None at first for all."""
-    versions = KeyedTable(table.spark, f"{table.path}/versions", SIDE_KEY)
+    """Maintain ``table``. ``derive`` gets the newest versions for the keys that a batch touches, at first for all."""
+    versions = _versions(table)
 
     def absorb(batch: DataFrame, _: int) -> None:
         applied = versions.read(only=distinct_keys(batch, SIDE_KEY)) if versions.exists() else None
         versions.upsert(newest_versions(batch, applied))
         touched = distinct_keys(batch, table.key) if table.exists() else None
-        table.upsert(derive(versions.read(only=touched), touched), clear=touched)
+        table.upsert(derive(versions.read(only=touched)), clear=touched)
 
     return run_stream(updates, table, absorb, every)

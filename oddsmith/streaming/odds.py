@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.operators import names, prices
-from oddsmith.operators.asof import asof_join
-from oddsmith.operators.lookups import distinct_keys, restrict
+from oddsmith.operators.lookups import distinct_keys
 from oddsmith.operators.quotes import usable_quotes
-from oddsmith.operators.valuation import value_bets
-from oddsmith.plans.forecasts import calibration_apply
 from oddsmith.plans.names import name_resolver
 from oddsmith.schemas import SIDE_KEY
 from oddsmith.sources import polls
@@ -58,7 +55,7 @@ def stream_unmapped_names(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Maintain ``open_names``: polled spellings that no alias or team matches, with how often and when."""
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/open_names", ["raw_name"])
+    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/open_names", ["raw_name"], "pmod(hash(raw_name), 4)")
     resolver = name_resolver(spark, data_dir)
     games = polls.polled_games(polls.parse_polls(stream_table(spark, data_dir, "odds_polls")))
     usage = names.mentions(games, "fetched_at").groupBy("raw_name").agg(
@@ -91,21 +88,3 @@ def stream_line_moves(
         )
     )
     return keep_current(windows, table, every)
-
-
-def stream_value_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Add to ``value_alerts``, exactly once, each quote that promises a profit under the forecast of its time."""
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/value_alerts", ["quote_id"])
-    calibrated = calibration_apply(spark, data_dir)
-    forecasts = calibrated.selectExpr(*SIDE_KEY, "issued_at", "forecast_id", "calibrated as prob")
-
-    def absorb(batch: DataFrame, _: int) -> None:
-        quotes = materialize(batch)
-        relevant = restrict(forecasts, distinct_keys(quotes, SIDE_KEY))
-        bets = value_bets(asof_join(quotes, relevant, SIDE_KEY, F.col("quoted_at"), ["issued_at", "forecast_id"]))
-        shown = ("bookmaker", "quoted_at", "odds", "prob", "avg_profit", "profit_std")
-        table.upsert(bets.where("avg_profit > 0").select("quote_id", "forecast_id", *SIDE_KEY, *shown))
-
-    return run_stream(usable_quotes(stream_table(spark, data_dir, "odds_quotes")), table, absorb, every)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from oddsmith.sources.keyed_table import KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_stream(
     stream: DataFrame, table: KeyedTable, absorb: Callable[[DataFrame, int], None], every: str | None
@@ -15,7 +18,14 @@ def run_stream(
     Progress is kept beside the table. The batch in flight at a stop is handed over again, so ``absorb`` must
     be safe to repeat. The call returns once all waiting input is done, unless ``every``, such as '5 minutes',
     asks to keep looking for more.
+
+    No row is dropped for lateness, so state grows with the ids seen. Unless the session has chosen a state
+    store, it gets RocksDB, which keeps that state off the heap and checkpoints only its changes.
     """
+    settings = stream.sparkSession.conf
+    if settings.get(_STATE_STORE, None) is None:
+        settings.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        settings.set(_STATE_STORE, _ROCKSDB)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_progress")
     query = writer.foreachBatch(absorb).trigger(**trigger).start()
