@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -9,14 +10,14 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from oddsmith.llm.corpus import SLICE_BYTES, as_lists
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODE_BYTES = 4 * SLICE_BYTES
+ENCODE_BYTES = 8 * SLICE_BYTES
 
-_CACHED_WORDS, _CACHED_WORD_LENGTH = 600_000, 40
-_WORDS_AT_ONCE = 4096
+_WORDS_PER_CALL = 256
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -36,11 +37,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._token_bytes = _token_bytes(json.loads(definition))
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def on_worker(cls, shared: Broadcast) -> "Encoder":
@@ -51,61 +54,73 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``. The texts must not be null."""
-        if self._by_word:
-            ids, ends = self._encode_words(texts.cast(pa.large_string()))
-        else:
-            encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            lists = pa.array(encoded, pa.list_(pa.int32()))
+        if self._token_bytes is None:
+            lists = pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
             ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()[1:]
+        else:
+            data, bounds = _raw(texts.cast(pa.large_string()))
+            is_cut = _between_words(data)
+            is_cut[bounds] = True
+            cuts = np.flatnonzero(is_cut)
+            by_word = self._look_up(_cut(data, cuts))
+            ids, ends = by_word.values.to_numpy(), by_word.offsets.to_numpy()[cuts.searchsorted(bounds[1:])]
         return as_lists(np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1)
 
-    def _encode_words(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        data, bounds = (data or pa.py_buffer(b""))[bounds[0] : bounds[-1]], bounds - bounds[0]
-        cuts = _word_cuts(np.frombuffer(data, np.uint8), bounds)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
-
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        by_word = as_lists(np.frombuffer(b"".join(packed), np.int32), lengths).take(words.indices)
-        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[cuts.searchsorted(bounds[1:])]
-
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _WORDS_AT_ONCE):
-            numbers = unknown[start : start + _WORDS_AT_ONCE]
-            asked = [words[number] for number in numbers]
-            encoding = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            edges = (4 * np.searchsorted(encoding.word_ids, np.arange(len(asked) + 1))).tolist()
-            for number, word, low, high in zip(numbers, asked, edges[:-1], edges[1:], strict=True):
-                packed[number] = ids[low:high]
-                if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_LENGTH:
-                    self._known[word] = packed[number]
-        return packed
-
-
-def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
-        return False
-    reaches_out = any(
-        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-        for token in definition["added_tokens"]
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Words met earliest are the most frequent, so those are the ones remembered."""
+        n_known = min(len(self._words), len(words) // 2)
+        encoded = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
+        ids = pa.concat_arrays([self._word_ids[:n_known], self._encode_new(encoded.dictionary[n_known:])])
+        if len(ids) > len(self._words):
+            self._words, self._word_ids = encoded.dictionary, ids
+        return ids.take(encoded.indices[n_known:])
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Encode runs of words as one text, where that is safe, and part the ids again by their bytes."""
+        data, bounds = _raw(words)
+        ends_run = ~_between_words(data)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
+        ids = np.fromiter(chain.from_iterable(map(self._ids, _cut(data, bounds[ends_run]).to_pylist())), np.int32)
+        return as_lists(ids, np.diff(np.cumsum(self._token_bytes[ids]).searchsorted(bounds, side="right")))
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless the tokenizer is a plain byte-level one."""
+    splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
+    is_plain = (
+        splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
+        and model.get("type") == "BPE"
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not definition.get("normalizer")
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(it["lstrip"] or it["rstrip"] or it["content"].split() != [it["content"]] for it in added)
     )
-    return not (reaches_out or definition.get("normalizer") or definition["model"].get("dropout"))
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The ends of texts, and each space or line feed after a character that is surely no white space.
+def _between_words(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a space or line feed follows a character that is surely no white space.
 
     Those characters are visible ASCII and U+00C0 to U+07FF, whose UTF-8 form begins with C3 to DF.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:] = (data > 0x20) & (data < 0x7F)
     is_cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_cut[:-1] &= (data == 0x20) | (data == 0x0A)
-    is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+    return is_cut & np.append((data == 0x20) | (data == 0x0A), False)
+
+
+def _raw(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings together, and the offsets at which they begin and end."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
