@@ -3,24 +3,25 @@
 import argparse
 import datetime
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from oddsmith.jobs import all_jobs
 from oddsmith.session import build_session
 
 _PARSERS = {
     int: int,
+    int | None: int,
     float: float,
     datetime.date: datetime.date.fromisoformat,
     Sequence[str]: lambda text: text.split(","),
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A subcommand for each job, with an option for each of its keyword parameters."""
-    parser = argparse.ArgumentParser(prog="oddsmith", description="Predict games and value the odds on them.")
+    parser = argparse.ArgumentParser(prog="oddsmith", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace(":func:", "").replace("`", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -38,9 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the chosen job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, path = (options.pop(name) for name in ("job", "master", "save"))
     result = job(build_session(master), **options)
     if path:

@@ -1,7 +1,8 @@
 """Finding the jobs by name, for the command line."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +20,15 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs on games and odds."""
+    return jobs_in(_MODULES)
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
     """Every public function that makes a DataFrame from just a session and the folder of input tables."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
