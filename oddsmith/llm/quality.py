@@ -45,7 +45,9 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, max_target_docs: int
     with the smallest hashes. The raw model counts every document. Without any target text all ratios are 1.
     """
     ids = target_ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    marks = ids.orderBy(F.xxhash64("doc_id")).limit(max_target_docs).withColumn("mark", F.lit(True))
+    # Thinning the ids first keeps every task from sending its whole share to the one that takes the smallest.
+    draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, 2 * max_target_docs / max(ids.count(), 1)
+    marks = ids.where(draw <= share).orderBy(draw, "doc_id").limit(max_target_docs).withColumn("mark", F.lit(True))
     marked = texts(docs).join(F.broadcast(marks), "doc_id", "left").selectExpr("text", "mark is not null as in_target")
     per_task = marked.mapInArrow(_count_grams, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.int64))
     counts = per_task.treeAggregate(0, np.add, np.add, depth=3) + np.zeros(2 * _BUCKETS)
