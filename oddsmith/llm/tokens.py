@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,9 +16,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from oddsmith.llm.corpus import SLICE_BYTES, as_lists
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODE_BYTES = 8 * SLICE_BYTES
+ENCODE_BYTES = 4 * SLICE_BYTES
 
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 16 * 1024**2
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -26,30 +28,31 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     The default is ``DEFAULT_TOKENIZER`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
+    definition = file.read_text(encoding="utf-8")
+    return spark.sparkContext.broadcast({"definition": definition, "token_bytes": token_sizes(json.loads(definition))})
 
 
 class Encoder:
     """Gives exactly the library's ids, without special tokens, but asks it only once for each distinct word.
 
     That holds for plain byte-level tokenizers, in which no token reaches from a word into the white space
-    after it. Any other tokenizer is given whole texts.
+    after it; ``token_bytes`` are their :func:`token_sizes`. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, token_bytes: np.ndarray | None) -> None:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        self._token_bytes = token_bytes
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def on_worker(cls, shared: Broadcast) -> "Encoder":
         """The encoder of this process. It lives in the broadcast value, which a worker keeps between tasks."""
         if "encoder" not in shared.value:
-            shared.value["encoder"] = cls(shared.value["definition"])
+            shared.value["encoder"] = cls(**shared.value)
         return shared.value["encoder"]
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
@@ -71,12 +74,15 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Words met earliest are the most frequent, so those are the ones remembered."""
-        n_known = min(len(self._words), len(words) // 2)
-        encoded = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
-        ids = pa.concat_arrays([self._word_ids[:n_known], self._encode_new(encoded.dictionary[n_known:])])
-        if len(ids) > len(self._words):
-            self._words, self._word_ids = encoded.dictionary, ids
-        return ids.take(encoded.indices[n_known:])
+        encoded = words.dictionary_encode()
+        found, entries = pc.index_in(self._words, encoded.dictionary), np.full(len(encoded.dictionary), -1)
+        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = encoded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._word_ids, self._encode_new(new)])
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(entries).take(encoded.indices)
 
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         """Encode runs of words as one text, where that is safe, and part the ids again by their bytes."""
@@ -86,7 +92,7 @@ class Encoder:
         return as_lists(ids, np.diff(np.cumsum(self._token_bytes[ids]).searchsorted(bounds, side="right")))
 
 
-def _token_bytes(definition: dict) -> np.ndarray | None:
+def token_sizes(definition: dict) -> np.ndarray | None:
     """How many bytes of text each id stands for; None unless the tokenizer is a plain byte-level one."""
     splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
     is_plain = (

@@ -1,3 +1,4 @@
+import json
 import os
 from itertools import accumulate
 from pathlib import Path
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from oddsmith.llm.token_store import read_token_store, write_token_store
-from oddsmith.llm.tokens import DEFAULT_TOKENIZER, Encoder
+from oddsmith.llm.tokens import DEFAULT_TOKENIZER, Encoder, token_sizes
 from tests.llm.support import ODD_ROWS, documents, ordered, prose
 from tests.support import plan_of
 
@@ -20,7 +21,7 @@ PIECES = [*" \n\t\r \u0085 　\x1f\x00aZé中9.'", "  ", "'s", "the", "<|endo
 @pytest.fixture(scope="module", params=[DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def both(request):
     definition = Path(os.environ["TOKENIZER_DIR"], request.param).read_text()
-    return Encoder(definition), Tokenizer.from_str(definition)
+    return Encoder(definition, token_sizes(json.loads(definition))), Tokenizer.from_str(definition)
 
 
 @settings(deadline=None, max_examples=200)
