@@ -14,7 +14,7 @@ from oddsmith.llm.words import split_words
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 UNITS = 8
-# Every window is scored. The head reads the highest few, so that length neither dilutes nor inflates a score.
+# Every window is scored. The head reads the highest few, so that a long clean text cannot add up to a high score.
 POOLED_WINDOWS = 4
 
 _FOLDS = 5
@@ -61,7 +61,7 @@ class ToxicityModel:
         """The probability that each text is toxic, from all its windows."""
         windows = Windows.of(texts)
         logits = _window_logits(self.weights, WordInputs.of(windows.vocabulary, self.evidence), windows.words)
-        return recurrent.sigmoid(_pooled(logits, windows.text) @ self.head)
+        return recurrent.sigmoid(_pooled(logits, windows.text, np.bincount(windows.text)) @ self.head)
 
     def as_arrays(self) -> dict[str, np.ndarray]:
         """The model as plain named arrays, to broadcast or to store with ``numpy.savez``."""
@@ -103,7 +103,8 @@ def train(texts: Sequence[str], labels: Sequence[int], toxic_share: float, seed:
     # All windows of a clean text are clean. Of a toxic text, only the most suspicious is taken to be toxic.
     is_first = np.diff(text, prepend=-1) > 0
     weights = _fit_network(inputs, words[labels[text] == 0], words[(labels[text] == 1) & is_first], chance)
-    head = _fit_head(_pooled(_window_logits(weights, inputs, words), text), labels, toxic_share)
+    n_windows = np.concatenate([np.bincount(windows.text) for windows, _ in folds])
+    head = _fit_head(_pooled(_window_logits(weights, inputs, words), text, n_windows), labels, toxic_share)
     return ToxicityModel(evidence, weights, head)
 
 
@@ -120,11 +121,11 @@ def _highest(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[rank < POOLED_WINDOWS], rank[rank < POOLED_WINDOWS]
 
 
-def _pooled(logits: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """The head's inputs for each text: its highest logit, its expected number of toxic windows, and 1."""
+def _pooled(logits: np.ndarray, text: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+    """The head's inputs: a text's highest logit, its expected toxic windows, those set against its length, and 1."""
     chosen, rank = _highest(logits, text)
     expected = np.bincount(text[chosen], recurrent.sigmoid(logits[chosen]))
-    return np.stack([logits[chosen[rank == 0]], expected, np.ones(len(expected))], axis=1)
+    return np.stack([logits[chosen[rank == 0]], expected, expected / np.sqrt(n_windows), np.ones(len(expected))], 1)
 
 
 def _evidence_tables(folds: Sequence[tuple[Windows, np.ndarray]]) -> Iterator[Evidence]:
