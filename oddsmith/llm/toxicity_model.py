@@ -16,6 +16,8 @@ STRIDE_WORDS = 24
 UNITS = 8
 # Every window is scored. The head reads the highest few, so that a long clean text cannot add up to a high score.
 POOLED_WINDOWS = 4
+# A toxic passage may count for more in a short text, but beyond this many windows length dilutes it no further.
+DILUTING_WINDOWS = 16
 
 _FOLDS = 5
 _WINDOWS_AT_ONCE = 1024
@@ -125,7 +127,8 @@ def _pooled(logits: np.ndarray, text: np.ndarray, n_windows: np.ndarray) -> np.n
     """The head's inputs: a text's highest logit, its expected toxic windows, those set against its length, and 1."""
     chosen, rank = _highest(logits, text)
     expected = np.bincount(text[chosen], recurrent.sigmoid(logits[chosen]))
-    return np.stack([logits[chosen[rank == 0]], expected, expected / np.sqrt(n_windows), np.ones(len(expected))], 1)
+    density = expected / np.sqrt(np.minimum(n_windows, DILUTING_WINDOWS))
+    return np.stack([logits[chosen[rank == 0]], expected, density, np.ones(len(expected))], axis=1)
 
 
 def _evidence_tables(folds: Sequence[tuple[Windows, np.ndarray]]) -> Iterator[Evidence]:
