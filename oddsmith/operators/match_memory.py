@@ -22,8 +22,8 @@ def remembered_matches(texts: DataFrame, keys: DataFrame, measure: Similarity, c
     def best(some_texts: DataFrame, some_keys: DataFrame) -> DataFrame:
         return best_matches(some_texts, some_keys, measure, cutoff, count=1).select("text", "key", "score")
 
-    if versions := files.complete_versions(spark, path):
-        old_keys, old = (spark.read.parquet(f"{versions[-1]}/{name}") for name in ("keys", "matches"))
+    if version := files.newest_version(spark, path):
+        old_keys, old = (spark.read.parquet(f"{version}/{name}") for name in ("keys", "matches"))
         matched = old.where("key is not null").join(keys, "key", "left_semi")
         valid = materialize(old.where("key is null").unionByName(matched))
         fresh = best(materialize(wanted.join(valid, "text", "left_anti")), keys)

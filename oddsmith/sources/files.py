@@ -5,6 +5,7 @@ stopped job left behind has none and is ignored.
 """
 
 import json
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,9 +20,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _matches(spark: SparkSession, pattern: str) -> list[Any]:
+def _matches(spark: SparkSession, pattern: str) -> Sequence[Any]:
+    """The matching files in the order of their names. They stay in the JVM until they are looked at."""
     system, location = _locate(spark, pattern)
-    return [status.getPath() for status in system.globStatus(location) or ()]
+    return system.globStatus(location) or ()
 
 
 def _write(spark: SparkSession, path: str, content: bytes) -> None:
@@ -67,16 +69,20 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last part of each path that matches a glob pattern."""
-    return [path.getName() for path in _matches(spark, pattern)]
+    return [status.getPath().getName() for status in _matches(spark, pattern)]
 
 
-def complete_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The finished numbered subfolders of ``folder``, oldest first."""
-    markers = _matches(spark, f"{folder}/{_VERSION_PATTERN}/{MARKER}")
-    return sorted(f"{folder}/{marker.getParent().getName()}" for marker in markers)
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The last finished numbered subfolder of ``folder``, if there is any."""
+    versions = (f"{folder}/{name}" for name in _version_names(spark, folder))
+    return next((version for version in versions if is_complete(spark, version)), None)
 
 
 def next_version(spark: SparkSession, folder: str, label: str) -> str:
     """A path for a new numbered subfolder, after every existing one, finished or not."""
-    taken = [int(path.getName()[:_VERSION_DIGITS]) for path in _matches(spark, f"{folder}/{_VERSION_PATTERN}")]
-    return f"{folder}/{max(taken, default=0) + 1:0{_VERSION_DIGITS}d}-{label}"
+    taken = int(next(_version_names(spark, folder), "0")[:_VERSION_DIGITS])
+    return f"{folder}/{taken + 1:0{_VERSION_DIGITS}d}-{label}"
+
+
+def _version_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    return (status.getPath().getName() for status in reversed(_matches(spark, f"{folder}/{_VERSION_PATTERN}")))

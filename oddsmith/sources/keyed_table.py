@@ -41,7 +41,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(files.complete_versions(self.spark, self.path))
+        return files.newest_version(self.spark, self.path) is not None
 
     def partitions(self) -> list[int]:
         """The partitions that have been written to."""
@@ -82,10 +82,10 @@ class KeyedTable:
             self._commit(manifest | {"batch": batch}, rows, _ADDED)
 
     def _manifest(self) -> dict:
-        versions = files.complete_versions(self.spark, self.path)
-        if not versions:
+        version = files.newest_version(self.spark, self.path)
+        if version is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return files.read_json(self.spark, f"{versions[-1]}/manifest.json")
+        return files.read_json(self.spark, f"{version}/manifest.json")
 
     def _commit(self, manifest: dict, rows: DataFrame, kind: str) -> None:
         folder = files.next_version(self.spark, self.path, kind)
