@@ -3,16 +3,21 @@
 Scoring is one pass without a shuffle. :mod:`oddsmith.llm.toxicity_model` describes the network.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.llm import toxicity_model
 from oddsmith.llm.corpus import SLICE_BYTES, text_score, texts
 from oddsmith.llm.toxicity_model import ToxicityModel
+from oddsmith.llm.words import split_words
 from oddsmith.workspace import small_table
 
 THRESHOLD = 0.7
 
+_ENOUGH_EXAMPLES = 60
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_docs: int = 1500, max_bytes: int = 5_000_000, seed: int = 0
@@ -20,8 +25,8 @@ def fit_toxicity(
     """Train on the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1. Only texts are inputs.
 
     From each class, at most ``max_docs`` ids are drawn by hash, and their whole texts are taken until
-    ``max_bytes`` are used. Null labels are ignored, and an id with both labels is toxic. Copies of a text
-    count once. Without any toxic example, every text gets a score near 0.
+    ``max_bytes`` are used. Null labels are ignored, and an id with both labels is toxic. Copies and near copies
+    of a text count once. Without any toxic example, every text gets a score near 0.
     """
     verdicts = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -29,8 +34,8 @@ def fit_toxicity(
         .agg(F.max("toxic").cast("int").alias("toxic"))
     )
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    clean, toxic = (verdicts.where(F.col("toxic") == label).orderBy(draw).limit(max_docs) for label in (0, 1))
-    drawn = small_table(docs.sparkSession, clean.union(toxic).collect(), "doc_id long, toxic int")
+    by_label = (verdicts.where(F.col("toxic") == label).orderBy(draw).limit(max_docs) for label in (0, 1))
+    drawn = small_table(docs.sparkSession, DataFrame.union(*by_label).collect(), "doc_id long, toxic int")
 
     so_far = Window.partitionBy("toxic").orderBy(F.xxhash64(F.lit(seed), "text"), "text")
     sample = (
@@ -44,7 +49,24 @@ def fit_toxicity(
     )
     rows = sorted(sample.collect())
     share = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
-    return toxicity_model.train([row.text for row in rows], [row.toxic for row in rows], share, seed)
+    clean, toxic = (without_near_copies([row.text for row in rows if row.toxic == label]) for label in (0, 1))
+    return toxicity_model.train(clean + toxic, [0] * len(clean) + [1] * len(toxic), share, seed)
+
+
+def without_near_copies(sample: list[str]) -> list[str]:
+    """Leave out the texts whose five-word shingles mostly occur in earlier ones, unless examples are scarce.
+
+    Otherwise many near copies of one toxic text would make all its harmless words look like evidence.
+    """
+    if len(sample) <= _ENOUGH_EXAMPLES:
+        return sample
+    shingles = [split_words(pa.array([text])).grams(range(5)) for text in sample]
+    counts = np.array([len(own) for own in shingles])
+    owners = np.repeat(np.arange(len(sample)), counts)
+    _, firsts, numbers = np.unique(np.concatenate(shingles), return_index=True, return_inverse=True)
+    is_copy = np.bincount(owners, owners[firsts][numbers] != owners, len(sample)) > counts / 2
+    kept = np.argsort(is_copy, kind="stable")[: max(np.count_nonzero(~is_copy), _ENOUGH_EXAMPLES)]
+    return [sample[number] for number in kept]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

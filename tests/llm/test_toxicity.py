@@ -68,6 +68,13 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark, monkeypatch):
     assert [label for label, _ in sample] == [0, 0, 0, 0, 0, 1] and sample[-1] == (1, "text 00001")
 
 
+def test_near_copies_leave_the_sample_unless_it_is_small():
+    copies = [f"{prose(1, 90)} {prose(n, 9)}" for n in range(100, 200)]
+    others = ["", *(prose(n, n) for n in range(2, 80))]
+    assert toxicity.without_near_copies(copies + others) == copies[:1] + others
+    assert toxicity.without_near_copies(copies) == copies[:60]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = toxicity.fit_toxicity(documents(spark, []), small_table(spark, [], "doc_id long, toxic int"))
     assert model.score(pa.array(["", prose(1, 500)])).max() < 0.1
