@@ -31,16 +31,20 @@ def texts(docs: DataFrame) -> DataFrame:
     return identified.withColumn("text_hash", F.xxhash64("text"))
 
 
+def row_key(text_hash: Column | str = "text_hash") -> Column:
+    """``doc_id`` and the text's hash as one plain value that is never null, for joining verdicts back to rows."""
+    return F.concat_ws(":", F.col("doc_id").cast("long"), text_hash)
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Each document whole in a struct ``row``, beside its ``key`` of id and text hash."""
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+    """Each document whole in a struct ``row``, beside its ``key``."""
+    return docs.select(row_key(F.xxhash64(whole_text())).alias("key"), F.struct("*").alias("row"))
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Drop the documents listed by ``doc_id`` and ``text_hash``. A list that measures small shuffles no text."""
-    keys = as_lookup(unwanted.select("doc_id", "text_hash").distinct()).select(F.struct("*").alias("key"))
-    return keyed_rows(docs).join(keys, "key", "left_anti").select("row.*")
+    keys = unwanted.select(row_key().alias("key")).distinct()
+    return keyed_rows(docs).join(as_lookup(keys), "key", "left_anti").select("row.*")
 
 
 def slice_bounds(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:

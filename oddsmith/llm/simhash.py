@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.llm.components import connected_components, spanning_stars
-from oddsmith.llm.corpus import keyed_rows, ragged_range, slice_bounds, text_slices, texts
+from oddsmith.llm.corpus import keyed_rows, ragged_range, row_key, slice_bounds, text_slices, texts
 from oddsmith.operators.lookups import look_up, salted_join
 from oddsmith.workspace import materialize
 
@@ -69,7 +69,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the smallest id, null ids last."""
-    first = F.min(F.struct(F.isnull("doc_id"), F.struct("doc_id", "text_hash").alias("key")))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", row_key().alias("key")))
     chosen = _members(docs, shingle_words, max_distance).groupBy("root").agg(first["key"].alias("key"))
     # Repeats of a row share its key. Spark thins them out in each task, before the one shuffle of the texts.
     number = F.row_number().over(Window.partitionBy("key").orderBy("key"))

@@ -8,6 +8,7 @@ import xxhash
 from oddsmith.llm import components, simhash
 from oddsmith.workspace import small_table
 from tests.llm.support import ODD_ROWS, documents, ordered, prose, surviving
+from tests.support import plan_of
 
 
 def plain_fingerprint(text):
@@ -65,6 +66,7 @@ def test_groups_equal_comparing_every_pair(spark, corpus):
 def test_exactly_one_row_of_each_group_stays(spark, corpus):
     kept = simhash.drop_near_duplicates(documents(spark, [row[:2] for row in corpus]))
     expected = {(key, text) for key, text, _, root in corpus if key == smallest_id(corpus, root)}
+    assert plan_of(kept).count("Exchange hashpartitioning(key") == 2
     assert surviving(kept) == ordered(expected)
 
 
