@@ -23,7 +23,7 @@ _FOLDS = 5
 _WINDOWS_AT_ONCE = 1024
 _STEPS, _BATCH_PER_CLASS, _RATE = 160, 48, 0.03
 _DISGUISED_SHARE = 0.25
-_DECAY, _EMBEDDING_DECAY, _HEAD_DECAY = 1e-4, 20.0, 0.05
+_DECAY, _EMBEDDING_DECAY, _HEAD_DECAY = 0.03, 6000, 0.05
 
 
 @dataclass(frozen=True)
@@ -160,8 +160,9 @@ def _fit_network(
     weights = recurrent.initial_weights(N_INPUTS, UNITS, chance) | empty_embeddings()
     if not len(toxic):
         return weights
-    # Embeddings could learn a few examples by heart, so they are held back more the fewer there are.
-    decay = dict.fromkeys(weights, _DECAY) | dict.fromkeys(empty_embeddings(), _EMBEDDING_DECAY / len(toxic))
+    # The fewer examples, the stronger the penalty; above all on the embeddings, which could learn them by heart.
+    decay = dict.fromkeys(weights, _DECAY / len(toxic))
+    decay |= dict.fromkeys(empty_embeddings(), _EMBEDDING_DECAY / len(toxic) ** 2)
     optimiser, targets = recurrent.Adam(weights), np.repeat(np.float32([0, 1]), _BATCH_PER_CLASS)
     for step in range(_STEPS):
         batch = np.concatenate([chance.choice(windows, _BATCH_PER_CLASS) for windows in (clean, toxic)]).T
