@@ -49,12 +49,13 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, max_target_docs: int
     draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, 2 * max_target_docs / max(ids.count(), 1)
     marks = ids.where(draw <= share).orderBy(draw, "doc_id").limit(max_target_docs).withColumn("mark", F.lit(True))
     marked = texts(docs).join(F.broadcast(marks), "doc_id", "left").selectExpr("text", "mark is not null as in_target")
-    per_task = marked.mapInArrow(_count_grams, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.int64))
-    counts = per_task.treeAggregate(0, np.add, np.add, depth=3) + np.zeros(2 * _BUCKETS)
+    per_task = marked.mapInArrow(_count_grams, "bucket long, raw long, target long")
+    totals = per_task.groupBy("bucket").sum("raw", "target").toArrow()
+    buckets, *counts = (column.to_numpy() for column in totals.columns)
 
-    others, target = counts.reshape(2, _BUCKETS)
+    raw, target = (np.bincount(buckets, of_buckets, _BUCKETS) for of_buckets in counts)
     # An n-gram that is being weighed was itself counted as raw text, and mustn't speak against its own document.
-    expected = np.maximum(others + target - 1, 0) * target.sum() / max(counts.sum(), 1)
+    expected = np.maximum(raw - 1, 0) * target.sum() / max(raw.sum(), 1)
     return np.log((target + SMOOTHING) / (expected + SMOOTHING))
 
 
@@ -127,7 +128,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigrams, bigrams, n_words = hashed_grams(batch["text"])
         side = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False) * _BUCKETS, n_words)
         counts += np.bincount(np.append(unigrams + side, bigrams + side), minlength=len(counts))
-    yield pa.record_batch({"counts": [counts.tobytes()]})
+    others, target = counts.reshape(2, _BUCKETS)
+    used = np.flatnonzero(others + target)
+    yield pa.record_batch({"bucket": used, "raw": (others + target)[used], "target": target[used]})
 
 
 def _gumbel_noise(seed: int) -> Column:
