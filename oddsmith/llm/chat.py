@@ -27,7 +27,9 @@ from pyspark.sql.types import StructType
 from oddsmith.llm.chat_template import ChatTemplate
 from oddsmith.llm.corpus import text_slices, whole_text
 
-EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string, start int, end int"
+EVENTS = (
+    "conv_id long, turn long, message_id string, seq long, kind string, role string, text string, start int, end int"
+)
 TURNS_PER_PART = 256
 # An output row is closed after the turn that takes it past this many code points.
 ROW_CHARS = 200_000
@@ -44,7 +46,7 @@ class Event(NamedTuple):
     conv_id: int | None
     part: int
     turn: int
-    message_id: int | None
+    message_id: str | None
     seq: int | None
     kind: str | None
     role: str | None
@@ -60,9 +62,9 @@ def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     of each text of the template's trained role. A conversation is one row unless it is very long; then its
     rows follow one another by ``part`` and ``piece``. One with no message left has no row.
 
-    Null texts and roles are empty, and null turns come last. A null ``conv_id`` or ``message_id`` is an id like
-    any other. An event delivered twice counts once, and one of an unknown kind is ignored. Events with the same
-    ``seq`` go by their other columns, and a null ``seq`` comes first.
+    Null texts and roles are empty, and null turns come last. Messages with the same turn go by ``message_id``; a
+    null there or in ``conv_id`` is an id like any other. An event delivered twice counts once, and one of an
+    unknown kind is ignored. Events with the same ``seq`` go by their other columns, and a null ``seq`` comes first.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     columns = {field.name: F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(EVENTS)} | {
