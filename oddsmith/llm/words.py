@@ -1,17 +1,28 @@
 """Splitting a batch of texts into hashed lower-case words, with array operations alone."""
 
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from oddsmith.llm.corpus import ragged_range
+
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A longer run, such as an encoded file, counts as several words of this length and a rest.
+LONGEST_WORD = 1024
 
 _BLANK, _LETTER, _SYMBOL, _IDEOGRAPH = range(4)
 # Kana and Han, which are written without spaces. Each character counts as a word.
 _UNSPACED = slice(0x3040, 0xA000)
+# Accents and vowel signs of the scripts from Latin to Sinhala, all written with spaces. They belong to their word.
+_MARKS = np.array([code for code in range(0x0E00) if unicodedata.category(chr(code)).startswith("M")])
+
+# Arrays with eight bytes for each code point are made this many at a time, however long a text is.
+_CODES_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -33,6 +44,11 @@ class Words:
         """Those of ``first_words`` from which ``length`` words go on without leaving the text."""
         return first_words[first_words + length <= self.bounds[self.text_of(first_words) + 1]]
 
+    def between(self, low: int, high: int) -> "Words":
+        """Just the words ``low .. high``, numbered from 0."""
+        spans = (values[low:high] for values in (self.starts, self.ends, self.hashes))
+        return Words(self.codes, self.text_starts, *spans, self.bounds.clip(low, high) - low)
+
     def grams(self, offsets: Sequence[int]) -> np.ndarray:
         """For each word, a hash of the words at these ascending offsets from it, across the ends of texts."""
         count = max(len(self.hashes) - offsets[-1], 0)
@@ -44,20 +60,19 @@ class Words:
 
 
 def split_words(texts: pa.Array, keep_symbols: bool = False) -> Words:
-    """Words are runs of letters and digits; with ``keep_symbols``, runs of punctuation are words too.
+    """Words are runs of letters, their marks and digits; with ``keep_symbols``, runs of punctuation are words too.
 
     ``starts``, ``ends`` and ``text_starts`` are places in ``codes``, the code points of all texts with a
     blank around each. Lower-casing keeps every code point in its place.
     """
-    lowered = pc.utf8_lower(texts).to_pylist()
-    codes = np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), np.uint32)
-    text_starts = np.cumsum([1, *(len(text) + 1 for text in lowered)])
-
-    kinds = _kinds(int(codes.max()) + 1, keep_symbols).take(codes)
-    cuts = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == _IDEOGRAPH)) + 1
-    runs = np.flatnonzero(kinds[cuts] != _BLANK)
-    starts, ends = cuts[runs], cuts[runs + 1]
-    return Words(codes, text_starts, starts, ends, _hash_spans(codes, starts, ends), starts.searchsorted(text_starts))
+    codes, text_starts = _code_points(texts)
+    starts, ends = _word_spans(codes, keep_symbols)
+    hashes = np.empty(len(starts), np.uint64)
+    for low, high in pairwise(np.unique(starts.searchsorted([*range(0, len(codes), _CODES_AT_ONCE), len(codes)]))):
+        origin = starts[low] - 1
+        stretch = codes[origin : ends[high - 1]]
+        hashes[low:high] = _hash_spans(stretch, starts[low:high] - origin, ends[low:high] - origin)
+    return Words(codes, text_starts, starts, ends, hashes, starts.searchsorted(text_starts))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -72,11 +87,30 @@ def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> (64 - bits)).view(np.int64)
 
 
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    lowered = pc.utf8_lower(texts).to_pylist()
+    codes = np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), np.uint32)
+    return codes, np.cumsum([1, *(len(text) + 1 for text in lowered)])
+
+
+def _word_spans(codes: np.ndarray, keep_symbols: bool) -> tuple[np.ndarray, np.ndarray]:
+    table = _kinds(int(codes.max()) + 1, keep_symbols)
+    kinds = np.concatenate([table.take(part) for part in np.array_split(codes, len(codes) // _CODES_AT_ONCE + 1)])
+    is_cut, in_word = (kinds[1:] != kinds[:-1]) | (kinds[1:] == _IDEOGRAPH), kinds != _BLANK
+    starts, ends = np.flatnonzero(is_cut & in_word[1:]) + 1, np.flatnonzero(is_cut & in_word[:-1]) + 1
+    if (ends - starts).max(initial=0) <= LONGEST_WORD:
+        return starts, ends
+    counts = -(-(ends - starts) // LONGEST_WORD)
+    starts = np.repeat(starts, counts) + ragged_range(np.zeros_like(counts), counts) * LONGEST_WORD
+    return starts, np.minimum(starts + LONGEST_WORD, np.repeat(ends, counts))
+
+
 def _kinds(n_codes: int, keep_symbols: bool) -> np.ndarray:
     characters = np.arange(n_codes, dtype=np.uint32).view("U1")
     kinds = np.full(n_codes, _SYMBOL if keep_symbols else _BLANK, np.uint8)
     kinds[np.strings.isspace(characters)] = _BLANK
     kinds[np.strings.isalnum(characters)] = _LETTER
+    kinds[_MARKS[_MARKS < n_codes]] = _LETTER
     kinds[_UNSPACED] = _IDEOGRAPH
     return kinds
 

@@ -1,6 +1,7 @@
 """Made-up documents for the tests, odd ones among them."""
 
 import random
+import tracemalloc
 
 from oddsmith.workspace import small_table
 
@@ -44,6 +45,16 @@ def ordered(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
+def peak_bytes(work):
+    """The most memory that Python and NumPy held for a call."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def surviving(result):
     """The ids and texts that a filter kept, after checking that it left the other columns alone."""
     assert result.columns == ["doc_id", "text", *CLASHING]

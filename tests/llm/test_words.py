@@ -1,11 +1,14 @@
 import re
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings, strategies
 
 from oddsmith.llm.corpus import slice_bounds, texts
-from oddsmith.llm.words import split_words
+from oddsmith.llm.words import LONGEST_WORD, split_words
+from tests.llm.support import peak_bytes, prose
 
 
 @settings(deadline=None)
@@ -23,6 +26,26 @@ def test_words_and_their_places_equal_a_regular_expression(batch, keep_symbols):
     assert len(set(zip(spellings, words.hashes))) == len(set(spellings)) == len(set(words.hashes))
 
 
+@pytest.mark.parametrize("text", ["हिन्दी भाषा", "தமிழ் மொழி", "كَتَبَ الوَلَدُ", unicodedata.normalize("NFD", "résumé déçu")])
+def test_accents_and_vowel_signs_stay_in_their_word(text):
+    for keep_symbols in (False, True):
+        words = split_words(pa.array([text]), keep_symbols)
+        assert [text[start - 1 : end - 1] for start, end in zip(words.starts, words.ends)] == text.split()
+
+
+def test_an_endless_run_is_cut_into_words_and_none_of_it_is_lost():
+    run = "x" * LONGEST_WORD
+    cut, spaced = (split_words(pa.array([f"a {gap.join([run, run, 'rest'])} {run}"])) for gap in ("", " "))
+    assert cut.hashes.tolist() == spaced.hashes.tolist() and len(cut.hashes) == 5
+
+
+def test_a_long_text_gets_the_hashes_of_its_parts_in_little_memory():
+    part = prose(1, 1000)
+    batch = pa.array([" ".join([part] * 300)])
+    assert np.array_equal(split_words(batch).hashes, np.tile(split_words(pa.array([part])).hashes, 300))
+    assert peak_bytes(lambda: split_words(batch)) < 15 * 300 * len(part)
+
+
 def test_slices_cover_every_row_and_take_a_large_one_whole():
     assert list(slice_bounds(np.array([4, 4, 4, 50, 0, 1]), 10)) == [(0, 3), (3, 4), (4, 6)]
     assert list(slice_bounds(np.array([], int), 10)) == []
