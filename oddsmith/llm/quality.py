@@ -4,6 +4,9 @@ Target and raw text each get a generative model: a distribution over hashed word
 document's importance weight is the ratio of its likelihoods under the two. Adding Gumbel noise to the log
 weights and taking the top k samples k documents without replacement, in proportion to their weights.
 
+Both models count every n-gram, but those of a long document for less. Otherwise a few very long documents
+would decide which languages and topics look like the target.
+
 No step shuffles text. Fitting is one pass, finding the k-th key a second, and keeping documents a third.
 """
 
@@ -24,10 +27,14 @@ BUCKET_BITS = 16
 SMOOTHING = 10.0
 # A document is like the target unless the raw model beats it by more than this many nats per n-gram.
 TOLERANCE = 0.1
+# The n-grams of a document of this many words count half, so even a book weighs about as much as two of those.
+HALVING_WORDS = 300
 
 # Two more buckets: for bigrams that repeat the bigram two words earlier, as in stuffed text, and for a text's end.
 _STUTTER, _END, _BUCKETS = range(2**BUCKET_BITS, 2**BUCKET_BITS + 3)
 _SELECTION_BINS = 4096
+# Counts are whole multiples of one part in this many, so their sums don't depend on the order of the rows.
+_COUNT_PARTS = 2**14
 
 
 @dataclass(frozen=True)
@@ -53,7 +60,7 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, max_target_docs: int
     totals = per_task.groupBy("bucket").sum("raw", "target").toArrow()
     buckets, *counts = (column.to_numpy() for column in totals.columns)
 
-    raw, target = (np.bincount(buckets, of_buckets, _BUCKETS) for of_buckets in counts)
+    raw, target = (np.bincount(buckets, of_buckets, _BUCKETS) / _COUNT_PARTS for of_buckets in counts)
     # An n-gram that is being weighed was itself counted as raw text, and mustn't speak against its own document.
     expected = np.maximum(raw - 1, 0) * target.sum() / max(raw.sum(), 1)
     return np.log((target + SMOOTHING) / (expected + SMOOTHING))
@@ -127,7 +134,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         unigrams, bigrams, n_words = hashed_grams(batch["text"])
         side = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False) * _BUCKETS, n_words)
-        counts += np.bincount(np.append(unigrams + side, bigrams + side), minlength=len(counts))
+        parts = np.repeat(np.ceil(_COUNT_PARTS * HALVING_WORDS / (HALVING_WORDS + n_words)), n_words)
+        for grams in (unigrams, bigrams):
+            counts += np.bincount(grams + side, parts, len(counts)).astype(np.int64)
     others, target = counts.reshape(2, _BUCKETS)
     used = np.flatnonzero(others + target)
     yield pa.record_batch({"bucket": used, "raw": (others + target)[used], "target": target[used]})

@@ -1,5 +1,6 @@
 import collections
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,23 @@ def buckets_of(text):
     return [*unigrams.tolist(), *bigrams.tolist()]
 
 
+def damped_counts(texts):
+    counts = collections.Counter()
+    for buckets in map(buckets_of, texts):
+        share = quality.HALVING_WORDS / (quality.HALVING_WORDS + len(buckets) / 2)
+        for bucket in buckets:
+            counts[bucket] += math.ceil(share * 2**14) / 2**14
+    return counts
+
+
 def test_weights_equal_counting_each_document_on_its_own(spark):
     docs, target_ids = documents(spark, ODD_ROWS).repartition(3), [6, 6, 4, None, 99]
-    raw = collections.Counter(bucket for _, text in ODD_ROWS for bucket in buckets_of(text))
-    target = collections.Counter(bucket for key, text in ODD_ROWS if key in (4, 6) for bucket in buckets_of(text))
+    raw = damped_counts(text for _, text in ODD_ROWS)
+    target = damped_counts(text for key, text in ODD_ROWS if key in (4, 6))
+    target_share = target.total() / raw.total()
 
     def log_ratio(bucket):
-        expected = (raw[bucket] - 1) * target.total() / raw.total()
+        expected = max(raw[bucket] - 1, 0) * target_share
         return math.log((target[bucket] + quality.SMOOTHING) / (expected + quality.SMOOTHING))
 
     ratios = quality.fit_log_ratios(docs, small_table(spark, [[key] for key in target_ids], "doc_id long"))
@@ -63,6 +74,18 @@ def test_held_out_good_documents_stay_and_junk_goes(spark, medium_dir):
     assert good > 0.97 and junk < 0.15
 
 
+def test_one_long_target_document_does_not_push_out_another_language(spark):
+    chance = random.Random(1)
+
+    def text(language, n_words):
+        return " ".join(f"{language}{chance.randrange(50)}" for _ in range(n_words))
+
+    # Two made-up languages with ten target documents each, and a book in one of them.
+    docs = documents(spark, [(-1, text("a", 50_000)), *((n, text("ab"[n % 2], 100)) for n in range(100))])
+    sample = quality.resample(docs, quality.fit_log_ratios(docs, docs.where("doc_id < 20")))
+    assert sample.weights.where("not selected").isEmpty()
+
+
 def test_an_empty_table_gives_an_empty_sample(spark):
     docs = documents(spark, [])
     ratios = quality.fit_log_ratios(docs, docs)
