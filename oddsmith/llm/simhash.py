@@ -10,6 +10,7 @@ Equal fingerprints are merged first, crowded anchors are cut into tiles, and tas
 instead of pairs. So neither copies nor dense clusters of near copies can flood a task.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import combinations, repeat
@@ -34,6 +35,8 @@ BLOCK_ROWS = 4096
 
 _SAMPLES_PER_BLOCK = 32
 _PAIRS_AT_ONCE = 1_000_000
+# Up to 64 KiB of a text, and the rest of the word in which they end.
+_STRETCH = re.compile(rb"(?s).{1,65536}\S*")
 # The parity checks of the code: check j covers the bits whose position has bit j set.
 _CHECKS = (0xAAAAAAAA, 0xCCCCCCCC, 0xF0F0F0F0, 0xFF00FF00, 0xFFFF0000)
 
@@ -44,11 +47,12 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are parted by ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is
     one shingle, and one without words has fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[offset:] for offset in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
+    votes, n_shingles = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(votes > n_shingles // 2), "little", signed=True)
 
 
 def near_duplicate_groups(
@@ -110,6 +114,17 @@ def anchor_flips(radius: int) -> list[list[int]]:
     return flips
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of one stretch of a text after another, so that the words of a long one are never all held."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - size + 1, 0) :] + stretch[0].lower().split()
+        is_short &= len(words) < size
+        yield map(b" ".join, zip(*(words[offset:] for offset in range(size))))
+    if is_short and words:
+        yield [b" ".join(words)]
+
+
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's id, text hash and fingerprint, and as ``root`` the smallest fingerprint of its group."""
 

@@ -1,5 +1,6 @@
 """The toxicity model: a recurrent network scores overlapping windows, and a logistic head sums up a text."""
 
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from oddsmith.llm import recurrent
-from oddsmith.llm.corpus import ragged_range
+from oddsmith.llm.corpus import ragged_range, slice_bounds
 from oddsmith.llm.word_inputs import N_INPUTS, Evidence, Vocabulary, WordInputs, empty_embeddings
 from oddsmith.llm.words import split_words
 
@@ -21,6 +22,7 @@ DILUTING_WINDOWS = 16
 
 _FOLDS = 5
 _WINDOWS_AT_ONCE = 1024
+_CODES_AT_ONCE = 2**21
 _STEPS, _BATCH_PER_CLASS, _RATE = 160, 48, 0.03
 _DISGUISED_SHARE = 0.25
 _DECAY, _EMBEDDING_DECAY, _HEAD_DECAY = 0.03, 6000, 0.05
@@ -39,16 +41,25 @@ class Windows:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Windows":
-        """Cover every word of every text."""
+        """Cover every word of one or more texts."""
+        return next(cls.in_blocks(texts, sys.maxsize))
+
+    @classmethod
+    def in_blocks(cls, texts: pa.Array, n_codes: int) -> Iterator["Windows"]:
+        """The same windows in blocks of about ``n_codes`` code points, each with just its own vocabulary."""
         words = split_words(texts)
-        vocabulary, numbers = Vocabulary.of(words)
         last_start = np.maximum(np.diff(words.bounds) - WINDOW_WORDS, 0)
         counts = -(-last_start // STRIDE_WORDS) + 1
         text = np.repeat(np.arange(len(texts)), counts)
         starts = np.minimum(ragged_range(np.zeros_like(counts), counts) * STRIDE_WORDS, last_start[text])
-        places = (words.bounds[text] + starts)[:, None] + np.arange(WINDOW_WORDS)
-        places[places >= words.bounds[text + 1, None]] = -1
-        return cls(vocabulary, np.append(numbers, -1).astype(np.int32)[places], text)
+        firsts = words.bounds[text] + starts
+        stops = np.minimum(firsts + WINDOW_WORDS, words.bounds[text + 1])
+        advances = np.diff(np.append(words.starts, len(words.codes))[firsts], append=len(words.codes))
+        for low, high in slice_bounds(advances, n_codes):
+            vocabulary, numbers = Vocabulary.of(words.between(firsts[low], stops[high - 1]))
+            places = firsts[low:high, None] + np.arange(WINDOW_WORDS)
+            places = np.where(places < stops[low:high, None], places - firsts[low], -1)
+            yield cls(vocabulary, np.append(numbers, -1).astype(np.int32)[places], text[low:high])
 
 
 @dataclass(frozen=True)
@@ -61,9 +72,12 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic, from all its windows."""
-        windows = Windows.of(texts)
-        logits = _window_logits(self.weights, WordInputs.of(windows.vocabulary, self.evidence), windows.words)
-        return recurrent.sigmoid(_pooled(logits, windows.text, np.bincount(windows.text)) @ self.head)
+        scored = [
+            (_window_logits(self.weights, WordInputs.of(block.vocabulary, self.evidence), block.words), block.text)
+            for block in Windows.in_blocks(texts, _CODES_AT_ONCE)
+        ]
+        logits, text = map(np.concatenate, zip(*scored, strict=True))
+        return recurrent.sigmoid(_pooled(logits, text, np.bincount(text)) @ self.head)
 
     def as_arrays(self) -> dict[str, np.ndarray]:
         """The model as plain named arrays, to broadcast or to store with ``numpy.savez``."""

@@ -7,7 +7,7 @@ import xxhash
 
 from oddsmith.llm import components, simhash
 from oddsmith.workspace import small_table
-from tests.llm.support import ODD_ROWS, documents, ordered, prose, surviving
+from tests.llm.support import ODD_ROWS, documents, ordered, peak_bytes, prose, surviving
 from tests.support import plan_of
 
 
@@ -95,3 +95,16 @@ def test_components_of_long_paths_and_a_hub(spark, monkeypatch):
 
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("n_words", range(6))
+def test_shingles_reach_across_long_gaps_and_long_words(n_words):
+    for text in ((" " * 70_000).join("ABCDE"[:n_words]), "\n".join(letter * 70_000 for letter in "ABCDE"[:n_words])):
+        assert simhash.simhash(f"{text}{' ' * 70_000}".encode()) == plain_fingerprint(text)
+
+
+def test_a_long_text_is_fingerprinted_in_less_memory_than_it_takes():
+    text = " ".join([prose(1, 999)] * 400)
+    encoded = text.encode()
+    assert simhash.simhash(encoded) == plain_fingerprint(text)
+    assert peak_bytes(lambda: simhash.simhash(encoded)) < len(encoded)

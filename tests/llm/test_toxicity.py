@@ -8,7 +8,7 @@ from oddsmith.llm import jobs, recurrent, toxicity, toxicity_model
 from oddsmith.llm.toxicity_model import WINDOW_WORDS, Windows
 from oddsmith.workspace import small_table
 from tests import brute_force
-from tests.llm.support import ODD_ROWS, documents, ordered, prose, surviving
+from tests.llm.support import ODD_ROWS, documents, ordered, peak_bytes, prose, surviving
 from tests.support import load, plan_of
 
 # Insults made up for the test. They share a stem, and training never sees the last one.
@@ -60,6 +60,15 @@ def test_one_insult_anywhere_counts_and_odd_rows_are_clean(spark, model):
     assert "Exchange" not in plan_of(scores)
 
 
+def test_scoring_in_blocks_changes_no_score_and_bounds_the_vocabulary(model, monkeypatch):
+    encoded_file = random.Random(1).randbytes(500_000).hex()
+    batch = pa.array(["", f"{prose(1, 9000)} {INSULTS[0]} {prose(2, 9000)}", "", encoded_file, "ka", ""])
+    at_once = model.score(batch)
+    monkeypatch.setattr(toxicity_model, "_CODES_AT_ONCE", 10_000)
+    assert model.score(batch) == pytest.approx(at_once, abs=1e-5)
+    assert peak_bytes(lambda: model.score(batch)) < 15 * batch.nbytes
+
+
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark, monkeypatch):
     monkeypatch.setattr(toxicity_model, "train", lambda texts, labels, *_: list(zip(labels, texts)))
     docs = documents(spark, [(n, f"text {n:05}") for n in range(40)] + [(1, "x" * 99), (None, "no id")])
