@@ -66,10 +66,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_corpus_table(spark, data_dir, "documents"))
 
 
-def archived_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive the pages as WARC files, and give the capture index of those files in URL and time order."""
+def archived_captures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_column: str | None = None
+) -> DataFrame:
+    """Archive the pages as WARC files, and give the capture index of those files in URL and time order.
+
+    ``time_column`` names the timestamp at which each page was fetched, if the table has one.
+    """
     path = f"{output_folder(spark, out_dir)}/warc"
-    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), path)
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), path, time_column)
     index = capture_histories(warc.read_archives(warc.list_archives(spark, path)))
     leading = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return index.select(*leading, "url_key", "captured_at", "visit", "position")
