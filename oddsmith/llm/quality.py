@@ -5,9 +5,11 @@ document's importance weight is the ratio of its likelihoods under the two. Addi
 weights and taking the top k samples k documents without replacement, in proportion to their weights.
 
 Both models count every n-gram, but those of a long document for less. Otherwise a few very long documents
-would decide which languages and topics look like the target.
+would decide which languages and topics look like the target. For the same reason a text counts once, however
+many exact copies it has.
 
-No step shuffles text. Fitting is one pass, finding the k-th key a second, and keeping documents a third.
+Finding copies is one pass, fitting two more, finding the k-th key a fourth, and keeping documents a fifth. Only
+texts that have copies are shuffled, unless their hashes are too many to broadcast; then all are, once.
 """
 
 from collections.abc import Iterator
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.llm.corpus import text_score, text_slices, texts, whole_text
 from oddsmith.llm.words import split_words, top_bits
+from oddsmith.operators.lookups import is_small
 from oddsmith.workspace import materialize
 
 BUCKET_BITS = 16
@@ -48,14 +51,18 @@ class Resampling:
 def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, max_target_docs: int = 200_000) -> np.ndarray:
     """For each bucket, the log of its probability in the target over that in all of ``docs``.
 
-    The target is the documents whose ``doc_id`` is in ``target_ids``; beyond ``max_target_docs`` ids, those
-    with the smallest hashes. The raw model counts every document. Without any target text all ratios are 1.
+    The target is the texts of which any copy has its ``doc_id`` in ``target_ids``; beyond ``max_target_docs``
+    texts, those with the smallest hashes. The raw model counts every text. Both count a text once, so further
+    copies change no ratio, labelled or not. Without any target text all ratios are 1.
     """
     ids = target_ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    # Thinning the ids first keeps every task from sending its whole share to the one that takes the smallest.
-    draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, 2 * max_target_docs / max(ids.count(), 1)
-    marks = ids.where(draw <= share).orderBy(draw, "doc_id").limit(max_target_docs).withColumn("mark", F.lit(True))
-    marked = texts(docs).join(F.broadcast(marks), "doc_id", "left").selectExpr("text", "mark is not null as in_target")
+    hashes = materialize(texts(docs).drop("text"))
+    wanted = materialize(hashes.join(ids, "doc_id", "left_semi").select("text_hash").distinct())
+    # Thinning the hashes first keeps every task from sending its whole share to the one that takes the smallest.
+    draw, share = F.col("text_hash") / 2.0**64 + 0.5, 2 * max_target_docs / max(wanted.count(), 1)
+    marks = wanted.where(draw <= share).orderBy("text_hash").limit(max_target_docs).withColumn("mark", F.lit(True))
+    joined = _distinct_texts(docs, hashes).join(F.broadcast(marks), "text_hash", "left")
+    marked = joined.selectExpr("text", "mark is not null as in_target")
     per_task = marked.mapInArrow(_count_grams, "bucket long, raw long, target long")
     totals = per_task.groupBy("bucket").sum("raw", "target").toArrow()
     buckets, *counts = (column.to_numpy() for column in totals.columns)
@@ -67,7 +74,10 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, max_target_docs: int
 
 
 def resample(docs: DataFrame, log_ratios: np.ndarray, size: int | None = None, seed: int = 0) -> Resampling:
-    """Draw ``size`` documents by Gumbel top-k; by default as many as are like the target (see ``TOLERANCE``).
+    """Draw ``size`` documents by Gumbel top-k.
+
+    By default the draw goes on until as many texts are in with all their copies as there are texts like the
+    target (see ``TOLERANCE``). So the copies of one text can't use up the places of others.
 
     The noise is a hash of seed, id and text, so a rerun or a retried task draws the same sample. Repeats of a
     row share one key and are drawn together, which alone can make the sample larger than ``size``. A text
@@ -81,12 +91,15 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, size: int | None = None, s
             kept = batch.drop_columns("text")
             yield kept.append_column("n_grams", pa.array(n_grams)).append_column("log_weight", pa.array(log_weight))
 
-    noisy = texts(docs).select("doc_id", _gumbel_noise(seed).alias("noise"), "text")
-    weighed = noisy.mapInArrow(weigh, "doc_id long, noise double, n_grams long, log_weight double")
-    weights = materialize(weighed.selectExpr("doc_id", "n_grams", "log_weight", "log_weight + noise as key"))
+    noisy = texts(docs).select("doc_id", "text_hash", _gumbel_noise(seed).alias("noise"), "text")
+    weighed = noisy.mapInArrow(weigh, "doc_id long, text_hash long, noise double, n_grams long, log_weight double")
+    keyed = materialize(weighed.withColumn("key", F.expr("log_weight + noise")).drop("noise"))
+    weights, candidates = keyed.drop("text_hash"), keyed.where("n_grams > 0")
     if size is None:
-        size = weights.where(F.col("log_weight") >= -TOLERANCE * F.col("n_grams")).count()
-    cutoff = kth_largest(weights.where("n_grams > 0").select("key"), size)
+        is_alike = F.bool_or(F.col("log_weight") >= -TOLERANCE * F.col("n_grams")).alias("is_alike")
+        candidates = materialize(candidates.groupBy("text_hash").agg(F.min("key").alias("key"), is_alike))
+        size = candidates.where("is_alike").count()
+    cutoff = kth_largest(candidates.select("key"), size)
 
     key = text_score(lambda batch: log_weights(batch, shared.value)[1]) + _gumbel_noise(seed)
     return Resampling(weights.withColumn("selected", F.col("key") >= cutoff), docs.where(key >= cutoff))
@@ -129,6 +142,16 @@ def kth_largest(keys: DataFrame, k: int) -> float:
     return low
 
 
+def _distinct_texts(docs: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Each ``text`` once, with its ``text_hash``. ``hashes`` has that of every row of ``docs``."""
+    rows = texts(docs).drop("doc_id")
+    copied = materialize(hashes.groupBy("text_hash").count().where("count > 1").drop("count"))
+    if not is_small(copied):
+        return rows.distinct()
+    single, copies = (rows.join(F.broadcast(copied), "text_hash", how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.distinct())
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2 * _BUCKETS, np.int64)
     for batch in text_slices(batches):

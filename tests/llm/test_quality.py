@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from oddsmith.llm import jobs, quality
+from oddsmith.operators import lookups
 from oddsmith.workspace import small_table
 from tests.llm.support import ODD_ROWS, documents, ordered, surviving
 from tests.support import load, plan_of
@@ -19,14 +20,14 @@ def buckets_of(text):
 
 def damped_counts(texts):
     counts = collections.Counter()
-    for buckets in map(buckets_of, texts):
+    for buckets in map(buckets_of, set(texts)):
         share = quality.HALVING_WORDS / (quality.HALVING_WORDS + len(buckets) / 2)
         for bucket in buckets:
             counts[bucket] += math.ceil(share * 2**14) / 2**14
     return counts
 
 
-def test_weights_equal_counting_each_document_on_its_own(spark):
+def test_weights_equal_counting_each_distinct_text_on_its_own(spark):
     docs, target_ids = documents(spark, ODD_ROWS).repartition(3), [6, 6, 4, None, 99]
     raw = damped_counts(text for _, text in ODD_ROWS)
     target = damped_counts(text for key, text in ODD_ROWS if key in (4, 6))
@@ -86,6 +87,41 @@ def test_one_long_target_document_does_not_push_out_another_language(spark):
     assert sample.weights.where("not selected").isEmpty()
 
 
+def clean_rows():
+    # A made-up language of fifty words.
+    chance = random.Random(2)
+    return [(n, " ".join(f"a{chance.randrange(50)}" for _ in range(100))) for n in range(100)]
+
+
+@pytest.mark.parametrize("labelled", ["doc_id between 0 and 39", "doc_id < 40"], ids=["unlabelled", "labelled"])
+def test_a_large_group_of_copies_leaves_the_clean_documents_selected(spark, labelled):
+    rows = clean_rows()
+    rows += [(-n, rows[0][1]) for n in range(1, 1000)]
+    docs = documents(spark, rows).repartition(3)
+    sample = quality.resample(docs, quality.fit_log_ratios(docs, docs.where(labelled)))
+    assert sample.weights.where("not selected").count() == 0
+    assert surviving(sample.documents) == ordered(rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
+def test_copies_change_no_ratio_and_take_one_place_in_a_bounded_target(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    rows = clean_rows()
+    copies = [(key, rows[0][1]) for key in [0, 0, None, None, *range(-500, 0)]]
+    tables = documents(spark, rows), documents(spark, rows + copies).repartition(3)
+    plain, copied = (quality.fit_log_ratios(docs, docs.where("doc_id < 40"), max_target_docs=30) for docs in tables)
+    assert plain.any() and np.array_equal(plain, copied)
+
+
+def test_copies_of_a_short_unlike_text_do_not_use_up_the_sample(spark):
+    ratios = np.full(2**quality.BUCKET_BITS + 2, -quality.TOLERANCE / 2)
+    ratios[buckets_of("spam")[0]] = -1
+    docs = documents(spark, clean_rows() + [(-n, "spam") for n in range(1, 1000)])
+    samples = (quality.resample(some, ratios) for some in (docs.where("doc_id >= -1"), docs))
+    beside_one, beside_all = (sample.weights.where("selected and doc_id >= 0").count() for sample in samples)
+    assert beside_all >= beside_one >= 99
+
+
 def test_an_empty_table_gives_an_empty_sample(spark):
     docs = documents(spark, [])
     ratios = quality.fit_log_ratios(docs, docs)
