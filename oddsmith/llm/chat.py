@@ -9,12 +9,13 @@ message take effect in the order of ``seq``, according to their ``kind``:
 - ``regenerate`` discards the text so far and begins again with ``text``;
 - ``delete`` removes it, until a ``message`` or ``regenerate`` opens it again.
 
-The log is shuffled once. A task holds one message and one output row at a time, and a conversation of more
-than ``TURNS_PER_PART`` turns is shared among tasks.
+The log's texts are shuffled once. A task holds one message and one output row at a time, and a conversation of
+more than ``TURNS_PER_PART`` turns is shared among tasks. A second pass, without the texts, finds the part in which
+each conversation begins.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -41,11 +42,11 @@ _FORMATTED = (
 
 
 class Event(NamedTuple):
-    """A row of the log, with its columns in the order of sorting."""
+    """A row of the log, with its columns in the order of sorting. One without a ``turn`` marks a first part."""
 
     conv_id: int | None
     part: int
-    turn: int
+    turn: int | None
     message_id: str | None
     seq: int | None
     kind: str | None
@@ -59,8 +60,9 @@ def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """Fold a log with the columns of ``EVENTS`` into final messages, and render each conversation.
 
     A row has the formatted ``text`` of ``n_turns`` turns, and ``loss_spans``: the code points, end exclusive,
-    of each text of the template's trained role. A conversation is one row unless it is very long; then its
-    rows follow one another by ``part`` and ``piece``. One with no message left has no row.
+    of each text of the template's trained role. A conversation is one row unless it is very long or its turns
+    lie far apart; then its rows follow one another by ``part`` and ``piece``. Only the first has the template's
+    ``begin``, so joined they are the whole rendering. A conversation with no message left has no row.
 
     Null texts and roles are empty, and null turns come last. Messages with the same turn go by ``message_id``; a
     null there or in ``conv_id`` is an id like any other. An event delivered twice counts once, and one of an
@@ -80,13 +82,14 @@ def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         rows = (
             {"conv_id": conv_id, "part": part, "piece": piece, **rendered}
             for (conv_id, part), own in groupby(log, attrgetter("conv_id", "part"))
-            for piece, rendered in enumerate(_render(final_messages(own), template))
+            for piece, rendered in enumerate(_render(own, template))
         )
         for some in batched(rows, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     log = events.select(*(columns[name].alias(name) for name in Event._fields))
-    return log.repartition("conv_id", "part").sortWithinPartitions(*Event._fields).mapInArrow(rebuild, _FORMATTED)
+    marked = log.unionByName(_first_parts(log).withColumn("text", F.lit("")), allowMissingColumns=True)
+    return marked.repartition("conv_id", "part").sortWithinPartitions(*Event._fields).mapInArrow(rebuild, _FORMATTED)
 
 
 def final_messages(events: Iterable[Event]) -> Iterator[tuple[str, str]]:
@@ -113,10 +116,21 @@ def final_messages(events: Iterable[Event]) -> Iterator[tuple[str, str]]:
             yield role, "".join(chunks)
 
 
-def _render(messages: Iterable[tuple[str, str]], template: ChatTemplate) -> Iterator[dict]:
-    messages = iter(messages)
+def _first_parts(log: DataFrame) -> DataFrame:
+    """For each ``conv_id``, the first ``part`` in which :func:`final_messages` leaves a message."""
+    kind = F.col("kind")
+    has_text = F.bool_or(kind.isin("message", "regenerate", "delta", "edit"))
+    last_switch = F.max(F.when(kind.isin("message", "regenerate", "delete"), F.struct("seq", "kind")))
+    is_left = has_text & ~last_switch["kind"].eqNullSafe("delete")
+    messages = log.groupBy("conv_id", "part", "turn", "message_id").agg(is_left.alias("is_left"))
+    return messages.where("is_left").groupBy("conv_id").agg(F.min("part").alias("part"))
+
+
+def _render(events: Iterator[Event], template: ChatTemplate) -> Iterator[dict]:
+    first = next(events)
+    begin, messages = template.begin if first.turn is None else "", final_messages(chain([first], events))
     while True:
-        turns, spans, length = [], [], len(template.begin)
+        turns, spans, length = [], [], len(begin)
         for role, text in messages:
             opening, body, closing = template.render_turn(role, text)
             if role == template.trained_role:
@@ -127,4 +141,5 @@ def _render(messages: Iterable[tuple[str, str]], template: ChatTemplate) -> Iter
                 break
         if not turns:
             return
-        yield {"n_turns": len(turns), "text": template.begin + "".join(turns), "loss_spans": spans}
+        yield {"n_turns": len(turns), "text": begin + "".join(turns), "loss_spans": spans}
+        begin = ""
