@@ -49,7 +49,8 @@ def fingerprint(text: Column, k: int = K, s: int = S) -> Column:
 
         def hashed(found: Column) -> Column:
             positions = F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(0)))
-            return F.struct(positions.alias("positions"), F.transform(positions, gram(k)).alias("hashes"))
+            hashes = F.when(F.size(found) > 0, F.transform(found, gram(k))).otherwise(F.array(F.xxhash64(words)))
+            return F.struct(positions.alias("positions"), hashes.alias("hashes"))
 
         return _once(_once(F.transform(_indices(F.size(words) - (s - 1)), gram(s)), closed), hashed)
 

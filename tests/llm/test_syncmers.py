@@ -19,7 +19,7 @@ def plain_anchors(text, k, s):
     words = (text or "").split()
     inner = [chained_hash(words[i : i + s]) for i in range(len(words))]
     closed = [i for i in range(len(words) - k + 1) if min(inner[i : i + k - s + 1]) in (inner[i], inner[i + k - s])]
-    return closed or [0], [chained_hash(words[i : i + k]) for i in closed or [0]]
+    return closed or [0], [chained_hash(words[i : i + k]) for i in closed] or [chained_hash(words)]
 
 
 @pytest.mark.parametrize(("k", "s"), [(5, 2), (3, 1), (9, 3)])
@@ -32,6 +32,14 @@ def test_anchors_equal_the_definition(spark, k, s):
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
 
+@pytest.mark.parametrize(("k", "s", "n_words"), [(5, 2, 6), (9, 3, 11)])
+def test_a_text_without_a_syncmer_is_known_by_all_its_words(spark, k, s, n_words):
+    candidates = [f"{prose(seed, n_words - 1)} end{n}" for seed in range(10) for n in range(10)]
+    bare = [text for text in candidates if plain_anchors(text, k, s)[1] == [chained_hash(text.split())]]
+    result = syncmers.fingerprint_documents(documents(spark, list(enumerate(bare))), k, s)
+    assert result.select("fingerprint").distinct().count() == len(bare) > 10
+
+
 def test_shared_passages_are_located_whatever_surrounds_them(spark):
     first, second = prose(1, 40), prose(2, 30)
     pairs = [
