@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -22,31 +23,65 @@ _WORDS_PER_CALL = 256
 _REMEMBERED_BYTES = 16 * 1024**2
 
 
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """``path``, or else the file of that name in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
+
+
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file, a few MB, from the submitting machine to the executors.
+    """Send a tokenizer file, a few MB, from the submitting machine to the executors."""
+    definition = tokenizer_file(path, DEFAULT_TOKENIZER).read_text(encoding="utf-8")
+    return spark.sparkContext.broadcast({"definition": definition, "token_bytes": token_sizes(json.loads(definition))})
+
 
-    The default is ``DEFAULT_TOKENIZER`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
+class WordCache:
+    """Turns texts into lists of numbers word by word, asking ``compute`` only for the words that are new to it.
+
+    A word takes the white space before it along. Words met earliest are the most frequent, so those are remembered.
     """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = file.read_text(encoding="utf-8")
-    return spark.sparkContext.broadcast({"definition": definition, "token_bytes": token_sizes(json.loads(definition))})
+
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray]) -> None:
+        self._compute = compute
+        self._words, self._lists = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def convert(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all texts, none of them null, one after another, and where those of each text end."""
+        data, bounds = _raw(texts.cast(pa.large_string()))
+        is_cut = _between_words(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        by_word = self._look_up(_cut(data, cuts))
+        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[cuts.searchsorted(bounds[1:])]
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        encoded = words.dictionary_encode()
+        found, entries = pc.index_in(self._words, encoded.dictionary), np.full(len(encoded.dictionary), -1)
+        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = encoded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        lists = pa.concat_arrays([self._lists, self._compute(new)])
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._lists = pa.concat_arrays([self._words, new]), lists
+        return lists.take(entries).take(encoded.indices)
 
 
 class Encoder:
     """Gives exactly the library's ids, without special tokens, but asks it only once for each distinct word.
 
     That holds for plain byte-level tokenizers, in which no token reaches from a word into the white space
-    after it; ``token_bytes`` are their :func:`token_sizes`. Any other tokenizer is given whole texts.
+    after it; ``token_bytes`` are their :func:`token_sizes`. Any other tokenizer is given whole texts. With
+    ``spell_special_tokens``, their strings in a text are encoded like any other text.
     """
 
-    def __init__(self, definition: str, token_bytes: np.ndarray | None) -> None:
+    def __init__(self, definition: str, token_bytes: np.ndarray | None, spell_special_tokens: bool = False) -> None:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = spell_special_tokens
         self._token_bytes = token_bytes
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self._cache = WordCache(self.encode_words)
 
     @classmethod
     def on_worker(cls, shared: Broadcast) -> "Encoder":
@@ -61,36 +96,19 @@ class Encoder:
             lists = pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
             ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()[1:]
         else:
-            data, bounds = _raw(texts.cast(pa.large_string()))
-            is_cut = _between_words(data)
-            is_cut[bounds] = True
-            cuts = np.flatnonzero(is_cut)
-            by_word = self._look_up(_cut(data, cuts))
-            ids, ends = by_word.values.to_numpy(), by_word.offsets.to_numpy()[cuts.searchsorted(bounds[1:])]
+            ids, ends = self._cache.convert(texts)
         return as_lists(np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word. Words met earliest are the most frequent, so those are the ones remembered."""
-        encoded = words.dictionary_encode()
-        found, entries = pc.index_in(self._words, encoded.dictionary), np.full(len(encoded.dictionary), -1)
-        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        new = encoded.dictionary.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._word_ids, self._encode_new(new)])
-        if self._words.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(entries).take(encoded.indices)
-
-    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode runs of words as one text, where that is safe, and part the ids again by their bytes."""
         data, bounds = _raw(words)
         ends_run = ~_between_words(data)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
         ids = np.fromiter(chain.from_iterable(map(self._ids, _cut(data, bounds[ends_run]).to_pylist())), np.int32)
         return as_lists(ids, np.diff(np.cumsum(self._token_bytes[ids]).searchsorted(bounds, side="right")))
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 def token_sizes(definition: dict) -> np.ndarray | None:
     """How many bytes of text each id stands for; None unless the tokenizer is a plain byte-level one."""
