@@ -1,19 +1,28 @@
 """The text operators applied to a folder of Parquet tables.
 
 The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``),
-``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``).
+``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``, ``html``), ``conversations`` (``conv_id``,
+``turn``, ``role``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``).
 """
 
+import hashlib
 import zlib
+from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.llm import decontamination, licenses, packing, quality, simhash, token_store, toxicity, warc
+from oddsmith.llm import alignment, decontamination, licenses, packing, quality, simhash, token_store, toxicity, warc
 from oddsmith.llm.capture_index import capture_histories
+from oddsmith.llm.chat_repair import repair_conversations
+from oddsmith.llm.corpus import as_lists
+from oddsmith.llm.token_links import pair_counts, score_links
 from oddsmith.llm.toxicity_model import ToxicityModel
+from oddsmith.llm.vector_search import VectorIndex
 from oddsmith.workspace import output_folder
 
 
@@ -98,3 +107,58 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on every document, and say how usual its links are in the whole corpus.
+
+    Writes the ``aligned_tokens`` and the ``token_pairs``, whose best rows map one vocabulary onto the other.
+    ``groups_sha256`` identifies a document's alignment, and is empty if it has no tokens.
+    """
+    folder, tokenizers = output_folder(spark, out_dir), alignment.TokenizerPair.read(a_path, b_path)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}", mode="overwrite", compression="zstd")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    aligned = stored(alignment.align_tokens(docs, tokenizers), "aligned_tokens")
+    digest = _groups_digest(max(len(tokenizers.a_spellings), len(tokenizers.b_spellings)))
+    scored = score_links(aligned.withColumn("groups_sha256", digest), stored(pair_counts(aligned), "token_pairs"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that give it a legal order of roles, and its turns after them."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 20, every: int = 20, factor: float | None = None
+) -> DataFrame:
+    """For each embedding whose id is divisible by ``every``, the ``k`` others with the largest inner product.
+
+    A ``factor`` of 1 searches exactly. By default it is as large as a recall of 0.95 allows.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % every == 0), k, factor)
+
+
+def _groups_digest(n_ids: int) -> Column:
+    """The SHA-256 of the groups in ``codes``, with their ids written as in ``a1,a2|b1;a3|b2,b3``."""
+
+    @F.arrow_udf("string")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids, flags = np.divmod(np.arange(4 * n_ids), 4)
+        written = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array(list(",|,;")).take(flags), "")
+        for packed in batches:
+            digests = []
+            for rows in alignment.code_slices(packed):
+                codes, lengths = alignment.unpack_codes(packed[rows])
+                lines = pc.binary_join(as_lists(written.take(codes), lengths), "").cast(pa.binary()).to_pylist()
+                digests += [hashlib.sha256(line[:-1]).hexdigest() if line else "" for line in lines]
+            yield pa.array(digests, pa.string())
+
+    return digest("codes")
