@@ -1,14 +1,16 @@
+import functools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from oddsmith.models import blocks, logistic, network
+from oddsmith.models import blocks, descent, logistic
 from oddsmith.models.margin import MarginModel
 from oddsmith.models.network import NetworkModel
 from oddsmith.operators.scaling import degree_two_terms
-from oddsmith.plans import features_sql, models, training_sql
+from oddsmith.plans import features_sql, models, training, training_sql
 from oddsmith.schemas import MATCHUP_KEY, MODEL_FEATURES
-from oddsmith.workspace import small_table
+from oddsmith.workspace import concurrently, materialize, small_table
 from tests import brute_force
 from tests.support import assert_same_rows, columns_of, land, load, read_report, rows_of, run_sql, side_by_side
 
@@ -166,12 +168,36 @@ def test_network_learns_what_no_straight_line_can(spark):
     assert (predicted == labels[:1000]).mean() > 0.9
 
 
-def test_network_uses_all_its_passes_unless_it_has_converged(spark, small_set, monkeypatch):
+def test_network_uses_all_its_passes_unless_it_has_converged(spark, small_set):
     features, labels, train = small_set
-    rows = examples(spark, features[train], labels[train])
-    assert NetworkModel.fit(rows).passes == network.MAX_PASSES
-    monkeypatch.setattr(network, "_TOLERANCE", 10)
-    assert NetworkModel.fit(rows).passes == 100
+    rows = examples(spark, features[train], labels[train]).coalesce(1)
+    assert NetworkModel.fit(rows, max_passes=70, tolerance=0).passes == 70
+    assert len(NetworkModel.fit(rows, tolerance=1000).objectives) == descent.PATIENCE + 1
+
+
+def test_network_is_the_same_on_any_layout_and_never_stops_on_a_rise(spark, medium_dir, record_auc):
+    data = training.training_set(spark, medium_dir).stored()
+
+    def fit(partitions):
+        model = NetworkModel.fit(materialize(data.train.repartition(partitions)))
+        return model, columns_of(model.predict(data.test, [*MATCHUP_KEY, "label"]), *MATCHUP_KEY)
+
+    (first, expected), *others = concurrently(spark, [functools.partial(fit, n) for n in (2, 20, 64)])
+    assert brute_force.auc(expected["probability"], expected["label"]) > record_auc
+    for model, scored in others:
+        assert model.passes == first.passes and (np.diff(model.objectives) < 0).all()
+        assert model.objectives == pytest.approx(first.objectives, rel=1e-6)
+        assert scored["probability"] == pytest.approx(expected["probability"], abs=1e-5)
+
+
+def test_descent_finds_the_bottom_of_a_curved_valley():
+    def valley(point):
+        x, y = point
+        slopes = np.array([2 * (x - 1) - 40 * x * (y - x * x), 20 * (y - x * x)])
+        return descent.Evaluation(1 + (x - 1) ** 2 + 10 * (y - x * x) ** 2, slopes, 0)
+
+    point, passes, objectives = descent.minimise(valley, np.array([-1.2, 1.0]), 750)
+    assert point == pytest.approx([1, 1], abs=1e-5) and passes < 750 and (np.diff(objectives) < 0).all()
 
 
 @pytest.mark.parametrize("name", ["random_forest", "gradient_boosting", "mlp_classifier", "logistic_cv"])
