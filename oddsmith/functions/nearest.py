@@ -28,28 +28,15 @@ def cluster_centres(vectors: np.ndarray, count: int, passes: int = 6) -> np.ndar
     return centres
 
 
-def probes_for_recall(
-    vectors: np.ndarray, centres: np.ndarray, cells: np.ndarray, neighbours: int, recall: float
-) -> int:
-    """In how many of its nearest cells a vector finds that share of its ``neighbours`` among ``vectors``."""
-    if len(vectors) <= neighbours + 1:
-        return len(centres)
-    found_at = []
-    for trials in np.array_split(vectors[np.random.default_rng(1).permutation(len(vectors))[:192]], 3):
-        closest = np.argpartition(squared_distances(trials, vectors), neighbours)[:, : neighbours + 1]
-        cell_ranks = squared_distances(trials, centres).argsort(axis=1).argsort(axis=1)
-        # Each trial is among its own closest, in its nearest cell. That hit doesn't count.
-        found_at.append(np.sort(np.take_along_axis(cell_ranks, cells[closest], axis=1))[:, 1:])
-    return int(np.quantile(np.vstack(found_at), recall, method="higher")) + 1
-
-
-def probe_horizons(vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> np.ndarray:
-    """Each vector's distance to the last centre that it has to probe.
-
-    That is the centre of its ``probes``-th cell, or a farther one if those cells hold fewer than ``k`` points.
+def probe_horizons(
+    vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int, k: int, stretch: float = 1.0
+) -> np.ndarray:
+    """How far each vector has to look for centres.
+
+    That is ``stretch`` times the distance to its ``probes``-th cell, or more if those hold fewer than ``k`` points.
     """
     squares = squared_distances(vectors, centres)
-    last = np.partition(squares, probes - 1)[:, probes - 1]
+    last = np.partition(squares, probes - 1)[:, probes - 1] * stretch**2
     for row in np.flatnonzero((squares <= last[:, None]).astype(float) @ sizes < k):
         order = np.argsort(squares[row])
         last[row] = squares[row, order[np.searchsorted(np.cumsum(sizes[order])[:-1], k)]]

@@ -1,13 +1,14 @@
 """Predicting a matchup from the results of the most similar past matchups."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.operators.neighbours import NeighbourIndex, numbered
+from oddsmith.operators.neighbour_reach import Reach
+from oddsmith.operators.neighbours import RECALL, NeighbourIndex, numbered
 from oddsmith.schemas import MATCHUP_KEY
 from oddsmith.sources.files import read_json, write_json
 
@@ -23,10 +24,10 @@ class NeighbourModel:
     is_row_wise = False
 
     @classmethod
-    def fit(cls, train: DataFrame, k: int = NEIGHBOURS) -> "NeighbourModel":
-        """Index the train rows. Ties in distance go to the lowest game and team ids."""
+    def fit(cls, train: DataFrame, k: int = NEIGHBOURS, recall: float = RECALL) -> "NeighbourModel":
+        """Index the train rows, to find that share of neighbours. Ties go to the lowest game and team ids."""
         points = numbered(train.select(*MATCHUP_KEY, "label", "features"), MATCHUP_KEY)
-        return cls(NeighbourIndex.build(points.withColumn("id", F.expr("2 * id + label")), k))
+        return cls(NeighbourIndex.build(points.withColumn("id", F.expr("2 * id + label")), k, recall))
 
     def predict(self, rows: DataFrame, key: Sequence[str], exact: bool = False) -> DataFrame:
         """Each row's ``key``, its neighbours' share of wins as ``probability``, and the farthest's ``radius``."""
@@ -39,10 +40,12 @@ class NeighbourModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
         self.index.cells.write.parquet(f"{folder}/cells")
-        write_json(spark, f"{folder}/regions.json", {"k": self.index.k, "centres": self.index.regions.tolist()})
+        centres, reach = self.index.regions.tolist(), self.index.reach and asdict(self.index.reach)
+        write_json(spark, f"{folder}/regions.json", {"k": self.index.k, "centres": centres, "reach": reach})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeighbourModel":
         """Read what :meth:`save` wrote."""
         cells, regions = spark.read.parquet(f"{folder}/cells"), read_json(spark, f"{folder}/regions.json")
-        return cls(NeighbourIndex(np.array(regions["centres"]), cells, regions["k"]))
+        reach = regions.get("reach") and Reach(**regions["reach"])
+        return cls(NeighbourIndex(np.array(regions["centres"]), cells, regions["k"], reach))

@@ -71,7 +71,7 @@ def most_alike(rows: DataFrame, name: str, other: str, count: int, width: float)
     points = numbered(rows.select(name, "features"), [name])
     others = f"slice(filter(arrays_zip(ids, distances), it -> not it.ids <=> id), 1, {count})"
     return (
-        NeighbourIndex.build(points, count + 1)
+        NeighbourIndex.build(points, count + 1, recall=1)
         .search(points, [name, "id"], exact=True)
         .selectExpr(name, f"posexplode({others}) as (place, near)")
         .join(broadcast_if_small(points.select("id", name)).toDF("id", other), F.expr("near.ids = id"))

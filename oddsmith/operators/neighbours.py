@@ -7,7 +7,7 @@ its square root, are known to every task.
 
 A query first searches a shard of its own region. The distance found there rules out every region or cell whose
 centre is more than twice that much farther away than the nearest centre (Lu et al., 2012). An approximate search
-also stops at a number of nearest regions and cells, which each shard tunes to find most true neighbours.
+also stops at a reach that is tuned, across all regions, to find a given share of the true neighbours.
 
 Between tasks, cells and partial results travel as packed bytes, which Spark copies without decoding.
 """
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from oddsmith.functions import nearest
 from oddsmith.functions.vectors import map_vectors, pack, squared_distances, to_lists, unpack
 from oddsmith.operators.lookups import join_stored, look_up
+from oddsmith.operators.neighbour_reach import UNIT_CELLS, Reach, trial_points
 from oddsmith.operators.tiles import map_tiles
-from oddsmith.workspace import cores, materialize
+from oddsmith.workspace import concurrently, cores, materialize
 
 CELL_ROWS = 256
 
@@ -48,21 +49,28 @@ _SAMPLE_PER_CENTRE = 30
 _SLACK = 1e-6
 
 _NEIGHBOUR = np.dtype([("id", np.int64), ("distance", np.float64)])
-_CELLS = "region int, part int, centre binary, ids binary, vectors binary, probes int"
+_CELLS = "region int, part int, centre binary, ids binary, vectors binary"
 _ONWARD = "vector binary, home int, regions array<int>, horizon double, bound double"
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The centres of the regions, and a stored row for each cell with the ids and vectors of its points."""
+    """The centres of the regions, and a stored row for each cell with the ids and vectors of its points.
+
+    Without a ``reach``, every search is exact.
+    """
 
     regions: np.ndarray
     cells: DataFrame
     k: int
+    reach: Reach | None = None
 
     @classmethod
     def build(cls, points: DataFrame, k: int, recall: float = RECALL) -> "NeighbourIndex":
-        """Index one or more ``points`` with a unique long ``id`` and ``features``. Ties go to the lowest id."""
+        """Index one or more ``points`` with a unique long ``id`` and ``features``. Ties go to the lowest id.
+
+        An approximate search will find at least the share ``recall`` of the true neighbours, on average.
+        """
         n_points = points.count()
         regions = _region_centres(points, n_points)
         placed = _placed(points, "id", regions).withColumn("parts", F.lit(1))
@@ -71,11 +79,17 @@ class NeighbourIndex:
             parts = stored.groupBy("region").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("parts"))
             placed = look_up(stored, parts, ["region"])
         shards = placed.selectExpr("*", "int(pmod(xxhash64(id), parts)) as part").groupBy("region", "part")
-        return cls(regions, materialize(shards.applyInArrow(lambda shard: _cells(shard, k, recall), _CELLS)), k)
+        clustered = shards.applyInArrow(lambda shard: _cells(shard, k), _CELLS)
+        if recall >= 1:
+            return cls(regions, materialize(clustered), k)
+        steps = [partial(materialize, clustered), partial(trial_points, points, n_points)]
+        cells, trials = concurrently(points.sparkSession, steps)
+        return cls(regions, cells, k, Reach.tune(trials, regions, cells, k, recall))
 
     def search(self, queries: DataFrame, key: Sequence[str], exact: bool) -> DataFrame:
         """The unique ``key`` of each query with the ``ids`` and ``distances`` of its neighbours, nearest first."""
-        task, shards = _Search(self.regions, self.k, exact), materialize(self.cells.select("region", "part").distinct())
+        task = _Search(self.regions, self.k, None if exact else self.reach)
+        shards = materialize(self.cells.select("region", "part").distinct())
         located = materialize(_placed(queries.select(F.struct(*key).alias("key"), "features"), "key", self.regions))
         if shards.count() == 1:
             gathered = self._visit(located, shards, task, onward=False).select("key", F.array("found").alias("lists"))
@@ -121,12 +135,12 @@ class _Search:
 
     regions: np.ndarray
     k: int
-    exact: bool
+    reach: Reach | None
 
     def search(self, visits: pa.Table, cells: pa.Table, onward: bool) -> Iterator[pa.Table]:
         """What each visitor ``found`` in one shard and, if asked, where it has to look next."""
         ids, centres = unpack(cells["ids"], np.int64), unpack(cells["centre"]).reshape(len(cells), -1)
-        vectors, probes = unpack(cells["vectors"]).reshape(len(ids), -1), cells["probes"][0].as_py()
+        vectors = unpack(cells["vectors"]).reshape(len(ids), -1)
         sizes = pc.binary_length(cells["ids"]).to_numpy() // ids.itemsize
         starts = np.union1d(np.cumsum(sizes) - sizes, np.arange(0, len(ids), POINTS_AT_ONCE))
         runs, run_centres = list(map(slice, starts, [*starts[1:], len(ids)])), centres[_owners(sizes)[starts]]
@@ -136,8 +150,9 @@ class _Search:
             horizon = bound = np.full(len(part), np.inf)
             if "bound" in part.schema.names:
                 horizon, bound = part["horizon"].to_numpy(), part["bound"].to_numpy()
-            elif not self.exact and probes < len(cells) and len(ids) >= self.k:
-                horizon = nearest.probe_horizons(queries, centres, sizes, probes, self.k)
+            elif self.reach and len(ids) >= self.k:
+                unit = min(UNIT_CELLS, len(cells))
+                horizon = nearest.probe_horizons(queries, centres, sizes, unit, self.k, self.reach.stretch)
             squares = squared_distances(run_centres, queries)
             wanted, closest = _within_reach(squares, horizon, bound), squares == squares.min(axis=0)
             sweeps = (zip(wanted & closest, runs), zip(wanted & ~closest, runs))
@@ -146,7 +161,7 @@ class _Search:
             found, lengths = self._shorten(query, np.rec.fromarrays([ids[point], distances], _NEIGHBOUR), len(part))
             columns = {"key": part["key"], "found": pack(found, lengths)}
             if onward:
-                columns |= self._onward(part, found, lengths, horizon, probes)
+                columns |= self._onward(part, found, lengths, horizon)
             yield pa.table(columns)
 
     def merge(self, lists: pa.Array) -> pa.Array:
@@ -161,16 +176,14 @@ class _Search:
         kept = nearest.keep_nearest(query, found["id"], found["distance"], self.k)
         return found[kept], np.bincount(query[kept], minlength=n_queries)
 
-    def _onward(
-        self, part: pa.RecordBatch, found: np.ndarray, lengths: np.ndarray, horizon: np.ndarray, probes: int
-    ) -> dict:
+    def _onward(self, part: pa.RecordBatch, found: np.ndarray, lengths: np.ndarray, horizon: np.ndarray) -> dict:
         bound = np.full(len(part), np.inf)
         bound[lengths == self.k] = found["distance"][np.cumsum(lengths)[lengths == self.k] - 1]
         queries, lists = unpack(part["vector"]).reshape(len(part), -1), []
         for rows in np.array_split(np.arange(len(part)), math.ceil(len(self.regions) / POINTS_AT_ONCE)):
             squares, farthest = squared_distances(self.regions, queries[rows]), np.inf
-            if not self.exact and probes < len(self.regions):
-                farthest = np.sqrt(np.partition(squares, probes, axis=0)[probes])
+            if self.reach:
+                farthest = np.sqrt(np.partition(squares, self.reach.regions - 1, axis=0)[self.reach.regions - 1])
                 farthest[np.isinf(bound[rows])] = np.inf
             wanted = _within_reach(squares, farthest, bound[rows])
             lists.append(to_lists(np.nonzero(wanted.T)[1].astype(np.int32), wanted.sum(axis=0)))
@@ -197,20 +210,18 @@ def _placed(rows: DataFrame, name: str, regions: np.ndarray) -> DataFrame:
     return rows.select(name, placed).select(name, "placed.*")
 
 
-def _cells(shard: pa.Table, k: int, recall: float) -> pa.Table:
-    """Cluster one shard, and find in how many cells a query must look for its share of the ``k`` neighbours."""
+def _cells(shard: pa.Table, k: int) -> pa.Table:
+    """Cluster one shard."""
     vectors, ids = unpack(shard["vector"]).reshape(len(shard), -1), shard["id"].to_numpy()
     useful = nearest.without_surplus_copies(vectors, ids, k)
     vectors, ids, count = vectors[useful], ids[useful], max(len(useful) // CELL_ROWS, 1)
     sample = vectors[np.random.default_rng(0).permutation(len(ids))[: _SAMPLE_PER_CENTRE * count]]
     centres = nearest.cluster_centres(np.unique(sample, axis=0), count)
     used, cell, sizes = np.unique(nearest.nearest_centre(vectors, centres), return_inverse=True, return_counts=True)
-    share = math.ceil(k / shard["parts"][0].as_py())
-    probes, order = nearest.probes_for_recall(vectors, centres[used], cell, share, recall), np.argsort(cell)
+    order = np.argsort(cell)
     return pa.table(
         {name: pa.repeat(shard[name][0], len(used)) for name in ("region", "part")}
         | {"centre": pack(centres[used]), "ids": pack(ids[order], sizes), "vectors": pack(vectors[order], sizes)}
-        | {"probes": np.full(len(used), probes, np.int32)}
     )
 
 
