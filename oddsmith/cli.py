@@ -6,14 +6,18 @@ import inspect
 from collections.abc import Callable, Mapping, Sequence
 
 from oddsmith.jobs import all_jobs
+from oddsmith.operators.splitting import Split
 from oddsmith.session import build_session
 
 _PARSERS = {
     int: int,
     int | None: int,
     float: float,
+    float | None: float,
     datetime.date: datetime.date.fromisoformat,
     Sequence[str]: lambda text: text.split(","),
+    Split: Split.parse,
+    Sequence[Split]: lambda text: [Split.parse(part) for part in text.split(",")],
 }
 
 

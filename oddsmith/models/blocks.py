@@ -6,11 +6,12 @@ size depends on the model, never on the data.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
 from oddsmith.functions.numbers import feature_array
@@ -24,12 +25,28 @@ FAN_IN = 32
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cached matrices with ``width`` columns, each holding some of the rows."""
+    """Cached arrays, each holding some of the rows. A row is a ``dtype``: several numbers, or a record."""
 
     rows: DataFrame
-    width: int
+    dtype: np.dtype
     partitions: int
 
+    @property
+    def width(self) -> int:
+        """The number of numbers in a row."""
+        return self.dtype.shape[0]
+
+    def converted(
+        self, convert: Callable[[np.ndarray], np.ndarray], dtype: np.dtype
+    ) -> AbstractContextManager["Blocks"]:
+        """Cache what ``convert`` makes of each block. A lost one is converted again."""
+        given = self.dtype
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_encode(convert(block), dtype.base) for block in _decode(batches, given))
+
+        return _cached(self.rows.mapInArrow(apply, "values binary"), dtype, self.partitions)
+
     def sum(self, statistic: Callable[[np.ndarray], np.ndarray], shape: Sequence[int]) -> np.ndarray:
         """The sum of ``statistic`` over all blocks."""
         return self.sum_partitions(lambda blocks: sum(map(statistic, blocks), np.zeros(shape)), shape)
@@ -38,10 +55,10 @@ class Blocks:
         self, statistic: Callable[[Iterator[np.ndarray]], np.ndarray], shape: Sequence[int]
     ) -> np.ndarray:
         """The sum of ``statistic`` over all partitions, each given as a stream of its blocks."""
-        width = self.width
+        dtype = self.dtype
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _encode(statistic(values.reshape(-1, width) for values in _decode(batches)))
+            yield _encode(statistic(_decode(batches, dtype)))
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _encode(sum(_decode(batches), np.zeros(math.prod(shape))))
@@ -53,8 +70,7 @@ class Blocks:
         return sum(_decode(sums.toArrow().to_batches()), np.zeros(math.prod(shape))).reshape(shape)
 
 
-@contextmanager
-def cached_blocks(rows: DataFrame, leading: Sequence[str]) -> Iterator[Blocks]:
+def cached_blocks(rows: DataFrame, leading: Sequence[str]) -> AbstractContextManager[Blocks]:
     """Pack one or more stored rows as the ``leading`` SQL expressions followed by their ``features``.
 
     A block lost with its executor is packed again from the stored rows.
@@ -66,16 +82,21 @@ def cached_blocks(rows: DataFrame, leading: Sequence[str]) -> Iterator[Blocks]:
             yield from map(_encode, np.array_split(matrix, math.ceil(len(matrix) / BLOCK_ROWS)))
 
     vectors = rows.selectExpr(f"{feature_array(leading)} || features as values")
-    packed = vectors.mapInArrow(pack, "values binary").persist()
+    dtype = np.dtype((np.float64, (len(vectors.first()[0]),)))
+    return _cached(vectors.mapInArrow(pack, "values binary"), dtype, vectors.rdd.getNumPartitions())
+
+
+@contextmanager
+def _cached(packed: DataFrame, dtype: np.dtype, partitions: int) -> Iterator[Blocks]:
     try:
-        yield Blocks(packed, len(vectors.first()[0]), vectors.rdd.getNumPartitions())
+        yield Blocks(packed.persist(), dtype, partitions)
     finally:
         packed.unpersist()
 
 
-def _encode(values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"values": [np.asarray(values, np.float64).tobytes()]})
+def _encode(values: np.ndarray, dtype: DTypeLike = np.float64) -> pa.RecordBatch:
+    return pa.record_batch({"values": [np.asarray(values, dtype).tobytes()]})
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (np.frombuffer(value.as_buffer()) for batch in batches for value in batch["values"])
+def _decode(batches: Iterator[pa.RecordBatch], dtype: DTypeLike = np.float64) -> Iterator[np.ndarray]:
+    return (np.frombuffer(value.as_buffer(), dtype) for batch in batches for value in batch["values"])

@@ -2,24 +2,54 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from oddsmith.schemas import MATCHUP_KEY
+
 SEED = 420
 TEST_SHARE = 0.2
 
+_UNITS = {"game": ("game_id",), "row": MATCHUP_KEY}
 _BITS_PER_PASS = 12
 SORTABLE_ROWS = 10_000
 
 
+@dataclass(frozen=True)
+class Split:
+    """Holds out about ``test_share`` of the rows. The ``unit`` 'game' keeps mirrored rows together; 'row' doesn't."""
+
+    unit: str = "game"
+    test_share: float = TEST_SHARE
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if self.unit not in _UNITS:
+            raise ValueError(f"unit must be one of {', '.join(_UNITS)}, not {self.unit!r}")
+        if not 0 <= self.test_share < 1:
+            raise ValueError(f"test_share must be at least 0 and below 1, not {self.test_share}")
+
+    def __str__(self) -> str:
+        return f"{self.unit}:{self.test_share}:{self.seed}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Split":
+        """Read a split written like ``game:0.2:420``."""
+        unit, test_share, seed = text.split(":")
+        return cls(unit, float(test_share), int(seed))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the ``split``, 'train' or 'test'."""
+        tag = f"concat_ws(':', '{self.seed}', {', '.join(_UNITS[self.unit])})"
+        return rows.selectExpr("*", f"if(md5({tag}) < '{int(self.test_share * 16**4):04x}', 'test', 'train') as split")
+
+
 def split_by_game(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add a ``split`` that holds out about ``test_share`` of the games, keeping mirrored rows together."""
-    if not 0 <= test_share < 1:
-        raise ValueError(f"test_share must be at least 0 and below 1, not {test_share}")
-    bound = f"{int(test_share * 16**4):04x}"
-    return rows.selectExpr("*", f"if(md5(concat('{seed}:', game_id)) < '{bound}', 'test', 'train') as split")
+    return Split("game", test_share, seed).apply(rows)
 
 
 def split_exactly(rows: DataFrame, key: Sequence[str], test_size: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

@@ -56,6 +56,10 @@ class TrainingSet:
         """The same set with its scaled rows computed once, for models that read them many times."""
         return replace(self, rows=materialize(self.rows))
 
+    def has_both_labels(self) -> bool:
+        """Whether the train rows hold a win and a loss."""
+        return self.train.select("label").distinct().count() == 2
+
     @property
     def train(self) -> DataFrame:
         """The rows to fit on."""

@@ -1,16 +1,20 @@
 """Jobs that train win and margin models on the standard training set, and score or compare them."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.models import studies
+from oddsmith.models.boosting import RATE, TREES, BoostedTrees
 from oddsmith.models.knn import NEIGHBOURS, NeighbourModel
 from oddsmith.models.logistic import LogisticModel
 from oddsmith.models.margin import MarginModel
 from oddsmith.models.win_model import DAILY_MEMBERS, TRAINERS, Member, WinModel, fit_member, trainers_for
 from oddsmith.operators import ensemble, metrics
+from oddsmith.operators.neighbours import RECALL
+from oddsmith.operators.splitting import Split
 from oddsmith.operators.training_sets import SCORED_KEY, TrainingSet, matchup_examples
 from oddsmith.plans.training import training_set
 from oddsmith.schemas import MATCHUP_KEY, MODEL_FEATURES
@@ -21,69 +25,102 @@ from oddsmith.workspace import concurrently, materialize, output_folder, small_t
 # The coefficient chart leaves out the opponent's win rates and streaks, the last four features.
 RANKED_FEATURES = 45
 
+# The usual split, another seed, a larger test set, and a split that can part the two rows of a game.
+TRIED_SPLITS = (Split(), Split(seed=421), Split(test_share=0.4), Split(unit="row"))
+
+_SENSITIVITY = (
+    "unit string, test_pct int, seed int, split string, n_rows long, n_wins long, n_shared_games long,"
+    " tn long, fp long, fn long, tp long, accuracy double, auc double"
+)
 _PREDICTION = "int(probability > 0.5D) as prediction"
 
 
-def logistic_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_path(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Show what regularisation costs and buys: the logistic model's train and test loss at ten strengths."""
-    return studies.regularisation_path(training_set(spark, data_dir))
+    return studies.regularisation_path(training_set(spark, data_dir, split))
 
 
-def logistic_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def logistic_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None, split: Split = Split()) -> DataFrame:
     """Score every matchup with a logistic model whose strength ``c`` did best over five folds.
 
     The accuracy of each strength on each fold is written to ``validation_accuracy``.
     """
-    data = training_set(spark, data_dir)
+    data = training_set(spark, data_dir, split)
     model = _cross_validated(data)
     report = small_table(spark, model.validation, "c double, fold int, accuracy double")
     write_csv(report.coalesce(1), f"{output_folder(spark, out_dir)}/validation_accuracy")
     return _predictions(model, data).withColumn("c", F.lit(model.c))
 
 
-def coefficient_ranking(spark: SparkSession, data_dir: str, ranked: int = RANKED_FEATURES) -> DataFrame:
+def coefficient_ranking(
+    spark: SparkSession, data_dir: str, ranked: int = RANKED_FEATURES, split: Split = Split()
+) -> DataFrame:
     """Explain the cross-validated logistic model: each feature's pull on the odds of winning.
 
     Features are in standard units, so coefficients compare. The first ``ranked`` of them get a rank, greatest
     first.
     """
-    return studies.rank_coefficients(spark, _cross_validated(training_set(spark, data_dir)), MODEL_FEATURES, ranked)
+    model = _cross_validated(training_set(spark, data_dir, split))
+    return studies.rank_coefficients(spark, model, MODEL_FEATURES, ranked)
 
 
-def knn_classifier(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+def knn_classifier(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, split: Split = Split()) -> DataFrame:
     """Estimate each held-out matchup as the win rate of exactly the ``k`` most similar train matchups.
 
     ``radius`` is the distance to the farthest of them, so a large one marks an unusual matchup.
     """
-    return _neighbour_predictions(training_set(spark, data_dir), k, exact=True)
+    return _neighbour_predictions(training_set(spark, data_dir, split), k, exact=True)
 
 
-def knn_classifier_approx(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+def knn_classifier_approx(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, split: Split = Split()) -> DataFrame:
     """Like :func:`knn_classifier`, but searching only nearby cells, which suits large histories."""
-    return _neighbour_predictions(training_set(spark, data_dir), k, exact=False)
+    return _neighbour_predictions(training_set(spark, data_dir, split), k, exact=False)
 
 
-def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Score every matchup with a forest of 100 trees of depth 5, grown on the train rows."""
-    data = training_set(spark, data_dir)
+    data = training_set(spark, data_dir, split)
     return _predictions(fit_member(data, TRAINERS["forest"]), data)
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every matchup with 100 boosted trees of depth 3, grown on the train rows."""
-    data = training_set(spark, data_dir)
-    return _predictions(fit_member(data, TRAINERS["boost"]), data)
+def gradient_boosting(
+    spark: SparkSession, data_dir: str, second_order: bool = False, split: Split = Split()
+) -> DataFrame:
+    """Score every matchup with 100 boosted trees of depth 3, grown on the train rows.
+
+    With ``second_order``, the leaves take a Newton step, as in :func:`boosted_tree_export`.
+    """
+    data = training_set(spark, data_dir, split)
+    return _predictions(fit_member(data, BoostedTrees.fit if second_order else TRAINERS["boost"]), data)
 
 
-def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_tree_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = TREES, split: Split = Split()
+) -> DataFrame:
+    """Hand over the boosted win model as a plain table, one row for each node, to audit or to score from anywhere.
+
+    A row starts at node 1 of every tree, and goes from node n to 2n if its standardised feature is at most the
+    threshold, else to 2n + 1. Its log odds are ``base_score`` plus a tenth of each leaf's ``value``. The table
+    ``boosted_trees`` also has each feature's name, mean and scale. Without wins and losses there are no trees.
+    """
+    data, path = training_set(spark, data_dir, split).stored(), f"{output_folder(spark, out_dir)}/boosted_trees"
+    model = BoostedTrees(0.0, RATE, []) if data.is_empty else BoostedTrees.fit(data.train, trees)
+    described = zip(range(len(MODEL_FEATURES)), data.scaler.names, data.scaler.means, data.scaler.scales)
+    features = small_table(spark, described, "feature_pos int, feature string, mean double, scale double")
+    model.nodes(spark).join(features, "feature_pos", "left").coalesce(1).write.mode("overwrite").parquet(path)
+    shown = ("tree_no", "node", "feature_pos", "threshold", "n_rows", "value", "base_score")
+    return spark.read.parquet(path).select(*shown)
+
+
+def mlp_classifier(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Score every matchup with a network of four hidden tanh layers, fitted on the train rows."""
-    data = training_set(spark, data_dir)
+    data = training_set(spark, data_dir, split)
     return _predictions(fit_member(data, TRAINERS["mlp"]), data)
 
 
-def spread_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_regression(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Estimate by how many points each matchup is won, by ridge regression on features and their products."""
-    data = training_set(spark, data_dir)
+    data = training_set(spark, data_dir, split)
     predicted = F.lit(0.0) if data.is_empty else MarginModel.fit(data.train).prediction()
     return data.rows.select(*MATCHUP_KEY, "split", "spread", predicted.alias("predicted_spread"))
 
@@ -97,13 +134,17 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, c: float = 0.01) -
 
 
 def model_suite(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, members: Sequence[str] = tuple(TRAINERS)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    members: Sequence[str] = tuple(TRAINERS),
+    split: Split = Split(),
 ) -> DataFrame:
     """Compare the kinds of win model side by side: train skill, ensemble weight, test accuracy and AUC.
 
     The fitted ``members`` and their weights are saved in ``model``.
     """
-    model, scored = WinModel.train(training_set(spark, data_dir), trainers_for(members))
+    model, scored = WinModel.train(training_set(spark, data_dir, split), trainers_for(members))
     model.save(spark, f"{output_folder(spark, out_dir)}/model")
 
     scores = ensemble.by_member(scored, members, "split", "label").selectExpr("*", _PREDICTION)
@@ -129,7 +170,11 @@ def model_suite(
 
 
 def ensemble_training_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, members: Sequence[str] = DAILY_MEMBERS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    members: Sequence[str] = DAILY_MEMBERS,
+    split: Split = Split(),
 ) -> DataFrame:
     """Build the win model from its ``members``, and show for every matchup how its score comes about.
 
@@ -137,12 +182,45 @@ def ensemble_training_run(
     ``model`` for serving, and writes the ``weights`` and ``evaluation`` reports.
     """
     out_dir = output_folder(spark, out_dir)
-    model, scored = WinModel.train(training_set(spark, data_dir), trainers_for(members))
+    model, scored = WinModel.train(training_set(spark, data_dir, split), trainers_for(members))
     writes = [lambda: model.save(spark, f"{out_dir}/model"), lambda: write_evaluation(model, scored, out_dir)]
     concurrently(spark, writes)
     return scored.select(*SCORED_KEY, *(f"p_{name}" for name in members), "probability", "prediction", "calibrated")
 
 
+def split_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    splits: Sequence[Split] = TRIED_SPLITS,
+    members: Sequence[str] = DAILY_MEMBERS,
+) -> DataFrame:
+    """Show how much of the win model's reported quality is the luck of the split, by retraining it under several.
+
+    Each run scales, fits and weighs on its own train rows, and is skipped if they lack wins or losses. Its scores
+    are written under ``split_scores``. ``n_shared_games`` counts the games with a row on both sides, whose test
+    row the model has in effect seen.
+    """
+    out_dir, trainers = output_folder(spark, out_dir), trainers_for(members)
+    examples = materialize(matchup_examples(read_table(spark, data_dir, "game_log")))
+    nothing = small_table(spark, [], _SENSITIVITY)
+
+    def run(split: Split) -> DataFrame:
+        data = TrainingSet.standardise(split.apply(examples))
+        if not data.has_both_labels():
+            return nothing
+        path = f"{out_dir}/split_scores/unit={split.unit}/test_share={split.test_share}/seed={split.seed}"
+        WinModel.train(data, trainers)[1].write.mode("overwrite").parquet(path)
+        scored = spark.read.parquet(path)
+        sides = scored.groupBy("game_id").agg(F.expr("any(split = 'train') and any(split = 'test') as is_shared"))
+        return metrics.evaluation(scored).selectExpr(
+            *(f"'{split.unit}'", str(round(100 * split.test_share)), f"int({split.seed})", "split", "n_rows"),
+            *("tp + fn", f"{sides.where('is_shared').count()}L", "tn", "fp", "fn", "tp", "accuracy", "auc"),
+        )
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(run, it) for it in dict.fromkeys(splits)]), nothing)
+
+
 def write_evaluation(model: WinModel, scored: DataFrame, out_dir: str) -> None:
     """Write the members' ``weights``, and each split's confusion matrix, accuracy and AUC as ``evaluation``."""
     weights = small_table(scored.sparkSession, model.weights.items(), "member string, weight double")
@@ -164,5 +242,5 @@ def _neighbour_predictions(data: TrainingSet, k: int, exact: bool) -> DataFrame:
     if data.is_empty:
         found = data.rows.selectExpr(*SCORED_KEY, "0.5D as probability", "0D as radius")
     else:
-        found = NeighbourModel.fit(data.train, k).predict(data.test, SCORED_KEY, exact)
+        found = NeighbourModel.fit(data.train, k, 1 if exact else RECALL).predict(data.test, SCORED_KEY, exact)
     return found.selectExpr(*MATCHUP_KEY, "label", "probability", _PREDICTION, "radius")

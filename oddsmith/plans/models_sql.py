@@ -1,4 +1,4 @@
-"""The exact nearest-neighbour prediction by brute force in DuckDB SQL, for checking on small tables."""
+"""Predictions in plain DuckDB SQL: nearest neighbours by brute force, and the scores of exported trees."""
 
 from oddsmith.plans.training_sql import TRAINING_TABLE
 
@@ -14,3 +14,17 @@ nearest AS (
 SELECT game_id, team_id, opp_team_id, label, list_avg(list_transform(found, lambda it: it.label)) AS probability,
        (probability > 0.5)::INT AS prediction, found[-1].distance AS radius
 FROM nearest"""
+
+# Every matchup's probability, from a view ``boosted_trees`` of the exported table of nodes.
+SCORES_FROM_TREES = f"""
+WITH RECURSIVE matchups AS MATERIALIZED (SELECT *, row_number() OVER () AS matchup FROM ({TRAINING_TABLE})),
+visits AS (
+    SELECT matchup, tree_no, node FROM matchups, boosted_trees WHERE node = 1
+    UNION ALL
+    SELECT matchup, tree_no, 2 * node + (features[feature_pos + 1] > threshold)::INT
+    FROM visits JOIN boosted_trees USING (tree_no, node) JOIN matchups USING (matchup)
+    WHERE feature_pos IS NOT NULL),
+scores AS (
+    SELECT matchup, any_value(base_score) + sum(learning_rate * value) AS score
+    FROM visits JOIN boosted_trees USING (tree_no, node) GROUP BY matchup)
+SELECT game_id, team_id, opp_team_id, 1 / (1 + exp(-score)) AS probability FROM matchups JOIN scores USING (matchup)"""

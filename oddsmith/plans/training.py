@@ -10,7 +10,7 @@ from oddsmith.functions.vectors import map_vectors
 from oddsmith.operators import kernels
 from oddsmith.operators.cleaning import CURRENT_SEASON
 from oddsmith.operators.scaling import Scaler, degree_two_names, degree_two_terms, scaling_profile
-from oddsmith.operators.splitting import SEED, TEST_SHARE, split_by_game, split_exactly
+from oddsmith.operators.splitting import SEED, TEST_SHARE, Split, split_exactly
 from oddsmith.operators.training_sets import SCORED_KEY, TrainingSet, matchup_examples
 from oddsmith.plans.features import latest_form, pregame_features
 from oddsmith.schemas import FORM, MATCHUP_KEY, MODEL_FEATURES
@@ -19,30 +19,32 @@ from oddsmith.sources.tables import read_table
 from oddsmith.workspace import materialize, output_folder, small_table
 
 
-def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    """The standardised matchups of the whole log, with about a fifth of the games held out."""
+def training_set(spark: SparkSession, data_dir: str, split: Split = Split()) -> TrainingSet:
+    """The standardised matchups of the whole log. By default about a fifth of the games are held out."""
     examples = matchup_examples(read_table(spark, data_dir, "game_log"))
-    return TrainingSet.standardise(materialize(split_by_game(examples)))
+    return TrainingSet.standardise(materialize(split.apply(examples)))
 
 
-def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, split: Split = Split()) -> DataFrame:
     """Produce what the win models learn from: each matchup's label and 49 features in standard units.
 
-    About a fifth of the games are held out and play no part in the scaling. Writes ``training_set``, partitioned
+    The rows that ``split`` holds out play no part in the scaling. Writes ``training_set``, partitioned
     by split, and the feature names, means and scales to ``scaler.json``.
     """
-    out_dir, data = output_folder(spark, out_dir), training_set(spark, data_dir)
+    out_dir, data = output_folder(spark, out_dir), training_set(spark, data_dir, split)
     write_json(spark, f"{out_dir}/scaler.json", asdict(data.scaler))
     return _write_sets(data.rows.select(*SCORED_KEY, "features"), f"{out_dir}/training_set")
 
 
-def spread_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def spread_training_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: Split = Split()
+) -> DataFrame:
     """Produce what a margin model learns from: the 49 scaled features and their 1,225 pairwise products.
 
     The label is the team's own point margin. Writes ``spread_training_set``, partitioned by split, and the term
     names and scaler to ``spread_terms.json``.
     """
-    out_dir, data = output_folder(spark, out_dir), training_set(spark, data_dir)
+    out_dir, data = output_folder(spark, out_dir), training_set(spark, data_dir, split)
     for_serving = {**asdict(data.scaler), "terms": degree_two_names(MODEL_FEATURES)}
     write_json(spark, f"{out_dir}/spread_terms.json", for_serving)
     terms = map_vectors(degree_two_terms, "features", "array<double>").alias("terms")
@@ -58,12 +60,12 @@ def train_test_split(spark: SparkSession, data_dir: str, test_size: float = TEST
     return split_exactly(examples, MATCHUP_KEY, test_size, seed)
 
 
-def feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_scaler(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """List each feature's train mean and scale, with the held-out rows' moments in those units.
 
     A test mean far from 0 or a test deviation far from 1 means that the two sets aren't alike.
     """
-    profile = scaling_profile(split_by_game(matchup_examples(read_table(spark, data_dir, "game_log"))))
+    profile = scaling_profile(split.apply(matchup_examples(read_table(spark, data_dir, "game_log"))))
     name = f"array({', '.join(map(repr, MODEL_FEATURES))})[feature_pos] as feature"
     return profile.selectExpr("feature_pos", name, "mean", "scale", "test_mean", "test_std")
 
