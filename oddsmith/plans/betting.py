@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions import odds
 from oddsmith.functions.dates import utc_date
 from oddsmith.functions.odds import HAIRCUT, STAKE
-from oddsmith.operators import prices, quotes, valuation
+from oddsmith.operators import prices, quotes, risk, valuation
 from oddsmith.operators.cleaning import CURRENT_SEASON
 from oddsmith.operators.lookups import join_stored
 from oddsmith.operators.matchups import with_fixture_features
@@ -86,6 +86,17 @@ def results_preview(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _preview(slate_valuation(spark, data_dir, out_dir))
 
 
+def slate_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None, stake: float = STAKE) -> DataFrame:
+    """Show what backing every promising side of a UTC game day risks as a whole.
+
+    Gives the day's expected total and its deviation, without the haircut, the chance of ending with a loss, and the
+    total of a day so bad that one in twenty is worse. Bets on both sides of a game offset each other.
+    """
+    days = read_table(spark, data_dir, "odds_feed").select("fixture_id", utc_date("commence_time").alias("game_day"))
+    games = risk.backed_games(slate_valuation(spark, data_dir, out_dir, stake=stake), stake)
+    return risk.total_risk(games.join(days, "fixture_id"), "game_day")
+
+
 def expected_profit(spark: SparkSession, data_dir: str, stake: float = STAKE, haircut: float = HAIRCUT) -> DataFrame:
     """Work out what a bet on each offer in the feed should bring on average, and how widely that varies.
 
