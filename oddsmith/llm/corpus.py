@@ -6,12 +6,13 @@ and filters hand it on untouched.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.operators.lookups import as_lookup
@@ -19,6 +20,8 @@ from oddsmith.operators.lookups import as_lookup
 # Tasks work on about this much text at a time. A longer document is taken whole.
 SLICE_BYTES = 1024**2
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """The ``text`` column as the operators see it: valid UTF-8, never null."""
@@ -47,6 +50,17 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(as_lookup(keys), "key", "left_anti").select("row.*")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """While this is open, rows go to Python in batches of a few slices. Each batch is held several times over."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, 8 * SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def slice_bounds(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Cut a list into consecutive ranges whose sizes add up to about ``budget``."""
     slice_of = (np.cumsum(sizes) - sizes) // budget

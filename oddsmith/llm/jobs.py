@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from oddsmith.llm import alignment, decontamination, licenses, packing, quality, simhash, token_store, toxicity, warc
 from oddsmith.llm.capture_index import capture_histories
 from oddsmith.llm.chat_repair import repair_conversations
-from oddsmith.llm.corpus import as_lists
+from oddsmith.llm.corpus import as_lists, small_batches
 from oddsmith.llm.token_links import pair_counts, score_links
 from oddsmith.llm.toxicity_model import ToxicityModel
 from oddsmith.llm.vector_search import VectorIndex
@@ -114,8 +114,8 @@ def tokenizer_alignment(
 ) -> DataFrame:
     """Align two tokenizers on every document, and say how usual its links are in the whole corpus.
 
-    Writes the ``aligned_tokens`` and the ``token_pairs``, whose best rows map one vocabulary onto the other.
-    ``groups_sha256`` identifies a document's alignment, and is empty if it has no tokens.
+    Writes the ``aligned_tokens``, these ``link_scores``, and the ``token_pairs``, whose best rows map one vocabulary
+    onto the other. ``groups_sha256`` identifies a document's alignment, and is empty if it has no tokens.
     """
     folder, tokenizers = output_folder(spark, out_dir), alignment.TokenizerPair.read(a_path, b_path)
 
@@ -124,9 +124,11 @@ def tokenizer_alignment(
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     docs = read_corpus_table(spark, data_dir, "documents")
-    aligned = stored(alignment.align_tokens(docs, tokenizers), "aligned_tokens")
     digest = _groups_digest(max(len(tokenizers.a_spellings), len(tokenizers.b_spellings)))
-    scored = score_links(aligned.withColumn("groups_sha256", digest), stored(pair_counts(aligned), "token_pairs"))
+    with small_batches(spark):
+        aligned = stored(alignment.align_tokens(docs, tokenizers), "aligned_tokens")
+        counts = stored(pair_counts(aligned), "token_pairs")
+        scored = stored(score_links(aligned.withColumn("groups_sha256", digest), counts), "link_scores")
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
