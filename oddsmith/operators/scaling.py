@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.numbers import array_literal
@@ -68,8 +68,12 @@ class Scaler:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Standardise ``features``."""
-        value = f"(value - {array_literal(self.means)}[place]) / {array_literal(self.scales)}[place]"
-        return rows.withColumn("features", F.expr(f"transform(features, (value, place) -> {value})"))
+        return rows.withColumn("features", self.scaled(F.col("features")))
+
+    def scaled(self, features: Column) -> Column:
+        """An array of features in standard units."""
+        means, scales = (F.expr(array_literal(values)) for values in (self.means, self.scales))
+        return F.transform(features, lambda value, place: (value - means[place]) / scales[place])
 
 
 def degree_two_names(names: Sequence[str]) -> list[str]:
