@@ -1,18 +1,19 @@
 """Jobs that land, store, correct and check the game history."""
 
 import datetime
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.operators import cleaning
-from oddsmith.operators.corrections import newest_versions, unversioned
-from oddsmith.operators.lookups import distinct_keys
 from oddsmith.operators.picks import latest
 from oddsmith.schemas import GAME_LOG, SIDE_KEY
 from oddsmith.sources.csv_files import stored_game_log, write_csv
-from oddsmith.sources.extracts import parse_extracts, rejection_reason
-from oddsmith.sources.keyed_table import KeyedTable
+from oddsmith.sources.extracts import parse_extract_files, parse_extracts, rejection_reason
+from oddsmith.sources.game_store import GameStore
+from oddsmith.sources.landing import listed_extracts
 from oddsmith.sources.tables import read_table
 from oddsmith.workspace import materialize, output_folder, spread
 
@@ -23,34 +24,32 @@ def game_history_ingest(
     out_dir: str | None = None,
     start_date: datetime.date = cleaning.START_DATE,
     reuse: bool = False,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Build the game history out of the CSV files fetched for each catalogued team.
 
     Games before ``start_date`` are left out, and where files overlap the newest line for a game and team wins.
     The history goes to ``game_log``, where the daily run can pick it up, and unusable lines go to ``quarantine``.
-    With ``reuse``, a complete stored history is returned as it is.
+    With ``reuse``, a complete stored history is returned as it is. The files are those in ``archive_dir``, or else
+    the rows of the table ``game_extracts``.
     """
     out_dir = output_folder(spark, out_dir)
-
-    def ingest() -> DataFrame:
-        extracts = spread(read_table(spark, data_dir, "game_extracts"))
-        wanted = cleaning.of_known_teams(extracts, read_table(spark, data_dir, "team_catalog"))
-        lines = _checked_lines(wanted, rejection_reason(), f"{out_dir}/quarantine")
-        recent = lines.where(F.col("game_date") >= start_date)
-        return latest(recent, SIDE_KEY, ["fetched_at", "extract_id", "line_no"])
-
+    ingest = partial(archived_games, spark, data_dir, out_dir, start_date, archive_dir)
     return stored_game_log(spark, f"{out_dir}/game_log", ingest, reuse)
 
 
-def union_game_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def union_game_logs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """Stack the lines of all CSV extracts in one typed table, to see exactly what was delivered.
 
     Every row names its extract and line, and games delivered twice appear twice. Lines that don't have their
-    header's fields are left out and listed in ``malformed_lines``.
+    header's fields are left out and listed in ``malformed_lines``. The extracts are the files in ``archive_dir``,
+    which may be of any size, or else the rows of the table ``game_extracts``.
     """
-    extracts = spread(read_table(spark, data_dir, "game_extracts"))
-    lines = _checked_lines(extracts, F.col("problem"), f"{output_folder(spark, out_dir)}/malformed_lines")
-    return lines.drop("fetched_at")
+    lines = _extract_lines(spark, data_dir, archive_dir, lambda extracts: extracts)
+    report_path = f"{output_folder(spark, out_dir)}/malformed_lines"
+    return _checked_lines(lines, F.col("problem"), report_path).drop("fetched_at")
 
 
 def game_log_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse: bool = False) -> DataFrame:
@@ -63,25 +62,31 @@ def game_log_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def game_log_since(
-    spark: SparkSession, data_dir: str, start_date: datetime.date = cleaning.START_DATE
+    spark: SparkSession, data_dir: str, start_date: datetime.date = cleaning.START_DATE, store: str | None = None
 ) -> DataFrame:
-    """Narrow the log to what the daily run learns from: known teams, ``start_date`` or later."""
-    log, catalog = (read_table(spark, data_dir, name) for name in ("game_log", "team_catalog"))
-    return cleaning.games_since(log, catalog, start_date)
+    """Narrow the log to what the daily run learns from: known teams, ``start_date`` or later.
+
+    ``store`` names a stored log to read instead, such as ``game_log_table``; its earlier seasons stay shut.
+    """
+    if store:
+        log = GameStore(spark, store).since(start_date).select(*GAME_LOG)
+    else:
+        log = read_table(spark, data_dir, "game_log")
+    return cleaning.games_since(log, read_table(spark, data_dir, "team_catalog"), start_date)
 
 
 def game_log_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the table ``game_log_table`` up to date with the rows fetched since the log was stored.
 
     The first run stores the log. The newest update of a game and team replaces its whole row. Each row remembers
-    the update it came from, so an older one that arrives late, or one that arrives twice, changes nothing.
+    the update it came from, so an older one that arrives late, or one that arrives twice, changes nothing. Only
+    the seasons that the updates concern are read and written.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/game_log_table", SIDE_KEY)
-    if not table.exists():
-        table.overwrite(unversioned(read_table(spark, data_dir, "game_log").distinct()))
-    updates = read_table(spark, data_dir, "game_updates")
-    table.upsert(newest_versions(updates, table.read(only=distinct_keys(updates, SIDE_KEY))))
-    return table.read().selectExpr(*GAME_LOG, "update_id")
+    store = GameStore(spark, f"{output_folder(spark, out_dir)}/game_log_table")
+    if not store.exists():
+        store.create(read_table(spark, data_dir, "game_log"))
+    store.apply(store.changes(read_table(spark, data_dir, "game_updates")))
+    return store.read().selectExpr(*GAME_LOG, "update_id")
 
 
 def game_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +123,32 @@ def clean_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_games(read_table(spark, data_dir, "game_log")).distinct()
 
 
-def _checked_lines(extracts: DataFrame, reason: Column, report_path: str) -> DataFrame:
-    """Parse extracts once, report the lines that have a ``reason`` against them, and return the rest."""
-    checked = parse_extracts(extracts).withColumn("reason", reason).drop("problem")
-    lines = materialize(checked.withColumn("line", F.expr("if(reason is null, null, line)")))
-    write_csv(lines.where("reason is not null").select("extract_id", "line_no", "reason", "line"), report_path)
-    return lines.where("reason is null").drop("reason", "line")
+def archived_games(
+    spark: SparkSession, data_dir: str, out_dir: str, start_date: datetime.date, archive_dir: str | None
+) -> DataFrame:
+    """The newest usable line for each game and team. Extracts that name an unknown team are passed over."""
+    catalog = read_table(spark, data_dir, "team_catalog")
+
+    def wanted(extracts: DataFrame) -> DataFrame:
+        return cleaning.of_known_teams(extracts, catalog).union(extracts.where("team_id is null"))
+
+    parsed = _extract_lines(spark, data_dir, archive_dir, wanted)
+    recent = _checked_lines(parsed, rejection_reason(), f"{out_dir}/quarantine").where(F.col("game_date") >= start_date)
+    return latest(recent, SIDE_KEY, ["fetched_at", "extract_id", "line_no"])
+
+
+def _extract_lines(
+    spark: SparkSession, data_dir: str, archive_dir: str | None, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    if archive_dir:
+        return parse_extract_files(choose(listed_extracts(spark, archive_dir)), archive_dir)
+    return parse_extracts(choose(spread(read_table(spark, data_dir, "game_extracts"))))
+
+
+def _checked_lines(parsed: DataFrame, reason: Column, report_path: str) -> DataFrame:
+    """Parse once, report the lines that have a ``reason`` against them, and return the rest."""
+    checked = parsed.withColumn("reason", reason).drop("problem")
+    shown = [name for name in ("line", "path") if name in checked.columns]
+    lines = materialize(checked.withColumns({name: F.expr(f"if(reason is null, null, {name})") for name in shown}))
+    write_csv(lines.where("reason is not null").select("extract_id", "line_no", "reason", *shown), report_path)
+    return lines.where("reason is null").drop("reason", *shown)

@@ -1,6 +1,7 @@
 """The results of the history jobs in plain DuckDB SQL, over views named like the input tables."""
 
-from oddsmith.schemas import GAME_LOG, STATISTICS
+from oddsmith.schemas import GAME_LOG, GAME_LOG_HEADERS, STATISTICS
+from oddsmith.sources.extracts import REQUIRED
 
 _LOG = ", ".join(GAME_LOG)
 _READ_BACK = {"string": "nullif({0}, '') AS {0}", "double": "CASE WHEN NOT isnan({0}) THEN {0} END AS {0}"}
@@ -26,6 +27,37 @@ GAME_LOG_SINCE = """
 SELECT * FROM game_log
 WHERE game_date >= DATE '1994-10-01' AND team_id IN (SELECT team_id FROM team_catalog)"""
 
+_PATTERNS = {"date": r"\d{4}-\d\d-\d\d", "double": r"[+-]?(\d+\.?\d*|\.\d+)", "string": ".+"}
+_FIELD = '("(?:[^"]|"")*"|[^,"][^,]*|),'
+
+
+def _typed_field(name: str, kind: str) -> str:
+    text = f"fields[list_position(header, '{GAME_LOG_HEADERS[name]}')]"
+    return f"if({text} SIMILAR TO '{_PATTERNS.get(kind, r"\d+")}', try_cast({text} AS {kind}), NULL) AS {name}"
+
+
+_EXTRACT_LINES = rf"""
+WITH lines AS (
+    SELECT *, unnest(parts) AS line, generate_subscripts(parts, 1)::INT AS line_no
+    FROM (SELECT * EXCLUDE (body), regexp_split_to_array(body, '\r?\n|\r$') AS parts FROM game_extracts)),
+cut AS (
+    SELECT * EXCLUDE (parts),
+           [if(it LIKE '"%', replace(it[2:-2], '""', '"'), it) FOR it IN regexp_extract_all(line || ',', '{_FIELD}', 1)]
+               AS fields
+    FROM lines WHERE line <> '' AND line || ',' SIMILAR TO '({_FIELD})+')
+SELECT extract_id, line_no, {", ".join(_typed_field(name, kind) for name, kind in GAME_LOG.items())},
+       fetched_at, cut.team_id AS asked_for
+FROM cut JOIN (SELECT extract_id, fields AS header FROM cut WHERE line_no = 1) USING (extract_id)
+WHERE line_no > 1 AND len(fields) = len(header)"""
+
+UNION_GAME_LOGS = f"SELECT * EXCLUDE (fetched_at, asked_for) FROM ({_EXTRACT_LINES})"
+
+GAME_HISTORY_INGEST = f"""
+SELECT {_LOG} FROM ({_EXTRACT_LINES})
+WHERE asked_for IN (SELECT team_id FROM team_catalog) AND game_date >= DATE '1994-10-01'
+      AND {" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED)}
+QUALIFY row_number() OVER (PARTITION BY game_id, team_id ORDER BY fetched_at DESC, extract_id DESC, line_no DESC) = 1"""
+
 NEWEST_UPDATES = """
 SELECT * FROM game_updates
 QUALIFY row_number() OVER (PARTITION BY game_id, team_id ORDER BY fetched_at DESC, update_id DESC) = 1"""

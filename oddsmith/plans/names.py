@@ -8,13 +8,18 @@ from oddsmith.operators.picks import latest
 from oddsmith.sources.alias_files import parse_alias_files
 from oddsmith.sources.csv_files import write_csv
 from oddsmith.sources.keyed_table import KeyedTable
+from oddsmith.sources.landing import landed_aliases
 from oddsmith.sources.tables import read_table
 from oddsmith.workspace import materialize, output_folder
 
 
-def alias_map_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what each hand-edited alias file says. A file that isn't a valid JSON object says nothing."""
-    return parse_alias_files(read_table(spark, data_dir, "alias_files"))
+def alias_map_scan(spark: SparkSession, data_dir: str, aliases_dir: str | None = None) -> DataFrame:
+    """List what each hand-edited alias file says. A file that isn't a valid JSON object says nothing.
+
+    The files are those in ``aliases_dir``, or else the rows of the table ``alias_files``.
+    """
+    files = landed_aliases(spark, aliases_dir) if aliases_dir else read_table(spark, data_dir, "alias_files")
+    return parse_alias_files(files)
 
 
 def alias_map_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

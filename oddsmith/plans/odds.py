@@ -11,18 +11,23 @@ from oddsmith.plans.names import name_resolver, resolve_and_report, resolve_name
 from oddsmith.schemas import SIDE_KEY
 from oddsmith.sources import polls
 from oddsmith.sources.keyed_table import KeyedTable
+from oddsmith.sources.landing import landed_polls
 from oddsmith.sources.tables import read_table
 from oddsmith.workspace import materialize, output_folder
 
 _SIDE_VALUES = ("bookmaker", "team", "home_team", "away_team", "odds", "profit")
 
 
-def odds_feed_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def odds_feed_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, polls_dir: str | None = None
+) -> DataFrame:
     """Unnest the provider's raw answers into one row for each price, with its place in every list.
 
-    Failed and unreadable polls give no rows and are listed in ``rejected_polls``.
+    The answers are the JSON files in ``polls_dir``, or else the table ``odds_polls``. Failed and unreadable polls
+    give no rows and are listed in ``rejected_polls``.
     """
-    games = accepted_games(read_table(spark, data_dir, "odds_polls"), output_folder(spark, out_dir))
+    answers = landed_polls(spark, polls_dir) if polls_dir else read_table(spark, data_dir, "odds_polls")
+    games = accepted_games(answers, output_folder(spark, out_dir))
     place = ("poll_id", "game_pos", "book_pos", "market_pos", "outcome_pos")
     game = ("fetched_at", "fixture_id", "home_team", "away_team")
     return polls.offered_prices(games).select(*place, *game, "bookmaker", "market", "outcome_name", "price")

@@ -1,14 +1,20 @@
 """Landed per-team CSV extracts. Each has its own header, so columns are matched by name, file by file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.text import csv_fields, typed_field
+from oddsmith.operators.lookups import look_up
 from oddsmith.schemas import GAME_LOG, GAME_LOG_HEADERS
+from oddsmith.workspace import materialize
 
 # A line without one of these cannot be placed in the history.
 REQUIRED = ("season_id", "team_id", "game_id", "game_date", "team_abbreviation", "matchup")
 
+_ORIGIN = ("extract_id", "fetched_at")
+
 
 def parse_extracts(extracts: DataFrame) -> DataFrame:
     """One row per non-empty line below a header, with its origin, its text and the typed log columns.
@@ -16,16 +22,46 @@ def parse_extracts(extracts: DataFrame) -> DataFrame:
     ``problem`` says why a line cannot be cut into the header's fields, and is null if it can. A field that
     is absent, empty or not of its column's type is null.
     """
-    origin = ("extract_id", "fetched_at")
+    split = extracts.select(*_ORIGIN, F.split("body", r"\r?\n|\r\z").alias("lines"))
+    laid_out = _with_layout(split, F.get("lines", 0))
+    return _typed(laid_out.select(*_ORIGIN, "width", "places", F.posexplode("lines").alias("offset", "line")), _ORIGIN)
+
+
+def parse_extract_files(listed: DataFrame, folder: str) -> DataFrame:
+    """The same as :func:`parse_extracts`, and each line's ``path``, for the ``listed`` files of a folder.
+
+    A large file is read in blocks by several tasks. Only the blocks' line counts meet, to number the lines, and
+    then every line is cut by its own file's header.
+    """
+    scan = listed.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    places = "xxhash64(_metadata.file_path) as file", "_metadata.file_block_start as block"
+    line = r"regexp_replace(value, r'\r\z', '') as line"
+    lines = materialize(scan.selectExpr(*places, "monotonically_increasing_id() as place", line))
+
+    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("size"), F.min("place").alias("first"))
+    shift = "sum(size) over (partition by file order by block) - size - first as shift"
+    shifted = look_up(lines, blocks.selectExpr("file", "block", shift), ["file", "block"], ["place"])
+    numbered = shifted.selectExpr("file", "place + shift as offset", "line")
+
+    headers = listed.withColumn("file", F.xxhash64("path")).join(numbered.where("offset = 0"), "file")
+    layouts = _with_layout(headers, F.col("line")).select("file", *_ORIGIN, "path", "width", "places")
+    return _typed(look_up(numbered, layouts, ["file"], ["offset"], "inner"), (*_ORIGIN, "path"))
+
+
+def rejection_reason() -> Column:
+    """Why a line of :func:`parse_extracts` cannot enter the history; null if it can."""
+    return F.coalesce("problem", *(F.when(F.isnull(name), f"bad_{name}") for name in REQUIRED))
+
+
+def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
+    """Add a header's ``width``, and the ``places`` of the log's columns in it; -1 for an absent one."""
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in GAME_LOG_HEADERS.values())
-    lines = (
-        extracts.select(*origin, F.split("body", r"\r?\n|\r\z").alias("lines"))
-        .withColumn("header", csv_fields(F.get("lines", 0)))
-        .selectExpr(*origin, "lines", "size(header) as width", f"array({places}) as places")
-        .select(*origin, "width", "places", F.posexplode("lines").alias("offset", "line"))
-        .where("offset > 0 and line <> ''")
-        .withColumn("fields", csv_fields(F.col("line")))
-    )
+    named = rows.withColumn("header", csv_fields(header))
+    return named.selectExpr(*rows.columns, "size(header) as width", f"array({places}) as places")
+
+
+def _typed(laid_out: DataFrame, origin: Sequence[str]) -> DataFrame:
+    lines = laid_out.where("offset > 0 and line <> ''").withColumn("fields", csv_fields(F.col("line")))
     texts = lines.selectExpr(
         *origin,
         "offset + 1 as line_no",
@@ -36,8 +72,3 @@ def parse_extracts(extracts: DataFrame) -> DataFrame:
     )
     typed = (f"{typed_field(name, kind)} as {name}" for name, kind in GAME_LOG.items())
     return texts.selectExpr(*origin, "line_no", "line", "problem", *typed)
-
-
-def rejection_reason() -> Column:
-    """Why a line of :func:`parse_extracts` cannot enter the history; null if it can."""
-    return F.coalesce("problem", *(F.when(F.isnull(name), f"bad_{name}") for name in REQUIRED))

@@ -5,7 +5,9 @@ stopped job left behind has none and is ignored.
 """
 
 import json
+import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -72,6 +74,24 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, pattern)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it is there already."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+@contextmanager
+def staging(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new hidden subfolder to write to. Its data files then move up into ``folder``, each appearing whole."""
+    path = f"{folder}/_incoming-{uuid.uuid4().hex}"
+    yield path
+    system, location = _locate(spark, path)
+    for name in matching_names(spark, f"{path}/part-*"):
+        if not system.rename(*(_locate(spark, f"{parent}/{name}")[1] for parent in (path, folder))):
+            raise OSError(f"could not move {name} into {folder}")
+    system.delete(location, True)
+
+
 def newest_version(spark: SparkSession, folder: str) -> str | None:
     """The last finished numbered subfolder of ``folder``, if there is any."""
     versions = (f"{folder}/{name}" for name in _version_names(spark, folder))

@@ -1,6 +1,6 @@
 """A partitioned Parquet table that takes upserts, for jobs that must survive a stop at any moment."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from oddsmith.sources import files
 
 FOLD_EVERY = 24
 
+# Up to this many ids are handed to the scan. More are found by a join with the column of ids alone.
+PROBED_IDS = 4096
+
 _SNAPSHOT, _ADDED, _CHANGES = "snapshot", "added", "changes"
 
 
@@ -27,17 +30,26 @@ class KeyedTable:
     make up each partition. A partition with more than ``FOLD_EVERY`` is rewritten as one; the others are left
     alone. Folders that no manifest needs any more can be left to the storage's retention rules.
 
-    A key is never null. With ``hot_keys``, one key may stand for any number of rows.
+    A key is never null. With ``hot_keys``, one key may stand for any number of rows. Files are sorted by the
+    columns ``order``. A write may pass ``options`` to Parquet, and store a few ``notes`` along with its rows; both
+    hold until they are given anew.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], partition: str | None = None, hot_keys: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition: str | None = None,
+        hot_keys: bool = False,
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.partition = partition or id_ranges(self.key[0])
         self.hot_keys = hot_keys
+        self.order = order
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -47,31 +59,51 @@ class KeyedTable:
         """The partitions that have been written to."""
         return sorted(map(int, self._manifest()["parts"]))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or ``only`` its rows for some stored values of key columns.
+    def notes(self) -> dict:
+        """The notes that were stored last."""
+        return self._manifest().get("notes", {})
+
+    def read(self, only: DataFrame | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The table as it stands, some ``partitions``, or ``only`` its rows for some stored values of key columns.
 
         Only their partitions are opened. Later writes don't change the returned rows.
         """
         manifest = self._manifest()
         wanted = manifest["parts"].keys()
+        if partitions is not None:
+            wanted &= set(map(str, partitions))
         if only is not None and len(wanted) > 1:
             wanted &= {str(row[0]) for row in only.selectExpr(self.partition).distinct().collect()}
         return self._rows(manifest, sorted(wanted), only)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match stored, distinct values which don't tell their partition.
+
+        One column of ``wanted`` is the integer id that files are sorted by. Parquet skips the row groups and pages
+        that can't hold any of the ids, by their statistics and, if the table has them, Bloom filters.
+        """
+        ids = [row[0] for row in wanted.select(self.order[0]).distinct().take(PROBED_IDS + 1)]
+        if len(ids) <= PROBED_IDS:
+            rows = self.read().where(f"{self.order[0]} in ({', '.join(f'{it}L' for it in ids) or 'null'})")
+        else:
+            parts = restrict(self.read(), wanted).selectExpr(self.partition).distinct()
+            rows = self.read(partitions=[row[0] for row in parts.collect()])
+        return restrict(rows, wanted)
+
+    def overwrite(self, rows: DataFrame, **settings: Mapping) -> None:
         """Replace the whole table."""
-        self._commit({"schema": rows.schema.jsonValue(), "parts": {}}, rows, _SNAPSHOT)
+        self._commit({"schema": rows.schema.jsonValue(), "parts": {}, **settings}, rows, _SNAPSHOT)
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None, **settings: Mapping) -> None:
         """Replace the rows of every key in ``rows``, and remove those of other keys in ``clear``. Safe to repeat."""
         if not self.exists():
-            self.overwrite(rows)
+            self.overwrite(rows, **settings)
             return
         changes = rows.withColumn("_removed", F.lit(False))
         if clear is not None:
             removals = clear.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        manifest = self._manifest()
+        manifest = self._manifest() | settings
         number = manifest.get("upserts", 0) + 1
         self._commit(manifest | {"upserts": number}, changes.withColumn("_upsert", F.lit(number)), _CHANGES)
 
@@ -89,7 +121,10 @@ class KeyedTable:
 
     def _commit(self, manifest: dict, rows: DataFrame, kind: str) -> None:
         folder = files.next_version(self.spark, self.path, kind)
-        rows.selectExpr("*", f"{self.partition} as _part").write.partitionBy("_part").parquet(f"{folder}/rows")
+        # Without this, every task would write a file to every partition. A large partition still gets several.
+        gathered = rows.selectExpr("*", f"{self.partition} as _part").hint("rebalance", "_part")
+        writer = gathered.sortWithinPartitions("_part", *self.order).write.options(**manifest.get("options", {}))
+        writer.partitionBy("_part").parquet(f"{folder}/rows")
         parts = dict(manifest["parts"])
         for name in files.matching_names(self.spark, f"{folder}/rows/_part=*"):
             part = name.removeprefix("_part=")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.schemas import TABLES
+from oddsmith.sources import files
 
 BYTES_PER_BATCH = 64 * 1024**3
 
@@ -16,6 +17,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def add_new_rows(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Append the stored ``rows`` whose id, the table's first column, the table lacks. Safe to repeat after a stop."""
+    spark, path = rows.sparkSession, f"{data_dir}/{name}.parquet"
+    files.make_folder(spark, path)
+    table = read_table(spark, data_dir, name)
+    key = table.columns[0]
+    # With rising ids, this range lets the scan skip all older files by their statistics.
+    nearby = table.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+    with files.staging(spark, path) as staged:
+        rows.join(nearby.select(key), key, "left_anti").select(table.columns).write.parquet(staged)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of the files that land in it. A backlog comes in bounded batches."""
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)

@@ -41,7 +41,7 @@ def _typed(text, kind):
     return int(text) if fits else None
 
 
-def _json_or_none(text, kind):
+def json_or_none(text, kind):
     try:
         value = json.loads(text or "")
     except ValueError:
@@ -53,14 +53,14 @@ def alias_entries(files):
     return [
         {"file_id": file["file_id"], "alias_name": alias, "code": code}
         for file in files
-        for alias, code in (_json_or_none(file["body"], dict) or {}).items()
+        for alias, code in (json_or_none(file["body"], dict) or {}).items()
         if isinstance(code, str)
     ]
 
 
 def polled_games(polls):
     for poll in {poll["poll_id"]: poll for poll in polls if poll["status_code"] == 200}.values():
-        for position, game in enumerate(_json_or_none(poll["body"], list) or []):
+        for position, game in enumerate(json_or_none(poll["body"], list) or []):
             fields = {name: (game or {}).get(name) for name in ("fixture_id", "home_team", "away_team", "bookmakers")}
             yield {"poll_id": poll["poll_id"], "game_pos": position, "fetched_at": poll["fetched_at"], **fields}
 
