@@ -31,7 +31,7 @@ FROM ({_with_streaks(clean_games(log), "season", "win")})
 WINDOW so_far AS (PARTITION BY season, team_id ORDER BY game_date, game_id)"""
 
 
-def _form_before_games(log: str, least_prior: int = 1) -> str:
+def form_before_games(log: str, least_prior: int = 1) -> str:
     return f"""
 SELECT {_GAME}, n_games - 1 AS n_prior,
        {", ".join(f"coalesce(lag({name}) OVER team, 0) AS {name}" for name in FORM)}
@@ -40,8 +40,8 @@ WINDOW team AS (PARTITION BY season, team_id ORDER BY n_games)
 QUALIFY n_games > {least_prior}"""
 
 
-PREGAME_FEATURES = _form_before_games("game_log")
-PREGAME_FEATURES_REFRESH = _form_before_games(f"({GAME_LOG_UPSERT})")
+PREGAME_FEATURES = form_before_games("game_log")
+PREGAME_FEATURES_REFRESH = form_before_games(f"({GAME_LOG_UPSERT})")
 
 PREGAME_SPREAD_FEATURES = f"""
 SELECT features.*, games.plus_minus AS spread
@@ -50,7 +50,7 @@ FROM ({PREGAME_FEATURES}) features JOIN ({clean_games()}) games USING (game_id,
 PRIOR_MEANS = f"SELECT game_id, team_id, n_prior, {', '.join(MEANS)} FROM ({PREGAME_FEATURES})"
 PRIOR_WIN_PCT = f"SELECT game_id, team_id, n_prior, win_pct FROM ({PREGAME_FEATURES})"
 
-_WITH_OPENERS = _form_before_games("game_log", least_prior=0)
+_WITH_OPENERS = form_before_games("game_log", least_prior=0)
 PRIOR_STREAKS = f"SELECT game_id, team_id, win_streak, loss_streak FROM ({_WITH_OPENERS})"
 PRIOR_HOME_WIN_PCT = f"SELECT game_id, team_id, home_win_pct FROM ({_WITH_OPENERS})"
 
