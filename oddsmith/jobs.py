@@ -6,16 +6,32 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from oddsmith.plans import betting, daily, features, forecasts, history, models, names, odds, replay, serving, training
+from oddsmith.plans import (
+    backfill,
+    betting,
+    daily,
+    features,
+    forecasts,
+    history,
+    models,
+    names,
+    odds,
+    pipelines,
+    replay,
+    serving,
+    training,
+)
 from oddsmith.streaming import bets as bet_streams
 from oddsmith.streaming import daily as daily_stream
 from oddsmith.streaming import forecasts as forecast_streams
+from oddsmith.streaming import form as form_streams
 from oddsmith.streaming import games as game_streams
+from oddsmith.streaming import intake as file_streams
 from oddsmith.streaming import odds as odds_streams
 
 _MODULES = (
-    daily, serving, history, features, names, odds, training, models, forecasts, betting, replay,
-    daily_stream, game_streams, odds_streams, bet_streams, forecast_streams,
+    daily, serving, history, backfill, features, names, odds, training, models, pipelines, forecasts, betting, replay,
+    daily_stream, file_streams, form_streams, game_streams, odds_streams, bet_streams, forecast_streams,
 )
 
 

@@ -5,26 +5,28 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.odds import payout, settled_profit
 from oddsmith.operators.asof import asof_join
-from oddsmith.operators.corrections import VERSION, newest_versions, unversioned
 from oddsmith.operators.lookups import distinct_keys, look_up
 from oddsmith.operators.quotes import usable_quotes
 from oddsmith.operators.valuation import value_bets
 from oddsmith.plans.forecasts import calibration_apply
 from oddsmith.schemas import SIDE_KEY
+from oddsmith.sources.game_store import GameStore
 from oddsmith.sources.keyed_table import KeyedTable
 from oddsmith.sources.tables import arrivals_of, read_table, stream_table, stream_tables
 from oddsmith.streaming.runner import run_stream
 from oddsmith.workspace import materialize, output_folder
 
 _BET = ("quote_id", *SIDE_KEY, "bookmaker", "quoted_at", "odds", "avg_profit")
-_RESULT = (*SIDE_KEY, *VERSION, "wl")
+
+# Ids say nothing about time, so bets are kept by stretches of about three months. New ones meet in the last.
+_BY_TIME = "shiftright(unix_seconds(quoted_at), 23)"
 
 
 def stream_value_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Add to ``value_alerts``, exactly once, each quote that promises a profit under the forecast of its time."""
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/value_alerts", ["quote_id"])
+    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/value_alerts", ["quoted_at", "quote_id"], _BY_TIME)
     forecasts = _stored_forecasts(spark, data_dir, table.path)
     shown = ("quote_id", "forecast_id", *SIDE_KEY, "bookmaker", "quoted_at", "odds", "prob", "avg_profit", "profit_std")
 
@@ -43,24 +45,24 @@ def stream_bet_settlement(
     ``update_id`` names the update that settled it, and is null if the stored log did. It makes no difference
     whether a quote or its result arrives first.
     """
-    ledger = KeyedTable(spark, f"{output_folder(spark, out_dir)}/bet_ledger", ["game_id", "quote_id"])
-    results = KeyedTable(spark, f"{ledger.path}/results", SIDE_KEY)
-    forecasts = _stored_forecasts(spark, data_dir, ledger.path)
+    path = f"{output_folder(spark, out_dir)}/bet_ledger"
+    ledger = KeyedTable(spark, path, ["quoted_at", "game_id", "quote_id"], _BY_TIME, order=["game_id"])
+    results, forecasts = GameStore(spark, f"{path}/results"), _stored_forecasts(spark, data_dir, path)
     if not results.exists():
-        results.overwrite(unversioned(read_table(spark, data_dir, "game_log")).select(*_RESULT).distinct())
+        results.create(read_table(spark, data_dir, "game_log"))
 
     def absorb(batch: DataFrame, _: int) -> None:
-        updates = arrivals_of(batch, "game_updates").select(*_RESULT)
-        updated = distinct_keys(updates, SIDE_KEY)
-        results.upsert(newest_versions(updates, results.read(only=updated)))
+        updates = materialize(arrivals_of(batch, "game_updates"))
+        results.apply(results.changes(updates))
 
         bets = _alerts(usable_quotes(arrivals_of(batch, "odds_quotes")), forecasts).select(*_BET)
         if ledger.exists():
-            bets = bets.union(ledger.read(only=updated).select(*_BET)).dropDuplicates(["quote_id"])
+            bets = bets.union(ledger.find(distinct_keys(updates, SIDE_KEY)).select(*_BET)).dropDuplicates(["quote_id"])
         bets = materialize(bets)
+        played = results.find(distinct_keys(bets, SIDE_KEY)).select(*SIDE_KEY, "update_id", "wl")
         has_won = F.expr("case wl when 'W' then true when 'L' then false end")
         ledger.upsert(
-            look_up(bets, results.read(only=distinct_keys(bets, SIDE_KEY)), SIDE_KEY).select(
+            look_up(bets, played, SIDE_KEY).select(
                 *_BET,
                 "update_id",
                 F.when(has_won, "won").when(~has_won, "lost").otherwise("open").alias("status"),
@@ -72,8 +74,8 @@ def stream_bet_settlement(
 
 
 def _stored_forecasts(spark: SparkSession, data_dir: str, path: str) -> KeyedTable:
-    """Calibrate the forecasts once at the start, and store them by game so that a batch reads only its own."""
-    table = KeyedTable(spark, f"{path}/forecasts", SIDE_KEY)
+    """Calibrate the forecasts once at the start, and store them in order of game for a batch to find its own."""
+    table = KeyedTable(spark, f"{path}/forecasts", SIDE_KEY, order=["game_id"])
     calibrated = calibration_apply(spark, data_dir)
     table.overwrite(calibrated.selectExpr(*SIDE_KEY, "issued_at", "forecast_id", "calibrated as prob"))
     return table
@@ -81,6 +83,6 @@ def _stored_forecasts(spark: SparkSession, data_dir: str, path: str) -> KeyedTab
 
 def _alerts(quotes: DataFrame, forecasts: KeyedTable) -> DataFrame:
     quotes = materialize(quotes)
-    relevant = forecasts.read(only=distinct_keys(quotes, SIDE_KEY))
+    relevant = forecasts.find(distinct_keys(quotes, SIDE_KEY))
     known = asof_join(quotes, relevant, SIDE_KEY, F.col("quoted_at"), ["issued_at", "forecast_id"])
     return value_bets(known).where("avg_profit > 0")

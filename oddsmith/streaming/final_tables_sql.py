@@ -12,6 +12,13 @@ SELECT team_id, game_id AS last_game_id, n_games, {", ".join(FORM)}
 FROM ({form_after_games(f"({GAME_LOG_UPSERT})")}) WHERE season = 2025
 QUALIFY n_games = max(n_games) OVER (PARTITION BY team_id)"""
 
+STREAM_CURRENT_FORM = f"""
+SELECT * FROM ({form_after_games(f"({GAME_LOG_UPSERT})")}) WHERE season = 2025 AND home_win_pct IS NOT NULL"""
+
+STREAM_LATEST_FORM = f"""
+SELECT team_abbreviation, team_id, game_id, game_date, n_games, {", ".join(FORM)} FROM ({STREAM_CURRENT_FORM})
+QUALIFY row_number() OVER (PARTITION BY team_abbreviation ORDER BY game_date DESC, game_id DESC, team_id DESC) = 1"""
+
 STREAM_GAME_PAIRS = f"""
 WITH sides AS ({NEWEST_UPDATES})
 SELECT own.game_id, own.team_id, opp.team_id AS opp_team_id, own.update_id, opp.update_id AS opp_update_id,

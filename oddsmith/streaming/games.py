@@ -1,39 +1,21 @@
-"""Streams of game results and their corrections.
+"""The stream that pairs the two sides of each game.
 
-A correction can reach back to any game, so the newest version of each side is kept in a table, and whatever
-a batch touches is derived again from it. That makes a repeated batch harmless.
+A correction can reach back to any game, so the newest version of each side is stored, and the games that a batch
+touches are paired again from there. That makes a repeated batch harmless.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.operators.cleaning import CURRENT_SEASON, clean_games, in_regular_season, with_flags
-from oddsmith.operators.corrections import newest_versions, unversioned
-from oddsmith.operators.form import season_form
+from oddsmith.operators.cleaning import with_flags, with_season
+from oddsmith.operators.corrections import newest_versions
 from oddsmith.operators.lookups import distinct_keys
 from oddsmith.operators.matchups import pair_sides
-from oddsmith.schemas import MATCHUP_KEY, SIDE_KEY
-from oddsmith.sources.keyed_table import KeyedTable, id_ranges
-from oddsmith.sources.tables import read_table, stream_table
+from oddsmith.schemas import MATCHUP_KEY
+from oddsmith.sources.game_store import GameStore
+from oddsmith.sources.keyed_table import KeyedTable
+from oddsmith.sources.tables import stream_table
 from oddsmith.streaming.runner import run_stream
-from oddsmith.workspace import output_folder
-
-
-def stream_team_form(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    season: int = CURRENT_SEASON,
-    every: str | None = None,
-) -> DataFrame:
-    """Maintain ``team_form``: each team's 24 features for one season, from the log and all updates so far."""
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/team_form", ["team_id"], id_ranges("team_id", bits=12))
-    if not _versions(table).exists():
-        stored = in_regular_season(read_table(spark, data_dir, "game_log"), season)
-        _versions(table).overwrite(unversioned(stored).distinct())
-    updates = stream_table(spark, data_dir, "game_updates")
-    return _derive_from_updates(updates, table, lambda versions: season_form(clean_games(versions, season)), every)
+from oddsmith.workspace import materialize, output_folder
 
 
 def stream_game_pairs(
@@ -41,34 +23,22 @@ def stream_game_pairs(
 ) -> DataFrame:
     """Maintain ``game_pairs``: each side's newest row beside its opponent's, however far apart they arrive.
 
-    A game is ``settled`` once one side has won and the other has lost.
+    A game is ``settled`` once one side has won and the other has lost. The table is partitioned by season.
     """
+    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/game_pairs", ["season", "game_id"], "season")
+    store = GameStore(spark, f"{table.path}/games")
 
-    def game_pairs(versions: DataFrame) -> DataFrame:
-        return pair_sides(with_flags(versions), ("update_id", "wl", "pts")).selectExpr(
+    def absorb(batch: DataFrame, _: int) -> None:
+        updates = materialize(batch)
+        if not store.exists():
+            store.create(updates.limit(0))
+        stored = materialize(store.find(distinct_keys(updates, ["game_id"])))
+        sides = with_season(with_flags(newest_versions(updates.union(stored))))
+        pairs = pair_sides(sides, ("update_id", "wl", "pts")).selectExpr(
             *MATCHUP_KEY, "update_id", "opp_update_id", "game_date", "home", "wl", "opp_wl", "pts", "opp_pts",
-            "(wl = 'W' and opp_wl = 'L' or wl = 'L' and opp_wl = 'W') is true as settled",
+            "(wl = 'W' and opp_wl = 'L' or wl = 'L' and opp_wl = 'W') is true as settled", "season",
         )
+        table.upsert(pairs, clear=with_season(stored))
+        store.apply(store.changes(updates, stored))
 
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/game_pairs", ["game_id"])
-    return _derive_from_updates(stream_table(spark, data_dir, "game_updates"), table, game_pairs, every)
-
-
-def _versions(table: KeyedTable) -> KeyedTable:
-    """The newest version of each side, partitioned like the table that is derived from it."""
-    return KeyedTable(table.spark, f"{table.path}/versions", SIDE_KEY, table.partition)
-
-
-def _derive_from_updates(
-    updates: DataFrame, table: KeyedTable, derive: Callable[[DataFrame], DataFrame], every: str | None
-) -> DataFrame:
-    """Maintain ``table``. ``derive`` gets the newest versions for the keys that a batch touches, at first for all."""
-    versions = _versions(table)
-
-    def absorb(batch: DataFrame, _: int) -> None:
-        applied = versions.read(only=distinct_keys(batch, SIDE_KEY)) if versions.exists() else None
-        versions.upsert(newest_versions(batch, applied))
-        touched = distinct_keys(batch, table.key) if table.exists() else None
-        table.upsert(derive(versions.read(only=touched)), clear=touched)
-
-    return run_stream(updates, table, absorb, every)
+    return run_stream(stream_table(spark, data_dir, "game_updates"), table, absorb, every).drop("season")

@@ -1,5 +1,6 @@
 import collections
 import datetime
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from oddsmith.jobs import all_jobs
 from oddsmith.operators import lookups
 from oddsmith.plans import betting, betting_sql
 from oddsmith.schemas import TABLES
+from oddsmith.sources.landing import landing_folder
 from tests.support import assert_same_rows, land, plan_of, rows_of, run_sql, side_by_side
 
 # Jobs that report on a fixed grid of members, bins, strengths or features, whatever the input.
@@ -27,6 +29,8 @@ FIXED_ROWS = {
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, tmp_path_factory):
     empty_dir = land(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
+    for name in TABLES:
+        os.makedirs(landing_folder(empty_dir, name))
     return side_by_side(request, lambda name: all_jobs()[name](spark, empty_dir).collect())
 
 
