@@ -6,7 +6,7 @@ weights and taking the top k samples k documents without replacement, in proport
 
 Both models count every n-gram, but those of a long document for less. Otherwise a few very long documents
 would decide which languages and topics look like the target. For the same reason a text counts once, however
-many exact copies it has.
+many exact copies it has, and near copies share the weight of one text.
 
 Finding copies is one pass, fitting two more, finding the k-th key a fourth, and keeping documents a fifth. Only
 texts that have copies are shuffled, unless their hashes are too many to broadcast; then all are, once.
@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.llm.corpus import text_score, text_slices, texts, whole_text
+from oddsmith.llm.families import family_sizes, sketches
 from oddsmith.llm.words import split_words, top_bits
-from oddsmith.operators.lookups import is_small
+from oddsmith.operators.lookups import as_lookup, is_small
 from oddsmith.workspace import materialize
 
 BUCKET_BITS = 16
@@ -37,7 +38,7 @@ HALVING_WORDS = 300
 _STUTTER, _END, _BUCKETS = range(2**BUCKET_BITS, 2**BUCKET_BITS + 3)
 _SELECTION_BINS = 4096
 # Counts are whole multiples of one part in this many, so their sums don't depend on the order of the rows.
-_COUNT_PARTS = 2**14
+_COUNT_PARTS = 2**20
 
 
 @dataclass(frozen=True)
@@ -53,16 +54,20 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, max_target_docs: int
 
     The target is the texts of which any copy has its ``doc_id`` in ``target_ids``; beyond ``max_target_docs``
     texts, those with the smallest hashes. The raw model counts every text. Both count a text once, so further
-    copies change no ratio, labelled or not. Without any target text all ratios are 1.
+    copies change no ratio, labelled or not. A family of near copies counts about once too, and is target if any of
+    them is. Without any target text all ratios are 1.
     """
     ids = target_ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    hashes = materialize(texts(docs).drop("text"))
+    hashes = materialize(sketches(docs))
     wanted = materialize(hashes.join(ids, "doc_id", "left_semi").select("text_hash").distinct())
     # Thinning the hashes first keeps every task from sending its whole share to the one that takes the smallest.
     draw, share = F.col("text_hash") / 2.0**64 + 0.5, 2 * max_target_docs / max(wanted.count(), 1)
     marks = wanted.where(draw <= share).orderBy("text_hash").limit(max_target_docs).withColumn("mark", F.lit(True))
-    joined = _distinct_texts(docs, hashes).join(F.broadcast(marks), "text_hash", "left")
-    marked = joined.selectExpr("text", "mark is not null as in_target")
+    marks = F.broadcast(materialize(marks))
+    distinct = hashes.select("text_hash", "draws").distinct().join(marks, "text_hash", "left")
+    families = as_lookup(family_sizes(materialize(distinct.withColumn("is_marked", F.isnotnull("mark")))))
+    joined = _distinct_texts(docs, hashes).join(marks, "text_hash", "left").join(families, "text_hash", "left")
+    marked = joined.selectExpr("text", "(mark or family_is_marked) is true as in_target", "nvl(family_size, 1) as kin")
     per_task = marked.mapInArrow(_count_grams, "bucket long, raw long, target long")
     totals = per_task.groupBy("bucket").sum("raw", "target").toArrow()
     buckets, *counts = (column.to_numpy() for column in totals.columns)
@@ -147,7 +152,7 @@ def _distinct_texts(docs: DataFrame, hashes: DataFrame) -> DataFrame:
     rows = texts(docs).drop("doc_id")
     copied = materialize(hashes.groupBy("text_hash").count().where("count > 1").drop("count"))
     if not is_small(copied):
-        return rows.distinct()
+        return rows.dropDuplicates(["text_hash"])
     single, copies = (rows.join(F.broadcast(copied), "text_hash", how) for how in ("left_anti", "left_semi"))
     return single.union(copies.distinct())
 
@@ -157,7 +162,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         unigrams, bigrams, n_words = hashed_grams(batch["text"])
         side = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False) * _BUCKETS, n_words)
-        parts = np.repeat(np.ceil(_COUNT_PARTS * HALVING_WORDS / (HALVING_WORDS + n_words)), n_words)
+        shares = HALVING_WORDS / (HALVING_WORDS + n_words) / batch["kin"].to_numpy()
+        parts = np.repeat(np.round(_COUNT_PARTS * shares), n_words)
         for grams in (unigrams, bigrams):
             counts += np.bincount(grams + side, parts, len(counts)).astype(np.int64)
     others, target = counts.reshape(2, _BUCKETS)

@@ -23,7 +23,7 @@ def damped_counts(texts):
     for buckets in map(buckets_of, set(texts)):
         share = quality.HALVING_WORDS / (quality.HALVING_WORDS + len(buckets) / 2)
         for bucket in buckets:
-            counts[bucket] += math.ceil(share * 2**14) / 2**14
+            counts[bucket] += round(share * 2**20) / 2**20
     return counts
 
 
@@ -103,6 +103,23 @@ def test_a_large_group_of_copies_leaves_the_clean_documents_selected(spark, labe
     assert surviving(sample.documents) == ordered(rows)
 
 
+@pytest.mark.parametrize(("n_copies", "are_labelled"), [(99, False), (5000, True)])
+def test_near_copies_leave_the_good_documents_and_their_original_selected(spark, medium_dir, n_copies, are_labelled):
+    rows = {doc["doc_id"]: doc["text"] for doc in load(medium_dir, "documents")}
+    good = [row["doc_id"] for row in load(medium_dir, "labels") if row["quality"] == 1]
+    original = next(key for key in good if len(rows[key].split()) > 150)
+    words = rows[original].split(" ")
+    for n in range(1, n_copies + 1):
+        rows[-n] = " ".join([*words[: n % len(words)], f"changed{n}", *words[n % len(words) + 1 :]])
+    docs = documents(spark, rows.items())
+    labelled = docs.where(docs["doc_id"].isin(good) | (docs["doc_id"] < 0) & are_labelled)
+
+    weights = quality.resample(docs, quality.fit_log_ratios(docs, labelled)).weights
+
+    selected = dict(weights.select("doc_id", "selected").collect())
+    assert selected[original] and np.mean([selected[key] for key in good]) >= 0.99
+
+
 @pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
 def test_copies_change_no_ratio_and_take_one_place_in_a_bounded_target(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
