@@ -16,7 +16,8 @@ from oddsmith.workspace import small_table
 
 THRESHOLD = 0.7
 
-_ENOUGH_EXAMPLES = 60
+# A text that needs more than this share of its class's bytes gets only what the shorter ones leave.
+LARGEST_SHARE = 0.02
 
 
 def fit_toxicity(
@@ -25,8 +26,8 @@ def fit_toxicity(
     """Train on the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1. Only texts are inputs.
 
     From each class, at most ``max_docs`` ids are drawn by hash, and their whole texts are taken until
-    ``max_bytes`` are used. Null labels are ignored, and an id with both labels is toxic. Copies and near copies
-    of a text count once. Without any toxic example, every text gets a score near 0.
+    ``max_bytes`` are used, very long ones last. Null labels are ignored, and an id with both labels is toxic. Copies
+    and near copies of a text count once. Without any toxic example, every text gets a score near 0.
     """
     verdicts = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -37,7 +38,8 @@ def fit_toxicity(
     by_label = (verdicts.where(F.col("toxic") == label).orderBy(draw).limit(max_docs) for label in (0, 1))
     drawn = small_table(docs.sparkSession, DataFrame.union(*by_label).collect(), "doc_id long, toxic int")
 
-    so_far = Window.partitionBy("toxic").orderBy(F.xxhash64(F.lit(seed), "text"), "text")
+    is_long = F.col("size") > LARGEST_SHARE * max_bytes
+    so_far = Window.partitionBy("toxic").orderBy(is_long, F.xxhash64(F.lit(seed), "text"), "text")
     sample = (
         texts(docs)
         .join(F.broadcast(drawn), "doc_id")
@@ -54,32 +56,32 @@ def fit_toxicity(
 
 
 def without_near_copies(sample: list[str]) -> list[str]:
-    """Leave out the texts whose five-word shingles mostly occur in earlier ones, unless examples are scarce.
+    """Leave out the texts whose five-word shingles mostly occur in earlier ones.
 
     Otherwise many near copies of one toxic text would make all its harmless words look like evidence.
     """
-    if len(sample) <= _ENOUGH_EXAMPLES:
+    if not sample:
         return sample
     shingles = [split_words(pa.array([text])).grams(range(5)) for text in sample]
     counts = np.array([len(own) for own in shingles])
     owners = np.repeat(np.arange(len(sample)), counts)
     _, firsts, numbers = np.unique(np.concatenate(shingles), return_index=True, return_inverse=True)
     is_copy = np.bincount(owners, owners[firsts][numbers] != owners, len(sample)) > counts / 2
-    kept = np.argsort(is_copy, kind="stable")[: max(np.count_nonzero(~is_copy), _ENOUGH_EXAMPLES)]
-    return [sample[number] for number in kept]
+    return [sample[number] for number in np.flatnonzero(~is_copy)]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """For each row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
-    Every word of a text is read, however long it is. Null and empty texts get the same low score.
+    Every word of a text is read, however long it is. Null and empty texts get the same low score. Repeated
+    rows and null ids are scored like any others, other columns are ignored, and an empty table gives an empty one.
     """
     scored = texts(docs).select("doc_id", _score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns."""
+    """The rows that score below ``threshold``, with all their columns. Null and empty texts stay."""
     return docs.where(_score(docs, model) < threshold)
 
 

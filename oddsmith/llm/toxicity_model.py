@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from oddsmith.llm import recurrent
 from oddsmith.llm.corpus import ragged_range, slice_bounds
-from oddsmith.llm.word_inputs import N_INPUTS, Evidence, Vocabulary, WordInputs, empty_embeddings
+from oddsmith.llm.word_inputs import N_INPUTS, Evidence, Lexicon, Vocabulary, WordInputs
 from oddsmith.llm.words import split_words
 
 WINDOW_WORDS = 32
@@ -23,9 +23,9 @@ DILUTING_WINDOWS = 16
 _FOLDS = 5
 _WINDOWS_AT_ONCE = 1024
 _CODES_AT_ONCE = 2**21
-_STEPS, _BATCH_PER_CLASS, _RATE = 160, 48, 0.03
-_DISGUISED_SHARE = 0.25
-_DECAY, _EMBEDDING_DECAY, _HEAD_DECAY = 0.03, 6000, 0.05
+_STEPS, _BATCH_PER_CLASS, _RATE = 300, 48, 0.03
+_DISGUISED_SHARE, _GRAFTED_SHARE = 0.25, 0.75
+_DECAY, _EMBEDDING_DECAY, _HEAD_DECAY = 0.03, 0.1, 0.05
 
 
 @dataclass(frozen=True)
@@ -64,16 +64,16 @@ class Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Everything needed to score a text; under 2 MB, whatever it was trained on."""
+    """Everything needed to score a text; under 4 MB, whatever it was trained on."""
 
-    evidence: Evidence
+    lexicon: Lexicon
     weights: recurrent.Weights
     head: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic, from all its windows."""
         scored = [
-            (_window_logits(self.weights, WordInputs.of(block.vocabulary, self.evidence), block.words), block.text)
+            (_window_logits(self.weights, WordInputs.of(block.vocabulary, self.lexicon), block.words), block.text)
             for block in Windows.in_blocks(texts, _CODES_AT_ONCE)
         ]
         logits, text = map(np.concatenate, zip(*scored, strict=True))
@@ -81,47 +81,53 @@ class ToxicityModel:
 
     def as_arrays(self) -> dict[str, np.ndarray]:
         """The model as plain named arrays, to broadcast or to store with ``numpy.savez``."""
-        return {**self.weights, **vars(self.evidence), "head": self.head}
+        return {**self.weights, **vars(self.lexicon), "head": self.head}
 
     @classmethod
     def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> "ToxicityModel":
         """The reverse of :meth:`as_arrays`."""
         weights = dict(arrays)
-        evidence, head = Evidence(weights.pop("features"), weights.pop("strengths")), weights.pop("head")
-        return cls(evidence, weights, head)
+        lexicon, head = Lexicon(weights.pop("features"), weights.pop("rows")), weights.pop("head")
+        return cls(lexicon, weights, head)
 
 
 def train(texts: Sequence[str], labels: Sequence[int], toxic_share: float, seed: int = 0) -> ToxicityModel:
     """Fit the model to a sample of texts. ``toxic_share`` is the rate in the rows that it was drawn from.
 
-    A text's own words would always look like evidence for its label. So the sample is dealt into folds, and
-    the network sees each fold with the evidence of the others, as it will see unknown texts later.
+    A label speaks of a whole text, so the network learns from each text's most suspicious windows. A text's own
+    words would always look like evidence for its label, so the sample is dealt into folds, and each is judged by the
+    evidence of the others. The head is fitted on the scores of all windows.
     """
     chance = np.random.default_rng(seed)
     # An empty text is clean. One for each fold also means that no fold is without texts.
     texts, labels = [*texts, *[""] * _FOLDS], np.array([*labels, *[0] * _FOLDS])
     folds = [(Windows.of(pa.array(texts[fold::_FOLDS])), labels[fold::_FOLDS]) for fold in range(_FOLDS)]
     *without_fold, evidence = _evidence_tables(folds)
-
-    parts, words, text, n_words, n_texts = [], [], [], 0, 0
-    for (windows, fold_labels), others in zip(folds, without_fold, strict=True):
-        inputs = WordInputs.of(windows.vocabulary, others)
-        suspicion = np.append(inputs.evidence.sum(axis=1) ** 4, 0)[windows.words].sum(axis=1)
-        chosen, _ = _highest(suspicion + 1e-9 * chance.random(len(suspicion)), windows.text)
+    lexicon = Lexicon.of(evidence)
+    inputs = [WordInputs.of(windows.vocabulary, lexicon) for windows, _ in folds]
+
+    parts, suspicions, words, is_toxic, n_words = [], [], [], [], 0
+    for (windows, fold_labels), own, others in zip(folds, inputs, without_fold, strict=True):
+        suspicion = np.append(others.of_words(windows.vocabulary) ** 4, 0)
+        by_window = suspicion[windows.words].sum(axis=1)
+        chosen, _ = _highest(by_window + 1e-12 * chance.random(len(by_window)), windows.text)
         used, renumbered = np.unique(np.append(-1, windows.words[chosen]), return_inverse=True)
-        parts.append(inputs.take(used[1:]))
+        parts.append(own.take(used[1:]))
+        suspicions.append(suspicion[used[1:]])
         words.append(np.where(renumbered[1:] > 0, renumbered[1:] - 1 + n_words, -1).reshape(-1, WINDOW_WORDS))
-        text.append(windows.text[chosen] + n_texts)
-        n_words, n_texts = n_words + len(used) - 1, n_texts + len(fold_labels)
-    inputs, words, text = WordInputs.joined(parts), np.concatenate(words), np.concatenate(text)
-    labels = np.concatenate([fold_labels for _, fold_labels in folds])
+        is_toxic.append(fold_labels[windows.text[chosen]] == 1)
+        n_words += len(used) - 1
+    weights = recurrent.initial_weights(N_INPUTS, UNITS, chance) | lexicon.empty_embeddings()
+    if labels.any():
+        batches = _batches(*map(np.concatenate, (words, is_toxic, suspicions)), chance)
+        _fit_network(weights, WordInputs.joined(parts), batches, int(labels.sum()), chance)
 
-    # All windows of a clean text are clean. Of a toxic text, only the most suspicious is taken to be toxic.
-    is_first = np.diff(text, prepend=-1) > 0
-    weights = _fit_network(inputs, words[labels[text] == 0], words[(labels[text] == 1) & is_first], chance)
-    n_windows = np.concatenate([np.bincount(windows.text) for windows, _ in folds])
-    head = _fit_head(_pooled(_window_logits(weights, inputs, words), text, n_windows), labels, toxic_share)
-    return ToxicityModel(evidence, weights, head)
+    pooled = [
+        _pooled(_window_logits(weights, own, windows.words), windows.text, np.bincount(windows.text))
+        for (windows, _), own in zip(folds, inputs, strict=True)
+    ]
+    head = _fit_head(np.vstack(pooled), np.concatenate([fold_labels for _, fold_labels in folds]), toxic_share)
+    return ToxicityModel(lexicon, weights, head)
 
 
 def _window_logits(weights: recurrent.Weights, inputs: WordInputs, windows: np.ndarray) -> np.ndarray:
@@ -167,29 +173,46 @@ def _evidence_tables(folds: Sequence[tuple[Windows, np.ndarray]]) -> Iterator[Ev
         yield Evidence.weigh(features, toxic, clean, usual=(all_toxic + 1) / (all_toxic + all_clean + 2))
 
 
+def _batches(
+    windows: np.ndarray, is_toxic: np.ndarray, suspicion: np.ndarray, chance: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Clean windows followed by as many toxic ones, which are drawn in proportion to their words' ``suspicion``.
+
+    Most of the toxic ones are a clean window with one suspicious word of a toxic text grafted in. So the network
+    learns what the word does, and not the harmless words that happened to stand around it.
+    """
+    clean, toxic = windows[~is_toxic], windows[is_toxic]
+    odds = np.cumsum(np.append(suspicion, 0)[toxic] + 1e-12)
+    for _ in range(_STEPS):
+        batch = chance.choice(clean, 2 * _BATCH_PER_CLASS)
+        window, place = np.divmod(odds.searchsorted(odds[-1] * chance.random(_BATCH_PER_CLASS)), WINDOW_WORDS)
+        hosts = batch[_BATCH_PER_CLASS:]
+        hosts[np.arange(len(hosts)), chance.integers((hosts >= 0).sum(axis=1).clip(1))] = toxic[window, place]
+        is_whole = chance.random(len(hosts)) >= _GRAFTED_SHARE
+        hosts[is_whole] = toxic[window[is_whole]]
+        yield batch.T
+
+
 def _fit_network(
-    inputs: WordInputs, clean: np.ndarray, toxic: np.ndarray, chance: np.random.Generator
-) -> recurrent.Weights:
-    """Minimise the log loss on batches that hold as many toxic windows as clean ones."""
-    weights = recurrent.initial_weights(N_INPUTS, UNITS, chance) | empty_embeddings()
-    if not len(toxic):
-        return weights
-    # The fewer examples, the stronger the penalty; above all on the embeddings, which could learn them by heart.
-    decay = dict.fromkeys(weights, _DECAY / len(toxic))
-    decay |= dict.fromkeys(empty_embeddings(), _EMBEDDING_DECAY / len(toxic) ** 2)
+    weights: recurrent.Weights,
+    inputs: WordInputs,
+    batches: Iterator[np.ndarray],
+    n_toxic: int,
+    chance: np.random.Generator,
+) -> None:
+    """Minimise the log loss in place. The fewer toxic texts there are, the stronger is the penalty."""
+    decay = dict.fromkeys(weights, _DECAY / n_toxic) | {"embeddings": _EMBEDDING_DECAY / n_toxic}
     optimiser, targets = recurrent.Adam(weights), np.repeat(np.float32([0, 1]), _BATCH_PER_CLASS)
-    for step in range(_STEPS):
-        batch = np.concatenate([chance.choice(windows, _BATCH_PER_CLASS) for windows in (clean, toxic)]).T
+    for step, batch in enumerate(batches):
         is_word = batch >= 0
         seen, trace = inputs.take(batch[is_word]).disguised(_DISGUISED_SHARE, chance), []
         vectors = np.zeros((*batch.shape, N_INPUTS), np.float32)
         vectors[is_word] = seen.vectors(weights)[:-1]
         errors = recurrent.sigmoid(recurrent.forward(weights, vectors, ~is_word, trace)) - targets
         gradients, d_vectors = recurrent.backward(weights, trace, errors / len(targets))
-        gradients |= seen.gradients(d_vectors[is_word])
+        gradients |= seen.gradients(weights, d_vectors[is_word])
         penalised = {name: gradient + decay[name] * weights[name] for name, gradient in gradients.items()}
         optimiser.step(penalised, _RATE * (1 - step / _STEPS))
-    return weights
 
 
 def _fit_head(features: np.ndarray, labels: np.ndarray, toxic_share: float) -> np.ndarray:

@@ -1,8 +1,8 @@
 """What the toxicity network reads for each word: its identity and its characters.
 
-Both enter twice. Hashed embeddings of the word and of its character n-grams are learned with the network.
-Beside them stands *evidence*: how surely the word and its n-grams lean to toxic documents in the labelled
-sample. A label speaks of a whole document, so evidence is also what finds the windows that earned it.
+Both are embeddings that are learned with the network: one for the word, and one for each of its character n-grams.
+Training also counts *evidence*: how surely a word or n-gram leans to toxic documents in the labelled sample. That
+picks the features which get an embedding, and the places in a document that earned its label. No count is an input.
 """
 
 from collections.abc import Sequence
@@ -16,12 +16,10 @@ from oddsmith.llm.recurrent import Weights
 from oddsmith.llm.words import MULTIPLIER, Words, top_bits
 
 GRAM_SIZES = (4, 5, 6)
-EMBEDDING_BITS = 12
 EMBEDDING_WIDTH = 4
-N_INPUTS = 2 * EMBEDDING_WIDTH + 3
+N_INPUTS = 2 * EMBEDDING_WIDTH
 
 _EVIDENCE_BITS = 17
-_EVIDENCE_SCALE = 4
 # Standard errors by which a feature must lean to toxic documents before it counts as evidence.
 _CONFIDENCE = 3.0
 
@@ -95,26 +93,52 @@ class Evidence:
         slots = top_bits(features, _EVIDENCE_BITS)
         return self.strengths.take(slots) * (self.features.take(slots) == features)
 
+    def of_words(self, vocabulary: Vocabulary) -> np.ndarray:
+        """The evidence of each word: its own, plus that of its strongest n-gram, plus the mean over its n-grams."""
+        by_gram, firsts = self.of(vocabulary.grams), np.cumsum(vocabulary.lengths) - vocabulary.lengths
+        mean = np.add.reduceat(by_gram.mean(axis=0), firsts) / vocabulary.lengths
+        return self.of(vocabulary.hashes) + np.maximum.reduceat(by_gram.max(axis=0), firsts) + mean
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The features that have an embedding, by slot, and their rows. All others read as row 0, which stays zero."""
+
+    features: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, evidence: Evidence) -> "Lexicon":
+        """A row for every feature that has any evidence."""
+        is_used = evidence.strengths > 0
+        return cls(evidence.features, (np.cumsum(is_used) * is_used).astype(np.int32))
+
+    def rows_of(self, features: np.ndarray) -> np.ndarray:
+        """The row of each feature hash."""
+        slots = top_bits(features, _EVIDENCE_BITS)
+        return self.rows.take(slots) * (self.features.take(slots) == features)
+
+    def empty_embeddings(self) -> Weights:
+        """The table starts at zero, so a feature that training never saw adds no noise."""
+        return {"embeddings": np.zeros((self.rows.max() + 1, EMBEDDING_WIDTH), np.float32)}
+
 
 @dataclass(frozen=True)
 class WordInputs:
-    """For each of some words: its evidence, its embedding row, and the rows of its ``lengths`` n-grams."""
+    """For each of some words: its row, the rows of its ``lengths`` known n-grams, and what each of those weighs."""
 
-    evidence: np.ndarray
     word_rows: np.ndarray
     gram_rows: np.ndarray
     lengths: np.ndarray
+    gram_weights: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: Vocabulary, evidence: Evidence) -> "WordInputs":
-        """The evidence of a word is its own, that of its strongest n-gram, and the mean over its n-grams."""
-        lengths, by_gram = vocabulary.lengths, evidence.of(vocabulary.grams)
-        firsts = np.cumsum(lengths) - lengths
-        strongest = np.maximum.reduceat(by_gram.max(axis=0), firsts)
-        mean = np.add.reduceat(by_gram.mean(axis=0), firsts) / lengths
-        columns = _EVIDENCE_SCALE * np.stack([evidence.of(vocabulary.hashes), strongest, mean], 1, dtype=np.float32)
-        rows = (top_bits(hashes, EMBEDDING_BITS) for hashes in (vocabulary.hashes, vocabulary.grams[0]))
-        return cls(columns, *rows, lengths)
+    def of(cls, vocabulary: Vocabulary, lexicon: Lexicon) -> "WordInputs":
+        """The more n-grams a word has, known or not, the less each weighs."""
+        rows = lexicon.rows_of(vocabulary.grams)
+        lengths = np.add.reduceat(np.count_nonzero(rows, axis=0), np.cumsum(vocabulary.lengths) - vocabulary.lengths)
+        weights = (len(GRAM_SIZES) * vocabulary.lengths).astype(np.float32) ** -0.5
+        return cls(lexicon.rows_of(vocabulary.hashes), rows.T[rows.T > 0], lengths, weights)
 
     @classmethod
     def joined(cls, parts: Sequence["WordInputs"]) -> "WordInputs":
@@ -124,33 +148,28 @@ class WordInputs:
     def take(self, words: np.ndarray) -> "WordInputs":
         """The words with these numbers."""
         grams = ragged_range((np.cumsum(self.lengths) - self.lengths)[words], self.lengths[words])
-        return WordInputs(self.evidence[words], self.word_rows[words], self.gram_rows[grams], self.lengths[words])
+        return WordInputs(self.word_rows[words], self.gram_rows[grams], self.lengths[words], self.gram_weights[words])
 
     def disguised(self, share: float, chance: np.random.Generator) -> "WordInputs":
-        """The same words, some with random embedding rows, as unknown words will have when their hashes collide."""
-        chosen = chance.random(len(self.lengths)) < share
-        rows = (
-            np.where(mask, chance.integers(2**EMBEDDING_BITS, size=len(own)), own)
-            for mask, own in ((chosen, self.word_rows), (np.repeat(chosen, self.lengths), self.gram_rows))
-        )
-        return WordInputs(self.evidence, *rows, self.lengths)
+        """The same words with a share of their features unknown, as those of new words and spellings will be."""
+        rows = (own * (chance.random(len(own)) >= share) for own in (self.word_rows, self.gram_rows))
+        return WordInputs(*rows, self.lengths, self.gram_weights)
 
     def vectors(self, weights: Weights) -> np.ndarray:
         """An input vector for each word, and a last one of zeros, so that word number -1 is padding."""
-        sums = np.add.reduceat(weights["grams"].take(self.gram_rows, axis=0), np.cumsum(self.lengths) - self.lengths)
-        parts = [weights["words"].take(self.word_rows, axis=0), sums / self.lengths[:, None], self.evidence]
-        return np.pad(np.concatenate(parts, axis=1, dtype=np.float32), ((0, 1), (0, 0)))
-
-    def gradients(self, d_vectors: np.ndarray) -> Weights:
-        """Pass the gradient of each word's vector on to the two embedding tables."""
-        d_words, d_means, _ = np.split(d_vectors, [EMBEDDING_WIDTH, 2 * EMBEDDING_WIDTH], axis=1)
-        d_grams = np.repeat(d_means / self.lengths[:, None], self.lengths, axis=0)
-        return {
-            name: np.stack([np.bincount(rows, column, 2**EMBEDDING_BITS) for column in values.T], 1, dtype=np.float32)
-            for name, rows, values in (("words", self.word_rows, d_words), ("grams", self.gram_rows, d_grams))
-        }
-
-
-def empty_embeddings() -> Weights:
-    """Both tables start at zero, so a word that training never saw adds no noise."""
-    return {name: np.zeros((2**EMBEDDING_BITS, EMBEDDING_WIDTH), np.float32) for name in ("words", "grams")}
+        table, n_words = weights["embeddings"], len(self.lengths)
+        sums = _row_sums(np.repeat(np.arange(n_words), self.lengths), table.take(self.gram_rows, axis=0), n_words)
+        parts = [table.take(self.word_rows, axis=0), sums * self.gram_weights[:, None]]
+        return np.pad(np.concatenate(parts, axis=1), ((0, 1), (0, 0)))
+
+    def gradients(self, weights: Weights, d_vectors: np.ndarray) -> Weights:
+        """Pass the gradient of each word's vector on to the embeddings."""
+        d_words, d_sums = np.hsplit(d_vectors, 2)
+        d_rows = np.vstack([d_words, np.repeat(d_sums * self.gram_weights[:, None], self.lengths, axis=0)])
+        table = _row_sums(np.append(self.word_rows, self.gram_rows), d_rows, len(weights["embeddings"]))
+        table[0] = 0
+        return {"embeddings": table}
+
+
+def _row_sums(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
+    return np.stack([np.bincount(rows, column, n_rows) for column in values.T], axis=1, dtype=np.float32)

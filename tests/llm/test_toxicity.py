@@ -77,11 +77,19 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark, monkeypatch):
     assert [label for label, _ in sample] == [0, 0, 0, 0, 0, 1] and sample[-1] == (1, "text 00001")
 
 
-def test_near_copies_leave_the_sample_unless_it_is_small():
+@pytest.mark.parametrize("seed", range(3))
+def test_one_long_text_cannot_use_up_the_sample(spark, monkeypatch, seed):
+    monkeypatch.setattr(toxicity_model, "train", lambda texts, *_: texts)
+    docs = documents(spark, [(n, f"text {n:05}") for n in range(40)] + [(40, "x" * 990)])
+    sample = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "0 as toxic"), max_bytes=1000, seed=seed)
+    assert sorted(sample) == [f"text {n:05}" for n in range(40)]
+
+
+def test_near_copies_leave_a_sample_of_any_size():
     copies = [f"{prose(1, 90)} {prose(n, 9)}" for n in range(100, 200)]
     others = ["", *(prose(n, n) for n in range(2, 80))]
     assert toxicity.without_near_copies(copies + others) == copies[:1] + others
-    assert toxicity.without_near_copies(copies) == copies[:60]
+    assert toxicity.without_near_copies(copies) == toxicity.without_near_copies(copies[:3]) == copies[:1]
 
 
 def test_without_examples_nothing_is_toxic(spark):
