@@ -1,15 +1,17 @@
 """Public licence texts and the notices that refer to them, each under its SPDX identifier where it has one."""
 
+from collections.abc import Iterator
+from itertools import chain, product, starmap
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text to look for. A match must contain all ``required`` words, which tell similar licences apart."""
+    """A text to look for. A match must hold each ``required`` phrase unbroken; they tell lookalikes apart."""
 
     license: str
     kind: str
     text: str
-    required: str = ""
+    required: tuple[str, ...] = ()
 
 
 # The wording of the licences themselves, without their copyright lines.
@@ -74,15 +76,23 @@ _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_OLD_MOZILLA_HEADER = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use
+this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/
+"""
 
-# Names and versions within the GNU and Creative Commons families.
-_GNU = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
-}
+# Names, versions and dates of publication within the GNU and Creative Commons families.
+_GNU = (
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.0", "GNU Lesser General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+)
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -94,33 +104,56 @@ _CREATIVE_COMMONS = {
 
 
 def _notice(identifier: str, lead: str, name: str) -> Template:
-    return Template(identifier, "notice", f"{lead} {name}", required=name)
+    return Template(identifier, "notice", f"{lead} {name}", (name,))
 
 
-TEMPLATES = (
+def _title(identifier: str, title: str) -> Template:
+    """The heading by which the full text of a long licence is known."""
+    return Template(identifier, "title", title, (title,))
+
+
+def _gnu(identifier: str, name: str, version: str, date: str) -> Iterator[Template]:
+    yield Template(identifier, "header", _GNU_HEADER.format(name=name, version=version), (name, f"version {version}"))
+    yield _notice(identifier, "Licensed under the", f"{name}, version {version}")
+    yield _title(identifier, f"{name} Version {version}, {date}")
+
+
+def _creative_commons(code: str, version: str) -> Iterator[Template]:
+    name = _CREATIVE_COMMONS[code] if version == "4.0" else _CREATIVE_COMMONS[code].replace("NoDerivatives", "NoDerivs")
+    yield _notice(f"CC-{code}-{version}", "Licensed under", f"CC {code} {version}")
+    yield _notice(f"CC-{code}-{version}", "Licensed under a", f"Creative Commons {name} {version}")
+
+
+_WORDINGS = (
     Template("MIT", "text", _MIT),
     Template("ISC", "text", _ISC),
     Template("BSD-2-Clause", "text", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    Template("BSD-3-Clause", "text", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER, required="endorse"),
-    Template("Apache-2.0", "header", _APACHE_HEADER, required="Apache"),
-    Template("MPL-2.0", "header", _MOZILLA_HEADER, required="Mozilla"),
-    *(
-        Template(identifier, "header", _GNU_HEADER.format(name=name, version=version), required=f"{name} {version}")
-        for identifier, (name, version) in _GNU.items()
-    ),
+    Template("BSD-3-Clause", "text", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER, ("endorse",)),
+    Template("Apache-2.0", "header", _APACHE_HEADER, ("Apache",)),
+    Template("MPL-1.1", "header", _OLD_MOZILLA_HEADER, ("Mozilla Public License Version 1.1",)),
+    Template("MPL-2.0", "header", _MOZILLA_HEADER, ("Mozilla",)),
+    _title("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    _title("MPL-1.1", "Mozilla Public License Version 1.1"),
+    _title("MPL-2.0", "Mozilla Public License Version 2.0"),
+    _title("CC0-1.0", "CC0 1.0 Universal"),
     _notice("MIT", "Released under the", "MIT License"),
     _notice("ISC", "Released under the", "ISC License"),
     _notice("BSD-2-Clause", "Released under the", "BSD 2-Clause License"),
     _notice("BSD-3-Clause", "Released under the", "BSD 3-Clause License"),
     _notice("Apache-2.0", "Licensed under the", "Apache License, Version 2.0"),
+    _notice("MPL-1.1", "Licensed under the", "Mozilla Public License 1.1"),
     _notice("MPL-2.0", "Licensed under the", "Mozilla Public License 2.0"),
-    *(_notice(key, "Licensed under the", f"{name}, version {version}") for key, (name, version) in _GNU.items()),
-    *(_notice(f"CC-{code}-4.0", "Licensed under", f"CC {code} 4.0") for code in _CREATIVE_COMMONS),
-    *(
-        _notice(f"CC-{code}-4.0", "Licensed under a", f"Creative Commons {name} 4.0")
-        for code, name in _CREATIVE_COMMONS.items()
-    ),
+    *chain.from_iterable(starmap(_gnu, _GNU)),
+    *chain.from_iterable(starmap(_creative_commons, product(_CREATIVE_COMMONS, _CREATIVE_COMMONS_VERSIONS))),
     _notice("CC0-1.0", "Released under", "CC0 1.0"),
     _notice("Unlicense", "This is free and", "unencumbered software released into the public domain"),
+)
+
+TEMPLATES = (
+    *_WORDINGS,
+    *(
+        Template(identifier, "tag", tag, (tag,))
+        for identifier, tag in {it.license: f"SPDX-License-Identifier: {it.license}" for it in _WORDINGS}.items()
+    ),
     _notice("All-Rights-Reserved", "", "All rights reserved"),
 )

@@ -34,7 +34,10 @@ _SCREEN_BITS = 20
 # An alignment is one integer, so that the best of several is their maximum. From the top: score, matched
 # words, and the template row and band column where it began.
 _SCORE, _MATCHED, _ROW = 2**40, 2**24, 2**8
-_SCHEMA = "doc_id long, license string, kind string, coverage double, matched_words long, start long, end long"
+_SCHEMA = (
+    "doc_id long, license string, kind string, coverage double, matched_words long, start long, end long,"
+    " identity double"
+)
 
 
 class Match(NamedTuple):
@@ -51,10 +54,11 @@ class Match(NamedTuple):
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.6) -> DataFrame:
     """One row for each place where a document has at least ``min_coverage`` of a template's words, in order.
 
-    Case, punctuation and spacing are ignored. ``start`` and ``end`` are code points, from 0 and end exclusive.
+    Case, punctuation and spacing are ignored. ``start`` and ``end`` are code points, from 0 and end exclusive,
+    and ``identity`` is the share of the words between them that match. A licence's name must stand there unbroken.
     Of matches that mostly overlap, the one with the best alignment score stays; on a tie the one with more
     coverage, then the earlier template. Documents without a match, such as empty ones, give no row, and
-    repeated rows give repeated matches.
+    repeated rows give repeated matches. Other columns are ignored, and an empty table gives an empty one.
     """
     index = TemplateIndex(templates)
 
@@ -73,6 +77,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
                         "matched_words": matched,
                         "start": words.starts[first] - words.text_starts[text],
                         "end": words.ends[last] - words.text_starts[text],
+                        "identity": matched / (last - first + 1),
                     }
                 )
 
@@ -91,7 +96,7 @@ class TemplateIndex:
     def __init__(self, templates: Sequence[Template]) -> None:
         parsed = [split_words(pa.array([template.text])) for template in templates]
         self.words = [words.hashes for words in parsed]
-        self.required = [set(split_words(pa.array([template.required])).hashes.tolist()) for template in templates]
+        self.required = [[split_words(pa.array([it])).hashes for it in template.required] for template in templates]
         lengths = np.array([len(words) for words in self.words])
         if not 0 < lengths.sum() <= MAX_INDEX_WORDS or lengths.min() < len(GRAM) or lengths.max() > MAX_TEMPLATE_WORDS:
             raise ValueError(f"templates need {len(GRAM)} to {MAX_TEMPLATE_WORDS} words, {MAX_INDEX_WORDS} in all")
@@ -110,7 +115,8 @@ class TemplateIndex:
         kept, taken = [], np.zeros(len(words.hashes), bool)
         for match in sorted(self._matches(words, min_coverage), key=lambda match: (-match.score, -match.coverage)):
             span = slice(match.first, match.last + 1)
-            if taken[span].mean() < 0.5 and self.required[match.template].issubset(words.hashes[span].tolist()):
+            phrases, found = self.required[match.template], words.hashes[span].tobytes()
+            if taken[span].mean() < 0.5 and all(phrase.tobytes() in found for phrase in phrases):
                 taken[span] = True
                 kept.append(match)
         return sorted(kept, key=lambda match: match.first)

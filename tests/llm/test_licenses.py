@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from oddsmith.llm.license_templates import TEMPLATES, Template
-from oddsmith.llm.licenses import GAP, MATCH, MISMATCH, align, scan_licenses, winnow
+from oddsmith.llm.licenses import GAP, MATCH, MISMATCH, TemplateIndex, align, scan_licenses, winnow
 from oddsmith.llm.words import split_words
 from tests.llm.support import ODD_ROWS, documents, ordered, prose
 from tests.support import plan_of
@@ -25,7 +25,7 @@ def test_an_edited_licence_keeps_its_span_and_loses_coverage(spark):
     edited = " * ".join([*words[:20], "an", "owner", "named", "here", *words[20:50], *words[57:80], "x", *words[81:]])
     rows = [(1, f"see: {edited.upper()} end"), (2, " ".join(words[:50]))]
     found = scan_licenses(documents(spark, rows), [Template("Own", "text", " ".join(words))]).collect()
-    assert found == [(1, "Own", "text", 0.92, 92, 5, 5 + len(edited))]
+    assert found == [(1, "Own", "text", 0.92, 92, 5, 5 + len(edited), 92 / 97)]
 
 
 def test_odd_rows_and_lookalikes(spark):
@@ -43,6 +43,41 @@ def test_odd_rows_and_lookalikes(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
+def test_lookalike_licences_get_their_own_names_or_none(spark):
+    names = {
+        "Licensed under the GNU Lesser General Public License, version 2.": ["LGPL-2.0"],
+        "Licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        "Licensed under the GNU Imaginary General Public License, version 2.": [],
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\n  Version 2, June 1991": ["LGPL-2.0"],
+        "MOZILLA PUBLIC LICENSE\n  Version 1.1": ["MPL-1.1"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "This text is available under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+    }
+    found = scan_licenses(documents(spark, enumerate(names))).collect()
+    assert [[row.license for row in found if row.doc_id == n] for n in range(len(names))] == list(names.values())
+
+
+def test_the_earlier_of_two_equal_templates_wins(spark):
+    templates = [Template(name, "notice", "use as you like") for name in ("First", "Second")]
+    (row,) = scan_licenses(documents(spark, [(1, "Use as you like.")]), templates).collect()
+    assert row.license == "First"
+
+
+def test_candidates_hold_nine_tenths_of_what_aligning_everything_finds():
+    chance, index = random.Random(2), TemplateIndex(TEMPLATES)
+
+    def edited(text):
+        return " ".join(chance.choices([word, "", "other", f"{word} more"], [88, 4, 4, 4])[0] for word in text.split())
+
+    words = split_words(pa.array([edited(template.text) for template in TEMPLATES * 2]))
+    everyone, picked = np.arange(2 * len(TEMPLATES)), index.best_matches(words, 0.6)
+    index.bands[:] = 100
+    index._candidates = lambda _: ((number, everyone, words.bounds[:-1]) for number in range(len(TEMPLATES)))
+    expected = index.best_matches(words, 0.6)
+    assert len(set(picked) & set(expected)) >= 0.9 * len(expected) > 100
+
+
 def test_banded_alignment_equals_the_full_table_when_the_band_is_wide():
     chance = random.Random(5)
     template, *batch = (" ".join(chance.choices("abc", k=chance.randint(3, 12))) for _ in range(60))
