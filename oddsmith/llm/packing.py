@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from oddsmith.llm.corpus import as_lists, ragged_range, slice_bounds, text_slices, texts
 from oddsmith.llm.tokens import ENCODE_BYTES, Encoder, share_tokenizer
@@ -37,7 +38,12 @@ _SCHEMA = (
 
 
 def pack_documents(
-    docs: DataFrame, costs: Mapping[int, float] = COSTS, end_id: int = END_OF_TEXT, tokenizer_path: str | None = None
+    docs: DataFrame,
+    costs: Mapping[int, float] = COSTS,
+    end_id: int = END_OF_TEXT,
+    tokenizer_path: str | None = None,
+    docs_per_shard: int = DOCS_PER_SHARD,
+    pool_tokens: int = POOL_TOKENS,
 ) -> DataFrame:
     """One row for each sequence; ``costs`` gives the permitted lengths and what a sequence of each costs.
 
@@ -45,21 +51,26 @@ def pack_documents(
     it, ``doc_ids``, ``doc_offsets`` and ``lengths`` say which tokens of which document it is. Every token is
     placed exactly once. A document ends with ``end_id``, so an empty one is a single token; one longer than the
     greatest length is cut into pieces of that length and a rest. Repeated rows are all packed. The result
-    doesn't depend on the order or partitioning of the input.
+    doesn't depend on the order or partitioning of the input, and an empty table gives no sequences.
+
+    A piece can share a sequence only within its shard of about ``docs_per_shard`` documents, and there within a pool
+    of about ``pool_tokens``. Larger ones pad a little less and need more memory.
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs needs at least one length, and lengths must be positive")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    if not 0 <= end_id < Tokenizer.from_str(tokenizer.value["definition"]).get_vocab_size():
+        raise ValueError(f"the tokenizer has no id {end_id}; pass its own end_id")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
             _pieces(batch["doc_id"], Encoder.on_worker(tokenizer).encode(batch["text"], end_id), max(costs))
             for batch in text_slices(batches, ENCODE_BYTES)
         )
-        for pool in _pools(pieces):
+        for pool in _pools(pieces, pool_tokens):
             yield from _sequences(pool, costs)
 
-    shards = min(max(math.ceil(docs.count() / DOCS_PER_SHARD), 1), MAX_SHARDS)
+    shards = min(max(math.ceil(docs.count() / docs_per_shard), 1), MAX_SHARDS)
     drawn = texts(docs).select("doc_id", "text", F.xxhash64("doc_id", "text_hash").alias("draw"))
     sequences = drawn.repartition(shards, "draw").sortWithinPartitions("draw").mapInArrow(pack, _SCHEMA)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
@@ -95,12 +106,12 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, longest: int) -> pa.RecordBatc
     return pa.record_batch(columns)
 
 
-def _pools(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pools(batches: Iterable[pa.RecordBatch], pool_tokens: int) -> Iterator[pa.RecordBatch]:
     held, n_tokens = [], 0
     for batch in batches:
         held.append(batch)
         n_tokens += len(batch["ids"].values)
-        if n_tokens >= POOL_TOKENS:
+        if n_tokens >= pool_tokens:
             yield pa.concat_batches(held)
             held, n_tokens = [], 0
     if held:

@@ -1,3 +1,4 @@
+import os
 from itertools import accumulate
 
 import pytest
@@ -31,12 +32,11 @@ def test_best_fit_equals_trying_every_open_bin(lengths):
 
 @pytest.mark.parametrize("pool_tokens", [packing.POOL_TOKENS, 8000])
 def test_every_token_is_placed_once_however_the_input_lies(spark, monkeypatch, encode, pool_tokens):
-    monkeypatch.setattr(packing, "DOCS_PER_SHARD", 200)
     monkeypatch.setattr(packing, "ENCODE_BYTES", 5000)
-    monkeypatch.setattr(packing, "POOL_TOKENS", pool_tokens)
+    sizes = {"docs_per_shard": 200, "pool_tokens": pool_tokens}
     rows, costs = ODD_ROWS + [(n, prose(n, n * 7 % 90)) for n in range(20, 500)], {64: 80, 128: 130, 256: 290}
 
-    sequences = pack_documents(documents(spark, rows), costs).collect()
+    sequences = pack_documents(documents(spark, rows), costs, **sizes).collect()
 
     placed = [
         (key, offset, row.token_ids[end - length : end])
@@ -49,8 +49,13 @@ def test_every_token_is_placed_once_however_the_input_lies(spark, monkeypatch, e
     assert all(row.capacity == min(size for size in costs if size >= len(row.token_ids)) for row in sequences)
     assert sum(row.n_tokens for row in sequences) > 0.9 * sum(row.capacity for row in sequences)
     assert len({row.sequence_id for row in sequences}) == len(sequences)
-    assert pack_documents(documents(spark, rows[::-1]).repartition(5), costs).collect() == sequences
+    assert pack_documents(documents(spark, rows[::-1]).repartition(5), costs, **sizes).collect() == sequences
 
 
 def test_an_empty_table_gives_no_sequences(spark):
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_an_end_id_outside_the_vocabulary_is_refused(spark):
+    with pytest.raises(ValueError, match="no id 50256"):
+        pack_documents(documents(spark, []), tokenizer_path=f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
