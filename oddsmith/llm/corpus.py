@@ -20,7 +20,10 @@ from oddsmith.operators.lookups import as_lookup
 # Tasks work on about this much text at a time. A longer document is taken whole.
 SLICE_BYTES = 1024**2
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8 * SLICE_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 128,
+}
 
 
 def whole_text() -> Column:
@@ -52,13 +55,15 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """While this is open, rows go to Python in batches of a few slices. Each batch is held several times over."""
-    before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, 8 * SLICE_BYTES)
+    """While this is open, rows are read and sent to Python in small batches. Each is held several times over."""
+    before = {name: spark.conf.get(name) for name in _SMALL_BATCHES}
     try:
+        for name, value in _SMALL_BATCHES.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_BATCH_BYTES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def slice_bounds(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:

@@ -7,7 +7,7 @@ The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``q
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from oddsmith.llm import alignment, decontamination, licenses, packing, quality, simhash, token_store, toxicity, warc
 from oddsmith.llm.capture_index import capture_histories
 from oddsmith.llm.chat_repair import repair_conversations
-from oddsmith.llm.corpus import as_lists, small_batches
+from oddsmith.llm.corpus import small_batches
 from oddsmith.llm.token_links import pair_counts, score_links
 from oddsmith.llm.toxicity_model import ToxicityModel
 from oddsmith.llm.vector_search import VectorIndex
@@ -128,7 +128,7 @@ def tokenizer_alignment(
     with small_batches(spark):
         aligned = stored(alignment.align_tokens(docs, tokenizers), "aligned_tokens")
         counts = stored(pair_counts(aligned), "token_pairs")
-        scored = stored(score_links(aligned.withColumn("groups_sha256", digest), counts), "link_scores")
+        scored = stored(score_links(aligned, counts, groups_sha256=digest), "link_scores")
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
@@ -148,19 +148,18 @@ def nearest_embeddings(
     return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % every == 0), k, factor)
 
 
-def _groups_digest(n_ids: int) -> Column:
-    """The SHA-256 of the groups in ``codes``, with their ids written as in ``a1,a2|b1;a3|b2,b3``."""
+def _groups_digest(n_ids: int) -> Callable[[pa.Array], pa.Array]:
+    """From aligned texts to the SHA-256 of their groups, with the ids written as in ``a1,a2|b1;a3|b2,b3``."""
+    written = []
 
-    @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids, flags = np.divmod(np.arange(4 * n_ids), 4)
-        written = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array(list(",|,;")).take(flags), "")
-        for packed in batches:
-            digests = []
-            for rows in alignment.code_slices(packed):
-                codes, lengths = alignment.unpack_codes(packed[rows])
-                lines = pc.binary_join(as_lists(written.take(codes), lengths), "").cast(pa.binary()).to_pylist()
-                digests += [hashlib.sha256(line[:-1]).hexdigest() if line else "" for line in lines]
-            yield pa.array(digests, pa.string())
+    def digest(packed: pa.Array) -> pa.Array:
+        if not written:
+            ids, flags = np.divmod(np.arange(4 * n_ids), 4)
+            marks = pa.array(list(",|,;")).take(flags)
+            written.append(pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), marks, "").cast(pa.binary()))
+        codes, lengths = alignment.unpack_codes(packed)
+        _, offsets, data = written[0].take(codes).buffers()
+        lines = (data[low:high] for low, high in pairwise(np.frombuffer(offsets, np.int32)[np.cumsum([0, *lengths])]))
+        return pa.array([hashlib.sha256(line[:-1]).hexdigest() if line else "" for line in lines], pa.string())
 
-    return digest("codes")
+    return digest

@@ -5,7 +5,7 @@ A ids by groups, times that of groups by B ids, counts them for each pair of ids
 tokens on each side costs one term.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from oddsmith.llm.corpus import as_lists
 from oddsmith.llm.sparse import Csr
 from oddsmith.workspace import materialize
 
-# This many of the most common pairs, at 17 bytes each, are sent to every task.
+# At most this many of the most common pairs, at 17 bytes each, are sent to every task.
 SHARED_PAIRS = 2_000_000
 
 _SCORES = "n_links long, n_best long, count_sum long, _rare array<struct<a_id: int, b_id: int, links: long>>"
@@ -57,20 +57,24 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     )
 
 
-def score_links(aligned: DataFrame, counts: DataFrame, shared_pairs: int = SHARED_PAIRS) -> DataFrame:
+def score_links(
+    aligned: DataFrame, counts: DataFrame, shared_pairs: int = SHARED_PAIRS, **derived: Callable[[pa.Array], pa.Array]
+) -> DataFrame:
     """Say how usual each row's links are, by the stored :func:`pair_counts` of this corpus or another.
 
     ``codes`` gives way to ``n_links``, the number ``n_best`` of those whose pair is a best one, and ``count_sum``,
     the sum of ``n_docs`` over the links; columns of these names are replaced. A pair that ``counts`` lacks adds 0.
+    Each ``derived`` function adds a text column from a few rows' codes, without another pass or Python process.
 
-    The ``shared_pairs`` most common pairs are looked up inside the tasks. Only links of rarer ones are shuffled to
-    their counts, so that join has no hot key. The number changes the plan, never the result.
+    Up to ``shared_pairs`` of the most common pairs are looked up inside the tasks. Only links of rarer ones are
+    shuffled to their counts, so that join has no hot key. The number changes the plan, never the result.
     """
-    added = StructType.fromDDL(_SCORES)
+    added = StructType.fromDDL(", ".join([*(f"{name} string" for name in derived), _SCORES]))
     kept = [field for field in aligned.schema if field.name not in ("codes", "_row", *added.names)]
     names = [field.name for field in kept]
-    is_whole = counts.count() <= shared_pairs
-    common = counts if is_whole else counts.orderBy(F.desc("n_docs"), "a_id", "b_id").limit(shared_pairs)
+    level = F.floor(16 * F.log2("n_docs"))
+    levels, sizes = np.reshape(sorted(counts.groupBy(level).count().collect(), reverse=True), (-1, 2)).T
+    common = counts.where(level.isin(levels[sizes.cumsum() <= shared_pairs].tolist()))
     shared = aligned.sparkSession.sparkContext.broadcast(_as_sorted_arrays(common))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,10 +89,11 @@ def score_links(aligned: DataFrame, counts: DataFrame, shared_pairs: int = SHARE
             rare = pa.StructArray.from_arrays([*ids, found.links[is_rare]], ["a_id", "b_id", "links"])
             terms = (found.links, known * is_best[entry], known * n_docs[entry], is_rare)
             *sums, n_rare = (totals(values, found.pairs_per_text) for values in terms)
-            yield pa.record_batch([*part.select(names).columns, *sums, as_lists(rare, n_rare)], [*names, *added.names])
+            leading = [*part.select(names).columns, *(function(part["codes"]) for function in derived.values())]
+            yield pa.record_batch([*leading, *sums, as_lists(rare, n_rare)], [*names, *added.names])
 
     scored = aligned.select(*names, "codes").mapInArrow(score, StructType([*kept, *added]))
-    return scored.drop("_rare") if is_whole else _with_rare_links(scored, counts)
+    return scored.drop("_rare") if sizes.sum() <= shared_pairs else _with_rare_links(scored, counts)
 
 
 def _with_rare_links(scored: DataFrame, counts: DataFrame) -> DataFrame:
