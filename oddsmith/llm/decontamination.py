@@ -5,18 +5,18 @@ benchmark items are joined on seeds, and the words around each hit are then comp
 that pass a Bloom filter of the benchmark leave the scan, so no text is shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmith.llm.corpus import as_lists, text_slices, texts, without
+from oddsmith.llm.corpus import as_lists, text_score, text_slices, texts, without
 from oddsmith.llm.words import Words, split_words, top_bits
-from oddsmith.operators.lookups import look_up
+from oddsmith.operators.lookups import join_stored
 from oddsmith.workspace import materialize
 
 # The Bloom filter has at most 2 ** 22 words of 64 bits. A fuller one passes more seeds but never loses any.
@@ -24,7 +24,7 @@ _MAX_FILTER_BITS = 22
 _MARK_SHIFTS = (12, 18, 24, 30)
 _SEEDS_AT_ONCE = 20_000
 _SEEDS = (
-    "doc_id long, text_hash long, n_words long, word long, seed long,"
+    "doc_id long, text_hash long, n_words long, word long, seed long, rule_window long,"
     "context array<long>, starts array<long>, ends array<long>"
 )
 
@@ -44,8 +44,6 @@ class OverlapRule:
     def __post_init__(self) -> None:
         if any(len(mask) != self.span or mask[0] + mask[-1] != "##" for mask in self.masks):
             raise ValueError("masks must be equally long, and begin and end with #")
-        if self.window + self.reach > 62:
-            raise ValueError("the window is too long for these masks")
         placed = [{shift + offset for offset in offsets} for offsets in self.offsets for shift in range(self.reach + 1)]
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(hashed.isdisjoint(replaced) for hashed in placed):
@@ -67,50 +65,93 @@ class OverlapRule:
         return [[offset for offset, mark in enumerate(mask) if mark == "#"] for mask in self.masks]
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+# The fewer words an item has, the fewer of them may be replaced.
+RULES = (OverlapRule(), OverlapRule(8, 1, ("###-##", "##-###")), OverlapRule(5, 0, ("#####",)))
+
+
+class _Ladder:
+    """Rules from the longest window down, and how far any of their windows can ``reach`` before a seed."""
+
+    def __init__(self, rules: Sequence[OverlapRule]) -> None:
+        self.rules = sorted(rules, key=lambda rule: -rule.window)
+        self.window = self.rules[0].window
+        self.reach = max([self.rules[0].reach, *(above.window - 1 - rule.span for above, rule in pairwise(self.rules))])
+        if self.window + self.reach > 62:
+            raise ValueError("the window is too long for these masks")
+
+    def setting(self, name: str, n_words: str) -> str:
+        """SQL for a setting of the rule that applies to an item of so many words."""
+        cases = (f"when {n_words} >= {rule.window} then {getattr(rule, name)}" for rule in self.rules)
+        return f"case {' '.join(cases)} end"
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, rules: Sequence[OverlapRule] = RULES) -> DataFrame:
     """One row for each passage that a document shares with an item of ``benchmark`` (``item_id``, ``text``).
 
-    Case, punctuation and spacing are ignored. A passage is a run of overlapping windows under ``rule``,
+    Case, punctuation and spacing are ignored. A passage is a run of overlapping windows,
     without replaced words at its ends. ``start`` and ``end`` are its code points in the document, from 0 and
     end exclusive; ``item_word`` is its first word in the item, and ``item_coverage`` its share of the item.
 
-    An item shorter than the window must occur whole and unchanged. One shorter than the masks, or null,
-    says too little and matches nothing. Repeated documents or items give their passages once.
+    Each item falls under the rule with the longest window that fits into it. An item shorter than the longest
+    window of all must occur whole, with no more words replaced than its rule allows. One that fits no rule says too
+    little to count as a leak; :func:`unchecked_items` lists those. Repeated documents or items give their passages
+    once, and an empty table on either side gives none.
     """
-    items = _seeds(texts(benchmark.selectExpr("item_id as doc_id", "text")).distinct(), rule, _all_seeds)
+    ladder = _Ladder(rules)
+    seeds = _seeds(_item_texts(benchmark), ladder.rules, ladder, _all_seeds)
+    items = seeds.where(f"rule_window = {ladder.setting('window', 'n_words')}")
     renamed = ("doc_id as item_id", "text_hash as item_hash", "n_words as item_words", "word as seed_word")
-    items = materialize(items.selectExpr("seed", *renamed, "context as item_context"))
+    items = materialize(items.selectExpr("seed", "rule_window", *renamed, "context as item_context"))
+    windows = {row.rule_window for row in items.select("rule_window").distinct().collect()}
+    in_use = [rule for rule in ladder.rules if rule.window in windows]
+
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
-    likely = _seeds(texts(docs), rule, lambda seeds: _passing(seeds, bloom.value))
-    return _merge(_verify(look_up(likely, items, ["seed"], spread_by=["doc_id", "word"], how="inner"), rule))
+    likely = _seeds(texts(docs), in_use, ladder, lambda seeds: _passing(seeds, bloom.value))
+    return _merge(_verify(join_stored(likely, items, ["seed", "rule_window"], ["doc_id", "word"], "inner"), ladder))
+
+
+def unchecked_items(benchmark: DataFrame, rules: Sequence[OverlapRule] = RULES) -> DataFrame:
+    """The ``item_id``, ``text`` and ``n_words`` of the distinct items that are too short for any of the rules."""
+    n_words = text_score(lambda batch: np.diff(split_words(batch).bounds)).cast("long").alias("n_words")
+    counted = _item_texts(benchmark).select(F.col("doc_id").alias("item_id"), "text", n_words)
+    return counted.where(F.col("n_words") < min(rule.window for rule in rules))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Sequence[OverlapRule] = RULES) -> DataFrame:
+    """The rows that share no passage with the benchmark, with all their columns.
+
+    Null and empty texts stay, repeats of a row stay or go together, and an empty benchmark drops nothing.
+    """
+    return without(docs, find_overlaps(docs, benchmark, rules))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The documents that share no passage with the benchmark, with all their columns."""
-    return without(docs, find_overlaps(docs, benchmark, rule))
+def _item_texts(benchmark: DataFrame) -> DataFrame:
+    return texts(benchmark.selectExpr("item_id as doc_id", "text")).distinct()
 
 
-def _seeds(rows: DataFrame, rule: OverlapRule, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _seeds(
+    rows: DataFrame, rules: Sequence[OverlapRule], ladder: _Ladder, choose: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
     """The chosen seeds of each text with the words around them, null beyond the ends of the text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = split_words(batch["text"])
-            for offsets in rule.offsets:
+            for rule, offsets in ((rule, offsets) for rule in rules for offsets in rule.offsets):
                 seeds = words.grams(offsets)
                 chosen = words.in_one_text(choose(seeds), rule.span)
                 for part in np.array_split(chosen, len(chosen) // _SEEDS_AT_ONCE + 1):
-                    yield _with_context(batch, words, part, seeds[part], rule)
+                    yield _with_context(batch, words, part, seeds[part], rule, ladder)
 
     return rows.mapInArrow(scan, _SEEDS)
 
 
 def _with_context(
-    batch: pa.RecordBatch, words: Words, first: np.ndarray, seeds: np.ndarray, rule: OverlapRule
+    batch: pa.RecordBatch, words: Words, first: np.ndarray, seeds: np.ndarray, rule: OverlapRule, ladder: _Ladder
 ) -> pa.RecordBatch:
     text = words.text_of(first)
     low, high, origin = words.bounds[text], words.bounds[text + 1], words.text_starts[text, None]
-    around = first[:, None] + np.arange(-rule.reach, rule.window)
+    around = first[:, None] + np.arange(-ladder.reach, ladder.window)
     inside, sizes = around.clip(low[:, None], high[:, None] - 1), np.full(len(first), around.shape[1])
     context = pa.array(words.hashes[inside].view(np.int64).ravel(), mask=(around != inside).ravel())
     return pa.record_batch(
@@ -120,6 +161,7 @@ def _with_context(
             "n_words": high - low,
             "word": first - low,
             "seed": seeds.view(np.int64),
+            "rule_window": np.full(len(first), rule.window),
             "context": as_lists(context, sizes),
             "starts": as_lists((words.starts[inside] - origin).ravel(), sizes),
             "ends": as_lists((words.ends[inside] - origin).ravel(), sizes),
@@ -149,16 +191,16 @@ def _passing(seeds: np.ndarray, table: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+def _verify(hits: DataFrame, ladder: _Ladder) -> DataFrame:
     """Test every window around each hit. Bit ``i`` of a mask stands for word ``i`` of the two contexts."""
-    places = range(rule.reach + rule.window)
+    places = range(ladder.reach + ladder.window)
     same = " | ".join(f"if(context[{i}] = item_context[{i}], {2**i}L, 0L)" for i in places)
     outside = " | ".join(f"if(context[{i}] is null or item_context[{i}] is null, {2**i}L, 0L)" for i in places)
-    needed = f"if(item_words < {rule.window}, item_words, {rule.window - rule.substitutions})"
-    first_window = f"shiftleft(1L, int(least(item_words, {rule.window}))) - 1"
+    needed = f"least(item_words, {ladder.window}) - {ladder.setting('substitutions', 'item_words')}"
+    first_window = f"shiftleft(1L, int(least(item_words, {ladder.window}))) - 1"
     accepted = " | ".join(
         f"if((outside & {window}) = 0 and bit_count(same & {window}) >= {needed}, same & {window}, 0L)"
-        for window in (f"shiftleft(first_window, {i})" for i in range(rule.reach + 1))
+        for window in (f"shiftleft(first_window, {i})" for i in range(ladder.reach + 1))
     )
     matched = (
         hits.selectExpr("*", f"{same} as same", f"{outside} as outside", f"{first_window} as first_window")
@@ -168,8 +210,8 @@ def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     )
     return matched.selectExpr(
         *("doc_id", "text_hash", "item_id", "item_hash", "item_words", "word - seed_word as shift"),
-        f"seed_word + first - {rule.reach} as item_start",
-        f"seed_word + last + 1 - {rule.reach} as item_end",
+        f"seed_word + first - {ladder.reach} as item_start",
+        f"seed_word + last + 1 - {ladder.reach} as item_end",
         "starts[first] as start",
         "ends[last] as end",
         "transform(filter(sequence(first, last), i -> getbit(same, i) = 0), i -> seed_word + i) as replaced",

@@ -20,8 +20,8 @@ def benchmark(spark, items):
 def every_alignment(text, item):
     """Slide the item along the text and try every window."""
     found, wanted = list(re.finditer(r"\w+", text.lower())), re.findall(r"\w+", item.lower())
-    window, allowed = (13, 2) if len(wanted) >= 13 else (len(wanted), 0)
-    for shift in range(-len(wanted), len(found)) if len(wanted) >= 8 else ():
+    window, allowed = (13, 2) if len(wanted) >= 13 else (len(wanted), int(len(wanted) >= 8))
+    for shift in range(-len(wanted), len(found)) if len(wanted) >= 5 else ():
         inside = range(max(0, -shift), min(len(wanted), len(found) - shift))
         same, passages = {i for i in inside if found[i + shift][0] == wanted[i]}, []
         for first in range(inside.start, inside.stop - window + 1):
@@ -44,6 +44,7 @@ def test_overlaps_equal_trying_every_alignment(spark, monkeypatch, large_benchma
         monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", 3)
     chance = random.Random(3)
     items = [*(prose(size, size) for size in (5, 8, 11, 13, 14, 30, 60)), "la " * 15]
+    items += [prose(size, size) for size in (4, 7, 12)]
 
     def leak(item):
         rate, words = chance.choice([0, 0.1, 0.2, 0.3]), item.split()[chance.choice([0, 0, 3]) :]
@@ -54,12 +55,14 @@ def test_overlaps_equal_trying_every_alignment(spark, monkeypatch, large_benchma
 
     rows = [(n, f"{filler()} {leak(chance.choice(items))} {filler()} {leak(chance.choice(items))}") for n in range(70)]
     rows += enumerate(items, 100)
+    for words in map(str.split, (items[1], items[2], items[-1])):
+        rows += [(200, " ".join([*words[:place], "swap", *words[place + 1 :]])) for place in range(len(words))]
     result = find_overlaps(documents(spark, rows + rows[:9]), benchmark(spark, [*enumerate(items), (6, items[6])]))
 
     pairs = product(rows, enumerate(items))
     expected = [(key, n, *passage) for (key, text), (n, item) in pairs for passage in every_alignment(text, item)]
     assert ordered(result.select(*SHOWN).collect()) == ordered(expected)
-    assert {1, 2, 6, 7} <= {row[1] for row in expected} and max(row[-1] for row in expected) > 2
+    assert {0, 1, 2, 6, 7, 9, 10} <= {row[1] for row in expected} and max(row[-1] for row in expected) > 2
 
 
 def test_only_the_rows_that_hold_a_passage_are_dropped(spark):
@@ -68,6 +71,7 @@ def test_only_the_rows_that_hold_a_passage_are_dropped(spark):
     leaked = {prose(7, 45), prose(8, 50), prose(10, 40_000)}
     kept = drop_contaminated(documents(spark, ODD_ROWS), items)
     assert surviving(kept) == ordered(row for row in ODD_ROWS if row[1] not in leaked)
+    assert sorted(decontamination.unchecked_items(items).collect()) == [(3, "", 0), (4, "word", 1)]
 
 
 def test_empty_tables_share_nothing(spark):
