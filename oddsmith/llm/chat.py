@@ -9,14 +9,13 @@ message take effect in the order of ``seq``, according to their ``kind``:
 - ``regenerate`` discards the text so far and begins again with ``text``;
 - ``delete`` removes it, until a ``message`` or ``regenerate`` opens it again.
 
-The log's texts are shuffled once. A task holds one message and one output row at a time, and a conversation of
-more than ``TURNS_PER_PART`` turns is shared among tasks. A second pass, without the texts, finds the part in which
-each conversation begins.
+An ordinary conversation's events are shuffled once, and folded and rendered by one task. Those of a very large one
+are folded message by message on all tasks, and its messages are then cut into rows by their running length.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
-from operator import attrgetter
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,26 +26,27 @@ from pyspark.sql.types import StructType
 
 from oddsmith.llm.chat_template import ChatTemplate
 from oddsmith.llm.corpus import text_slices, whole_text
+from oddsmith.operators.lookups import join_stored
+from oddsmith.operators.running import accumulate, peak, total
+from oddsmith.workspace import materialize
 
 EVENTS = (
     "conv_id long, turn long, message_id string, seq long, kind string, role string, text string, start int, end int"
 )
-TURNS_PER_PART = 256
-# An output row is closed after the turn that takes it past this many code points.
-ROW_CHARS = 200_000
+ROW_CHARS = 1_000_000
 
-_ROWS_AT_ONCE = 128
-_FORMATTED = (
-    "conv_id long, part long, piece int, n_turns int, text string, loss_spans array<struct<start: int, end: int>>"
-)
+# An event or a message counts as this many code points more than its text has, so that empty ones add up too.
+_OVERHEAD = 16
+_ROWS_AT_ONCE = 64
+_MESSAGES = "conv_id long, turn long, message_id string, role string, text string"
+_FORMATTED = "conv_id long, part long, n_turns int, text string, loss_spans array<struct<start: int, end: int>>"
 
 
 class Event(NamedTuple):
-    """A row of the log, with its columns in the order of sorting. One without a ``turn`` marks a first part."""
+    """A row of the log, with its columns in the order of sorting."""
 
     conv_id: int | None
-    part: int
-    turn: int | None
+    turn: int
     message_id: str | None
     seq: int | None
     kind: str | None
@@ -56,40 +56,41 @@ class Event(NamedTuple):
     end: int | None
 
 
-def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate(), row_chars: int = ROW_CHARS) -> DataFrame:
     """Fold a log with the columns of ``EVENTS`` into final messages, and render each conversation.
 
     A row has the formatted ``text`` of ``n_turns`` turns, and ``loss_spans``: the code points, end exclusive,
-    of each text of the template's trained role. A conversation is one row unless it is very long or its turns
-    lie far apart; then its rows follow one another by ``part`` and ``piece``. Only the first has the template's
-    ``begin``, so joined they are the whole rendering. A conversation with no message left has no row.
+    of each text of the template's trained role. A conversation is one row, whatever its turn numbers, unless its
+    final messages come to more than about ``row_chars`` code points. Then it has a row for about every so many, in
+    the order of ``part``; each ends with a reply, unless a whole row's worth goes by without one, and no reply is
+    parted from the prompt before it. Only the first row has the template's ``begin``, so joined they are the whole
+    rendering. A conversation with no message left has no row, and an empty log gives none.
 
     Null texts and roles are empty, and null turns come last. Messages with the same turn go by ``message_id``; a
     null there or in ``conv_id`` is an id like any other. An event delivered twice counts once, and one of an
     unknown kind is ignored. Events with the same ``seq`` go by their other columns, and a null ``seq`` comes first.
+    Other columns are ignored.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     columns = {field.name: F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(EVENTS)} | {
-        "part": F.call_function("div", turn, F.lit(TURNS_PER_PART)),
         "turn": turn,
         "role": F.make_valid_utf8(F.col("role").cast("string")),
         "text": whole_text(),
     }
-    schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
-
-    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log = (Event(*row) for batch in text_slices(batches) for row in zip(*batch.to_pydict().values(), strict=True))
-        rows = (
-            {"conv_id": conv_id, "part": part, "piece": piece, **rendered}
-            for (conv_id, part), own in groupby(log, attrgetter("conv_id", "part"))
-            for piece, rendered in enumerate(_render(own, template))
-        )
-        for some in batched(rows, _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(some, schema)
+
+    def fold_and_render(rows: Iterator[tuple]) -> Iterator[dict]:
+        for conv_id, own in groupby(rows, itemgetter(0)):
+            if messages := list(final_messages(map(Event._make, own))):
+                yield _rendered(conv_id, 0, messages, template)
 
     log = events.select(*(columns[name].alias(name) for name in Event._fields))
-    marked = log.unionByName(_first_parts(log).withColumn("text", F.lit("")), allowMissingColumns=True)
-    return marked.repartition("conv_id", "part").sortWithinPartitions(*Event._fields).mapInArrow(rebuild, _FORMATTED)
+    keyed = log.withColumn("key", F.concat_ws("", "conv_id"))
+    sizes = keyed.groupBy("key").agg(F.sum(F.octet_length("text") + _OVERHEAD).alias("size"))
+    large = materialize(sizes.where(F.col("size") > row_chars).select("key"))
+    if large.isEmpty():
+        return _map_sorted(log, ["conv_id"], fold_and_render, _FORMATTED)
+    usual, huge = (join_stored(keyed, large, ["key"], log.columns, how).drop("key") for how in ("anti", "semi"))
+    return _map_sorted(usual, ["conv_id"], fold_and_render, _FORMATTED).union(_in_parts(huge, template, row_chars))
 
 
 def final_messages(events: Iterable[Event]) -> Iterator[tuple[str, str]]:
@@ -116,30 +117,52 @@ def final_messages(events: Iterable[Event]) -> Iterator[tuple[str, str]]:
             yield role, "".join(chunks)
 
 
-def _first_parts(log: DataFrame) -> DataFrame:
-    """For each ``conv_id``, the first ``part`` in which :func:`final_messages` leaves a message."""
-    kind = F.col("kind")
-    has_text = F.bool_or(kind.isin("message", "regenerate", "delta", "edit"))
-    last_switch = F.max(F.when(kind.isin("message", "regenerate", "delete"), F.struct("seq", "kind")))
-    is_left = has_text & ~last_switch["kind"].eqNullSafe("delete")
-    messages = log.groupBy("conv_id", "part", "turn", "message_id").agg(is_left.alias("is_left"))
-    return messages.where("is_left").groupBy("conv_id").agg(F.min("part").alias("part"))
-
-
-def _render(events: Iterator[Event], template: ChatTemplate) -> Iterator[dict]:
-    first = next(events)
-    begin, messages = template.begin if first.turn is None else "", final_messages(chain([first], events))
-    while True:
-        turns, spans, length = [], [], len(begin)
-        for role, text in messages:
-            opening, body, closing = template.render_turn(role, text)
-            if role == template.trained_role:
-                spans.append({"start": length + len(opening), "end": length + len(opening) + len(body)})
-            turns.append(opening + body + closing)
-            length += len(turns[-1])
-            if length >= ROW_CHARS:
-                break
-        if not turns:
-            return
-        yield {"n_turns": len(turns), "text": begin + "".join(turns), "loss_spans": spans}
-        begin = ""
+def _in_parts(log: DataFrame, template: ChatTemplate, row_chars: int) -> DataFrame:
+    """Format conversations that are too large for one task. A message goes to the part in which its exchange began."""
+
+    def fold(rows: Iterator[tuple]) -> Iterator[dict]:
+        for (conv_id, turn, message_id), own in groupby(rows, itemgetter(0, 1, 2)):
+            for role, text in final_messages(map(Event._make, own)):
+                yield {"conv_id": conv_id, "turn": turn, "message_id": message_id, "role": role, "text": text}
+
+    def render(rows: Iterator[tuple]) -> Iterator[dict]:
+        for (conv_id, part), own in groupby(rows, itemgetter(0, 1)):
+            yield _rendered(conv_id, part, [row[-2:] for row in own], template)
+
+    order, size = ["turn", "message_id"], f"length(text) + {_OVERHEAD}"
+    messages = materialize(_map_sorted(log, ["conv_id", *order], fold, _MESSAGES))
+    measured = accumulate(messages, ["conv_id"], order, {"through": total(size)}).withColumns(
+        {"offset": F.expr(f"through - ({size})"), "is_reply": F.col("role") == template.trained_role}
+    )
+    earlier = {"exchange": peak("if(is_reply, through, 0)", before=True), "previous": peak("offset", before=True)}
+    own_place = "if(is_reply, previous, offset)"
+    part = f"if({own_place} - exchange >= {row_chars}, {own_place}, coalesce(exchange, 0)) div {row_chars} as part"
+    placed = accumulate(materialize(measured.drop("position")), ["conv_id"], order, earlier)
+    parted = placed.selectExpr("conv_id", part, *order, "role", "text")
+    return _map_sorted(parted, ["conv_id", "part"], render, _FORMATTED)
+
+
+def _map_sorted(
+    rows: DataFrame, key: list[str], function: Callable[[Iterator[tuple]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Bring the rows of each ``key`` together, sorted by all columns, and stream them through ``function``."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in text_slices(batches) for row in zip(*batch.to_pydict().values(), strict=True))
+        for some in batched(function(given), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.repartition(*key).sortWithinPartitions(*rows.columns).mapInArrow(apply, schema)
+
+
+def _rendered(conv_id: int | None, part: int, messages: list[tuple[str, str]], template: ChatTemplate) -> dict:
+    pieces, spans = ["" if part else template.begin], []
+    length = len(pieces[0])
+    for role, text in messages:
+        opening, body, closing = template.render_turn(role, text)
+        if role == template.trained_role:
+            spans.append({"start": length + len(opening), "end": length + len(opening) + len(body)})
+        pieces.append(opening + body + closing)
+        length += len(pieces[-1])
+    return {"conv_id": conv_id, "part": part, "n_turns": len(messages), "text": "".join(pieces), "loss_spans": spans}
