@@ -2,36 +2,40 @@
 
 Each stage works on all that the one before it kept, and its result is written as Parquet before the next one
 reads it. So a lost executor repeats little work, and every stage's survivors can be inspected.
+
+Every stage reads whole texts, takes a null text as empty and a null id like any other, and gives an empty table for
+an empty one. All but the last hand on the other columns untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.llm import decontamination, jobs, packing, simhash, toxicity
+from oddsmith.sources.files import matching_names, read_json, write_json
 from oddsmith.workspace import output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the toxicity labels rejects."""
+    """Drop the documents that a model of the toxicity labels rejects. Empty texts and clean repeats stay."""
     return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, docs, sf_dir))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep an importance sample of the documents that resemble those labelled as good."""
+    """Keep an importance sample of the documents like those labelled good. Wordless texts go; repeats stay."""
     return jobs.quality_sample(spark, docs, sf_dir).documents
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of close SimHash fingerprints."""
+    """Keep one document of each group of close SimHash fingerprints: the smallest id, and one of its repeats."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a passage with the benchmark."""
+    """Drop the documents that share a passage with the benchmark. Empty texts stay; repeats share their fate."""
     return decontamination.drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences."""
+    """Tokenise the documents and pack them into sequences. Every row is packed, an empty one as just the end id."""
     return packing.pack_documents(docs)
 
 
@@ -44,10 +48,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``. Each one's result is kept in a folder of its name."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to the ``documents`` in ``sf_dir``. Each one's result is kept in a folder of its name.
+
+    Earlier results in ``out_dir`` are replaced. With ``resume``, the stages that the last run there finished are
+    taken as they are.
+    """
     docs, folder = jobs.read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    progress = f"{folder}/finished_stages.json"
+    finished = read_json(spark, progress) if resume and matching_names(spark, progress) else []
+    write_json(spark, progress, finished)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if name not in finished:
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{folder}/{name}")
+            finished.append(name)
+            write_json(spark, progress, finished)
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
