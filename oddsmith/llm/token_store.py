@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from oddsmith.llm.corpus import text_slices, texts
 from oddsmith.llm.tokens import ENCODE_BYTES, Encoder, share_tokenizer
 from oddsmith.operators.lookups import broadcast_if_small
+from oddsmith.workspace import cores
 
 _TOKENS = "doc_id long, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, first_doc_id long, last_doc_id long, n_docs long, shard_tokens long, shard_start long"
@@ -28,11 +29,13 @@ def write_token_store(
     tokenizer_path: str | None = None,
     stripe_bytes: int = 16 * 1024**2,
     index_stride: int = 1000,
+    docs_per_file: int = 10_000,
 ) -> None:
     """Tokenise every whole text, end it with ``end_id``, and store it under ``path``, which must hold no store yet.
 
     An empty text is just the end id. Null ids come first. Rows with the same id are all stored, in the order
-    of their texts' hashes. The number of files follows Spark's settings for shuffle partitions.
+    of their texts' hashes. There is a file for every ``docs_per_file`` rows, but at least one for every
+    core. An empty table gives an empty store.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -45,7 +48,8 @@ def write_token_store(
             places = {"offset": edges[:-1], "n_tokens": np.diff(edges)}
             yield pa.record_batch({"doc_id": batch["doc_id"], **places, "token_ids": ids})
 
-    ordered = texts(docs).repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
+    files = max(docs.count() // docs_per_file, cores(docs.sparkSession))
+    ordered = texts(docs).repartitionByRange(files, "doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
     layout = {
         "compression": "zstd",
         # File version 0.12 has the second run-length encoding, with delta and patched-base runs.

@@ -26,8 +26,11 @@ from oddsmith.operators.tiles import map_tiles
 from oddsmith.sources.files import read_json, write_json
 from oddsmith.workspace import cores, materialize
 
-# A task holds a shard and a batch of queries with about this many components each.
-SHARD_VALUES = 2**20
+# A task holds a shard and a batch of queries with at most about this many components each. The larger they are,
+# the fewer copies of both are shuffled; but a smaller index is still cut up, so that many tasks can share it.
+SHARD_VALUES = 2**22
+_FEWEST_SHARDS, _FEWEST_ROWS = 8, 1024
+_QUERIES_AT_ONCE = 8192
 
 # The tree of regions is grown on a sample with at most this many components. Every row is indexed all the same.
 SAMPLE_VALUES = 2**22
@@ -63,7 +66,7 @@ class VectorIndex:
         rows = _usable(vectors)
         n_rows, width, longest = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max("length")).first()
         space = Space(width or 1, "f4" if dict(rows.dtypes)["embedding"] == "array<float>" else "f8", longest or 1.0)
-        shard_rows = max(shard_values // space.width, 1)
+        shard_rows = min(max(shard_values // space.width, 1), max(n_rows // _FEWEST_SHARDS, _FEWEST_ROWS))
 
         wanted = min(2 * _SAMPLE_PER_REGION * (n_rows // shard_rows + 1) - 1, sample_values // space.width)
         _, sample = _sample(rows, n_rows, wanted, space.width)
@@ -179,18 +182,19 @@ class VectorIndex:
     def _visit(self, visits: DataFrame, visitors: np.ndarray, k: int, factor: float, keep: list[str]) -> DataFrame:
         """Search the shard of each visit. A shard is copied once for every batch of its region's ``visitors``."""
         space, most = self.space, max(SHARD_VALUES // self.space.width, 1)
-        batch_rows = np.clip(visitors @ self.parts / cores(visits.sparkSession), most / 32, most)
+        batch_rows = np.clip(visitors @ self.parts / cores(visits.sparkSession), _FEWEST_ROWS, most)
         batches = np.ceil(visitors / batch_rows).astype(np.int64)
         tiles = batches * self.parts
         first = _of_region(np.cumsum(tiles) - tiles) + F.col("part") * _of_region(batches)
 
         def search(batch: pa.Table, row: pa.Table) -> Iterator[pa.Table]:
-            shard, queries = Shard.of_row(space, row), _as_matrix(batch["embedding"].combine_chunks(), space.width)
-            ids, floors = batch["query_id"].to_numpy(), batch["floor"].to_numpy()
-            query, place, score = shard.search(ids, queries, floors, k, factor)
-            found = pa.StructArray.from_arrays([shard.ids[place], score], ["vec_id", "score"])
-            lists = as_lists(found, np.bincount(query, minlength=len(batch)))
-            yield batch.select(["query_id", *keep]).add_column(1, "found", lists)
+            shard = Shard.of_row(space, row)
+            for some in batch.to_batches(_QUERIES_AT_ONCE):
+                ids, floors = some["query_id"].to_numpy(), some["floor"].to_numpy()
+                query, place, score = shard.search(ids, _as_matrix(some["embedding"], space.width), floors, k, factor)
+                found = pa.StructArray.from_arrays([shard.ids[place], score], ["vec_id", "score"])
+                lists = as_lists(found, np.bincount(query, minlength=len(some)))
+                yield pa.table(some.select(["query_id", *keep])).add_column(1, "found", lists)
 
         copies = self.shards.where(_of_region(batches) > 0)
         return map_tiles(
