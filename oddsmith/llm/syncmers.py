@@ -24,7 +24,10 @@ _SIDE_BIT = 30
 
 
 def fingerprint_documents(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
-    """Each row's ``doc_id`` and :func:`fingerprint`. It is one pass, without a shuffle."""
+    """Each row's ``doc_id`` and :func:`fingerprint`. It is one pass, without a shuffle.
+
+    Repeated rows and null ids stay as they are, other columns are ignored, and an empty table gives an empty one.
+    """
     return texts(docs).select("doc_id", fingerprint(F.col("text"), k, s).alias("fingerprint"))
 
 

@@ -53,7 +53,8 @@ def write_archives(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response
     and the others revisit it; rows that repeat it exactly are responses too. Null html is empty, a null URL
     is ``NO_URL``, and a null id is the smallest. Characters that a URI can't hold are percent-encoded. The capture
-    time is read from ``time_column``; without one, or where it is null, it is the start of 1970.
+    time is read from ``time_column``; without one, or where it is null, it is the start of 1970. Other columns
+    are ignored, and an empty table gives no records.
 
     Only digests are shuffled to find repeats. Payloads are too only if the list of repeated ones measures large.
     """

@@ -6,6 +6,7 @@ import pytest
 
 from oddsmith.llm import jobs, recurrent, toxicity, toxicity_model
 from oddsmith.llm.toxicity_model import WINDOW_WORDS, Windows
+from oddsmith.llm.word_inputs import WordInputs
 from oddsmith.workspace import small_table
 from tests import brute_force
 from tests.llm.support import ODD_ROWS, documents, ordered, peak_bytes, prose, surviving
@@ -60,6 +61,41 @@ def test_one_insult_anywhere_counts_and_odd_rows_are_clean(spark, model):
     assert "Exchange" not in plan_of(scores)
 
 
+def plain_logit(weights, vectors, n_words):
+    """One window, word by word and direction by direction."""
+    states = []
+    for direction, seen in enumerate((vectors, vectors[::-1])):
+        state, own = np.zeros(toxicity_model.UNITS), []
+        for vector in seen:
+            driven = np.split(weights["from_input"][direction] @ vector + weights["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(weights["from_state"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
+            own.append(state := update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2]))
+        states.append(own[::-1] if direction else own)
+    states = np.hstack(states)[:n_words]
+    attention = np.exp(states @ weights["attention"])
+    return attention / attention.sum() @ states @ weights["output"] + weights["output_bias"][0]
+
+
+@pytest.mark.parametrize("text", ["ka lo", f"{prose(1, 70)} {INSULTS[2]} {prose(2, 99)}", prose(3, 700)], ids=len)
+def test_scores_equal_a_plain_pass_over_all_windows(model, text):
+    alone = (Windows.of(pa.array([word])).vocabulary for word in text.split())
+    vectors = np.array([WordInputs.of(word, model.lexicon).vectors(model.weights)[0] for word in alone])
+    last = max(len(vectors) - WINDOW_WORDS, 0)
+    windows = [vectors[start:][:WINDOW_WORDS] for start in (*range(0, last, toxicity_model.STRIDE_WORDS), last)]
+    logits = [plain_logit(model.weights, np.pad(it, ((0, WINDOW_WORDS - len(it)), (0, 0))), len(it)) for it in windows]
+    expected = sum(1 / (1 + np.exp(-logit)) for logit in sorted(logits)[-toxicity_model.POOLED_WINDOWS :])
+    density = expected / min(len(windows), toxicity_model.DILUTING_WINDOWS) ** 0.5
+    margin = model.head @ [max(logits), expected, density, 1]
+    assert model.score(pa.array([text]))[0] == pytest.approx(1 / (1 + np.exp(-margin)), rel=1e-3)
+
+
+def test_without_its_learned_embeddings_the_network_sees_no_insult(model):
+    blind = model.from_arrays(model.as_arrays() | model.lexicon.empty_embeddings())
+    rude, polite = blind.score(pa.array([f"ka {INSULTS[0]} lo", "ka mi lo"]))
+    assert rude == pytest.approx(polite)
+
+
 def test_scoring_in_blocks_changes_no_score_and_bounds_the_vocabulary(model, monkeypatch):
     encoded_file = random.Random(1).randbytes(500_000).hex()
     batch = pa.array(["", f"{prose(1, 9000)} {INSULTS[0]} {prose(2, 9000)}", "", encoded_file, "ka", ""])
