@@ -26,6 +26,8 @@ _CODES_AT_ONCE = 2**21
 _STEPS, _BATCH_PER_CLASS, _RATE = 300, 48, 0.03
 _DISGUISED_SHARE, _GRAFTED_SHARE = 0.25, 0.75
 _DECAY, _EMBEDDING_DECAY, _HEAD_DECAY = 0.03, 0.1, 0.05
+# Without these, the penalty for a handful of examples would zero the network before the embeddings leave zero.
+_IMAGINED_TEXTS = 20
 
 
 @dataclass(frozen=True)
@@ -95,8 +97,8 @@ def train(texts: Sequence[str], labels: Sequence[int], toxic_share: float, seed:
     """Fit the model to a sample of texts. ``toxic_share`` is the rate in the rows that it was drawn from.
 
     A label speaks of a whole text, so the network learns from each text's most suspicious windows. A text's own
-    words would always look like evidence for its label, so the sample is dealt into folds, and each is judged by the
-    evidence of the others. The head is fitted on the scores of all windows.
+    words would always look like evidence for its label, so the sample is dealt into folds, and a word counts double
+    if the other folds alone suspect it too. The head is fitted on the scores of all windows.
     """
     chance = np.random.default_rng(seed)
     # An empty text is clean. One for each fold also means that no fold is without texts.
@@ -108,7 +110,7 @@ def train(texts: Sequence[str], labels: Sequence[int], toxic_share: float, seed:
 
     parts, suspicions, words, is_toxic, n_words = [], [], [], [], 0
     for (windows, fold_labels), own, others in zip(folds, inputs, without_fold, strict=True):
-        suspicion = np.append(others.of_words(windows.vocabulary) ** 4, 0)
+        suspicion = np.append(others.of_words(windows.vocabulary) + evidence.of_words(windows.vocabulary), 0) ** 2
         by_window = suspicion[windows.words].sum(axis=1)
         chosen, _ = _highest(by_window + 1e-12 * chance.random(len(by_window)), windows.text)
         used, renumbered = np.unique(np.append(-1, windows.words[chosen]), return_inverse=True)
@@ -201,7 +203,8 @@ def _fit_network(
     chance: np.random.Generator,
 ) -> None:
     """Minimise the log loss in place. The fewer toxic texts there are, the stronger is the penalty."""
-    decay = dict.fromkeys(weights, _DECAY / n_toxic) | {"embeddings": _EMBEDDING_DECAY / n_toxic}
+    scarcity = 1 / (n_toxic + _IMAGINED_TEXTS)
+    decay = dict.fromkeys(weights, _DECAY * scarcity) | {"embeddings": _EMBEDDING_DECAY * scarcity}
     optimiser, targets = recurrent.Adam(weights), np.repeat(np.float32([0, 1]), _BATCH_PER_CLASS)
     for step, batch in enumerate(batches):
         is_word = batch >= 0
