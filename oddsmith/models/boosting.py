@@ -2,7 +2,7 @@
 
 Each feature is cut into bins once, and a row is cached as one byte for each. A pass over all rows then sums the
 residuals and curvatures by node, feature and bin, which is enough to split a whole level of a tree and to value
-its children. What reaches the driver depends on the number of bins, never on the number of rows.
+its children. What a pass brings back depends on the number of bins, never on the number of rows.
 """
 
 import math

@@ -19,6 +19,7 @@ from oddsmith.operators.training_sets import SCORED_KEY, TrainingSet, matchup_ex
 from oddsmith.plans.training import training_set
 from oddsmith.schemas import MATCHUP_KEY, MODEL_FEATURES
 from oddsmith.sources.csv_files import write_csv
+from oddsmith.sources.files import unused_path
 from oddsmith.sources.tables import read_table
 from oddsmith.workspace import concurrently, materialize, output_folder, small_table
 
@@ -101,13 +102,15 @@ def boosted_tree_export(
 
     A row starts at node 1 of every tree, and goes from node n to 2n if its standardised feature is at most the
     threshold, else to 2n + 1. Its log odds are ``base_score`` plus a tenth of each leaf's ``value``. The table
-    ``boosted_trees`` also has each feature's name, mean and scale. Without wins and losses there are no trees.
+    ``boosted_trees``, numbered on a rerun, also has each feature's name, mean and scale. Without wins and losses
+    there are no trees.
     """
-    data, path = training_set(spark, data_dir, split).stored(), f"{output_folder(spark, out_dir)}/boosted_trees"
+    data = training_set(spark, data_dir, split).stored()
+    path = unused_path(spark, f"{output_folder(spark, out_dir)}/boosted_trees")
     model = BoostedTrees(0.0, RATE, []) if data.is_empty else BoostedTrees.fit(data.train, trees)
     described = zip(range(len(MODEL_FEATURES)), data.scaler.names, data.scaler.means, data.scaler.scales)
     features = small_table(spark, described, "feature_pos int, feature string, mean double, scale double")
-    model.nodes(spark).join(features, "feature_pos", "left").coalesce(1).write.mode("overwrite").parquet(path)
+    model.nodes(spark).join(features, "feature_pos", "left").coalesce(1).write.parquet(path)
     shown = ("tree_no", "node", "feature_pos", "threshold", "n_rows", "value", "base_score")
     return spark.read.parquet(path).select(*shown)
 
@@ -198,10 +201,10 @@ def split_sensitivity(
     """Show how much of the win model's reported quality is the luck of the split, by retraining it under several.
 
     Each run scales, fits and weighs on its own train rows, and is skipped if they lack wins or losses. Its scores
-    are written under ``split_scores``. ``n_shared_games`` counts the games with a row on both sides, whose test
-    row the model has in effect seen.
+    are written under ``split_scores``, numbered on a rerun. ``n_shared_games`` counts the games with a row on both
+    sides, whose test row the model has in effect seen.
     """
-    out_dir, trainers = output_folder(spark, out_dir), trainers_for(members)
+    folder, trainers = unused_path(spark, f"{output_folder(spark, out_dir)}/split_scores"), trainers_for(members)
     examples = materialize(matchup_examples(read_table(spark, data_dir, "game_log")))
     nothing = small_table(spark, [], _SENSITIVITY)
 
@@ -209,8 +212,8 @@ def split_sensitivity(
         data = TrainingSet.standardise(split.apply(examples))
         if not data.has_both_labels():
             return nothing
-        path = f"{out_dir}/split_scores/unit={split.unit}/test_share={split.test_share}/seed={split.seed}"
-        WinModel.train(data, trainers)[1].write.mode("overwrite").parquet(path)
+        path = f"{folder}/unit={split.unit}/test_share={split.test_share}/seed={split.seed}"
+        WinModel.train(data, trainers)[1].write.parquet(path)
         scored = spark.read.parquet(path)
         sides = scored.groupBy("game_id").agg(F.expr("any(split = 'train') and any(split = 'test') as is_shared"))
         return metrics.evaluation(scored).selectExpr(

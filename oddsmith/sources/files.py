@@ -4,6 +4,7 @@ A folder counts as written only once it holds the ``_SUCCESS`` marker, which is
 stopped job left behind has none and is ignored.
 """
 
+import itertools
 import json
 import uuid
 from collections.abc import Iterator, Sequence
@@ -74,6 +75,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, pattern)]
 
 
+def unused_path(spark: SparkSession, path: str) -> str:
+    """``path``, or else the first free one of ``path-2``, ``path-3`` and so on. An earlier run's files stay."""
+    system, _ = _locate(spark, path)
+    candidates = itertools.chain([path], (f"{path}-{number}" for number in itertools.count(2)))
+    return next(it for it in candidates if not system.exists(_locate(spark, it)[1]))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder, unless it is there already."""
     system, location = _locate(spark, folder)
