@@ -10,7 +10,7 @@ an empty one. All but the last hand on the other columns untouched, whatever the
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.llm import decontamination, jobs, packing, simhash, toxicity
-from oddsmith.sources.files import matching_names, read_json, write_json
+from oddsmith.sources import files
 from oddsmith.workspace import output_folder
 
 
@@ -51,17 +51,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``. Each one's result is kept in a folder of its name.
 
-    Earlier results in ``out_dir`` are replaced. With ``resume``, the stages that the last run there finished are
-    taken as they are.
+    Earlier results in ``out_dir`` stay, and a new one gets a number after its name. ``finished_stages.json`` tells
+    the folders of the last run. With ``resume``, the stages that it finished are taken as they are.
     """
     docs, folder = jobs.read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
     progress = f"{folder}/finished_stages.json"
-    finished = read_json(spark, progress) if resume and matching_names(spark, progress) else []
-    write_json(spark, progress, finished)
+    finished = files.read_json(spark, progress) if resume and files.matching_names(spark, progress) else {}
+    files.write_json(spark, progress, finished)
     for name, stage in STAGES:
         if name not in finished:
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{folder}/{name}")
-            finished.append(name)
-            write_json(spark, progress, finished)
-        docs = spark.read.parquet(f"{folder}/{name}")
+            finished[name] = files.unused_path(spark, f"{folder}/{name}")
+            stage(spark, docs, sf_dir).write.parquet(finished[name])
+            files.write_json(spark, progress, finished)
+        docs = spark.read.parquet(finished[name])
     return docs

@@ -23,6 +23,7 @@ from oddsmith.llm.corpus import small_batches
 from oddsmith.llm.token_links import pair_counts, score_links
 from oddsmith.llm.toxicity_model import ToxicityModel
 from oddsmith.llm.vector_search import VectorIndex
+from oddsmith.sources.files import unused_path
 from oddsmith.workspace import output_folder
 
 
@@ -115,13 +116,15 @@ def tokenizer_alignment(
     """Align two tokenizers on every document, and say how usual its links are in the whole corpus.
 
     Writes the ``aligned_tokens``, these ``link_scores``, and the ``token_pairs``, whose best rows map one vocabulary
-    onto the other. ``groups_sha256`` identifies a document's alignment, and is empty if it has no tokens.
+    onto the other; a rerun numbers its folders. ``groups_sha256`` identifies a document's alignment, and is empty if
+    it has no tokens.
     """
     folder, tokenizers = output_folder(spark, out_dir), alignment.TokenizerPair.read(a_path, b_path)
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}", mode="overwrite", compression="zstd")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        path = unused_path(spark, f"{folder}/{name}")
+        rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
 
     docs = read_corpus_table(spark, data_dir, "documents")
     digest = _groups_digest(max(len(tokenizers.a_spellings), len(tokenizers.b_spellings)))
