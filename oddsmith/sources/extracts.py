@@ -41,7 +41,7 @@ def parse_extract_files(listed: DataFrame, folder: str) -> DataFrame:
     blocks = lines.groupBy("file", "block").agg(F.count("*").alias("size"), F.min("place").alias("first"))
     shift = "sum(size) over (partition by file order by block) - size - first as shift"
     shifted = look_up(lines, blocks.selectExpr("file", "block", shift), ["file", "block"], ["place"])
-    numbered = shifted.selectExpr("file", "place + shift as offset", "line")
+    numbered = shifted.selectExpr("file", "int(place + shift) as offset", "line")
 
     headers = listed.withColumn("file", F.xxhash64("path")).join(numbered.where("offset = 0"), "file")
     layouts = _with_layout(headers, F.col("line")).select("file", *_ORIGIN, "path", "width", "places")

@@ -111,6 +111,7 @@ def test_a_large_extract_is_read_by_several_tasks_and_keeps_its_line_numbers(spa
     result = history.union_game_logs(session, "no tables", str(tmp_path), archive_dir=folder)
 
     assert_same_rows(rows_of(result), list(brute_force.extract_lines(extracts)))
+    assert result.dtypes == history.union_game_logs(spark, small_dir).dtypes
     reported = [row for row in read_report(tmp_path / "malformed_lines") if "/extract_id=0," in row["path"]]
     unclosed = [number for number, line in enumerate(large.split("\r\n"), 1) if line.endswith("never closed")]
     assert sorted(int(row["line_no"]) for row in reported if row["reason"] == "unclosed_quote") == unclosed
