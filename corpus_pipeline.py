@@ -10,32 +10,38 @@ an empty one. All but the last hand on the other columns untouched, whatever the
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.llm import decontamination, jobs, packing, simhash, toxicity
+from oddsmith.llm.corpus import prefer_small_batches
 from oddsmith.sources import files
 from oddsmith.workspace import output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the toxicity labels rejects. Empty texts and clean repeats stay."""
+    prefer_small_batches(spark)
     return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, docs, sf_dir))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep an importance sample of the documents like those labelled good. Wordless texts go; repeats stay."""
+    prefer_small_batches(spark)
     return jobs.quality_sample(spark, docs, sf_dir).documents
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of close SimHash fingerprints: the smallest id, and one of its repeats."""
+    prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share a passage with the benchmark. Empty texts stay; repeats share their fate."""
+    prefer_small_batches(spark)
     return decontamination.drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences. Every row is packed, an empty one as just the end id."""
+    prefer_small_batches(spark)
     return packing.pack_documents(docs)
 
 

@@ -5,6 +5,8 @@ U+FFFD. Ids may be null or repeated. No other column is read, so its name can't
 and filters hand it on untouched.
 """
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
@@ -53,17 +55,29 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(as_lookup(keys), "key", "left_anti").select("row.*")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give the session :func:`small_batches` from now on, unless it has chosen its own sizes.
+
+    This is for results that the caller computes later. Spark's default sizes suit short rows, not documents.
+    """
+    for name, value in _SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, str(value)))
+
+
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """While this is open, rows are read and sent to Python in small batches. Each is held several times over."""
-    before = {name: spark.conf.get(name) for name in _SMALL_BATCHES}
+    before = {name: spark.conf.get(name, None) for name in _SMALL_BATCHES}
     try:
         for name, value in _SMALL_BATCHES.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def slice_bounds(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
@@ -77,6 +91,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) ->
     for batch in batches:
         for start, end in slice_bounds(pc.binary_length(batch["text"]).to_numpy(), budget):
             yield batch.slice(start, end - start)
+    _release_free_memory()
 
 
 def text_score(score: Callable[[pa.Array], np.ndarray], budget: int = SLICE_BYTES) -> Column:
@@ -98,3 +113,10 @@ def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut flat values into lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+
+
+def _release_free_memory() -> None:
+    """A worker process outlives its task, and would otherwise stay as large as its largest task made it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
