@@ -100,6 +100,27 @@ def test_intake_accounts_for_every_file_once_despite_stops(spark, bodies, tmp_pa
             assert_same_rows(rows_of(spark.read.parquet(f"{folder}/{name}.parquet")), rows)
 
 
+def test_the_ledger_describes_the_stored_body_when_a_later_file_reuses_an_id(spark, tmp_path):
+    data_dir, out_dir = str(tmp_path), str(tmp_path / "out")
+    os.makedirs(landing.landing_folder(data_dir, "odds_polls"))
+    # Made-up alias files, two of them deliberately cut off.
+    first, later = {1: '{"Owls": "OW', 2: '{"Elks": "ELK"}'}, {1: '{"Owls": "OWL"}', 2: "{", 3: "{}"}
+    for number, delivery in enumerate((first, later)):
+        folder = tmp_path / "landing" / "alias_files" / str(number)
+        folder.mkdir(parents=True)
+        for file_id, body in delivery.items():
+            (folder / f"{file_id}.json").write_text(body)
+        ledger = stream_file_intake(spark, data_dir, out_dir)
+
+    stored = dict(spark.read.parquet(f"{out_dir}/alias_files.parquet").collect())
+    statuses = {1: "unreadable", 2: "loaded", 3: "loaded"}
+    described = [(key, hashlib.sha256(stored[key].encode()).hexdigest(), status) for key, status in statuses.items()]
+    assert stored == later | first
+    assert sorted(ledger.select("file_id", "sha256", "status").collect()) == described
+    rejected = KeyedTable(spark, f"{out_dir}/rejected_files", ["file_id", "kind"]).read()
+    assert rejected.select("file_id", "body").collect() == [(1, first[1])]
+
+
 def test_a_large_extract_is_read_by_several_tasks_and_keeps_its_line_numbers(spark, small_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
