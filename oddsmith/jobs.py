@@ -10,6 +10,7 @@ from oddsmith.plans import (
     backfill,
     betting,
     daily,
+    explanations,
     features,
     forecasts,
     history,
@@ -30,8 +31,8 @@ from oddsmith.streaming import intake as file_streams
 from oddsmith.streaming import odds as odds_streams
 
 _MODULES = (
-    daily, serving, history, backfill, features, names, odds, training, models, pipelines, forecasts, betting, replay,
-    daily_stream, file_streams, form_streams, game_streams, odds_streams, bet_streams, forecast_streams,
+    daily, serving, history, backfill, features, names, odds, training, models, explanations, pipelines, forecasts,
+    betting, replay, daily_stream, file_streams, form_streams, game_streams, odds_streams, bet_streams, forecast_streams,
 )
 
 

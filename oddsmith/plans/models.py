@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.models import studies
-from oddsmith.models.boosting import RATE, TREES, BoostedTrees
+from oddsmith.models.boosting import TREES, BoostedTrees
+from oddsmith.models.exported_trees import ExportedTrees
 from oddsmith.models.knn import NEIGHBOURS, NeighbourModel
 from oddsmith.models.logistic import LogisticModel
 from oddsmith.models.margin import MarginModel
@@ -105,12 +106,8 @@ def boosted_tree_export(
     ``boosted_trees``, numbered on a rerun, also has each feature's name, mean and scale. Without wins and losses
     there are no trees.
     """
-    data = training_set(spark, data_dir, split).stored()
     path = unused_path(spark, f"{output_folder(spark, out_dir)}/boosted_trees")
-    model = BoostedTrees(0.0, RATE, []) if data.is_empty else BoostedTrees.fit(data.train, trees)
-    described = zip(range(len(MODEL_FEATURES)), data.scaler.names, data.scaler.means, data.scaler.scales)
-    features = small_table(spark, described, "feature_pos int, feature string, mean double, scale double")
-    model.nodes(spark).join(features, "feature_pos", "left").coalesce(1).write.parquet(path)
+    ExportedTrees.fit(training_set(spark, data_dir, split), trees).write(spark, path)
     shown = ("tree_no", "node", "feature_pos", "threshold", "n_rows", "value", "base_score")
     return spark.read.parquet(path).select(*shown)
 
