@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -21,6 +22,7 @@ ENCODE_BYTES = 4 * SLICE_BYTES
 
 _WORDS_PER_CALL = 256
 _REMEMBERED_BYTES = 16 * 1024**2
+_PUNCTUATION = b".,;:!?"
 
 
 def tokenizer_file(path: str | None, default_name: str) -> Path:
@@ -38,17 +40,18 @@ class WordCache:
     """Turns texts into lists of numbers word by word, asking ``compute`` only for the words that are new to it.
 
     A word takes the white space before it along. Words met earliest are the most frequent, so those are remembered.
+    Any of the ASCII ``marks`` also ends a word if it follows a letter, so that the word is known whatever comes next.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._compute = compute
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], marks: bytes = b"") -> None:
+        self._compute, self._marks = compute, marks
         self._words, self._lists = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def convert(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts, none of them null, one after another, and where those of each text end."""
         data, bounds = _raw(texts.cast(pa.large_string()))
         is_cut = _between_words(data)
-        is_cut[bounds] = True
+        is_cut[bounds] = is_cut[_marks_after_letters(data, self._marks)] = True
         cuts = np.flatnonzero(is_cut)
         by_word = self._look_up(_cut(data, cuts))
         return by_word.values.to_numpy(), by_word.offsets.to_numpy()[cuts.searchsorted(bounds[1:])]
@@ -68,9 +71,9 @@ class WordCache:
 class Encoder:
     """Gives exactly the library's ids, without special tokens, but asks it only once for each distinct word.
 
-    That holds for plain byte-level tokenizers, in which no token reaches from a word into the white space
-    after it; ``token_bytes`` are their :func:`token_sizes`. Any other tokenizer is given whole texts. With
-    ``spell_special_tokens``, their strings in a text are encoded like any other text.
+    That holds for plain byte-level tokenizers, in which no token reaches from a word into the white space or
+    punctuation after it; ``token_bytes`` are their :func:`token_sizes`. Any other tokenizer is given whole texts.
+    With ``spell_special_tokens``, their strings in a text are encoded like any other text.
     """
 
     def __init__(self, definition: str, token_bytes: np.ndarray | None, spell_special_tokens: bool = False) -> None:
@@ -81,7 +84,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = spell_special_tokens
         self._token_bytes = token_bytes
-        self._cache = WordCache(self.encode_words)
+        in_added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._cache = WordCache(self.encode_words, _PUNCTUATION.translate(None, in_added.encode()))
 
     @classmethod
     def on_worker(cls, shared: Broadcast) -> "Encoder":
@@ -139,6 +143,15 @@ def _between_words(data: np.ndarray) -> np.ndarray:
     return is_cut & np.append((data == 0x20) | (data == 0x0A), False)
 
 
+def _marks_after_letters(data: np.ndarray, marks: bytes) -> np.ndarray:
+    """The offsets at which one of the ``marks`` follows an ASCII letter."""
+    if not marks:
+        return np.empty(0, np.int64)
+    before = np.flatnonzero(reduce(np.logical_or, (data[1:] == mark for mark in marks)))
+    lowered = data[before] | 0x20
+    return before[(lowered >= ord("a")) & (lowered <= ord("z"))] + 1
+
+
 def _raw(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings together, and the offsets at which they begin and end."""
     _, offsets, data = strings.buffers()

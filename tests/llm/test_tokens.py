@@ -16,6 +16,7 @@ from tests.llm.support import ODD_ROWS, documents, ordered, prose
 from tests.support import plan_of
 
 PIECES = [*" \n\t\r \u0085 　\x1f\x00aZé中9.'", "  ", "'s", "the", "<|endoftext|>", "\N{GRINNING FACE}"]
+PIECES += [*",;:!?@[`{", "'re", "'r", "..."]
 
 
 @pytest.fixture(scope="module", params=[DEFAULT_TOKENIZER, "word_bpe_49k.json"])
@@ -32,6 +33,16 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(both, batch):
     assert encoder.encode(pa.array(["sliced off", *batch])[1:], end_id=2).to_pylist() == expected
 
 
+@pytest.mark.parametrize("added", [[], ["<tool:call>", "e.g."]])
+def test_punctuation_ends_a_word_unless_an_added_token_holds_it(added):
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
+    tokenizer.add_tokens(added)
+    encoder = Encoder(tokenizer.to_str(), token_sizes(json.loads(tokenizer.to_str())))
+    batch = ['Yes, yes. Yes?!" it\'s: so;so', "", ", a", "See e.g. <tool:call>, or x", ".5 a...b"]
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in batch]
+    assert encoder.encode(pa.array(batch), end_id=2).to_pylist() == expected
+
+
 def test_the_store_gives_back_every_id_in_document_order(spark, tmp_path, encode, request):
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
