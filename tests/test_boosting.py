@@ -92,3 +92,20 @@ def test_rows_that_cannot_be_parted_get_their_win_rate(spark, tmp_path, labels,
     BoostedTrees.fit(rows, trees=2).save(spark, str(tmp_path))
     scored = BoostedTrees.load(spark, str(tmp_path)).predict(rows, ["game_id"])
     assert columns_of(scored, "game_id")["probability"] == pytest.approx([chance] * 4)
+
+
+def test_only_the_smaller_of_two_siblings_is_summed(spark, monkeypatch):
+    features = np.random.default_rng(1).normal(size=(900, 5)).round(1)
+    labels = (features.sum(axis=1) > 0).astype(int)
+    summed, add_up = [], boosting.Blocks.sum
+
+    def counted(blocks, statistic, shape):
+        sums = add_up(blocks, statistic, shape)
+        if len(shape) == 4:
+            summed.append(sums[:, 0, 0].sum())
+        return sums
+
+    monkeypatch.setattr(boosting.Blocks, "sum", counted)
+    model = BoostedTrees.fit(examples(spark, features, labels.tolist()), trees=1)
+    assert summed[0] == 900 and len(summed) == 3 and max(summed[1:]) <= 450
+    assert replay(rows_of(model.nodes(spark)), features, labels) > 0.99
