@@ -44,6 +44,18 @@ def test_sums_over_many_partitions_go_through_a_tree(spark, monkeypatch):
     assert not packed.rows.is_cached
 
 
+def test_models_share_a_hessian_only_if_they_agree_on_every_row():
+    inputs = np.random.default_rng(9).normal(size=(200, 3))
+    margins = inputs[:, 0] + np.array([[0], [0.05], [1], [0], [0.01]])
+    margins[3, -1] += 5
+    shared = list(logistic._hessians(inputs, margins))
+    assert sorted(alike.tolist() for alike, _ in shared) == [[0, 1, 4], [2], [3]]
+    for alike, hessian in shared:
+        for chances in 1 / (1 + np.exp(-margins[alike])):
+            own = inputs.T * (chances * (1 - chances)) @ inputs
+            assert np.linalg.eigvals(np.linalg.solve(hessian, own)) == pytest.approx(1, abs=0.1)
+
+
 def test_logistic_path_reaches_the_optimum_at_every_strength(spark, small_dir, small_set):
     features, labels, train = small_set
     expected = []
