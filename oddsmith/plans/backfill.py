@@ -45,8 +45,8 @@ def history_backfill(
         if not store.exists():
             store.create(game_log_since(spark, data_dir, start_date))
         if not features.exists():
-            old = pregame_form(clean_games(store.read()))
-            features.overwrite(old.selectExpr("*", "false as is_new", "double(null) as shift"))
+            old = pregame_form(clean_games(store.read()), by_season=True)
+            features.overwrite(old.selectExpr("*", "false as is_new", "double(null) as shift"), gathered=True)
 
     def read_archive() -> DataFrame:
         games = archived_games(spark, data_dir, out_dir, start_date, archive_dir)
@@ -58,7 +58,8 @@ def history_backfill(
     if not added.isEmpty():
         touched = distinct_keys(in_regular_season(added), TEAM_SEASON)
         stored = store.read(row.season for row in touched.select("season").distinct().collect())
-        features.upsert(_restated(materialize(restrict(in_regular_season(stored.union(added)), touched))))
+        changed = materialize(restrict(in_regular_season(stored.union(added)), touched))
+        features.upsert(_restated(changed), gathered=True)
         store.apply(Changes(added, added.limit(0)))
     return _report(store.read(), features.read())
 
@@ -66,10 +67,14 @@ def history_backfill(
 def _restated(log: DataFrame) -> DataFrame:
     """The features of whole team seasons. A row ``is_new``, or has a ``shift`` if it rests on added games."""
     rows = log.drop("season_type", "season")
-    old = pregame_form(clean_games(rows.where(f"not {_IS_ADDED}"))).select(*SIDE_KEY, F.struct("n_prior", *FORM))
+    old = pregame_form(clean_games(rows.where(f"not {_IS_ADDED}")))
     new = pregame_form(clean_games(rows))
+    # One shuffle both gathers the seasons and puts each old row before its new version.
+    both = old.withColumn("version", F.lit(0)).union(new.withColumn("version", F.lit(1)))
+    before = f"lag(struct(n_prior, {', '.join(FORM)})) over (partition by season, team_id, game_id order by version)"
+    paired = both.repartitionByRange(*TEAM_SEASON, "game_id").selectExpr("*", f"{before} as old")
     shift = f"greatest({', '.join(f'abs({name} - old.{name})' for name in FORM)})"
-    return new.join(old.toDF(*SIDE_KEY, "old"), list(SIDE_KEY), "left").selectExpr(
+    return paired.where("version = 1").selectExpr(
         *new.columns, "old is null as is_new", f"if(n_prior <> old.n_prior, {shift}, null) as shift"
     )
 
