@@ -44,6 +44,20 @@ def test_sums_over_many_partitions_go_through_a_tree(spark, monkeypatch):
     assert not packed.rows.is_cached
 
 
+def test_large_sums_are_added_a_few_at_a_time(spark, monkeypatch):
+    rows, size = examples(spark, np.ones((18, 1)), np.arange(18)).repartition(9), 600_000
+    received, to_arrow = [], type(rows).toArrow
+
+    def counted(frame):
+        received.append(len(table := to_arrow(frame)))
+        return table
+
+    monkeypatch.setattr(type(rows), "toArrow", counted)
+    with blocks.cached_blocks(rows, ["label"]) as packed:
+        assert (packed.sum(lambda block: np.full(size, block[:, 0].sum()), [size]) == 153).all()
+    assert received == [3]
+
+
 def test_models_share_a_hessian_only_if_they_agree_on_every_row():
     inputs = np.random.default_rng(9).normal(size=(200, 3))
     margins = inputs[:, 0] + np.array([[0], [0.05], [1], [0], [0.01]])
