@@ -47,7 +47,9 @@ def kernel_matrix(rows: DataFrame, key: Sequence[str], anchors: DataFrame, width
     if n_anchors <= ANCHOR_BLOCK:
         few = materialize(anchors.selectExpr("collect_list(struct(anchor_id, features as anchor)) as anchors"))
         length = few.selectExpr("array_size(get(anchors, 0).anchor)").first()[0] or 0
-        square = " + ".join(["0D", *(f"pow(features[{i}] - anchor[{i}], 2)" for i in range(length))])
+        # Spark computes each repeated gap in a small method. With pow, the sum is one method too long to be compiled.
+        gaps = (f"(features[{i}] - anchor[{i}])" for i in range(length))
+        square = " + ".join(["0D", *(f"{gap} * {gap}" for gap in gaps)])
         paired = rows.withColumn("anchors", few.scalar()).selectExpr(*key, "features", "inline(anchors)")
         return paired.selectExpr(*key, "anchor_id", f"exp(-({square}) / {literal(width)}) as kernel")
 
