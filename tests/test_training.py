@@ -2,6 +2,7 @@ import json
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from oddsmith.operators import splitting
 from oddsmith.operators.scaling import Scaler, degree_two_names, degree_two_terms
 from oddsmith.plans import features_sql, training
 from oddsmith.schemas import FORM, MODEL_FEATURES
-from tests.support import run_sql
+from tests.support import land, run_sql, side
 
 
 def held_out(rows, **options):
@@ -75,3 +76,10 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, medium_dir):
             assert np.isclose(values, cut, rtol=1e-12, atol=1e-12).any()
             assert (values < cut - 1e-9).sum() <= (share + 0.003) * n_rows + 1
             assert (values <= cut + 1e-9).sum() >= (share - 0.003) * n_rows - 1
+
+
+def test_training_sets_are_compressed_with_zstd(spark, tmp_path):
+    log = [side(game, team, pts=float(game * team)) for game in range(1, 9) for team in (1, 2)]
+    assert training.training_table(spark, land(tmp_path / "in", game_log=log), str(tmp_path)).count() == 14
+    footers = [pq.read_metadata(path) for path in tmp_path.glob("training_set/*/*.parquet")]
+    assert {it.row_group(0).column(0).compression for it in footers if it.num_rows} == {"ZSTD"}
