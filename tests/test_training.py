@@ -10,7 +10,7 @@ from oddsmith.operators import splitting
 from oddsmith.operators.scaling import Scaler, degree_two_names, degree_two_terms
 from oddsmith.plans import features_sql, training
 from oddsmith.schemas import FORM, MODEL_FEATURES
-from tests.support import land, run_sql, side
+from tests.support import land, plan_of, run_sql, side
 
 
 def held_out(rows, **options):
@@ -50,6 +50,14 @@ def test_scaler_learns_from_train_rows_and_ignores_rounding_noise(spark):
     assert Scaler.fit(rows.where("split = 'test'"), "abc") is None
 
 
+def test_whole_rows_are_scaled_without_a_lambda_and_to_the_same_values(spark):
+    scaler = Scaler("ab", [0.1, -3.0], [0.7, 1e-3])
+    rows = spark.createDataFrame([([0.3, 5.0],), ([None, 1.0],), ([2.0],), (None,)], "features array<double>")
+    scaled = scaler.apply(rows)
+    assert scaled.collect() == rows.select(scaler.scaled(F.col("features"))).collect()
+    assert "THEN array(" in plan_of(scaled)
+
+
 def test_degree_two_terms_line_up_with_their_names():
     terms = dict(zip(degree_two_names("xyz"), degree_two_terms(np.array([[2.0, 3.0, 5.0]]))[0], strict=True))
     assert terms == {"x": 2, "y": 3, "z": 5, "x*x": 4, "x*y": 6, "x*z": 10, "y*y": 9, "y*z": 15, "z*z": 25}
