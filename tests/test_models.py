@@ -233,3 +233,18 @@ def test_models_hold_their_own_against_the_better_record(scored, record_auc, nam
     assert ((probability >= 0) & (probability <= 1) & (result["prediction"] == (probability > 0.5))).all()
     assert brute_force.auc(probability[test], labels[test]) > record_auc - 0.01
     assert np.square(probability - labels)[test].mean() < 0.23
+
+
+def test_a_pass_hands_its_blocks_over_one_at_a_time(spark, monkeypatch):
+    rows, decode = spark.range(0, 6000, 1, 1).selectExpr("1 as label", "array_repeat(1D, 49) features"), blocks._decode
+    monkeypatch.setattr(blocks, "_decode", lambda batches, *dtype: decode((it[:1] for it in batches), *dtype))
+    with blocks.cached_blocks(rows, ["label"]) as packed:
+        assert packed.sum(len, [1]).tolist() == [6000]
+    assert spark.sparkContext.getLocalProperty("spark.sql.execution.arrow.maxRecordsPerBatch") is None
+
+
+def test_hidden_units_are_tanh_also_far_from_zero():
+    inputs = np.array([[-1e6, -30, -1, -1e-9, 0, 0.3, 5, 400, 1e6]])
+    with np.errstate(over="raise"):
+        _, hidden, _ = NetworkModel([1, 1, 1], np.array([1, 0.5, 1, 0]))._forward(inputs)
+    assert hidden == pytest.approx(np.tanh(inputs + 0.5), abs=1e-15)
