@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
-from oddsmith.models import boosting
+from oddsmith.models import boosting, trees
 from oddsmith.models.boosting import BoostedTrees
 from oddsmith.plans import models, models_sql, training, training_sql
 from oddsmith.schemas import MATCHUP_KEY
@@ -109,3 +110,19 @@ def test_only_the_smaller_of_two_siblings_is_summed(spark, monkeypatch):
     model = BoostedTrees.fit(examples(spark, features, labels.tolist()), trees=1)
     assert summed[0] == 900 and len(summed) == 3 and max(summed[1:]) <= 450
     assert replay(rows_of(model.nodes(spark)), features, labels) > 0.99
+
+
+def test_large_sets_are_binned_and_get_the_trees_of_spark_ml(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(2)
+    values = random.normal(size=(3, 3000))
+    features = np.column_stack([values[0], values[1].round(), values[2].clip(0), np.ones(3000)])
+    rows = examples(spark, features, (values.sum(axis=0) > random.normal(0, 3, 3000)).astype(int).tolist())
+    expected = trees.TreeModel.fit(GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.1), rows)
+
+    monkeypatch.setattr(trees, "BINNED_ABOVE_ROWS", 1000)
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 1000)
+    monkeypatch.setattr(boosting, "_TREES_PER_STAGE", 3)
+    trees.TreeModel.fit_boosted(rows, trees=4).save(spark, str(tmp_path))
+    both = BoostedTrees.load(spark, str(tmp_path)), expected
+    binned, plain = (columns_of(it.predict(rows, ["game_id"]), "game_id")["probability"] for it in both)
+    assert binned == pytest.approx(plain, abs=1e-12)
