@@ -192,3 +192,18 @@ def test_alias_upsert_lets_the_newest_file_win_and_can_be_repeated(spark, tmp_pa
             ("HW Herons", "B", "LAST", "updated"),
             ("hw herons", "FIRST", "FIRST", "unchanged"),
         ]
+
+
+def test_the_same_letters_in_another_order_are_not_scored(spark):
+    chance = random.Random(3)
+    words = [("".join(chance.sample("abcdefghijklmnopqrst", 20)),) for _ in range(30)]
+    texts = spark.createDataFrame(words, "text string").selectExpr("text", "0.8D as floor")
+    keys = texts.selectExpr("overlay(text placing 'zz' from 9) as key")
+    assert similarity_join._possible_pairs(texts, keys, similarity.EDIT, 0.8, 1, 1, 2).count() == 30
+
+
+def test_the_join_tests_bitmaps_before_it_counts_edits(spark, capsys):
+    texts, keys = (spark.createDataFrame([("hawks",)], f"{name} string") for name in ("text", "key"))
+    similarity_join.best_matches(texts, keys, similarity.EDIT, 0.6, 3).explain()
+    (join,) = (line for line in capsys.readouterr().out.splitlines() if "ShuffledHashJoin" in line)
+    assert join.rindex("bit_count") < join.index("levenshtein")
